@@ -25,7 +25,7 @@ MASTER_DEFAULTS = {"segment": "'UNKNOWN'", "vip_flag": "false", "manager_id": "-
 def customer_master_versions(
     hub_customer: DataFrame,
     master: DataFrame,
-    runs: Sequence[datetime],
+    runs: Sequence[datetime] = (),
     previous_run: datetime | None = None,
     stored: DataFrame | None = None,
 ) -> DataFrame:
@@ -33,9 +33,10 @@ def customer_master_versions(
 
     A run examines the customers it brought and the newest customers before them, under the edition of
     ``master`` then in force. Later edits for older customers are not picked up, and neither is a return
-    to values that a customer had before.
+    to values that a customer had before. Without ``runs``, all that brought customers or an edition count.
     """
     times = distinct_times({"arrivals": hub_customer, "editions": master}, "load_ts")
+    runs = runs or sorted({*times["arrivals"], *times["editions"]})
     due = [
         (arrival, run, in_force(times["editions"], run))
         for before, run in zip([previous_run, *runs], runs)
@@ -95,7 +96,6 @@ def pit_customer(
     return later_than(timeline(load_times, ["h_customer_pk"]), "as_of_ts", after).selectExpr(
         "h_customer_pk AS hk_customer",
         "as_of_ts",
-        "until_ts",
         *(f"{name}.load_ts AS {name}_load_ts" for name in satellites),
     )
 

@@ -60,20 +60,25 @@ def sales_versions(
     dim_date: DataFrame,
     order_key: str = "h_order_pk",
 ) -> DataFrame:
-    """`line_versions` with the order's date and customer as of their start: the fact but for customer keys.
+    """`line_versions` with the order's date and customer as of their start: the fact without surrogate keys.
 
     A version whose order was not known yet is left out. Once an order is known it stays known, so this
     only ever removes a line's oldest versions, and the remaining intervals need no repair.
-
-    Every line's product is in the product dimension, under a key that follows from the hub key. That key
-    is computed here, which saves shuffling the fact by its most skewed column.
     """
     orders = order_states(sat_order_core, lnk_order_customer, order_key, ["order_date"])
     # The calendar has at most CALENDAR_DAYS rows.
     days = F.broadcast(dim_date.selectExpr("date_key AS order_date_key"))
     dated = orders.join(days, F.expr("order_date = order_date_key"), "left").drop("order_date")
     sold = interval_join(lines, dated, [order_key], "valid_from", "as_of_ts", "until_ts", "inner")
-    return with_hash_keys(sold, PRODUCT_KEY).withColumn("net_amount", net_amount())
+    return sold.withColumn("net_amount", net_amount())
+
+
+def with_product_key(versions: DataFrame) -> DataFrame:
+    """Every line's product is in the product dimension, under a key that follows from its hub key.
+
+    Computing that key instead of looking it up saves shuffling the fact by its most skewed column.
+    """
+    return with_hash_keys(versions, PRODUCT_KEY)
 
 
 def with_customer_version(

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from histore.functions.hashing import with_hash_keys
 from histore.functions.times import OPEN_END
 from histore.models import business_vault, dimensions, raw_vault, sales, staging
-from histore.models.keys import ORDER, PRODUCT
+from histore.models.keys import PRODUCT
 from histore.operators.temporal import to_intervals
+from histore.session import side_by_side
 from histore.sources.snapshots import CUSTOMERS, LINES, MASTER, ORDERS, Archive
 
 
@@ -24,6 +25,10 @@ class VirtualVault:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.archive = Archive(spark, source_dir)
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables at once. Some need a small job first, such as finding date marks; those overlap."""
+        return side_by_side(self.archive.spark, *(partial(getattr, self, name) for name in names))
+
     @cached_property
     def stg_customer(self) -> DataFrame:
         return staging.stage_customers(self.archive.table(CUSTOMERS))
@@ -71,9 +76,7 @@ class VirtualVault:
         return (
             raw_vault.SAT_CUSTOMER_CORE.new_rows(self.stg_customer),
             raw_vault.SAT_CUSTOMER_CONTACT.new_rows(self.stg_customer),
-            business_vault.customer_master_versions(
-                self.hub_customer, master, self.archive.runs(CUSTOMERS, MASTER)
-            ),
+            business_vault.customer_master_versions(self.hub_customer, master),
         )
 
     @cached_property
@@ -102,19 +105,12 @@ class VirtualVault:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Every version of the sales fact, without ``customer_key`` and ``load_ts``."""
-        versions = self.sat_order_lineitem_measures.withColumnsRenamed(
-            {"l_order_lineitem_pk": "sales_key", "load_ts": "valid_from"}
-        )
+        """Every version of the sales fact, with ``order_id`` and ``part_id`` but no surrogate keys."""
+        measures, orders = self.tables("sat_order_lineitem_measures", "sat_order_core")
+        versions = measures.withColumnsRenamed({"l_order_lineitem_pk": "sales_key", "load_ts": "valid_from"})
         line = [*raw_vault.SAT_LINE_MEASURES.key.parts, "record_source"]
         lines = to_intervals(versions, line, "valid_from", "valid_to", OPEN_END)
-        return sales.sales_versions(
-            with_hash_keys(lines, ORDER, PRODUCT),
-            self.sat_order_core,
-            self.lnk_order_customer,
-            self.dim_date,
-            order_key="order_id",
-        )
+        return sales.sales_versions(lines, orders, self.lnk_order_customer, self.dim_date, "order_id")
 
     @cached_property
     def current_sales(self) -> DataFrame:

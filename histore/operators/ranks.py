@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histore.operators.slices import SLICE, cut_into_slices, fold_earlier, sum_of
+from histore.operators.slices import cut_into_slices, fold_earlier, sum_of
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:

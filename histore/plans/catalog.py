@@ -42,17 +42,17 @@ class Settings:
 
 @dataclass(frozen=True)
 class Increment:
-    """What one table has yet to take in: ``runs``, oldest first, on top of what it has ``stored``."""
+    """What one table has yet to take in: ``runs``, oldest first, on top of what it has ``stored``.
+
+    ``previous_run`` is the last run that it took in. The table holds every moment up to that run and none
+    after it, so this is the mark for "later than the newest stored", known without scanning the table.
+    """
 
     runs: tuple[datetime, ...]
     previous_run: datetime | None = None
     stored: DataFrame | None = None
     settings: Settings = Settings()
 
-    def newest(self, column: str) -> datetime | None:
-        """The greatest stored value of a column."""
-        return high_water_mark(self.stored, column)
-
     def stamp(self, rows: DataFrame, happened: str) -> DataFrame:
         """Set ``load_ts`` to the first of the runs that can know of what ``happened`` in the vault."""
         return rows.withColumn("load_ts", F.expr(f"greatest({happened}, {moment_sql(self.runs[0])})"))
@@ -178,7 +178,7 @@ def eff_sat_order_status(increment: Increment, versions: DataFrame, link: DataFr
     parents={"hk_customer": "hub_customer"},
 )
 def pit_customer(increment: Increment, *satellites: DataFrame) -> DataFrame:
-    rows = business_vault.pit_customer(*satellites, after=increment.newest("as_of_ts"))
+    rows = business_vault.pit_customer(*satellites, after=increment.previous_run)
     return increment.stamp(rows, "as_of_ts")
 
 
@@ -190,7 +190,7 @@ def pit_customer(increment: Increment, *satellites: DataFrame) -> DataFrame:
     parents=_registers("h_order_pk"),
 )
 def pit_order(increment: Increment, intervals: DataFrame) -> DataFrame:
-    rows = business_vault.pit_order(intervals, after=increment.newest("as_of_ts"))
+    rows = business_vault.pit_order(intervals, after=increment.previous_run)
     return increment.stamp(rows, "as_of_ts")
 
 
@@ -202,7 +202,7 @@ def pit_order(increment: Increment, intervals: DataFrame) -> DataFrame:
     parents=_registers("h_order_pk"),
 )
 def pit_order_customer(increment: Increment, link: DataFrame) -> DataFrame:
-    rows = business_vault.pit_order_customer(link, after=increment.newest("as_of_ts"))
+    rows = business_vault.pit_order_customer(link, after=increment.previous_run)
     return increment.stamp(rows, "as_of_ts")
 
 
@@ -229,7 +229,7 @@ def bridge_customer_product(increment: Increment, owners: DataFrame, lines: Data
     parents=_registers("h_customer_pk"),
 )
 def dim_customer(increment: Increment, pit: DataFrame, *satellites: DataFrame) -> DataFrame:
-    last_merge = increment.newest("load_ts")
+    last_merge = increment.previous_run
     changed = dimensions.changed_customers(pit, last_merge) if last_merge else None
     return increment.stamp(dimensions.customer_versions(*satellites, only=changed), "load_ts")
 
@@ -280,9 +280,9 @@ def fct_sales(
     days: DataFrame,
 ) -> DataFrame:
     """``products`` is not read, but the fact waits for it so that no product key ever dangles."""
-    lines = sales.line_versions(measures, line_link, since=increment.newest("valid_from"))
+    lines = sales.line_versions(measures, line_link, since=high_water_mark(increment.stored, "valid_from"))
     versions = sales.sales_versions(lines, orders, owner_link, days).drop("h_order_pk")
-    return sales.as_merged(versions, customers, pit, increment.runs)
+    return sales.with_product_key(sales.as_merged(versions, customers, pit, increment.runs))
 
 
 # The eighteen tables of the vault and the star schema that every full or daily load maintains.

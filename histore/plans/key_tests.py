@@ -41,8 +41,11 @@ def tests_of(model: Model) -> Iterator[KeyTest]:
 
 
 def run_key_tests(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
-    """One row per test on the given tables, with the number of distinct ``failing_keys``."""
-    wanted = [test for model in models for test in tests_of(model)]
+    """One row per test on the given tables, with the number of distinct ``failing_keys``.
+
+    A relationship to a table that this warehouse does not keep is not tested.
+    """
+    wanted = [t for model in models for t in tests_of(model) if not t.parent or warehouse.table(t.parent.table).exists]
     numbers = {test: n for n, test in enumerate(dict.fromkeys([*wanted, *(t.parent or t for t in wanted)]))}
     sightings = union_all(
         warehouse.read(table).selectExpr(_sightings([test for test in numbers if test.table == table], numbers))

@@ -125,6 +125,13 @@ def pending_runs(archive: Archive, warehouse: Warehouse, only: Iterable[str] = L
     return [run for run in source_runs(archive, only) if run > reached]
 
 
+def run_of_inputs(warehouse: Warehouse, only: Iterable[str]) -> datetime | None:
+    """The latest run that every stored table read by the named layers or tables has taken in."""
+    models = select(only)
+    inputs = {name for model in models for name in model.inputs if name in MODELS} - {model.name for model in models}
+    return min(filter(None, map(warehouse.loaded_through, inputs)), default=None)
+
+
 def _stage(source: Source | None, models: Sequence[Model], runs: Sequence[datetime]) -> dict[str, DataFrame]:
     needed = {name for model in models for name in model.inputs} & _STAGED_INPUTS.keys()
     if needed and source is None:

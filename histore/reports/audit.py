@@ -90,8 +90,8 @@ def order_owners(
 def order_owner_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve every audit request's order to the customer who owned it at the moment asked about."""
     vault = VirtualVault(spark, source_dir)
-    requests = vault.archive.table("asof_requests")
-    return order_owners(requests, vault.sat_order_core, vault.lnk_order_customer, vault.dim_customer)
+    orders, customers = vault.tables("sat_order_core", "dim_customer")
+    return order_owners(vault.archive.table("asof_requests"), orders, vault.lnk_order_customer, customers)
 
 
 def contacts_by_two_clocks(requests: DataFrame, feed: DataFrame) -> DataFrame:

@@ -36,8 +36,7 @@ def portfolios(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def manager_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each account manager's current customers, balances and revenue. Manager -1 stands for none."""
-    vault = VirtualVault(spark, source_dir)
-    return portfolios(vault.current_sales, vault.dim_customer)
+    return portfolios(*VirtualVault(spark, source_dir).tables("current_sales", "dim_customer"))
 
 
 def buying_habits(sales: DataFrame, today: date, order_key: str = "h_order_pk") -> DataFrame:

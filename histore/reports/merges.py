@@ -75,4 +75,4 @@ def sales_merges(versions: DataFrame, pit_customer: DataFrame, runs: Sequence[da
 def fct_sales_merge_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every insert, close and key refresh that the runs made in the sales fact."""
     vault = VirtualVault(spark, source_dir)
-    return sales_merges(vault.sales, vault.pit_customer, vault.archive.runs())
+    return sales_merges(*vault.tables("sales", "pit_customer"), vault.archive.runs())

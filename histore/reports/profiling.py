@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from histore.functions.amounts import net_amount
 from histore.operators.joins import union_all
 from histore.operators.temporal import over
-from histore.session import work_folder
+from histore.session import checkpoint, work_folder
 from histore.sources.schemas import read_source
 from histore.sources.snapshots import CUSTOMERS, LINES, ORDERS
 from histore.sources.tables import Table
@@ -85,17 +85,28 @@ def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return buyers_by_period(sketches.read())
 
 
+def quantiles_by_run(values: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """Per run: the ``value_count``, and for each named share a ``value`` within 0.01% of that rank."""
+    ranks = ", ".join(map(str, shares.values()))
+    sketched = values.groupBy("run_ts").agg(
+        F.expr("count(*) AS value_count"), F.expr(f"percentile_approx(value, array({ranks}), 10000) AS found")
+    )
+    named = (f"found[{place}] AS {name}" for place, name in enumerate(shares))
+    one_per_run = checkpoint(sketched.selectExpr("run_ts", "value_count", *named))
+    # The sketch holds doubles, which keep 15 digits. Longer values are restored by a second pass.
+    limit = 10 ** (15 - values.schema["value"].dataType.scale)
+    if one_per_run.where(" OR ".join(f"abs({name}) >= {limit}" for name in shares)).isEmpty():
+        return one_per_run
+    nearest = (F.expr(f"min_by(value, abs(value - {name})) AS {name}") for name in shares)
+    return values.join(F.broadcast(one_per_run), "run_ts").groupBy("run_ts", "value_count").agg(*nearest)
+
+
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The median and upper quantiles of line value per snapshot, to within 0.01% in rank."""
+    """The median and upper quantiles of line value per snapshot, to notice price drift between loads."""
     values = read_source(spark, source_dir, LINES).select(
         "run_ts", net_amount("l_extendedprice", "l_discount").alias("value")
     )
-    return (
-        values.where("value IS NOT NULL")
-        .groupBy("run_ts")
-        .agg(F.expr("count(*) AS value_count"), F.percentile_approx("value", [0.5, 0.9, 0.99], 10_000).alias("at"))
-        .selectExpr("run_ts", "value_count", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
-    )
+    return quantiles_by_run(values.where("value IS NOT NULL"), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:

@@ -98,8 +98,8 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_vault_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders and lines that were registered but got lost, or lost a dimension, on the way to the fact."""
     vault = VirtualVault(spark, source_dir)
+    sold = with_customer_version(*vault.tables("current_sales", "dim_customer"), "valid_from")
     orders = key_join(vault.hub_order.select(*ORDER.parts, "load_ts"), vault.sat_order_core, ORDER.parts, "anti")
-    sold = with_customer_version(vault.current_sales, vault.dim_customer, "valid_from")
 
     # Each table says how far a line got, and one aggregation puts their answers side by side.
     line = ORDER_LINE.parts
@@ -147,4 +147,5 @@ def interval_integrity(eff_sat_order_status: DataFrame, dim_customer: DataFrame,
 def dq_interval_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that the versioned tables have no gaps or overlaps, and one open version per key."""
     vault = VirtualVault(spark, source_dir)
-    return interval_integrity(vault.eff_sat_order_status, vault.dim_customer, vault.sales)
+    customers, sales = vault.tables("dim_customer", "sales")
+    return interval_integrity(vault.eff_sat_order_status, customers, sales)

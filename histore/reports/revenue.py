@@ -36,8 +36,7 @@ def rollup(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue by year, month and business segment, with subtotals and a grand total."""
-    vault = VirtualVault(spark, source_dir)
-    return rollup(vault.current_sales, vault.dim_customer)
+    return rollup(*VirtualVault(spark, source_dir).tables("current_sales", "dim_customer"))
 
 
 def market_shifts(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -63,8 +62,7 @@ def market_shifts(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def revenue_as_was_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     """How revenue moves between markets when it is credited to today's customer version instead."""
-    vault = VirtualVault(spark, source_dir)
-    return market_shifts(vault.current_sales, vault.dim_customer)
+    return market_shifts(*VirtualVault(spark, source_dir).tables("current_sales", "dim_customer"))
 
 
 def restatements(fct_sales: DataFrame, runs: Sequence[datetime]) -> DataFrame:

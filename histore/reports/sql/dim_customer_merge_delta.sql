@@ -7,7 +7,8 @@ WITH kept AS (
 ),
 stood AS (
     SELECT
-        *, lead(valid_from, 1, DATE '9999-12-31') OVER (PARTITION BY run_ts, h_customer_pk ORDER BY valid_from) AS valid_to
+        *,
+        lead(valid_from, 1, DATE '9999-12-31') OVER (PARTITION BY run_ts, h_customer_pk ORDER BY valid_from) AS valid_to
     FROM kept
 ),
 compared AS (

@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT *, count(*) OVER (PARTITION BY l_partkey) AS orders
-    FROM (SELECT DISTINCT l_orderkey, l_partkey FROM src_lineitem WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL)
+    FROM (SELECT DISTINCT l_orderkey, l_partkey FROM src_lineitem)
+    WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL
 )
 SELECT
     a.l_partkey AS part_a, b.l_partkey AS part_b, count(*) AS orders_both, a.orders AS orders_a, b.orders AS orders_b,

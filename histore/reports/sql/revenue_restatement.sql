@@ -1,7 +1,9 @@
 -- uses: sales_versions
-WITH seen AS (
-    SELECT
-        *, unnest((SELECT list(run_ts) FROM (SELECT run_ts FROM src_orders UNION SELECT run_ts FROM src_lineitem))) AS run_ts
+WITH runs AS (
+    SELECT run_ts FROM src_orders UNION SELECT run_ts FROM src_lineitem
+),
+seen AS (
+    SELECT *, unnest((SELECT list(run_ts) FROM runs)) AS run_ts
     FROM sales_versions
     WHERE order_date_key IS NOT NULL
 ),

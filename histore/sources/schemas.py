@@ -111,13 +111,18 @@ def conform(rows: DataFrame, name: str, schema: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
 
 
+def source_path(folder: str, name: str) -> str:
+    """Where a source table lies: one Parquet file, or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` in its declared schema.
+    """Read a source table in its declared schema.
 
     The files' own schema is checked against it: forcing a schema on the reader would turn a missing
     column into nulls, and every change hash would change without a word.
     """
-    return conform(spark.read.parquet(f"{folder}/{name}.parquet"), name, SCHEMAS[name])
+    return conform(spark.read.parquet(source_path(folder, name)), name, SCHEMAS[name])
 
 
 def ddl(name: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from histore.functions.times import moment, moment_sql
 from histore.operators.runs import distinct_times
-from histore.sources.schemas import SCHEMAS, conform, read_source
+from histore.sources.schemas import SCHEMAS, conform, read_source, source_path
 
 CUSTOMERS, ORDERS, LINES, MASTER = "src_customer", "src_orders", "src_lineitem", "customer_master"
 SNAPSHOT_TABLES = (CUSTOMERS, ORDERS, LINES, MASTER)
@@ -83,6 +83,16 @@ class CurrentTables:
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None) -> CurrentTables:
+        """The tables in a folder, unless ``given``. One that does keep snapshots gives its newest."""
+        archive, tables = Archive(spark, folder), dict(given or {})
+        for name in SNAPSHOT_TABLES:
+            if name not in tables:
+                rows = spark.read.parquet(source_path(folder, name))
+                tables[name] = archive.newest(name) if "run_ts" in map(str.lower, rows.columns) else rows
+        return cls(tables)
+
     def delivery(self, name: str, runs: Sequence[datetime]) -> DataFrame:
         if len(runs) > 1:
             raise ValueError("Tables without history can serve only one run at a time")

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from histore.operators.checks import repeated_keys
 from histore.operators.joins import key_join
+from histore.session import side_by_side
 from histore.sources.files import Files
 
 # How far a table has got: a load time in ISO form, or the id of a stream's batch.
 Position = str | int | None
 
+# Most stored bytes are hex hashes. Snappy cannot shrink them; the fastest zstd level halves them.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class RepeatedKeyError(ValueError):
     """The input of a merge holds a key more than once, so the outcome would be arbitrary."""
@@ -113,16 +117,27 @@ class Table:
         They are stored apart and never read or written again, so a merge costs no more as history grows.
         """
         state = self._state_for(rows)
-        old_parts, new_parts = state.parts, self._write(rows, settled)
-        if new_parts:
-            incoming = self._scan(new_parts, dict(rows.dtypes))
+        new_parts = self._write(rows, settled)
+        if not new_parts:
+            self._commit(state, rows, state.parts, position)
+            return
+        incoming = self._scan(new_parts, dict(rows.dtypes))
+        open_parts = [part for part in state.parts if not part.settled]
+
+        def refuse_repeats() -> None:
             if repeats := repeated_keys(incoming, key).take(1):
                 raise RepeatedKeyError(f"The merge into {self.path} repeats a key: {repeats[0].asDict()}")
-            if open_parts := [part for part in old_parts if not part.settled]:
-                stored = self._scan(open_parts, state.columns)
-                kept = carry_over(stored, incoming) if carry_over else key_join(stored, incoming, key, "anti")
-                old_parts = [part for part in old_parts if part.settled] + self._write(kept, settled)
-        self._commit(state, rows, old_parts + new_parts, position)
+
+        def rewrite_open_parts() -> list[Part]:
+            if not open_parts:
+                return []
+            stored = self._scan(open_parts, state.columns)
+            kept = carry_over(stored, incoming) if carry_over else key_join(stored, incoming, key, "anti")
+            return self._write(kept, settled)
+
+        _, kept_parts = side_by_side(self.spark, refuse_repeats, rewrite_open_parts)
+        settled_parts = [part for part in state.parts if part.settled]
+        self._commit(state, rows, settled_parts + kept_parts + new_parts, position)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention job to expire."""
@@ -148,12 +163,12 @@ class Table:
         target = f"{self.path}/data/{folder}"
         counts = Observation()
         if settled is None:
-            rows.observe(counts, F.expr("count(*) AS rows")).write.parquet(target)
+            rows.observe(counts, F.expr("count(*) AS rows")).write.options(**_PARQUET_OPTIONS).parquet(target)
             parts = [Part(folder, counts.get["rows"])]
         else:
             flagged = rows.selectExpr("*", f"({settled}) IS TRUE AS settled")
             tallies = F.expr("count_if(settled) AS settled"), F.expr("count_if(NOT settled) AS open")
-            flagged.observe(counts, *tallies).write.partitionBy("settled").parquet(target)
+            flagged.observe(counts, *tallies).write.options(**_PARQUET_OPTIONS).partitionBy("settled").parquet(target)
             counted = counts.get
             parts = [
                 Part(f"{folder}/settled=true", counted["settled"], settled=True),

@@ -81,14 +81,9 @@ def drain_matches(orders: DataFrame, lines: DataFrame, arrivals: Table, matches:
     Rows wait for their partners in ``arrivals`` rather than in a stream-stream join. That join would pin
     all lines of an order to one task, and need a watermark after which latecomers are dropped.
     """
-    both = union_all(
-        [
-            orders.selectExpr("run_ts", "o_orderkey AS order_id", "o_custkey AS customer_id", "false AS is_line"),
-            lines.selectExpr(
-                "run_ts", "l_orderkey AS order_id", "l_linenumber AS line_number", "l_partkey AS part_id", "true AS is_line"
-            ),
-        ]
-    )
+    orders = orders.selectExpr("run_ts", "o_orderkey AS order_id", "o_custkey AS customer_id")
+    lines = lines.selectExpr("run_ts", "l_orderkey AS order_id", "l_linenumber AS line_number", "l_partkey AS part_id")
+    both = union_all([orders.selectExpr("*", "false AS is_line"), lines.selectExpr("*", "true AS is_line")])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.selectExpr("min(run_ts)", "max(run_ts)").first()
