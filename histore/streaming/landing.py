@@ -40,6 +40,7 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, time: str, cuts: Sequence[datetime]):
+        self._rows = rows
         self._root = work_folder(rows.sparkSession, "replay")
         self._files = Files(rows.sparkSession, self._root)
         self.folder = f"{self._root}/landed"
@@ -48,10 +49,11 @@ class Replay:
         rows.selectExpr("*", f"{number} AS delivery").write.partitionBy("delivery").parquet(f"{self._root}/waiting")
 
     def land(self, number: int) -> None:
-        """Let a delivery appear in the landing folder, all its files at once. It may have none."""
+        """Let a delivery appear in the landing folder, all its files at once. An empty one is an empty file."""
         waiting = f"{self._root}/waiting/delivery={number}"
-        if self._files.exists(waiting):
-            self._files.rename(waiting, f"{self.folder}/{number}")
+        if not self._files.exists(waiting):
+            self._rows.limit(0).write.parquet(waiting)
+        self._files.rename(waiting, f"{self.folder}/{number}")
 
 
 def cuts_between_runs(runs: Sequence[datetime]) -> list[datetime]:
