@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from histore.functions.hashing import NULL_KEY_HASH, hash_sql
 from histore.functions.text import typed_key
-from histore.functions.times import OPEN_END, moment_sql
+from histore.functions.times import OPEN_END
 from histore.models.keys import record_source
 from histore.operators.joins import key_join
-from histore.operators.runs import distinct_times, later_than, run_table
+from histore.operators.runs import distinct_times, in_force, later_than, not_before, run_table
 from histore.operators.satellites import never_seen_states
 from histore.operators.temporal import greatest_per_key, timeline, to_intervals
-from histore.sources.snapshots import in_force
 
 # What a customer gets where the master list is silent, as SQL.
 MASTER_DEFAULTS = {"segment": "'UNKNOWN'", "vip_flag": "false", "manager_id": "-1"}
@@ -36,28 +35,22 @@ def customer_master_versions(
     to values that a customer had before. Without ``runs``, all that brought customers or an edition count.
     """
     times = distinct_times({"arrivals": hub_customer, "editions": master}, "load_ts")
-    runs = runs or sorted({*times["arrivals"], *times["editions"]})
-    due = [
-        (arrival, run, in_force(times["editions"], run))
-        for before, run in zip([previous_run, *runs], runs)
-        for arrival in times["arrivals"]
-        if (in_force(times["arrivals"], before) or arrival) <= arrival <= run
-    ]
-    schedule = run_table(hub_customer.sparkSession, ("hub_load_ts", "load_ts", "edition"), due)
+    arrivals, editions = times["arrivals"], times["editions"]
+    runs = runs or sorted({*arrivals, *editions})
+    due = []
+    for before, run in zip([previous_run, *runs], runs):
+        mark = in_force(arrivals, before) or datetime.min
+        due += [(arrival, run, in_force(editions, run)) for arrival in arrivals if mark <= arrival <= run]
     examined = (
-        _since(hub_customer, [arrival for arrival, _, _ in due])
+        not_before(hub_customer, "load_ts", in_force(arrivals, previous_run))
         .selectExpr("h_customer_pk", "bk_customer_id AS customer_id", "load_ts AS hub_load_ts")
-        .join(schedule, "hub_load_ts")
+        .join(run_table(hub_customer.sparkSession, ("hub_load_ts", "load_ts", "edition"), due), "hub_load_ts")
     )
-    entries = _one_entry_per_customer(_since(master, [edition for _, _, edition in due if edition]))
+    entries = _one_entry_per_customer(not_before(master, "load_ts", in_force(editions, previous_run)))
     states = _with_master_state(examined.join(entries, ["customer_id", "edition"], "left"))
     return never_seen_states(states, ["h_customer_pk"], stored).selectExpr("*", "load_ts AS effective_from")
 
 
-def _since(rows: DataFrame, needed: Sequence[datetime]) -> DataFrame:
-    return rows.where(f"load_ts >= {moment_sql(min(needed, default=None))}")
-
-
 def _with_master_state(rows: DataFrame) -> DataFrame:
     others = [column for column in rows.columns if column not in MASTER_DEFAULTS]
     return rows.selectExpr(

@@ -20,12 +20,8 @@ from histore.session import checkpoint
 AMOUNTS = ("extended_price", "quantity", "discount")
 
 
-def line_versions(
-    measures: DataFrame, lnk_order_lineitem: DataFrame, since: datetime | None = None
-) -> DataFrame:
-    """The line versions loaded at or after ``since``, with their validity, order and product."""
-    if since is not None:
-        measures = measures.where(f"load_ts >= {moment_sql(since)}")
+def line_versions(measures: DataFrame, lnk_order_lineitem: DataFrame) -> DataFrame:
+    """The line satellite's versions with their validity, order and product."""
     versions = measures.selectExpr("l_order_lineitem_pk AS sales_key", *AMOUNTS, "load_ts AS valid_from")
     ends = lnk_order_lineitem.selectExpr("l_order_lineitem_pk AS sales_key", "h_order_pk", "h_product_pk")
     return to_intervals(versions, ["sales_key"], "valid_from", "valid_to", OPEN_END).join(ends, "sales_key")

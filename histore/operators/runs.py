@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
@@ -34,6 +35,17 @@ def later_than(rows: DataFrame, column: str, mark: date | datetime | None) -> Da
     return rows if mark is None else rows.where(f"{column} > {moment_sql(mark)}")
 
 
+def not_before(rows: DataFrame, column: str, mark: date | datetime | None) -> DataFrame:
+    """The rows at or after a mark; all of them when there is no mark yet."""
+    return rows if mark is None else rows.where(f"{column} >= {moment_sql(mark)}")
+
+
+def in_force(starts: Sequence[datetime], at: datetime | None) -> datetime | None:
+    """The latest of the sorted ``starts`` that is not after ``at``, if there is one."""
+    count = 0 if at is None else bisect_right(starts, at)
+    return starts[count - 1] if count else None
+
+
 def run_table(
     spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[datetime | None]]
 ) -> DataFrame:

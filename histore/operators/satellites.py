@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from histore.functions.hashing import HashKey, with_hash_keys
 from histore.functions.times import moment_sql
 from histore.operators.joins import union_all
+from histore.operators.key_filter import KeyFilter
 from histore.operators.runs import high_water_mark
 from histore.operators.temporal import changes_only, greatest_per_key
 
@@ -56,12 +57,13 @@ class Satellite:
         return replace(self, mark=replace(self.mark, lookback_days=days) if marked else None)
 
     def new_rows(
-        self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()
+        self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = (), prefilter: bool = False
     ) -> DataFrame:
         """The versions to append for staged runs that are all later than the stored ones.
 
         Several runs take effect as if loaded one after another. ``stored`` is ``None`` for an empty
-        satellite. Naming the ``runs`` is optional, and saves work when there is only one.
+        satellite. Naming the ``runs`` is optional, and saves work when there is only one. ``prefilter``
+        keeps the stored keys that the date mark shut out away from the shuffle.
         """
         if self.mark:
             staged = staged.where(self.mark.admits(self.marks(staged, stored, runs)))
@@ -71,6 +73,8 @@ class Satellite:
                 owner = [*self.key.parts, "record_source"]
                 candidates = changes_only(candidates, owner, ["load_ts"], "hashdiff")
             return with_hash_keys(candidates, self.key)
+        if prefilter and self.mark:
+            stored = KeyFilter(staged.selectExpr(self.key.sql), self.key.name).candidates(stored)
         owner = [self.key.name, "record_source"]
         known = stored.selectExpr(*owner, "load_ts", "hashdiff", "true AS _stored")
         history = union_all([with_hash_keys(candidates, self.key), known])

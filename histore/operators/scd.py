@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.times import moment_sql
+from histore.operators.key_filter import KeyFilter
 
 
-def close_succeeded(stored: DataFrame, rebuilt: DataFrame, key: str, first_run: datetime) -> DataFrame:
+def close_succeeded(
+    stored: DataFrame, rebuilt: DataFrame, key: str, first_run: datetime, prefilter: bool = False
+) -> DataFrame:
     """The stored versions that stay when ``rebuilt`` is merged in, found in one join.
 
     A version that is rebuilt goes, even if it would also have been closed: the rebuilt row wins.
     A current version that is succeeded ends where its successor starts. Closing changes only
     ``valid_to``, ``is_current`` and ``load_ts``, which becomes the run that brought the successor.
+
+    With ``prefilter`` the rows that cannot be affected are passed on without going through the join.
     """
+    if prefilter:
+        touched = KeyFilter(rebuilt, key)
+        return close_succeeded(touched.candidates(stored), rebuilt, key, first_run).union(touched.others(stored))
     starts = rebuilt.groupBy(key).agg(F.expr("collect_list(valid_from) AS _starts"))
     kept = stored.join(starts, key, "left").where("array_contains(_starts, valid_from) IS NOT TRUE")
     successor = "IF(is_current, array_min(filter(_starts, start -> start > valid_from)), NULL)"

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from histore.functions.times import OPEN_END, moment_sql
 from histore.models import business_vault, dimensions, raw_vault, sales
+from histore.operators.joins import union_all
+from histore.operators.key_filter import KeyFilter
 from histore.operators.registers import Hub, Link
-from histore.operators.runs import high_water_mark
+from histore.operators.runs import high_water_mark, later_than, not_before
 from histore.operators.satellites import Satellite
 
 RAW_VAULT, SEED, BUSINESS_VAULT, MART = LAYERS = ("raw_vault", "seed", "business_vault", "mart")
@@ -30,14 +32,16 @@ class Write(Enum):
 
 @dataclass(frozen=True)
 class Settings:
-    """Choices that change what a load stores.
+    """The choices that a load leaves open.
 
     ``lookback_days`` widens the date marks of the order and line satellites; ``None`` removes them.
-    ``iso_weeks`` numbers the calendar's days from Monday.
+    ``iso_weeks`` numbers the calendar's days from Monday. A table with ``prefilter_from_rows`` or more
+    shuffles only the history of keys that changed; for a smaller one, finding those costs more than it saves.
     """
 
     lookback_days: int | None = 0
     iso_weeks: bool = False
+    prefilter_from_rows: int = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,15 @@ class Increment:
     previous_run: datetime | None = None
     stored: DataFrame | None = None
     settings: Settings = Settings()
+    prefilter: bool = False
+
+    def narrowed(self, changed: DataFrame, key: str, *histories: DataFrame) -> tuple[DataFrame, ...]:
+        """The histories without most keys that ``changed`` lacks, if this load prefilters."""
+        return tuple(map(KeyFilter(changed, key).candidates, histories)) if self.prefilter else histories
+
+    def news(self, rows: DataFrame) -> DataFrame:
+        """The rows of another table that were loaded since ``previous_run``."""
+        return later_than(rows, "load_ts", self.previous_run)
 
     def stamp(self, rows: DataFrame, happened: str) -> DataFrame:
         """Set ``load_ts`` to the first of the runs that can know of what ``happened`` in the vault."""
@@ -121,7 +134,7 @@ def _register_model(view: str, register: Hub | Link) -> None:
 def _satellite_model(name: str, view: str, satellite: Satellite) -> None:
     def build(increment: Increment, staged: DataFrame) -> DataFrame:
         configured = satellite.with_lookback(increment.settings.lookback_days)
-        return configured.new_rows(staged, increment.stored, increment.runs)
+        return configured.new_rows(staged, increment.stored, increment.runs, increment.prefilter)
 
     key = (satellite.key.name, "load_ts")
     MODELS[name] = Model(name, RAW_VAULT, (view,), build, satellite.columns, key, parents=_registers(key[0]))
@@ -167,6 +180,7 @@ def bv_customer_master_sat(increment: Increment, hub: DataFrame, master: DataFra
     parents=_registers("h_order_pk"),
 )
 def eff_sat_order_status(increment: Increment, versions: DataFrame, link: DataFrame) -> DataFrame:
+    versions, link = increment.narrowed(increment.news(versions), "h_order_pk", versions, link)
     return business_vault.status_intervals(versions, link, after=increment.previous_run)
 
 
@@ -178,6 +192,8 @@ def eff_sat_order_status(increment: Increment, versions: DataFrame, link: DataFr
     parents={"hk_customer": "hub_customer"},
 )
 def pit_customer(increment: Increment, *satellites: DataFrame) -> DataFrame:
+    changed = union_all(increment.news(satellite).select("h_customer_pk") for satellite in satellites)
+    satellites = increment.narrowed(changed, "h_customer_pk", *satellites)
     rows = business_vault.pit_customer(*satellites, after=increment.previous_run)
     return increment.stamp(rows, "as_of_ts")
 
@@ -229,8 +245,10 @@ def bridge_customer_product(increment: Increment, owners: DataFrame, lines: Data
     parents=_registers("h_customer_pk"),
 )
 def dim_customer(increment: Increment, pit: DataFrame, *satellites: DataFrame) -> DataFrame:
-    last_merge = increment.previous_run
-    changed = dimensions.changed_customers(pit, last_merge) if last_merge else None
+    changed = None
+    if increment.previous_run:
+        changed = dimensions.changed_customers(pit, increment.previous_run)
+        satellites = increment.narrowed(changed, "h_customer_pk", *satellites)
     return increment.stamp(dimensions.customer_versions(*satellites, only=changed), "load_ts")
 
 
@@ -279,10 +297,15 @@ def fct_sales(
     products: DataFrame,
     days: DataFrame,
 ) -> DataFrame:
-    """``products`` is not read, but the fact waits for it so that no product key ever dangles."""
-    lines = sales.line_versions(measures, line_link, since=high_water_mark(increment.stored, "valid_from"))
-    versions = sales.sales_versions(lines, orders, owner_link, days).drop("h_order_pk")
-    return sales.with_product_key(sales.as_merged(versions, customers, pit, increment.runs))
+    """The newest stored versions are rebuilt along with the new ones, which refreshes their customer keys.
+
+    ``products`` is not read, but the fact waits for it so that no product key ever dangles.
+    """
+    measures = not_before(measures, "load_ts", high_water_mark(increment.stored, "valid_from"))
+    (line_link,) = increment.narrowed(measures, "l_order_lineitem_pk", line_link)
+    orders, owner_link = increment.narrowed(line_link, "h_order_pk", orders, owner_link)
+    versions = sales.sales_versions(sales.line_versions(measures, line_link), orders, owner_link, days)
+    return sales.with_product_key(sales.as_merged(versions.drop("h_order_pk"), customers, pit, increment.runs))
 
 
 # The eighteen tables of the vault and the star schema that every full or daily load maintains.

@@ -5,6 +5,8 @@ In production, call `histore.plans.load.load_warehouse` or the command line with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,20 +83,25 @@ def staging_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the staging views and count the rows, keys and distinct states that each run delivered."""
     publish_staging_views(Archive(spark, source_dir))
     return union_all(
-        spark.table(view)
-        .groupBy("load_ts", *key.parts, *hashes)
+        _delivered(spark.table(view), key.parts, hashes).selectExpr(f"'{view}' AS view_name", "*")
+        for view, (key, hashes) in _STAGED_STATES.items()
+    )
+
+
+def _delivered(staged: DataFrame, key: Sequence[str], hashes: Sequence[str]) -> DataFrame:
+    """Keys are counted apart from states, so that the hashes are shuffled only once, and as bytes."""
+    keys = staged.select("load_ts", *key).distinct().groupBy("load_ts").agg(F.expr("count(*) AS key_count"))
+    states = (
+        staged.groupBy("load_ts", *key, *(F.unhex(name).alias(name) for name in hashes))
         .count()
-        .groupBy("load_ts", *key.parts)
-        .agg(F.expr("sum(count) AS rows"), F.expr("count(*) AS states"), F.max(hashes[-1]).alias("greatest"))
-        .groupBy(F.lit(view).alias("view_name"), "load_ts")
+        .groupBy("load_ts")
         .agg(
-            F.expr("sum(rows) AS row_count"),
-            F.expr("count(*) AS key_count"),
-            F.expr("sum(states) AS state_count"),
-            F.expr("max(greatest) AS greatest_hashdiff"),
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(*) AS state_count"),
+            F.expr(f"lower(hex(max({hashes[-1]}))) AS greatest_hashdiff"),
         )
-        for view, (key, hashes) in _STAGED_STATES.items()
     )
+    return states.join(keys, "load_ts").select("load_ts", "row_count", "key_count", "state_count", "greatest_hashdiff")
 
 
 def raw_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -202,7 +202,9 @@ class _Load:
         if not runs:
             return Status.UP_TO_DATE
         replacing = self.mode is Mode.FULL or model.write is Write.REPLACE
-        increment = Increment(runs, previous, None if replacing else table.rows_if_any(), self.settings)
+        stored = None if replacing else table.rows_if_any()
+        prefilter = stored is not None and table.row_count >= self.settings.prefilter_from_rows
+        increment = Increment(runs, previous, stored, self.settings, prefilter)
         inputs = [self._input(name, previous) for name in model.inputs]
         rows = model.build(increment, *inputs).selectExpr(*model.columns)
 
@@ -214,7 +216,7 @@ class _Load:
         elif model.write is Write.MERGE:
             table.merge(rows, model.key, position, settled=model.settled)
         else:
-            closing = partial(close_succeeded, key=model.key[0], first_run=runs[0])
+            closing = partial(close_succeeded, key=model.key[0], first_run=runs[0], prefilter=prefilter)
             table.merge(rows, model.key, position, closing, model.settled)
         return Status.LOADED
 

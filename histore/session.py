@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -54,9 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Files(spark, path).make_temporary_folder(path)
-    return path
+    parent = shared_folder(spark)
+    return Files(spark, parent).new_temporary_folder(parent, purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that must not exist yet, to be removed when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
+    def new_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a fresh name in ``parent``. It alone is removed when the application ends."""
+        own = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(own)
+        self._fs.deleteOnExit(self._path(own))
+        return own

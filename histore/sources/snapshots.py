@@ -6,7 +6,6 @@ they grow with the number of loads, not with the data.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Protocol
@@ -14,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from histore.functions.times import moment, moment_sql
-from histore.operators.runs import distinct_times
+from histore.operators.runs import distinct_times, in_force
 from histore.sources.schemas import SCHEMAS, conform, read_source, source_path
 
 CUSTOMERS, ORDERS, LINES, MASTER = "src_customer", "src_orders", "src_lineitem", "customer_master"
@@ -28,12 +27,6 @@ class Source(Protocol):
         """The rows of a snapshot table that ``runs`` (oldest first) read, stamped with ``run_ts``."""
 
 
-def in_force(starts: Sequence[datetime], at: datetime | None) -> datetime | None:
-    """The latest of the sorted ``starts`` that is not after ``at``, if there is one."""
-    count = 0 if at is None else bisect_right(starts, at)
-    return starts[count - 1] if count else None
-
-
 class Archive:
     """A folder of source tables in which full snapshots follow each other, marked by ``run_ts``."""
 

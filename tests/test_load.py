@@ -73,6 +73,13 @@ def test_batches_and_interruptions_end_like_one_run_at_a_time(spark, archive, ru
     assert_same_tables(warehouse, run_by_run)
 
 
+def test_prefiltering_large_tables_changes_nothing(spark, archive, run_by_run):
+    runs, warehouse = archive.runs(), Warehouse.temporary(spark)
+    for batch in (runs[:3], runs[3], runs[4:]):
+        load_warehouse(archive, warehouse, batch, settings=Settings(prefilter_from_rows=0))
+    assert_same_tables(warehouse, run_by_run)
+
+
 def test_a_layer_that_lags_sees_no_later_run(spark, archive, run_by_run):
     runs, warehouse = archive.runs(), Warehouse.temporary(spark)
     load_warehouse(archive, warehouse, runs, only=[RAW_VAULT, SEED])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from histore.models.raw_vault import HUB_PRODUCT
 from histore.models.virtual import VirtualVault
 from histore.operators.joins import key_join
+from histore.operators.key_filter import WORDS, KeyFilter
 from histore.operators.temporal import greatest_per_key, versions_as_of
 from histore.reports import products, revenue
 from tests.compare import final_plan
@@ -45,6 +46,16 @@ def test_the_probes_of_a_hot_key_are_split_in_an_as_of_lookup(spark, skewed):
     assert "skew=true" in final_plan(versions_as_of(skewed, {"found": history}, ["k"], "t"))
 
 
+@pytest.mark.parametrize(("words", "most"), [(1, 50_000), (256, 2_000), (WORDS, 1_010)])
+def test_a_key_filter_loses_nothing_however_full_it_is(spark, words, most):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS k")
+    wanted = rows.where("k IS NULL OR k < 1000")
+    keys = KeyFilter(wanted, "k", words)
+    assert wanted.exceptAll(keys.candidates(rows)).isEmpty()
+    assert 50_000 - keys.others(rows).count() == keys.candidates(rows).count() <= most
+    assert final_plan(keys.candidates(rows)).count("Exchange hashpartitioning") == 1
+
+
 def test_a_hub_reads_only_its_key_and_shuffles_once(spark, sample_archive):
     plan = final_plan(VirtualVault(spark, sample_archive).hub_product.select(*HUB_PRODUCT.columns))
     assert "ReadSchema: struct<l_partkey:bigint,run_ts:timestamp_ntz>" in plan
