@@ -60,6 +60,15 @@ def _test(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0 if all(test.passed for test in tests) else 1
 
 
+def _compact(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
+    for model in select(arguments.only):
+        table = warehouse.table(model.name)
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+    return 0
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings(None if arguments.no_date_marks else arguments.lookback_days, arguments.iso_weeks)
 
@@ -99,4 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
     test = commands.add_parser("test", parents=[selection], help="test the stored keys; exit with 1 on a failure")
     test.set_defaults(command=_test)
+
+    compact = commands.add_parser("compact", parents=[selection], help="merge small files and list unused folders")
+    compact.set_defaults(command=_compact)
     return parser

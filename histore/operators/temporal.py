@@ -79,6 +79,18 @@ def timeline(histories: Mapping[str, DataFrame], key: Sequence[str], time: str =
     return filled.where("until_ts IS DISTINCT FROM as_of_ts")
 
 
+def attach_versions(points: DataFrame, histories: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """Follow a point-in-time table's ``<name>_load_ts`` pointers, giving the same structs as `timeline`.
+
+    These are plain equi-joins, so this is the cheaper way when ``points`` has been filtered to a few rows.
+    """
+    for name, history in histories.items():
+        values = ", ".join(column for column in history.columns if column not in key)
+        versions = history.selectExpr(*key, f"load_ts AS {name}_load_ts", f"struct({values}) AS {name}")
+        points = points.join(versions, [*key, f"{name}_load_ts"], "left")
+    return points
+
+
 def interval_join(
     probes: DataFrame,
     intervals: DataFrame,

@@ -8,14 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histore.functions.hashing import with_hash_keys
+from histore.functions.hashing import HashKey, hash_sql, with_hash_keys
 from histore.functions.times import OPEN_END, as_text, moment_sql
-from histore.models.keys import CUSTOMER, ORDER, ORDER_CUSTOMER
+from histore.models.dimensions import CUSTOMER_ATTRIBUTES, customer_histories
+from histore.models.keys import CUSTOMER, ORDER, ORDER_CUSTOMER, ORDER_LINE
 from histore.models.virtual import VirtualVault
 from histore.operators.joins import union_all
 from histore.operators.runs import run_table
 from histore.operators.snapshots import change_log, undisputed_states, version_history, with_neighbours
-from histore.operators.temporal import changes_only, greatest_per_key, over, to_intervals
+from histore.operators.temporal import attach_versions, changes_only, greatest_per_key, over, to_intervals
 from histore.sources.schemas import BUSINESS_KEYS, value_columns
 from histore.sources.snapshots import CUSTOMERS, LINES, MASTER, ORDERS, Archive
 
@@ -44,6 +45,42 @@ def pit_customer_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_points_in_time(vault.pit_customer, vault.archive.last_day(CUSTOMERS, MASTER))
 
 
+def customer_changes(pit_customer: DataFrame, core: DataFrame, contact: DataFrame, master: DataFrame) -> DataFrame:
+    """Each point-in-time row with the satellites that changed then, and all attributes from then on."""
+    histories = customer_histories(core, contact, master)
+    points = pit_customer.withColumnRenamed("hk_customer", "h_customer_pk")
+    changed = ", ".join(f"IF({name}_load_ts = as_of_ts, '{name}', NULL)" for name in histories)
+    return attach_versions(points, histories, ["h_customer_pk"]).selectExpr(
+        "h_customer_pk", "as_of_ts", f"concat_ws(',', {changed}) AS changed", *CUSTOMER_ATTRIBUTES
+    )
+
+
+def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of every customer, including those within a day that the dimension collapses."""
+    vault = VirtualVault(spark, source_dir)
+    return customer_changes(vault.pit_customer, *vault.customer_satellites)
+
+
+def absent_keys(staged: DataFrame, key: HashKey) -> DataFrame:
+    """The keys that the newest staged run lacks, with the first and the last run that held them."""
+    seen = staged.groupBy(*key.parts).agg(
+        F.expr("min(load_ts) AS first_seen_ts"), F.expr("max(load_ts) AS last_seen_ts")
+    )
+    gone = seen.where(F.col("last_seen_ts") < staged.selectExpr("max(load_ts)").scalar())
+    return gone.selectExpr(f"{hash_sql(*key.parts)} AS hash_key", "first_seen_ts", "last_seen_ts")
+
+
+def vanished_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers, orders and lines that have left their source, yet stay current in the warehouse."""
+    vault = VirtualVault(spark, source_dir)
+    absent = {
+        "hub_customer": absent_keys(vault.stg_customer, CUSTOMER),
+        "hub_order": absent_keys(vault.stg_orders, ORDER),
+        "lnk_order_lineitem": absent_keys(vault.stg_lineitem, ORDER_LINE),
+    }
+    return union_all(keys.selectExpr(f"'{name}' AS table_name", "*") for name, keys in absent.items())
+
+
 def order_ownerships(stg_orders: DataFrame) -> DataFrame:
     """The stretches of runs in which an order belonged to one customer. In a conflict the greater hash wins."""
     rows = stg_orders.where("order_id IS NOT NULL").select("order_id", "customer_id", "h_customer_pk", "load_ts")

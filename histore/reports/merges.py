@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from histore.functions.times import OPEN_END_DATE, moment_sql, moments
 from histore.models.dimensions import customer_histories
-from histore.models.sales import with_customer_key_after, with_refresh_runs
+from histore.models.sales import with_customer_key_after, with_customer_version, with_refresh_runs
 from histore.models.virtual import VirtualVault
 from histore.operators.temporal import over, timeline
 
@@ -76,3 +76,17 @@ def fct_sales_merge_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every insert, close and key refresh that the runs made in the sales fact."""
     vault = VirtualVault(spark, source_dir)
     return sales_merges(*vault.tables("sales", "pit_customer"), vault.archive.runs())
+
+
+def stale_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact versions whose customer key the merges left behind, and which a mart refresh would repair."""
+    vault = VirtualVault(spark, source_dir)
+    versions, pit_customer = vault.tables("sales", "pit_customer")
+    needed = versions.select("sales_key", "h_customer_pk", "valid_from", "is_current", "net_amount")
+    timed = with_refresh_runs(needed, max(vault.archive.runs(), default=None))
+    merged = with_customer_key_after(timed, pit_customer, "refresh_run").withColumnRenamed("customer_key", "merged_key")
+    return (
+        with_customer_version(merged, vault.dim_customer, "valid_from")
+        .where("merged_key IS DISTINCT FROM customer_key")
+        .selectExpr("sales_key", "valid_from", "is_current", "net_amount", "merged_key", "customer_key AS rebuilt_key")
+    )

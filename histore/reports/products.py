@@ -56,8 +56,8 @@ def abc_classes(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
         *products.columns,
         "place",
         f"CAST(total_before + net_amount AS {NET_TOTAL}) AS cumulative_net",
-        "CASE WHEN net_amount <= 0 OR grand_total <= 0 THEN 'C' WHEN total_before < 0.80 * grand_total THEN 'A'"
-        " WHEN total_before < 0.95 * grand_total THEN 'B' ELSE 'C' END AS abc_class",
+        "CASE WHEN net_amount <= 0 OR grand_total <= 0 THEN 'C' WHEN 100 * total_before < 80 * grand_total THEN 'A'"
+        " WHEN 100 * total_before < 95 * grand_total THEN 'B' ELSE 'C' END AS abc_class",
     )
 
 

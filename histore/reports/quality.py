@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from histore.functions.hashing import HashKey, hash_sql
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE, PRODUCT
+from histore.models.raw_vault import SAT_CUSTOMER_CONTACT, SAT_CUSTOMER_CORE, SAT_ORDER_CORE
 from histore.models.sales import with_customer_version
 from histore.models.virtual import VirtualVault
 from histore.operators.checks import interval_faults, repeated_keys
 from histore.operators.joins import key_join, union_all
+from histore.operators.satellites import Satellite
 from histore.sources.schemas import BUSINESS_KEYS
 from histore.sources.snapshots import CUSTOMERS, LINES, ORDERS, Archive
 
@@ -61,6 +63,29 @@ def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ambiguous_hashes(staged: DataFrame, satellite: Satellite) -> DataFrame:
+    """The change hashes that stood for several different sets of values of one key, in any runs."""
+    key = satellite.key.parts
+    variants = staged.groupBy(*key, *satellite.attributes, "record_source").agg(F.expr("min(load_ts) AS since_ts"))
+    return (
+        variants.groupBy(*key, F.expr(f"{hash_sql(*satellite.attributes, 'record_source')} AS hashdiff"))
+        .agg(F.expr("count(*) AS variants"), F.expr("max(since_ts) AS last_variant_ts"))
+        .where("variants > 1")
+        .selectExpr(f"{hash_sql(*key)} AS hash_key", "hashdiff", "variants", "last_variant_ts")
+    )
+
+
+def dq_ambiguous_hashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The changes that the satellites with text cannot see: null turning into '', or a '|' changing columns."""
+    vault = VirtualVault(spark, source_dir)
+    found = {
+        "sat_customer_core": ambiguous_hashes(vault.stg_customer, SAT_CUSTOMER_CORE),
+        "sat_customer_contact": ambiguous_hashes(vault.stg_customer, SAT_CUSTOMER_CONTACT),
+        "sat_order_core": ambiguous_hashes(vault.stg_orders, SAT_ORDER_CORE),
+    }
+    return union_all(hashes.selectExpr(f"'{name}' AS table_name", "*") for name, hashes in found.items())
+
+
 def missing_or_late_keys(link: DataFrame, hub: DataFrame, key: str) -> DataFrame:
     """The hub keys that a link used while the hub did not have them, with the offending link rows counted."""
     uses = link.groupBy(key, "load_ts").count()

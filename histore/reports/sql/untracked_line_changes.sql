@@ -16,7 +16,8 @@ pairs AS (
 wanted AS (
     SELECT
         run_ts, unnest(range(1, 7)) AS place,
-        unnest(['l_suppkey', 'l_returnflag', 'l_linestatus', 'l_shipinstruct', 'l_shipmode', 'l_comment']) AS column_name
+        unnest(['l_suppkey', 'l_returnflag', 'l_linestatus', 'l_shipinstruct', 'l_shipmode', 'l_comment'])
+            AS column_name
     FROM runs
     WHERE previous_run IS NOT NULL
 )

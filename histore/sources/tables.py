@@ -139,6 +139,18 @@ class Table:
         settled_parts = [part for part in state.parts if part.settled]
         self._commit(state, rows, settled_parts + kept_parts + new_parts, position)
 
+    def compact(self, below_rows: int = 50_000_000) -> None:
+        """Rewrite the small parts that many writes have left into one. Rows and position stay the same."""
+        state = self._latest()
+        parts = state.parts
+        for settled in (False, True):
+            small = [part for part in parts if part.settled == settled and part.rows < below_rows]
+            if len(small) > 1:
+                (merged,) = self._write(self._scan(small, state.columns).hint("rebalance"))
+                parts = [part for part in parts if part not in small] + [Part(merged.folder, merged.rows, settled)]
+        if parts != state.parts:
+            self._commit(state, self._scan(parts, state.columns), parts, state.position)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention job to expire."""
         used = {part.folder.split("/")[0] for part in self._latest().parts}

@@ -12,6 +12,9 @@ from tests.archives import messy_tables, write_archive
 
 pytest.register_assert_rewrite("tests.compare")
 
+# On data this small, the JVM's optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,11 +22,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
-            # On data this small, the JVM's optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },

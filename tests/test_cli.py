@@ -35,6 +35,9 @@ def test_load_from_tables_without_history(spark, tmp_path, capsys):
     assert run(f"load --source {tmp_path}/source --only hub_order --load-ts {T2.isoformat()}") == 0
     assert warehouse.loaded_through("hub_order") == T2
 
+    assert run("compact") == 0
+    assert "/mart/dim_date/data/" in capsys.readouterr().out
+
     assert run("test --only mart") == 0
     assert run("test --only lnk_order_lineitem") == 1
     assert "relationship on h_order_pk FAILED for 1 keys" in capsys.readouterr().out

@@ -99,6 +99,18 @@ def test_the_slower_of_two_writers_fails(spark, table, rows):
     assert listed(table.read()) == [(1, "a"), (3, "other")]
 
 
+def test_compacting_keeps_rows_position_and_what_is_settled(table, rows):
+    merge = partial(table.merge, key=["id"], settled="value = 'final'")
+    for number in range(3):
+        merge(rows((number, "final"), (number + 10, "draft")), position=number)
+    before = listed(table.read())
+    table.compact()
+    files = set(table.read().inputFiles())
+    assert (listed(table.read()), table.position, len(files)) == (before, 2, 2)
+    merge(rows((10, "final")))
+    assert len(files & set(table.read().inputFiles())) == 1
+
+
 def test_replaced_folders_are_reported_as_unused(table, rows):
     table.replace(rows((1, "a")))
     old_file = table.read().inputFiles()[0]
