@@ -16,7 +16,7 @@ from histore.plans.seed import load_seed
 from histore.plans.warehouse import Warehouse
 from histore.session import build_session
 from histore.sources.master_csv import read_master_csv
-from histore.sources.snapshots import MASTER, Archive, CurrentTables
+from histore.sources.snapshots import Archive, CurrentTables
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -28,11 +28,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
-    given = {}
+    master = None
     if arguments.master_csv:
         accepted, _ = load_seed(read_master_csv(warehouse.spark, arguments.master_csv), warehouse)
-        given[MASTER] = accepted.read()
-    source = CurrentTables.in_folder(warehouse.spark, arguments.source, given) if arguments.source else None
+        master = accepted.read()
+    source = CurrentTables.in_folder(warehouse.spark, arguments.source, master) if arguments.source else None
     stored_run = None if source else run_of_inputs(warehouse, arguments.only)
     load_ts = arguments.load_ts or stored_run or datetime.now(UTC).replace(tzinfo=None)
     load_warehouse(source, warehouse, load_ts, arguments.mode, arguments.only, _settings(arguments), test_keys=True)

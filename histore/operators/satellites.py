@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import HashKey, with_hash_keys
@@ -105,16 +105,23 @@ class Satellite:
                 newest = max(filter(None, (newest, high_water_mark(kept, self.mark.column))), default=None)
         return marks
 
-    def _newest_offers(self, staged: DataFrame) -> list[Row]:
-        """Per run, oldest first: its newest date, and whether one key that has it has no other date."""
+    def _newest_offers(self, staged: DataFrame) -> list[tuple[datetime, date | None, bool]]:
+        """Per run, oldest first: its newest date, and whether a witness key has that date and no other."""
         dated = staged.selectExpr(
-            "load_ts", f"{self.mark.column} AS day", f"xxhash64({', '.join(self.key.parts)}) AS witness"
+            "load_ts",
+            f"{self.mark.column} AS day",
+            f"xxhash64({', '.join(self.key.parts)}) AS key",
+            f"{self.key.parts[0]} AS key_start",
         )
-        one_per_run = dated.groupBy("load_ts").agg(
-            F.expr("max(day) AS offered"), F.expr("coalesce(max_by(witness, day), max(witness)) AS witness")
-        )
-        offers = dated.join(F.broadcast(one_per_run), ["load_ts", "witness"]).groupBy("load_ts", "offered")
-        return sorted(offers.agg(F.expr("every(day <=> offered)")).collect())
+        figures = ("max(day) AS day", "max_by(key, day) AS key", "max_by(key_start, day) AS key_start")
+        offers = sorted(dated.groupBy("load_ts").agg(*map(F.expr, figures)).collect())
+        witnesses = (f"load_ts = {moment_sql(offer.load_ts)} AND key = {offer.key}" for offer in offers if offer.day)
+        # The filter on the key's first part is redundant, but lets the scan skip nearly everything.
+        their_rows = dated.where(F.col("key_start").isin([offer.key_start for offer in offers]))
+        their_rows = their_rows.where(" OR ".join(witnesses) or "false")
+        unanimous = F.expr("min(day) = max(day) AND count(day) = count(*)")
+        uncontested = dict(their_rows.groupBy("load_ts").agg(unanimous).collect())
+        return [(offer.load_ts, offer.day, uncontested.get(offer.load_ts, False)) for offer in offers]
 
     def _one_per_run(self, staged: DataFrame) -> DataFrame:
         """Settle conflicts within a run: the greatest hashdiff wins, then the greatest attributes."""

@@ -38,12 +38,12 @@ def latest_per_key(history: DataFrame, key: Sequence[str], time: str = "load_ts"
 
 
 def changes_only(history: DataFrame, key: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Keep a key's first row and each row whose ``value`` (SQL) differs from the row before.
+    """Keep a key's first row and each row whose ``value`` column differs from the row before.
 
     Null equals null. A, B, A keeps all three.
     """
-    boxed = f"named_struct('value', {value})"
-    repeats = f"lag({boxed}) {over(key, *order)} <=> {boxed}"
+    in_order = over(key, *order)
+    repeats = f"row_number() {in_order} > 1 AND lag({value}) {in_order} <=> {value}"
     return history.selectExpr("*", f"{repeats} AS _repeats").where("NOT _repeats").drop("_repeats")
 
 

@@ -91,6 +91,11 @@ class Model:
     settled: str | None = None
     optional: bool = False
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The table's keys. Other tables refer to the last one."""
+        return ([self.key] if self.key else []) + ([(self.surrogate,)] if self.surrogate else [])
+
 
 # Every table, each listed after those it reads.
 MODELS: dict[str, Model] = {}

@@ -1,12 +1,14 @@
 """Unique, not-null and relationship tests on the keys of stored tables.
 
-The catalog implies more than fifty tests. Run one by one they would scan most tables several times,
-so they share one scan per table and one shuffle, in which every key travels as a 128-bit fingerprint.
-To list what offends in a failed test, use `histore.operators.checks`.
+The catalog implies more than fifty tests. Run one by one they would scan most tables several times, so
+they share one scan per table and one shuffle, in which every key travels as a 128-bit fingerprint. All
+three kinds come down to one rule: a key fails if it is seen more often than any of its sightings allows.
+To list the keys that fail a test, use `histore.operators.checks`.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,27 +19,37 @@ from histore.operators.joins import union_all
 from histore.plans.catalog import MODELS, Model
 from histore.plans.warehouse import Warehouse
 
+_NEVER, _ONCE, _ANY_NUMBER = 0, 1, 2**63 - 1
+
 
 @dataclass(frozen=True)
 class KeyTest:
-    """One test. ``parent`` is the unique test on the key that a relationship refers to."""
+    """One test. A relationship's column must be a key of the table ``parent``."""
 
     kind: str
     table: str
     columns: tuple[str, ...]
-    parent: KeyTest | None = None
+    parent: str | None = None
+
+    def sightings(self) -> Iterator[tuple[str, tuple[str, ...], str, int]]:
+        """Where the test looks: a table, its key columns, which rows count, and how often they allow a key."""
+        filled = " AND ".join(f"{column} IS NOT NULL" for column in self.columns)
+        if self.kind == "unique":
+            yield self.table, self.columns, filled, _ONCE
+        elif self.kind == "not_null":
+            yield self.table, self.columns, f"NOT ({filled})", _NEVER
+        else:
+            yield self.table, self.columns, filled, _NEVER
+            yield self.parent, MODELS[self.parent].unique_keys[-1], "true", _ANY_NUMBER
 
 
 def tests_of(model: Model) -> Iterator[KeyTest]:
     """The tests that a table's catalog entry implies."""
-    keys = [key for key in (model.key, (model.surrogate,)) if key and all(key)]
-    for key in keys:
+    for key in model.unique_keys:
         yield KeyTest("unique", model.name, key)
         yield KeyTest("not_null", model.name, key)
-    for column, name in model.parents.items():
-        parent = MODELS[name]
-        parent_key = (parent.surrogate,) if parent.surrogate else parent.key
-        yield KeyTest("relationship", model.name, (column,), KeyTest("unique", name, parent_key))
+    for column, parent in model.parents.items():
+        yield KeyTest("relationship", model.name, (column,), parent)
 
 
 def run_key_tests(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
@@ -45,49 +57,42 @@ def run_key_tests(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
 
     A relationship to a table that this warehouse does not keep is not tested.
     """
-    wanted = [t for model in models for t in tests_of(model) if not t.parent or warehouse.table(t.parent.table).exists]
-    numbers = {test: n for n, test in enumerate(dict.fromkeys([*wanted, *(t.parent or t for t in wanted)]))}
-    sightings = union_all(
-        warehouse.read(table).selectExpr(_sightings([test for test in numbers if test.table == table], numbers))
-        for table in dict.fromkeys(test.table for test in numbers)
+    tests = [test for model in models for test in tests_of(model)]
+    tests = [test for test in tests if test.parent is None or warehouse.table(test.parent).exists]
+    if not tests:
+        raise ValueError("None of these tables has a key to test")
+    failures = (
+        _sightings(warehouse, tests)
+        .groupBy("number", "high", "low")
+        .agg(F.expr("count(*) > max(allowed) AS fails"))
+        .where("fails")
+        .groupBy("number")
+        .count()
     )
-    per_key = (
-        sightings.where("counts")
-        .groupBy("domain", "high", "low")
-        .agg(F.expr("count_if(seeker = 0) AS holders"), F.expr("bit_or(seeker) AS seekers"))
+    listed = ", ".join(
+        f"({number}, '{test.table}', '{test.kind}', '{','.join(test.columns)}', '{test.parent or ''}')"
+        for number, test in enumerate(tests)
     )
-    # What is left is one row per domain and set of seekers: its size is set by the catalog.
-    faults = per_key.where("holders <> 1").groupBy("domain", "seekers", F.expr("holders > 1 AS repeated")).count()
-    results = ", ".join(
-        f"named_struct('table_name', '{test.table}', 'test', '{test.kind}',"
-        f" 'columns', '{','.join(test.columns)}',"
-        f" 'parent_table', {repr(test.parent.table) if test.parent else 'CAST(NULL AS STRING)'},"
-        f" 'failing_keys', coalesce(sum(count) FILTER (WHERE {_offends(test, numbers)}), 0))"
-        for test in wanted
+    names = warehouse.spark.sql(f"SELECT * FROM VALUES {listed} AS tests(number, table_name, test, columns, parent)")
+    return names.join(failures, "number", "left").selectExpr(
+        "table_name",
+        "test",
+        "columns",
+        "nullif(parent, '') AS parent_table",
+        "coalesce(count, 0) AS failing_keys",
+        "count IS NULL AS passed",
     )
-    tallied = faults.selectExpr(f"array({results}) AS results")
-    return tallied.selectExpr("inline(results)").selectExpr("*", "failing_keys = 0 AS passed")
-
-
-def _seeker(test: KeyTest, numbers: dict[KeyTest, int]) -> int:
-    """0 for the table that holds a key, else a bit that tells apart the tests that look for it."""
-    if test.kind == "unique":
-        return 0
-    return 1 << [other for other in numbers if other.parent == test.parent].index(test) if test.parent else 1
 
 
-def _sightings(tests: Sequence[KeyTest], numbers: dict[KeyTest, int]) -> str:
-    """A generator of one row per test. A null key is sought in a domain of its own, where nobody holds it."""
-    rows = []
-    for test in tests:
-        columns = ", ".join(test.columns)
-        any_null = " OR ".join(f"{column} IS NULL" for column in test.columns)
-        counts = any_null if test.kind == "not_null" else f"NOT ({any_null})"
-        fingerprint = f"xxhash64(1, {columns}), xxhash64(2, {columns})"
-        rows.append(f"{counts}, {numbers[test.parent or test]}, {fingerprint}, {_seeker(test, numbers)}L")
-    return f"stack({len(rows)}, {', '.join(rows)}) AS (counts, domain, high, low, seeker)"
-
-
-def _offends(test: KeyTest, numbers: dict[KeyTest, int]) -> str:
-    fault = "repeated" if test.kind == "unique" else f"NOT repeated AND seekers & {_seeker(test, numbers)} <> 0"
-    return f"domain = {numbers[test.parent or test]} AND {fault}"
+def _sightings(warehouse: Warehouse, tests: Sequence[KeyTest]) -> DataFrame:
+    per_table = defaultdict(list)
+    for number, test in enumerate(tests):
+        for table, columns, counts, allowed in test.sightings():
+            key = ", ".join(columns)
+            per_table[table].append(f"{counts}, {number}, xxhash64(1, {key}), xxhash64(2, {key}), {allowed}L")
+    return union_all(
+        warehouse.read(table)
+        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (counts, number, high, low, allowed)")
+        .where("counts")
+        for table, rows in per_table.items()
+    )

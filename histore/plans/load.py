@@ -96,7 +96,7 @@ def load_warehouse(
     its first load and skips one that is up to date, so it can be repeated or restarted at any point.
     A full load that stops must be repeated as a full load.
 
-    With ``test_keys`` the key tests are logged and appended to ``audit/key_tests``. They fail no load.
+    With ``test_keys`` the key tests are logged and recorded in ``audit/key_tests``. They fail no load.
     """
     runs = (load_ts,) if isinstance(load_ts, datetime) else tuple(sorted(set(load_ts)))
     if not runs or any(run.tzinfo for run in runs):

@@ -6,7 +6,7 @@ they grow with the number of loads, not with the data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Protocol
 
@@ -67,27 +67,31 @@ class Archive:
 
     def current_tables(self) -> CurrentTables:
         """The sources as they stand now: the newest snapshot of each."""
-        return CurrentTables({name: self.newest(name) for name in SNAPSHOT_TABLES})
+        return CurrentTables(self.newest)
 
 
 class CurrentTables:
-    """Source tables that hold only their present state. A load stamps them with its own time."""
+    """Source tables that hold only their present state. A load stamps them with its own time.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = tables
+    ``read`` gives a table by name, from wherever it lives: ``spark.table`` will do for a catalog.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None) -> CurrentTables:
-        """The tables in a folder, unless ``given``. One that does keep snapshots gives its newest."""
-        archive, tables = Archive(spark, folder), dict(given or {})
-        for name in SNAPSHOT_TABLES:
-            if name not in tables:
-                rows = spark.read.parquet(source_path(folder, name))
-                tables[name] = archive.newest(name) if "run_ts" in map(str.lower, rows.columns) else rows
-        return cls(tables)
+    def in_folder(cls, spark: SparkSession, folder: str, master: DataFrame | None = None) -> CurrentTables:
+        """The tables in a folder, optionally with another ``master``. One that keeps snapshots gives its newest."""
+
+        def read(name: str) -> DataFrame:
+            if name == MASTER and master is not None:
+                return master
+            rows = spark.read.parquet(source_path(folder, name))
+            return Archive(spark, folder).newest(name) if "run_ts" in map(str.lower, rows.columns) else rows
+
+        return cls(read)
 
     def delivery(self, name: str, runs: Sequence[datetime]) -> DataFrame:
-        if len(runs) > 1:
+        if len(runs) != 1:
             raise ValueError("Tables without history can serve only one run at a time")
-        stamped = self._tables[name].withColumn("run_ts", moment(runs[0] if runs else None))
-        return conform(stamped, name, SCHEMAS[name]).where("run_ts IS NOT NULL")
+        return conform(self._read(name).withColumn("run_ts", moment(runs[0])), name, SCHEMAS[name])

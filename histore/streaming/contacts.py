@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from histore.functions.times import OPEN_END, as_text, moment_sql
 from histore.models.staging import CUSTOMER_CONTACT, stage_contact_feed
 from histore.operators.joins import key_join, union_all
+from histore.operators.runs import not_before
 from histore.operators.slices import cut_into_slices, fold_earlier, fold_later, max_of, min_of
 from histore.operators.temporal import greatest_per_key
 from histore.session import work_folder
@@ -54,7 +55,8 @@ def drain_contact_history(feed: DataFrame, messages: Table, history: Table, prog
         if history.has_reached(batch_id):
             return
         touched = batch.groupBy(*_CUSTOMER).agg(F.expr("min(effective_from) AS since"))
-        affected = [key_join(messages.read(), touched, _CUSTOMER, "semi", also="effective_from >= since")]
+        recent = not_before(messages.read(), "effective_from", batch.selectExpr("min(effective_from)").first()[0])
+        affected = [key_join(recent, touched, _CUSTOMER, "semi", also="effective_from >= since")]
         if (stored := history.rows_if_any()) is not None:
             just_before = "effective_from < since AND since <= effective_to"
             affected.append(key_join(stored, touched, _CUSTOMER, "semi", also=just_before).selectExpr(*columns))

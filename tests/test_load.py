@@ -183,7 +183,7 @@ def test_key_tests_agree_with_the_single_checks_on_damaged_tables(spark, run_by_
             return repeated_keys(rows.dropna(), test.columns)
         if test.kind == "not_null":
             return null_rows(rows, test.columns).distinct()
-        return orphan_keys(rows, damaged.read(test.parent.table), test.columns)
+        return orphan_keys(rows, damaged.read(test.parent), test.columns)
 
     model = MODELS["dim_customer"]
     expected = [(test.kind, ",".join(test.columns), offenders(test).count()) for test in key_tests.tests_of(model)]

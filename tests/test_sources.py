@@ -51,9 +51,9 @@ def test_a_master_edition_outlasts_its_run_but_a_snapshot_does_not(spark, tmp_pa
     assert listed(archive.current_tables().delivery(ORDERS, [T4]), "o_orderkey", "run_ts") == [(2, T4)]
 
 
-def test_tables_without_history_refuse_several_runs():
+def test_tables_without_history_refuse_several_runs(spark):
     with pytest.raises(ValueError, match="one run at a time"):
-        CurrentTables({}).delivery(ORDERS, [T1, T2])
+        CurrentTables(spark.table).delivery(ORDERS, [T1, T2])
 
 
 def test_lines_keep_their_numbers_across_splits(spark, settings, tmp_path):

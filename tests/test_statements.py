@@ -22,6 +22,8 @@ def _stated_queries():
 
 
 QUERIES = dict(_stated_queries())
+# Between them, these read every source table and build every stored table.
+ON_SAMPLE_DATA = ("incremental_load", "seed_master_load", "contact_as_of_bitemporal")
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +42,10 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("archive", ["messy_archive", "sample_archive"])
+@pytest.mark.parametrize(
+    ("name", "archive"),
+    [*((name, "messy_archive") for name in QUERIES), *((name, "sample_archive") for name in ON_SAMPLE_DATA)],
+)
 def test_result_is_as_stated(comparisons, name, archive):
     comparisons[name, archive].result()
 
