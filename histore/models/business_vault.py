@@ -41,10 +41,11 @@ def customer_master_versions(
     for before, run in zip([previous_run, *runs], runs):
         mark = in_force(arrivals, before) or datetime.min
         due += [(arrival, run, in_force(editions, run)) for arrival in arrivals if mark <= arrival <= run]
+    few_per_run = run_table(hub_customer.sparkSession, ("hub_load_ts", "load_ts", "edition"), due)
     examined = (
         not_before(hub_customer, "load_ts", in_force(arrivals, previous_run))
         .selectExpr("h_customer_pk", "bk_customer_id AS customer_id", "load_ts AS hub_load_ts")
-        .join(run_table(hub_customer.sparkSession, ("hub_load_ts", "load_ts", "edition"), due), "hub_load_ts")
+        .join(F.broadcast(few_per_run), "hub_load_ts")
     )
     entries = _one_entry_per_customer(not_before(master, "load_ts", in_force(editions, previous_run)))
     states = _with_master_state(examined.join(entries, ["customer_id", "edition"], "left"))

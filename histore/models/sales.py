@@ -93,7 +93,8 @@ def with_refresh_runs(versions: DataFrame, last_run: datetime) -> DataFrame:
     versions = checkpoint(versions)
     starts = distinct_times({"fact": versions}, "valid_from")["fact"]
     refreshes = list(zip(starts, [*starts[1:], last_run]))
-    return versions.join(run_table(versions.sparkSession, ("valid_from", "refresh_run"), refreshes), "valid_from")
+    one_per_run = run_table(versions.sparkSession, ("valid_from", "refresh_run"), refreshes)
+    return versions.join(F.broadcast(one_per_run), "valid_from")
 
 
 def with_customer_key_after(versions: DataFrame, pit_customer: DataFrame, run: str) -> DataFrame:

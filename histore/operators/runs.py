@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from histore.functions.literals import literal_table
 from histore.functions.times import moment_sql
 from histore.operators.joins import union_all
 
@@ -46,13 +47,9 @@ def in_force(starts: Sequence[datetime], at: datetime | None) -> datetime | None
     return starts[count - 1] if count else None
 
 
-def run_table(
-    spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[datetime | None]]
-) -> DataFrame:
-    """A table of timestamps with a few rows per run. Spark knows its exact size when it plans a join."""
-    listed = ", ".join(f"({', '.join(map(moment_sql, row))})" for row in rows or [[None] * len(columns)])
-    table = spark.sql(f"SELECT * FROM VALUES {listed} AS runs({', '.join(columns)})")
-    return table if rows else table.where("false")
+def run_table(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[datetime | None]]) -> DataFrame:
+    """A table of timestamps with a few rows per run."""
+    return literal_table(spark, dict.fromkeys(columns, "timestamp_ntz"), rows)
 
 
 def neighbouring_runs(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:

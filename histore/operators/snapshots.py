@@ -32,7 +32,7 @@ def undisputed_states(snapshots: DataFrame, key: Sequence[str], values: Sequence
 def with_neighbours(states: DataFrame, key: Sequence[str], runs: Sequence[datetime]) -> DataFrame:
     """Add the state ``before`` (null if the key missed the previous run), ``next_run`` and ``vanishes``."""
     in_order = over(key, "run_ts")
-    return states.join(neighbouring_runs(states.sparkSession, runs), "run_ts").selectExpr(
+    return states.join(F.broadcast(neighbouring_runs(states.sparkSession, runs)), "run_ts").selectExpr(
         *key,
         "run_ts",
         "state",

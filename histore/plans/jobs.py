@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from histore.functions.literals import literal_table
 from histore.functions.times import OPEN_END, moment_sql
 from histore.models import staging
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE
@@ -47,9 +48,8 @@ def scheduled_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
         after = {name: outcomes[name].rows_total for name in CORE_TABLES}
         growth += [(run, MODELS[name].layer, name, rows, rows - before[name]) for name, rows in after.items()]
         before = after
-    return spark.createDataFrame(
-        growth, "run_ts timestamp_ntz, layer string, table_name string, rows_total bigint, rows_added bigint"
-    )
+    named = {"run_ts": "timestamp_ntz", "layer": "string", "table_name": "string"}
+    return literal_table(spark, {**named, "rows_total": "bigint", "rows_added": "bigint"}, growth)
 
 
 def marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,12 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histore.functions.literals import literal_table
 from histore.operators.joins import union_all
 from histore.plans.catalog import MODELS, Model
 from histore.plans.warehouse import Warehouse
 
 _NEVER, _ONCE, _ANY_NUMBER = 0, 1, 2**63 - 1
 
+_RESULT_COLUMNS = {
+    "table_name": "string",
+    "test": "string",
+    "columns": "string",
+    "parent_table": "string",
+    "failing_keys": "bigint",
+}
+
 
 @dataclass(frozen=True)
 class KeyTest:
@@ -61,27 +70,14 @@ def run_key_tests(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
     tests = [test for test in tests if test.parent is None or warehouse.table(test.parent).exists]
     if not tests:
         raise ValueError("None of these tables has a key to test")
-    failures = (
-        _sightings(warehouse, tests)
-        .groupBy("number", "high", "low")
-        .agg(F.expr("count(*) > max(allowed) AS fails"))
-        .where("fails")
-        .groupBy("number")
-        .count()
-    )
-    listed = ", ".join(
-        f"({number}, '{test.table}', '{test.kind}', '{','.join(test.columns)}', '{test.parent or ''}')"
+    per_key = _sightings(warehouse, tests).groupBy("number", "high", "low")
+    verdicts = per_key.agg(F.expr("count(*) > max(allowed) AS fails"))
+    failing_keys = dict(verdicts.where("fails").groupBy("number").count().collect())
+    results = [
+        (test.table, test.kind, ",".join(test.columns), test.parent, failing_keys.get(number, 0))
         for number, test in enumerate(tests)
-    )
-    names = warehouse.spark.sql(f"SELECT * FROM VALUES {listed} AS tests(number, table_name, test, columns, parent)")
-    return names.join(failures, "number", "left").selectExpr(
-        "table_name",
-        "test",
-        "columns",
-        "nullif(parent, '') AS parent_table",
-        "coalesce(count, 0) AS failing_keys",
-        "count IS NULL AS passed",
-    )
+    ]
+    return literal_table(warehouse.spark, _RESULT_COLUMNS, results).selectExpr("*", "failing_keys = 0 AS passed")
 
 
 def _sightings(warehouse: Warehouse, tests: Sequence[KeyTest]) -> DataFrame:

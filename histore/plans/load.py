@@ -144,12 +144,9 @@ def _stage(source: Source | None, models: Sequence[Model], runs: Sequence[dateti
 
 
 def _record_key_tests(warehouse: Warehouse, models: Sequence[Model], load_ts: datetime) -> list[Row]:
-    stamp = moment_sql(load_ts)
-    results = run_key_tests(warehouse, models).selectExpr(f"{stamp} AS load_ts", "*")
-    audit = warehouse.table("key_tests", "audit")
-    audit.merge(results, ["load_ts", "table_name", "test", "columns"])
-    tables = ", ".join(f"'{model.name}'" for model in models)
-    tests = audit.read().where(f"load_ts = {stamp} AND table_name IN ({tables})").collect()
+    results = run_key_tests(warehouse, models).selectExpr(f"{moment_sql(load_ts)} AS load_ts", "*")
+    warehouse.table("key_tests", "audit").append(results.coalesce(1))
+    tests = results.collect()
     for test in tests:
         if not test.passed:
             log.warning(

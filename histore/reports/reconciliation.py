@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histore.functions.amounts import MONEY_TOTAL, net_amount, total
+from histore.functions.literals import literal_table
 from histore.models.keys import ORDER, ORDER_LINE
 from histore.models.raw_vault import SAT_LINE_MEASURES, SAT_ORDER_CORE
 from histore.models.sales import AMOUNTS
 from histore.models.staging import stage_lines, stage_orders
 from histore.models.virtual import VirtualVault
 from histore.operators.joins import union_all
-from histore.operators.runs import run_table
 from histore.operators.satellites import Satellite
 from histore.operators.temporal import greatest_per_key, latest_per_key
 from histore.sources.snapshots import LINES, ORDERS, Archive
@@ -21,13 +21,13 @@ from histore.sources.snapshots import LINES, ORDERS, Archive
 def mark_effects(satellite: Satellite, staged: DataFrame) -> DataFrame:
     """Per run: the satellite's mark, how many staged rows it let in and shut out, and how many were stored."""
     marks = satellite.marks(staged)
-    mark_of_run = run_table(staged.sparkSession, ("load_ts", "mark"), list(marks.items()))
+    mark_of_run = literal_table(staged.sparkSession, {"load_ts": "timestamp_ntz", "mark": "date"}, list(marks.items()))
     offered = staged.groupBy("load_ts", F.col(satellite.mark.column).alias("day")).count()
     versions = satellite.with_lookback(None).new_rows(staged.where(satellite.mark.admits(marks)))
     stored = versions.groupBy("load_ts").agg(F.expr("count(*) AS stored"))
     return (
         union_all([offered, stored])
-        .join(mark_of_run.selectExpr("load_ts", "CAST(mark AS DATE) AS mark"), "load_ts")
+        .join(F.broadcast(mark_of_run), "load_ts")
         .groupBy(F.col("load_ts").alias("run_ts"), "mark")
         .agg(
             F.expr("coalesce(sum(count) FILTER (WHERE mark IS NULL OR day >= mark), 0) AS rows_admitted"),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import NULL_KEY_HASH, hash_sql
+from histore.functions.literals import literal_table
 from histore.functions.text import ascii_lower, ascii_upper, typed_key
 from histore.functions.times import OPEN_END, as_text, end_of_day, moment, seconds_between
 from histore.models.keys import record_source
@@ -37,6 +38,14 @@ def test_record_source_with_and_without_a_table():
     assert (record_source("seed"), record_source("seed", "LIST")) == ("SEED", "SEED:LIST")
 
 
+def test_literal_tables_keep_their_values_and_types(spark):
+    columns = {"text": "string", "number": "bigint", "time": "timestamp_ntz"}
+    rows = [("it's \\n {0}", -(2**63), datetime(2024, 3, 10, 2, 30, 0, 5)), (None, None, None)]
+    assert list(map(tuple, literal_table(spark, columns, rows).collect())) == rows
+    empty = literal_table(spark, columns, [])
+    assert (dict(empty.dtypes), empty.count()) == (columns, 0)
+
+
 def test_typed_keys(spark):
     readable = {"17": 17, " 0017 ": 17, "17.0": 17, "16.5": 17, "16.49": 16, "-2.5": -3, "1e2": 100}
     unreadable = dict.fromkeys([None, "", ".", "tbd", "K-17", "17\n", "1 7", "٣", "9" * 19, "9" * 50])
