@@ -9,9 +9,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from histore.plans.catalog import LAYERS, Settings, select
+from histore.plans.catalog import LAYERS, select
 from histore.plans.key_tests import run_key_tests
 from histore.plans.load import Mode, load_warehouse, pending_runs, run_of_inputs
+from histore.plans.model import Settings
 from histore.plans.seed import load_seed
 from histore.plans.warehouse import Warehouse
 from histore.session import build_session

@@ -65,9 +65,14 @@ class VirtualVault:
     def sat_order_core(self) -> DataFrame:
         return raw_vault.SAT_ORDER_CORE.new_rows(self.stg_orders)
 
+    @cached_property
+    def admitted_lines(self) -> DataFrame:
+        """The staged lines that passed the date mark: the cheap way to the line satellite's keys."""
+        return raw_vault.SAT_LINE_MEASURES.admitted(self.stg_lineitem)
+
     @cached_property
     def sat_order_lineitem_measures(self) -> DataFrame:
-        return raw_vault.SAT_LINE_MEASURES.new_rows(self.stg_lineitem)
+        return raw_vault.SAT_LINE_MEASURES.changes(self.admitted_lines)
 
     @cached_property
     def customer_satellites(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -100,7 +105,7 @@ class VirtualVault:
     @cached_property
     def products(self) -> DataFrame:
         """The rows of the product dimension, without price statistics."""
-        sold = self.sat_order_lineitem_measures.select("part_id").distinct()
+        sold = self.admitted_lines.select("part_id").distinct()
         return with_hash_keys(sold, PRODUCT, dimensions.PRODUCT_KEY)
 
     @cached_property

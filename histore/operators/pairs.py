@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.operators.joins import key_join
-from histore.session import checkpoint
+from histore.session import checkpoint, spread
 
 
 def repeated_pairs(rows: DataFrame, basket: str, item: str, block_size: int = 256) -> DataFrame:
@@ -61,14 +61,12 @@ def _pairs_in_tiles(members: DataFrame, block_size: int) -> DataFrame:
         f"ceil(size / {block_size}) AS blocks",
         "pmod(xxhash64(item), blocks) AS block",
     )
-    spread = blocked.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner").selectExpr(
+    placed = blocked.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner").selectExpr(
         "*", "least(block, partner) AS first_block", "greatest(block, partner) AS second_block"
     )
-    # A fixed partition count: sized by its small input, this stage would end up in too few tasks.
     tile = ["basket", "first_block", "second_block"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        spread.repartition(tasks, *tile)
+        spread(placed, *tile)
         .groupBy(*tile)
         .agg(
             F.expr("collect_list(member) FILTER (WHERE block = first_block) AS firsts"),

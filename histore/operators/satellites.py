@@ -65,16 +65,22 @@ class Satellite:
         satellite. Naming the ``runs`` is optional, and saves work when there is only one. ``prefilter``
         keeps the stored keys that the date mark shut out away from the shuffle.
         """
-        if self.mark:
-            staged = staged.where(self.mark.admits(self.marks(staged, stored, runs)))
-        candidates = self._one_per_run(staged)
+        admitted = self.admitted(staged, stored, runs)
+        if prefilter and self.mark and stored is not None:
+            stored = KeyFilter(admitted.selectExpr(self.key.sql), self.key.name).candidates(stored)
+        return self.changes(admitted, stored, runs)
+
+    def admitted(self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
+        """The staged rows that pass their run's date mark. Each of their keys ends up with a version."""
+        return staged.where(self.mark.admits(self.marks(staged, stored, runs))) if self.mark else staged
+
+    def changes(self, admitted: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
+        """The admitted rows, one per key and run, whose hashdiff differs from the key's version before."""
+        candidates = self._one_per_run(admitted)
         if stored is None:
             if len(runs) != 1:
-                owner = [*self.key.parts, "record_source"]
-                candidates = changes_only(candidates, owner, ["load_ts"], "hashdiff")
+                candidates = changes_only(candidates, [*self.key.parts, "record_source"], ["load_ts"], "hashdiff")
             return with_hash_keys(candidates, self.key)
-        if prefilter and self.mark:
-            stored = KeyFilter(staged.selectExpr(self.key.sql), self.key.name).candidates(stored)
         owner = [self.key.name, "record_source"]
         known = stored.selectExpr(*owner, "load_ts", "hashdiff", "true AS _stored")
         history = union_all([with_hash_keys(candidates, self.key), known])

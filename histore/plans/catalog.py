@@ -2,101 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
-from datetime import datetime
-from enum import Enum
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from histore.functions.times import OPEN_END, moment_sql
 from histore.models import business_vault, dimensions, raw_vault, sales
 from histore.operators.joins import union_all
-from histore.operators.key_filter import KeyFilter
 from histore.operators.registers import Hub, Link
-from histore.operators.runs import high_water_mark, later_than, not_before
+from histore.operators.runs import high_water_mark, not_before
 from histore.operators.satellites import Satellite
+from histore.plans.model import Increment, Model, Write
 
 RAW_VAULT, SEED, BUSINESS_VAULT, MART = LAYERS = ("raw_vault", "seed", "business_vault", "mart")
 
-
-class Write(Enum):
-    """What an incremental load does with a model's rows."""
-
-    APPEND = "append"
-    REPLACE = "replace"
-    MERGE = "merge"
-    MERGE_VERSIONS = "merge and close the versions they succeed"
-
-
-@dataclass(frozen=True)
-class Settings:
-    """The choices that a load leaves open.
-
-    ``lookback_days`` widens the date marks of the order and line satellites; ``None`` removes them.
-    ``iso_weeks`` numbers the calendar's days from Monday. A table with ``prefilter_from_rows`` or more
-    shuffles only the history of keys that changed; for a smaller one, finding those costs more than it saves.
-    """
-
-    lookback_days: int | None = 0
-    iso_weeks: bool = False
-    prefilter_from_rows: int = 5_000_000
-
-
-@dataclass(frozen=True)
-class Increment:
-    """What one table has yet to take in: ``runs``, oldest first, on top of what it has ``stored``.
-
-    ``previous_run`` is the last run that it took in. The table holds every moment up to that run and none
-    after it, so this is the mark for "later than the newest stored", known without scanning the table.
-    """
-
-    runs: tuple[datetime, ...]
-    previous_run: datetime | None = None
-    stored: DataFrame | None = None
-    settings: Settings = Settings()
-    prefilter: bool = False
-
-    def narrowed(self, changed: DataFrame, key: str, *histories: DataFrame) -> tuple[DataFrame, ...]:
-        """The histories without most keys that ``changed`` lacks, if this load prefilters."""
-        return tuple(map(KeyFilter(changed, key).candidates, histories)) if self.prefilter else histories
-
-    def news(self, rows: DataFrame) -> DataFrame:
-        """The rows of another table that were loaded since ``previous_run``."""
-        return later_than(rows, "load_ts", self.previous_run)
-
-    def stamp(self, rows: DataFrame, happened: str) -> DataFrame:
-        """Set ``load_ts`` to the first of the runs that can know of what ``happened`` in the vault."""
-        return rows.withColumn("load_ts", F.expr(f"greatest({happened}, {moment_sql(self.runs[0])})"))
-
-
-@dataclass(frozen=True)
-class Model:
-    """One stored table. ``build(increment, *inputs)`` gives the rows to write.
-
-    ``parents`` names, per column, the table whose key it refers to. ``surrogate`` is a second unique key.
-    ``settled`` is the condition for rows that no later merge changes.
-    """
-
-    name: str
-    layer: str
-    inputs: tuple[str, ...]
-    build: Callable[..., DataFrame]
-    columns: tuple[str, ...]
-    key: tuple[str, ...]
-    write: Write = Write.APPEND
-    parents: Mapping[str, str] = field(default_factory=dict)
-    surrogate: str | None = None
-    settled: str | None = None
-    optional: bool = False
-
-    @property
-    def unique_keys(self) -> list[tuple[str, ...]]:
-        """The table's keys. Other tables refer to the last one."""
-        return ([self.key] if self.key else []) + ([(self.surrogate,)] if self.surrogate else [])
-
-
 # Every table, each listed after those it reads.
 MODELS: dict[str, Model] = {}
 

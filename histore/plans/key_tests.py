@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from histore.functions.literals import literal_table
 from histore.operators.joins import union_all
-from histore.plans.catalog import MODELS, Model
+from histore.plans.catalog import MODELS
+from histore.plans.model import Model
 from histore.plans.warehouse import Warehouse
 
 _NEVER, _ONCE, _ANY_NUMBER = 0, 1, 2**63 - 1

@@ -18,8 +18,9 @@ from histore.functions.times import moment_sql
 from histore.models import staging
 from histore.operators.runs import later_than
 from histore.operators.scd import close_succeeded
-from histore.plans.catalog import LAYERS, MART, MODELS, Increment, Model, Settings, Write, select, upstream
+from histore.plans.catalog import LAYERS, MART, MODELS, RAW_VAULT, select, upstream
 from histore.plans.key_tests import run_key_tests
+from histore.plans.model import Increment, Model, Settings, Write
 from histore.plans.warehouse import Warehouse
 from histore.sources.snapshots import MASTER, Archive, Source
 
@@ -94,7 +95,8 @@ def load_warehouse(
 
     Each table commits together with the run it has reached. An incremental load gives a missing table
     its first load and skips one that is up to date, so it can be repeated or restarted at any point.
-    A full load that stops must be repeated as a full load.
+    A full load first makes the tables forget their runs, so whichever load follows a stopped one still
+    replaces the rest. Include the tables built on them, which would otherwise keep the discarded history.
 
     With ``test_keys`` the key tests are logged and recorded in ``audit/key_tests``. They fail no load.
     """
@@ -102,7 +104,11 @@ def load_warehouse(
     if not runs or any(run.tzinfo for run in runs):
         raise ValueError("A load needs at least one load time, in UTC without a zone")
     models = select(only)
-    load = _Load(warehouse, _stage(source, models, runs), runs, Mode(mode), settings)
+    load = _Load(warehouse, _stage(source, models, runs), runs, settings)
+    if Mode(mode) is Mode.FULL:
+        for model in reversed(models):
+            warehouse.table(model.name).forget_position()
+    _refuse_to_skip_a_run(warehouse, models, runs)
     report = LoadReport(runs[-1])
     for layer in LAYERS:
         report.tables.update(load.layer([model for model in models if model.layer == layer]))
@@ -143,6 +149,14 @@ def _stage(source: Source | None, models: Sequence[Model], runs: Sequence[dateti
     }
 
 
+def _refuse_to_skip_a_run(warehouse: Warehouse, models: Sequence[Model], runs: Sequence[datetime]) -> None:
+    """Raw tables must take in the same runs: lines stored a run before their order never reach the fact."""
+    reached = {warehouse.loaded_through(model.name) for model in models if model.layer == RAW_VAULT} - {None}
+    for unfinished in sorted(reached)[1:]:
+        if unfinished not in runs and unfinished < runs[-1]:
+            raise ValueError(f"Only some raw tables have taken in the run {unfinished}; load that run again first")
+
+
 def _record_key_tests(warehouse: Warehouse, models: Sequence[Model], load_ts: datetime) -> list[Row]:
     results = run_key_tests(warehouse, models).selectExpr(f"{moment_sql(load_ts)} AS load_ts", "*")
     warehouse.table("key_tests", "audit").append(results.coalesce(1))
@@ -162,7 +176,6 @@ class _Load:
     warehouse: Warehouse
     staged: Mapping[str, DataFrame]
     runs: tuple[datetime, ...]
-    mode: Mode
     settings: Settings
 
     def layer(self, models: Sequence[Model]) -> dict[str, Outcome]:
@@ -194,11 +207,11 @@ class _Load:
 
     def _table(self, model: Model) -> Status:
         table = self.warehouse.table(model.name)
-        previous = None if self.mode is Mode.FULL else self.warehouse.loaded_through(model.name)
+        previous = self.warehouse.loaded_through(model.name)
         runs = tuple(run for run in self.runs if previous is None or run > previous)
         if not runs:
             return Status.UP_TO_DATE
-        replacing = self.mode is Mode.FULL or model.write is Write.REPLACE
+        replacing = previous is None or model.write is Write.REPLACE
         stored = None if replacing else table.rows_if_any()
         prefilter = stored is not None and table.row_count >= self.settings.prefilter_from_rows
         increment = Increment(runs, previous, stored, self.settings, prefilter)

@@ -131,7 +131,7 @@ def dq_vault_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     progress = union_all(
         [
             vault.stg_lineitem.selectExpr(*line, "load_ts AS linked_at"),
-            vault.sat_order_lineitem_measures.selectExpr(*line, "load_ts AS measured_at"),
+            vault.admitted_lines.selectExpr(*line, "load_ts AS measured_at"),
             sold.selectExpr(
                 *line, "valid_from AS sold_at", "customer_key IS NULL AS nameless", "order_date_key IS NULL AS undated"
             ),

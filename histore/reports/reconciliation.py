@@ -23,7 +23,7 @@ def mark_effects(satellite: Satellite, staged: DataFrame) -> DataFrame:
     marks = satellite.marks(staged)
     mark_of_run = literal_table(staged.sparkSession, {"load_ts": "timestamp_ntz", "mark": "date"}, list(marks.items()))
     offered = staged.groupBy("load_ts", F.col(satellite.mark.column).alias("day")).count()
-    versions = satellite.with_lookback(None).new_rows(staged.where(satellite.mark.admits(marks)))
+    versions = satellite.changes(staged.where(satellite.mark.admits(marks)))
     stored = versions.groupBy("load_ts").agg(F.expr("count(*) AS stored"))
     return (
         union_all([offered, stored])

@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join partitions that are measured to be this small are hashed instead of sorted by their long keys.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs a few hundred stages, and the next load runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,6 +43,11 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     return [task.result() for task in running]
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` over all shuffle partitions, for a stage that is far more work than its size suggests."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 

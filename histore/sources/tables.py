@@ -96,11 +96,11 @@ class Table:
     def append(self, rows: DataFrame, position: Position = None) -> None:
         """Add rows, leaving the stored files alone."""
         state = self._state_for(rows)
-        self._commit(state, rows, state.parts + self._write(rows), position)
+        self._commit(state, dict(rows.dtypes), state.parts + self._write(rows), position)
 
     def replace(self, rows: DataFrame, position: Position = None, settled: str | None = None) -> None:
         """Make ``rows`` the table's only content. See `merge` for ``settled``."""
-        self._commit(self._latest(), rows, self._write(rows, settled), position)
+        self._commit(self._latest(), dict(rows.dtypes), self._write(rows, settled), position)
 
     def merge(
         self,
@@ -119,7 +119,7 @@ class Table:
         state = self._state_for(rows)
         new_parts = self._write(rows, settled)
         if not new_parts:
-            self._commit(state, rows, state.parts, position)
+            self._commit(state, dict(rows.dtypes), state.parts, position)
             return
         incoming = self._scan(new_parts, dict(rows.dtypes))
         open_parts = [part for part in state.parts if not part.settled]
@@ -137,7 +137,13 @@ class Table:
 
         _, kept_parts = side_by_side(self.spark, refuse_repeats, rewrite_open_parts)
         settled_parts = [part for part in state.parts if part.settled]
-        self._commit(state, rows, settled_parts + kept_parts + new_parts, position)
+        self._commit(state, dict(rows.dtypes), settled_parts + kept_parts + new_parts, position)
+
+    def forget_position(self) -> None:
+        """Keep the rows readable, but stop vouching for how far they have got."""
+        state = self._latest()
+        if state.position is not None:
+            self._commit(state, state.columns, state.parts, None)
 
     def compact(self, below_rows: int = 50_000_000) -> None:
         """Rewrite the small parts that many writes have left into one. Rows and position stay the same."""
@@ -149,7 +155,7 @@ class Table:
                 (merged,) = self._write(self._scan(small, state.columns).hint("rebalance"))
                 parts = [part for part in parts if part not in small] + [Part(merged.folder, merged.rows, settled)]
         if parts != state.parts:
-            self._commit(state, self._scan(parts, state.columns), parts, state.position)
+            self._commit(state, state.columns, parts, state.position)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention job to expire."""
@@ -188,9 +194,9 @@ class Table:
             ]
         return [part for part in parts if part.rows]
 
-    def _commit(self, previous: Commit, rows: DataFrame, parts: list[Part], position: Position) -> None:
+    def _commit(self, previous: Commit, columns: dict[str, str], parts: list[Part], position: Position) -> None:
         """Publish the next state. This fails if another writer has committed since ``previous``."""
-        state = Commit(previous.number + 1, position, dict(rows.dtypes), parts)
+        state = Commit(previous.number + 1, position, columns, parts)
         self._files.publish_text(self._commit_path(state.number), json.dumps(asdict(state)))
         self._seen = state
 

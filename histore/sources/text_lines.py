@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from histore.operators.joins import key_join
 from histore.operators.temporal import over
+from histore.session import spread
 
 
 def read_numbered_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
@@ -35,7 +36,8 @@ def write_submitted_files(lines: DataFrame, folder: str, lines_per_piece: int =
     """
     piece = ["file_id", "piece"]
     in_order = over(piece, "line_no")
-    placed = lines.selectExpr("*", f"floor((line_no - 1) / {lines_per_piece}) AS piece").selectExpr(
+    pieces = spread(lines.selectExpr("*", f"floor((line_no - 1) / {lines_per_piece}) AS piece"), *piece)
+    placed = pieces.selectExpr(
         "file_id",
         "line_no",
         f"first(line_no) {in_order} AS first_line",

@@ -11,8 +11,9 @@ import pytest
 
 from histore.operators.checks import null_rows, orphan_keys, repeated_keys
 from histore.plans import drills, jobs, key_tests
-from histore.plans.catalog import CORE_TABLES, MART, MODELS, RAW_VAULT, SEED, Settings, select
+from histore.plans.catalog import CORE_TABLES, MART, MODELS, RAW_VAULT, SEED, select
 from histore.plans.load import LoadError, Mode, Status, load_warehouse, pending_runs
+from histore.plans.model import Settings
 from histore.plans.warehouse import Warehouse
 from histore.reports import audit, customers, fulfilment, quality, revenue
 from histore.sources.snapshots import SNAPSHOT_TABLES, Archive
@@ -44,6 +45,10 @@ def assert_same_tables(actual, expected, names=CORE_TABLES):
         assert bag(actual.read(name)) == bag(expected.read(name)), name
 
 
+def broken(*_):
+    raise OSError("disk full")
+
+
 def newest_again(tables, run):
     """Each snapshot table's newest rows, as the rows of another run."""
     newest = {name: max(row["run_ts"] for row in tables[name]) for name in SNAPSHOT_TABLES}
@@ -64,6 +69,8 @@ def test_batches_and_interruptions_end_like_one_run_at_a_time(spark, archive, ru
     fact_before = bag(warehouse.read("fct_sales"))
 
     drills.interrupt_load(archive, warehouse, last, during=["hub_order", "sat_customer_core"])
+    with pytest.raises(ValueError, match="load that run again first"):
+        load_warehouse(archive.current_tables(), warehouse, last + timedelta(days=1))
     drills.interrupt_load(archive, warehouse, last, during=["fct_sales"])
     assert bag(warehouse.read("fct_sales")) == fact_before
     assert pending_runs(archive, warehouse) == [last]
@@ -107,6 +114,20 @@ def test_a_full_refresh_equals_a_first_and_only_run(spark, tables, archive, tmp_
     assert_as_stated(used.sales(), "marts_refresh", only_run)
 
 
+def test_any_load_after_a_stopped_full_refresh_completes_it(spark, archive, monkeypatch):
+    warehouse, hubs, last = Warehouse.temporary(spark), ["hub_customer", "hub_order"], archive.runs()[-1]
+    load_warehouse(archive, warehouse, archive.runs(), only=hubs)
+    before = bag(warehouse.read("hub_order"))
+    with monkeypatch.context() as patch, pytest.raises(LoadError):
+        patch.setitem(MODELS, "hub_order", replace(MODELS["hub_order"], build=broken))
+        load_warehouse(archive.current_tables(), warehouse, last, Mode.FULL, hubs)
+    assert bag(warehouse.read("hub_order")) == before
+
+    outcomes = load_warehouse(archive.current_tables(), warehouse, last, only=hubs).tables
+    assert [outcomes[name].status for name in hubs] == [Status.UP_TO_DATE, Status.LOADED]
+    assert set(listed(warehouse.read("hub_order"), "load_ts")) == {(last,)}
+
+
 def test_an_unchanged_snapshot_is_loaded_like_any_other_run(spark, tables, archive, tmp_path):
     again = newest_again(tables, archive.runs()[-1] + timedelta(days=1))
     longer = write_archive(tmp_path, **{name: tables[name] + rows for name, rows in again.items()})
@@ -132,9 +153,6 @@ def test_settings_and_optional_tables(spark, archive):
 
 
 def test_a_failed_table_stops_what_depends_on_it_and_is_logged(spark, archive, monkeypatch, caplog):
-    def broken(*_):
-        raise OSError("disk full")
-
     monkeypatch.setitem(MODELS, "eff_sat_order_status", replace(MODELS["eff_sat_order_status"], build=broken))
     caplog.set_level(logging.INFO, "histore")
     warehouse = Warehouse.temporary(spark)
