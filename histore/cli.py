@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from histore.plans.catalog import LAYERS, select
+from histore.plans.catalog import LAYERS, MODELS, select
 from histore.plans.key_tests import run_key_tests
 from histore.plans.load import Mode, load_warehouse, pending_runs, run_of_inputs
 from histore.plans.model import Settings
@@ -83,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     location = argparse.ArgumentParser(add_help=False)
     location.add_argument("--warehouse", required=True, help="the warehouse's folder")
     selection = argparse.ArgumentParser(add_help=False, parents=[location])
-    selection.add_argument("--only", nargs="+", default=LAYERS, metavar="NAME", help="layers or tables (default: all)")
+    selection.add_argument(
+        "--only", nargs="+", choices=[*LAYERS, *MODELS], default=LAYERS, metavar="NAME", help="layers or tables"
+    )
     loading = argparse.ArgumentParser(add_help=False, parents=[selection])
     loading.add_argument("--lookback-days", type=int, default=0, help="widen the satellites' date marks")
     loading.add_argument("--no-date-marks", action="store_true", help="compare every order and line, however old")

@@ -16,10 +16,10 @@ WORDS = 1 << 22
 
 
 class KeyFilter:
-    """A filter for the values of ``column`` in ``rows``."""
+    """A filter for the values of the ``key`` columns in ``rows``."""
 
-    def __init__(self, rows: DataFrame, column: str, words: int = WORDS):
-        self._column, self._size = column, words
+    def __init__(self, rows: DataFrame, *key: str, words: int = WORDS):
+        self._key, self._size = key, words
         word, bits = self._place()
         self._words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
 
@@ -37,6 +37,6 @@ class KeyFilter:
 
     def _place(self) -> tuple[str, str]:
         """SQL for a key's word, and for its three bits in that word."""
-        hashed = f"xxhash64({self._column})"
+        hashed = f"xxhash64({', '.join(self._key)})"
         bits = (f"shiftleft(1L, CAST(shiftright({hashed}, {shift}) & 63 AS INT))" for shift in (46, 52, 58))
         return f"pmod({hashed}, {self._size})", f"({' | '.join(bits)})"

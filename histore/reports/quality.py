@@ -12,6 +12,7 @@ from histore.models.sales import with_customer_version
 from histore.models.virtual import VirtualVault
 from histore.operators.checks import interval_faults, repeated_keys
 from histore.operators.joins import key_join, union_all
+from histore.operators.key_filter import KeyFilter
 from histore.operators.satellites import Satellite
 from histore.sources.schemas import BUSINESS_KEYS
 from histore.sources.snapshots import CUSTOMERS, LINES, ORDERS, Archive
@@ -33,11 +34,13 @@ def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 def _repeats(snapshots: DataFrame, name: str) -> DataFrame:
     """Find the repeated keys on the narrow key columns first, and compare whole rows for those alone."""
     key = ["run_ts", *BUSINESS_KEYS[name]]
-    suspects = key_join(snapshots, repeated_keys(snapshots, key), key)
+    suspects = KeyFilter(repeated_keys(snapshots, key), *key).candidates(snapshots)
     return (
-        suspects.distinct()
-        .groupBy(*key, "row_count")
-        .agg(F.expr("count(*) AS distinct_rows"))
+        suspects.groupBy(*snapshots.columns)
+        .count()
+        .groupBy(*key)
+        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
+        .where("row_count > 1")
         .selectExpr(
             f"'{name}' AS table_name",
             "run_ts",

@@ -49,17 +49,19 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``.
+    """Return the folder that the session names in ``spark.checkpoint.dir``, and let checkpoints go there.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="histore-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="histore-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

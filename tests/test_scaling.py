@@ -50,7 +50,7 @@ def test_the_probes_of_a_hot_key_are_split_in_an_as_of_lookup(spark, skewed):
 def test_a_key_filter_loses_nothing_however_full_it_is(spark, words, most):
     rows = spark.range(50_000).selectExpr("nullif(id, 0) AS k")
     wanted = rows.where("k IS NULL OR k < 1000")
-    keys = KeyFilter(wanted, "k", words)
+    keys = KeyFilter(wanted, "k", words=words)
     assert wanted.exceptAll(keys.candidates(rows)).isEmpty()
     assert 50_000 - keys.others(rows).count() == keys.candidates(rows).count() <= most
     assert final_plan(keys.candidates(rows)).count("Exchange hashpartitioning") == 1

@@ -96,7 +96,7 @@ def test_seed_keeps_good_lines_and_sets_bad_ones_aside(spark, tmp_path):
 def test_work_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = work_folder(spark, "test"), work_folder(spark, "test")
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
 
 
 def test_a_cluster_must_name_its_shared_folder():
