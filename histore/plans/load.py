@@ -95,7 +95,7 @@ def load_warehouse(
 
     Each table commits together with the run it has reached. An incremental load gives a missing table
     its first load and skips one that is up to date, so it can be repeated or restarted at any point.
-    A full load first makes the tables forget their runs, so whichever load follows a stopped one still
+    A full load first marks its tables as obsolete, so whichever load follows a stopped one still
     replaces the rest. Include the tables built on them, which would otherwise keep the discarded history.
 
     With ``test_keys`` the key tests are logged and recorded in ``audit/key_tests``. They fail no load.
@@ -107,7 +107,7 @@ def load_warehouse(
     load = _Load(warehouse, _stage(source, models, runs), runs, settings)
     if Mode(mode) is Mode.FULL:
         for model in reversed(models):
-            warehouse.table(model.name).forget_position()
+            warehouse.table(model.name).mark_obsolete()
     _refuse_to_skip_a_run(warehouse, models, runs)
     report = LoadReport(runs[-1])
     for layer in LAYERS:
@@ -163,10 +163,8 @@ def _record_key_tests(warehouse: Warehouse, models: Sequence[Model], load_ts: da
     tests = results.collect()
     for test in tests:
         if not test.passed:
-            log.warning(
-                "%s %s: %s test on %s fails for %d keys",
-                *(load_ts, test.table_name, test.test, test.columns, test.failing_keys),
-            )
+            message = "%s %s: %s test on %s fails for %d keys"
+            log.warning(message, load_ts, test.table_name, test.test, test.columns, test.failing_keys)
     log.info("%s: %d of %d key tests passed", load_ts, sum(test.passed for test in tests), len(tests))
     return tests
 
@@ -211,7 +209,7 @@ class _Load:
         runs = tuple(run for run in self.runs if previous is None or run > previous)
         if not runs:
             return Status.UP_TO_DATE
-        replacing = previous is None or model.write is Write.REPLACE
+        replacing = table.is_obsolete or not table.exists or model.write is Write.REPLACE
         stored = None if replacing else table.rows_if_any()
         prefilter = stored is not None and table.row_count >= self.settings.prefilter_from_rows
         increment = Increment(runs, previous, stored, self.settings, prefilter)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +46,10 @@ class Commit:
     """The whole state of a table after one write."""
 
     number: int
-    position: Position
     columns: dict[str, str]
     parts: list[Part]
-
-
-_NOTHING_STORED = Commit(number=0, position=None, columns={}, parts=[])
+    position: Position = None
+    obsolete: bool = False
 
 
 class Table:
@@ -61,26 +59,25 @@ class Table:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._seen = _NOTHING_STORED
+        self._seen = Commit(number=0, columns={}, parts=[])
 
     @property
     def exists(self) -> bool:
         return self._latest().number > 0
 
+    @property
+    def is_obsolete(self) -> bool:
+        return self._latest().obsolete
+
     @property
     def position(self) -> Position:
-        """The position given to the latest write."""
+        """The latest position that a write was given."""
         return self._latest().position
 
     @property
     def row_count(self) -> int:
         return sum(part.rows for part in self._latest().parts)
 
-    def has_reached(self, position: str | int) -> bool:
-        """Whether the write for ``position``, or a later one, is committed."""
-        reached = self.position
-        return reached is not None and reached >= position
-
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
         state = self._latest()
@@ -96,11 +93,12 @@ class Table:
     def append(self, rows: DataFrame, position: Position = None) -> None:
         """Add rows, leaving the stored files alone."""
         state = self._state_for(rows)
-        self._commit(state, dict(rows.dtypes), state.parts + self._write(rows), position)
+        self._commit(state, state.parts + self._write(rows), position)
 
     def replace(self, rows: DataFrame, position: Position = None, settled: str | None = None) -> None:
         """Make ``rows`` the table's only content. See `merge` for ``settled``."""
-        self._commit(self._latest(), dict(rows.dtypes), self._write(rows, settled), position)
+        state = replace(self._latest(), columns=dict(rows.dtypes), obsolete=False)
+        self._commit(state, self._write(rows, settled), position)
 
     def merge(
         self,
@@ -119,9 +117,9 @@ class Table:
         state = self._state_for(rows)
         new_parts = self._write(rows, settled)
         if not new_parts:
-            self._commit(state, dict(rows.dtypes), state.parts, position)
+            self._commit(state, state.parts, position)
             return
-        incoming = self._scan(new_parts, dict(rows.dtypes))
+        incoming = self._scan(new_parts, state.columns)
         open_parts = [part for part in state.parts if not part.settled]
 
         def refuse_repeats() -> None:
@@ -137,13 +135,13 @@ class Table:
 
         _, kept_parts = side_by_side(self.spark, refuse_repeats, rewrite_open_parts)
         settled_parts = [part for part in state.parts if part.settled]
-        self._commit(state, dict(rows.dtypes), settled_parts + kept_parts + new_parts, position)
+        self._commit(state, settled_parts + kept_parts + new_parts, position)
 
-    def forget_position(self) -> None:
-        """Keep the rows readable, but stop vouching for how far they have got."""
+    def mark_obsolete(self) -> None:
+        """Record that the table is due to be replaced. It loses its position, but stays readable until then."""
         state = self._latest()
-        if state.position is not None:
-            self._commit(state, state.columns, state.parts, None)
+        if state.number and not state.obsolete:
+            self._commit(replace(state, position=None, obsolete=True), state.parts)
 
     def compact(self, below_rows: int = 50_000_000) -> None:
         """Rewrite the small parts that many writes have left into one. Rows and position stay the same."""
@@ -155,7 +153,7 @@ class Table:
                 (merged,) = self._write(self._scan(small, state.columns).hint("rebalance"))
                 parts = [part for part in parts if part not in small] + [Part(merged.folder, merged.rows, settled)]
         if parts != state.parts:
-            self._commit(state, state.columns, parts, state.position)
+            self._commit(state, parts)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention job to expire."""
@@ -164,10 +162,10 @@ class Table:
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
     def _state_for(self, rows: DataFrame) -> Commit:
-        state = self._latest()
-        if state.number and dict(rows.dtypes) != state.columns:
-            raise ValueError(f"{self.path} holds {state.columns}, not {dict(rows.dtypes)}; replace it first")
-        return state
+        state, columns = self._latest(), dict(rows.dtypes)
+        if state.number and columns != state.columns:
+            raise ValueError(f"{self.path} holds {state.columns}, not {columns}; replace it first")
+        return replace(state, columns=state.columns or columns)
 
     def _scan(self, parts: Sequence[Part], columns: dict[str, str]) -> DataFrame:
         if not parts:
@@ -194,9 +192,10 @@ class Table:
             ]
         return [part for part in parts if part.rows]
 
-    def _commit(self, previous: Commit, columns: dict[str, str], parts: list[Part], position: Position) -> None:
+    def _commit(self, previous: Commit, parts: list[Part], position: Position = None) -> None:
         """Publish the next state. This fails if another writer has committed since ``previous``."""
-        state = Commit(previous.number + 1, position, columns, parts)
+        reached = previous.position if position is None else position
+        state = replace(previous, number=previous.number + 1, parts=parts, position=reached)
         self._files.publish_text(self._commit_path(state.number), json.dumps(asdict(state)))
         self._seen = state
 

@@ -1,6 +1,7 @@
 """Tables kept from the contact feed, whose messages come late, twice and out of order.
 
-No job here sets a watermark: a message counts however late it is.
+No job here sets a watermark: a message counts however late it is. And since copies of a message change
+nothing, neither does a batch that is repeated after a crash.
 """
 
 from __future__ import annotations
@@ -49,11 +50,8 @@ def drain_contact_history(feed: DataFrame, messages: Table, history: Table, prog
     """
     columns = (*_CUSTOMER, "effective_from", *_VERSION)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not messages.has_reached(batch_id):
-            messages.append(batch, batch_id)
-        if history.has_reached(batch_id):
-            return
+    def write(batch: DataFrame, _: int) -> None:
+        messages.append(batch)
         touched = batch.groupBy(*_CUSTOMER).agg(F.expr("min(effective_from) AS since"))
         recent = not_before(messages.read(), "effective_from", batch.selectExpr("min(effective_from)").first()[0])
         affected = [key_join(recent, touched, _CUSTOMER, "semi", also="effective_from >= since")]
@@ -63,7 +61,6 @@ def drain_contact_history(feed: DataFrame, messages: Table, history: Table, prog
         history.merge(
             contact_versions(union_all(affected)),
             [*_CUSTOMER, "effective_from"],
-            batch_id,
             carry_over=lambda old, _: key_join(old, touched, _CUSTOMER, "anti", also="since <= effective_to"),
         )
 
@@ -84,15 +81,13 @@ def drain_current_contacts(feed: DataFrame, current: Table, progress: str) -> No
     newest = f"max(struct(changed_at, change_id, {', '.join(CUSTOMER_CONTACT)})) AS newest"
     values = ("change_id", *CUSTOMER_CONTACT, "changed_at")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if current.has_reached(batch_id):
-            return
+    def write(batch: DataFrame, _: int) -> None:
         if (stored := current.rows_if_any()) is not None:
             touched = batch.select("customer_id").distinct()
             batch = batch.unionByName(stored.join(touched, "customer_id", "semi"))
         winners = batch.groupBy("customer_id").agg(F.expr(newest), F.expr("min(first_changed_at) AS first"))
         rows = winners.selectExpr("customer_id", *(f"newest.{value}" for value in values), "first AS first_changed_at")
-        current.merge(rows, ["customer_id"], batch_id)
+        current.merge(rows, ["customer_id"])
 
     staged = stage_contact_feed(feed).where("customer_id IS NOT NULL")
     drain(staged.selectExpr("customer_id", *values, "changed_at AS first_changed_at"), write, progress)
@@ -124,12 +119,8 @@ def drain_feed_tallies(feed: DataFrame, tallies: Table, progress: str) -> None:
         F.expr(f"{distinct_messages('sent_at > changed_at + INTERVAL 1 HOUR')} AS late_messages"),
         F.expr("max(sent_at) AS last_sent_at"),
     )
-
-    def write(changed_words: DataFrame, batch_id: int) -> None:
-        """A repeated batch is written again: the state commits only if it is read, and copies do no harm."""
-        tallies.append(changed_words, batch_id)
-
-    drain(words.selectExpr("window.start AS window_start", "*").drop("window"), write, progress, "update")
+    changed_words = words.selectExpr("window.start AS window_start", "*").drop("window")
+    drain(changed_words, lambda batch, _: tallies.append(batch), progress, "update")
 
 
 def hourly_figures(tallies: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from histore.functions.times import moment_sql
 from histore.session import work_folder
 from histore.sources.files import Files
 from histore.sources.schemas import ddl
+from histore.sources.tables import Table
 
 # A replay hands over its table in this many deliveries, with a stop and a restart of the job after each.
 DELIVERIES = 3
@@ -26,13 +27,20 @@ def drain(
 ) -> None:
     """Process everything that has landed since the checkpoint in ``progress``, then stop.
 
-    After a crash Spark hands over the unfinished batch again under the same id. Tables commit that id with
-    their rows, so ``write_batch`` can tell what it has already done.
+    After a crash Spark hands over the unfinished batch again under the same id. So ``write_batch`` must
+    either be harmless to repeat, or commit the id with its rows and ask `is_written` first.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
 
 
+def is_written(table: Table, batch_id: int) -> bool:
+    """Whether a table that commits batch ids already has this batch."""
+    if table.position is not None and table.position > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; the two must be reset together")
+    return table.position == batch_id
+
+
 class Replay:
     """An archived table's rows, unchanged, cut into deliveries that can be landed one at a time.
 

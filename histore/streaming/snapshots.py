@@ -17,7 +17,7 @@ from histore.session import work_folder
 from histore.sources.schemas import BUSINESS_KEYS
 from histore.sources.snapshots import LINES, ORDERS, Archive
 from histore.sources.tables import Table
-from histore.streaming.landing import DELIVERIES, Replay, cuts_between_runs, drain, read_landing
+from histore.streaming.landing import DELIVERIES, Replay, cuts_between_runs, drain, is_written, read_landing
 
 MATCH_COLUMNS = ("run_ts", "order_id", "line_number", "part_id", "customer_id")
 
@@ -25,12 +25,11 @@ MATCH_COLUMNS = ("run_ts", "order_id", "line_number", "part_id", "customer_id")
 def drain_into_register(staged: DataFrame, register: Hub | Link, table: Table, progress: str) -> None:
     """Append the keys of a staged stream, oldest run first, to a hub or link.
 
-    The table itself is the memory of what was seen, so no state store grows along with it.
+    The table itself is the memory of what was seen, so a repeated batch adds nothing and no state store grows.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_reached(batch_id):
-            table.append(register.new_rows(batch, table.rows_if_any()).selectExpr(*register.columns), batch_id)
+    def write(batch: DataFrame, _: int) -> None:
+        table.append(register.new_rows(batch, table.rows_if_any()).selectExpr(*register.columns))
 
     drain(staged.select(*register.key.parts, "record_source", "load_ts"), write, progress)
 
@@ -88,12 +87,12 @@ def drain_matches(orders: DataFrame, lines: DataFrame, arrivals: Table, matches:
     def write(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.selectExpr("min(run_ts)", "max(run_ts)").first()
         same_runs = f"run_ts BETWEEN {moment_sql(first)} AND {moment_sql(last)}"
-        if not arrivals.has_reached(batch_id):
+        if not is_written(arrivals, batch_id):
             new, known = batch.distinct(), arrivals.rows_if_any()
             if known is not None:
                 new = key_join(new, known.where(same_runs), batch.columns, "anti")
             arrivals.append(new.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        if not matches.has_reached(batch_id):
+        if not is_written(matches, batch_id):
             matches.append(_completed_by(arrivals.read().where(same_runs), batch_id), batch_id)
 
     drain(both.where("order_id IS NOT NULL"), write, progress)

@@ -14,7 +14,7 @@ from histore.sources.snapshots import LINES, ORDERS
 from histore.sources.tables import Table
 from histore.streaming import contacts, snapshots
 from histore.streaming.contacts import FEED
-from histore.streaming.landing import read_landing
+from histore.streaming.landing import is_written, read_landing
 from tests.archives import messy_tables, write_archive, write_table
 from tests.compare import assert_as_stated
 
@@ -108,6 +108,14 @@ def test_matches_whichever_side_comes_first(play, table, archive):
     assert_as_stated(matches.read(), "stream_order_line_match", archive)
 
 
+def test_a_table_ahead_of_its_stream_is_an_error_not_a_reason_to_skip(spark, table):
+    matches = table("matches")
+    matches.append(spark.range(1), 3)
+    assert (is_written(matches, 3), is_written(matches, 4)) == (True, False)
+    with pytest.raises(RuntimeError, match="reset together"):
+        is_written(matches, 0)
+
+
 def test_contact_history_from_messages_in_any_order(play, table, archive, many_partitions):
     messages, history = table("messages"), table("history")
     play(

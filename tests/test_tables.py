@@ -33,7 +33,7 @@ def test_a_missing_table(table):
 
 def test_an_empty_table_keeps_its_schema(table, rows):
     table.append(rows(), 0)
-    assert (table.exists, table.has_reached(0), table.rows_if_any()) == (True, True, None)
+    assert (table.exists, table.position, table.rows_if_any()) == (True, 0, None)
     assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)
 
 
@@ -46,6 +46,16 @@ def test_append_leaves_stored_files_alone(spark, table, rows):
     assert (reopened.position, reopened.row_count, listed(reopened.read())) == (2, 2, [(1, "a"), (2, "b")])
 
 
+def test_a_position_lasts_until_the_next_or_until_the_table_is_obsolete(table, rows):
+    table.append(rows((1, "a")), 5)
+    table.append(rows((2, "b")))
+    assert table.position == 5
+    table.mark_obsolete()
+    assert (table.is_obsolete, table.position, table.read().count()) == (True, None, 2)
+    table.replace(rows(), 1)
+    assert (table.is_obsolete, table.position) == (False, 1)
+
+
 def test_only_a_replace_may_change_the_columns(table, rows):
     table.append(rows((1, "a")))
     with pytest.raises(ValueError, match="replace it first"):
