@@ -65,8 +65,8 @@ def _compact(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     for model in select(arguments.only):
         table = warehouse.table(model.name)
         table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
     return 0
 
 
@@ -112,6 +112,6 @@ def _parser() -> argparse.ArgumentParser:
     test = commands.add_parser("test", parents=[selection], help="test the stored keys; exit with 1 on a failure")
     test.set_defaults(command=_test)
 
-    compact = commands.add_parser("compact", parents=[selection], help="merge small files and list unused folders")
+    compact = commands.add_parser("compact", parents=[selection], help="merge small files and list unused ones")
     compact.set_defaults(command=_compact)
     return parser

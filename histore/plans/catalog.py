@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from histore.functions.times import OPEN_END, moment_sql
 from histore.models import business_vault, dimensions, raw_vault, sales
 from histore.operators.joins import union_all
 from histore.operators.registers import Hub, Link
@@ -100,7 +99,6 @@ def bv_customer_master_sat(increment: Increment, hub: DataFrame, master: DataFra
     columns="h_order_pk record_source order_status effective_from load_ts effective_to",
     key="h_order_pk effective_from record_source",
     write=Write.MERGE,
-    settled=f"effective_to < {moment_sql(OPEN_END)}",
     parents=_registers("h_order_pk"),
 )
 def eff_sat_order_status(increment: Increment, versions: DataFrame, link: DataFrame) -> DataFrame:
@@ -207,7 +205,7 @@ def dim_date(increment: Increment, orders: DataFrame) -> DataFrame:
     " quantity discount net_amount valid_from valid_to is_current load_ts",
     key="sales_key valid_from",
     write=Write.MERGE_VERSIONS,
-    settled="NOT is_current",
+    open_rows="is_current",
     parents={"customer_key": "dim_customer", "product_key": "dim_product", "order_date_key": "dim_date"},
 )
 def fct_sales(

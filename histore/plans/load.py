@@ -23,6 +23,7 @@ from histore.plans.key_tests import run_key_tests
 from histore.plans.model import Increment, Model, Settings, Write
 from histore.plans.warehouse import Warehouse
 from histore.sources.snapshots import MASTER, Archive, Source
+from histore.sources.tables import Revision
 
 log = logging.getLogger(__name__)
 
@@ -211,21 +212,20 @@ class _Load:
             return Status.UP_TO_DATE
         replacing = table.is_obsolete or not table.exists or model.write is Write.REPLACE
         stored = None if replacing else table.rows_if_any()
-        prefilter = stored is not None and table.row_count >= self.settings.prefilter_from_rows
-        increment = Increment(runs, previous, stored, self.settings, prefilter)
+        increment = Increment(runs, previous, stored, self.settings, prefilter=not replacing and table.is_large)
         inputs = [self._input(name, previous) for name in model.inputs]
         rows = model.build(increment, *inputs).selectExpr(*model.columns)
 
         position = runs[-1].isoformat(timespec="microseconds")
         if replacing:
-            table.replace(rows, position, model.settled)
+            table.replace(rows, position)
         elif model.write is Write.APPEND:
             table.append(rows, position)
         elif model.write is Write.MERGE:
-            table.merge(rows, model.key, position, settled=model.settled)
+            table.merge(rows, model.key, position)
         else:
-            closing = partial(close_succeeded, key=model.key[0], first_run=runs[0], prefilter=prefilter)
-            table.merge(rows, model.key, position, closing, model.settled)
+            closing = partial(close_succeeded, key=model.key[0], first_run=runs[0])
+            table.merge(rows, model.key, position, Revision(closing, model.key[:1], model.open_rows))
         return Status.LOADED
 
     def _input(self, name: str, previous: datetime | None) -> DataFrame:

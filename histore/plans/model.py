@@ -29,13 +29,11 @@ class Settings:
     """The choices that a load leaves open.
 
     ``lookback_days`` widens the date marks of the order and line satellites; ``None`` removes them.
-    ``iso_weeks`` numbers the calendar's days from Monday. A table with ``prefilter_from_rows`` or more
-    shuffles only the history of keys that changed; for a smaller one, finding those costs more than it saves.
+    ``iso_weeks`` numbers the calendar's days from Monday.
     """
 
     lookback_days: int | None = 0
     iso_weeks: bool = False
-    prefilter_from_rows: int = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +42,7 @@ class Increment:
 
     ``previous_run`` is the last run that it took in. The table holds every moment up to that run and none
     after it, so this is the mark for "later than the newest stored", known without scanning the table.
+    ``prefilter`` is set for a large table, which should shuffle only the history of keys that changed.
     """
 
     runs: tuple[datetime, ...]
@@ -70,7 +69,7 @@ class Model:
     """One stored table. ``build(increment, *inputs)`` gives the rows to write.
 
     ``parents`` names, per column, the table whose key it refers to. ``surrogate`` is a second unique key.
-    ``settled`` is the condition for rows that no later merge changes.
+    ``open_rows`` is the SQL condition for the versions that a later merge may still change.
     """
 
     name: str
@@ -82,7 +81,7 @@ class Model:
     write: Write = Write.APPEND
     parents: Mapping[str, str] = field(default_factory=dict)
     surrogate: str | None = None
-    settled: str | None = None
+    open_rows: str = "true"
     optional: bool = False
 
     @property

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from histore.models.sales import with_dimensions
 from histore.plans.catalog import MODELS
 from histore.session import work_folder
-from histore.sources.tables import Table
+from histore.sources.tables import LARGE_FROM_ROWS, Table
 
 
 class Warehouse:
     """The warehouse at ``location``, which may still be empty. All its state is in storage."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, large_from_rows: int = LARGE_FROM_ROWS):
         self.spark = spark
         self.location = location
+        self._large_from_rows = large_from_rows
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -28,7 +29,8 @@ class Warehouse:
     def table(self, name: str, layer: str | None = None) -> Table:
         """A table by name. Only tables outside the catalog need their ``layer``."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.location}/{layer or MODELS[name].layer}/{name}")
+            path = f"{self.location}/{layer or MODELS[name].layer}/{name}"
+            self._tables[name] = Table(self.spark, path, self._large_from_rows)
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

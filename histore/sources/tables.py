@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from histore.operators.checks import repeated_keys
 from histore.operators.joins import key_join
+from histore.operators.key_filter import KeyFilter
 from histore.session import side_by_side
 from histore.sources.files import Files
 
 # How far a table has got: a load time in ISO form, or the id of a stream's batch.
 Position = str | int | None
 
+# From this many rows on, it pays to find out which part of a table a change concerns.
+LARGE_FROM_ROWS = 5_000_000
+
 # Most stored bytes are hex hashes. Snappy cannot shrink them; the fastest zstd level halves them.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -32,13 +36,26 @@ class RepeatedKeyError(ValueError):
     """The input of a merge holds a key more than once, so the outcome would be arbitrary."""
 
 
+@dataclass(frozen=True)
+class Revision:
+    """What a merge does to stored rows. ``apply(stored, incoming)`` returns those that stay, changed or not.
+
+    It must leave a row alone unless an incoming row has the same ``owner`` columns, and the row meets the SQL
+    condition ``among``.
+    """
+
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+    owner: Sequence[str]
+    among: str = "true"
+
+
 @dataclass(frozen=True)
 class Part:
-    """One folder of Parquet files. A merge never rewrites the rows of a settled part."""
+    """One folder of Parquet files, less the ``retired`` ones that merges have rewritten since."""
 
     folder: str
     rows: int
-    settled: bool = False
+    retired: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -55,9 +72,10 @@ class Commit:
 class Table:
     """The table stored at ``path``, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, large_from_rows: int = LARGE_FROM_ROWS):
         self.spark = spark
         self.path = path
+        self._large_from_rows = large_from_rows
         self._files = Files(spark, path)
         self._seen = Commit(number=0, columns={}, parts=[])
 
@@ -69,6 +87,10 @@ class Table:
     def is_obsolete(self) -> bool:
         return self._latest().obsolete
 
+    @property
+    def is_large(self) -> bool:
+        return self.row_count >= self._large_from_rows
+
     @property
     def position(self) -> Position:
         """The latest position that a write was given."""
@@ -95,47 +117,28 @@ class Table:
         state = self._state_for(rows)
         self._commit(state, state.parts + self._write(rows), position)
 
-    def replace(self, rows: DataFrame, position: Position = None, settled: str | None = None) -> None:
-        """Make ``rows`` the table's only content. See `merge` for ``settled``."""
+    def replace(self, rows: DataFrame, position: Position = None) -> None:
+        """Make ``rows`` the table's only content."""
         state = replace(self._latest(), columns=dict(rows.dtypes), obsolete=False)
-        self._commit(state, self._write(rows, settled), position)
+        self._commit(state, self._write(rows), position)
 
     def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        position: Position = None,
-        carry_over: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        settled: str | None = None,
+        self, rows: DataFrame, key: Sequence[str], position: Position = None, revision: Revision | None = None
     ) -> None:
-        """Insert ``rows``, replacing the stored rows that have the same ``key``.
-
-        ``carry_over(stored, incoming)`` may decide instead which stored rows stay, and change them.
-        ``settled`` is a SQL condition for rows that no later merge will touch, such as closed versions.
-        They are stored apart and never read or written again, so a merge costs no more as history grows.
-        """
+        """Insert ``rows``, which must be unique in ``key``. By default they replace stored rows with their key."""
+        revision = revision or Revision(lambda stored, incoming: key_join(stored, incoming, key, "anti"), key)
         state = self._state_for(rows)
-        new_parts = self._write(rows, settled)
-        if not new_parts:
-            self._commit(state, state.parts, position)
-            return
-        incoming = self._scan(new_parts, state.columns)
-        open_parts = [part for part in state.parts if not part.settled]
-
-        def refuse_repeats() -> None:
-            if repeats := repeated_keys(incoming, key).take(1):
+        old_parts, new_parts = state.parts, self._write(rows)
+        if new_parts:
+            incoming = self._scan(new_parts, state.columns)
+            repeats, old_parts = side_by_side(
+                self.spark,
+                lambda: repeated_keys(incoming, key).take(1),
+                lambda: self._revised_parts(state, incoming, revision),
+            )
+            if repeats:
                 raise RepeatedKeyError(f"The merge into {self.path} repeats a key: {repeats[0].asDict()}")
-
-        def rewrite_open_parts() -> list[Part]:
-            if not open_parts:
-                return []
-            stored = self._scan(open_parts, state.columns)
-            kept = carry_over(stored, incoming) if carry_over else key_join(stored, incoming, key, "anti")
-            return self._write(kept, settled)
-
-        _, kept_parts = side_by_side(self.spark, refuse_repeats, rewrite_open_parts)
-        settled_parts = [part for part in state.parts if part.settled]
-        self._commit(state, settled_parts + kept_parts + new_parts, position)
+        self._commit(state, old_parts + new_parts, position)
 
     def mark_obsolete(self) -> None:
         """Record that the table is due to be replaced. It loses its position, but stays readable until then."""
@@ -143,23 +146,42 @@ class Table:
         if state.number and not state.obsolete:
             self._commit(replace(state, position=None, obsolete=True), state.parts)
 
-    def compact(self, below_rows: int = 50_000_000) -> None:
+    def compact(self) -> None:
         """Rewrite the small parts that many writes have left into one. Rows and position stay the same."""
         state = self._latest()
-        parts = state.parts
-        for settled in (False, True):
-            small = [part for part in parts if part.settled == settled and part.rows < below_rows]
-            if len(small) > 1:
-                (merged,) = self._write(self._scan(small, state.columns).hint("rebalance"))
-                parts = [part for part in parts if part not in small] + [Part(merged.folder, merged.rows, settled)]
-        if parts != state.parts:
-            self._commit(state, parts)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer lists, for a retention job to expire."""
-        used = {part.folder.split("/")[0] for part in self._latest().parts}
-        names = self._files.names_in(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        small = [part for part in state.parts if part.rows < self._large_from_rows]
+        if len(small) > 1:
+            merged = self._write(self._scan(small, state.columns).hint("rebalance"))
+            self._commit(state, [part for part in state.parts if part not in small] + merged)
+
+    def unused_paths(self) -> list[str]:
+        """Folders and files that no longer belong to the table, for a retention job to expire."""
+        parts = self._latest().parts
+        folders = set(self._files.names_in(f"{self.path}/data")) - {part.folder for part in parts}
+        files = {f"{part.folder}/{name}" for part in parts for name in part.retired}
+        return [f"{self.path}/data/{name}" for name in sorted(folders | files)]
+
+    def _revised_parts(self, state: Commit, incoming: DataFrame, revision: Revision) -> list[Part]:
+        """Rewrite a small table whole. Of a large one, rewrite only the files that hold a row concerned.
+
+        Even then most rows of those files are merely copied, and the key filter keeps them out of the shuffle.
+        """
+        if not state.parts:
+            return []
+        stored = self._scan(state.parts, state.columns)
+        if not self.is_large:
+            return self._write(revision.apply(stored, incoming))
+
+        owners = KeyFilter(incoming, *revision.owner)
+        located = stored.where(revision.among).selectExpr(*revision.owner, "_metadata.file_name AS _file")
+        concerned = key_join(owners.candidates(located), incoming, revision.owner, "semi")
+        touched = stored.where(_in_files(name for (name,) in concerned.select("_file").distinct().collect()))
+        parts = {part.folder: part for part in state.parts}
+        for path, rows in touched.groupBy("_metadata.file_path").count().collect():
+            folder, name = path.split("/")[-2:]
+            parts[folder] = Part(folder, parts[folder].rows - rows, [*parts[folder].retired, name])
+        revised = revision.apply(owners.candidates(touched), incoming).unionByName(owners.others(touched))
+        return [part for part in parts.values() if part.rows] + self._write(revised)
 
     def _state_for(self, rows: DataFrame) -> Commit:
         state, columns = self._latest(), dict(rows.dtypes)
@@ -172,25 +194,16 @@ class Table:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
             return self.spark.range(0).selectExpr(*nulls)
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{part.folder}" for part in parts))
-
-    def _write(self, rows: DataFrame, settled: str | None = None) -> list[Part]:
-        folder = uuid.uuid4().hex
-        target = f"{self.path}/data/{folder}"
-        counts = Observation()
-        if settled is None:
-            rows.observe(counts, F.expr("count(*) AS rows")).write.options(**_PARQUET_OPTIONS).parquet(target)
-            parts = [Part(folder, counts.get["rows"])]
-        else:
-            flagged = rows.selectExpr("*", f"({settled}) IS TRUE AS settled")
-            tallies = F.expr("count_if(settled) AS settled"), F.expr("count_if(NOT settled) AS open")
-            flagged.observe(counts, *tallies).write.options(**_PARQUET_OPTIONS).partitionBy("settled").parquet(target)
-            counted = counts.get
-            parts = [
-                Part(f"{folder}/settled=true", counted["settled"], settled=True),
-                Part(f"{folder}/settled=false", counted["open"]),
-            ]
-        return [part for part in parts if part.rows]
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{part.folder}" for part in parts))
+        retired = [name for part in parts for name in part.retired]
+        return rows.where(f"NOT {_in_files(retired)}") if retired else rows
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        folder, counter = uuid.uuid4().hex, Observation()
+        counted = rows.observe(counter, F.expr("count(*) AS rows"))
+        counted.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/data/{folder}")
+        written = counter.get["rows"]
+        return [Part(folder, written)] if written else []
 
     def _commit(self, previous: Commit, parts: list[Part], position: Position = None) -> None:
         """Publish the next state. This fails if another writer has committed since ``previous``."""
@@ -208,3 +221,9 @@ class Table:
             record = json.loads(self._files.read_text(f"{self.path}/commits/{names[-1]}"))
             self._seen = Commit(**{**record, "parts": [Part(**part) for part in record["parts"]]})
         return self._seen
+
+
+def _in_files(names: Iterable[str]) -> str:
+    """A SQL condition that Spark settles without opening a file. Every write names its files differently."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return f"_metadata.file_name IN ({listed})" if listed else "false"

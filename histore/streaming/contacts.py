@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from histore.functions.times import OPEN_END, as_text, moment_sql
 from histore.models.staging import CUSTOMER_CONTACT, stage_contact_feed
 from histore.operators.joins import key_join, union_all
-from histore.operators.runs import not_before
 from histore.operators.slices import cut_into_slices, fold_earlier, fold_later, max_of, min_of
 from histore.operators.temporal import greatest_per_key
 from histore.session import work_folder
 from histore.sources.schemas import read_source
-from histore.sources.tables import Table
+from histore.sources.tables import Revision, Table
 from histore.streaming.landing import DELIVERIES, drain, read_landing, replay_feed
 
 FEED = "contact_feed"
@@ -53,16 +52,18 @@ def drain_contact_history(feed: DataFrame, messages: Table, history: Table, prog
     def write(batch: DataFrame, _: int) -> None:
         messages.append(batch)
         touched = batch.groupBy(*_CUSTOMER).agg(F.expr("min(effective_from) AS since"))
-        recent = not_before(messages.read(), "effective_from", batch.selectExpr("min(effective_from)").first()[0])
+        earliest = batch.selectExpr("min(effective_from)").first()[0]
+        recent = messages.read().where(f"effective_from >= {moment_sql(earliest)}")
         affected = [key_join(recent, touched, _CUSTOMER, "semi", also="effective_from >= since")]
         if (stored := history.rows_if_any()) is not None:
             just_before = "effective_from < since AND since <= effective_to"
             affected.append(key_join(stored, touched, _CUSTOMER, "semi", also=just_before).selectExpr(*columns))
-        history.merge(
-            contact_versions(union_all(affected)),
-            [*_CUSTOMER, "effective_from"],
-            carry_over=lambda old, _: key_join(old, touched, _CUSTOMER, "anti", also="since <= effective_to"),
+        drop_recomputed = Revision(
+            lambda old, _: key_join(old, touched, _CUSTOMER, "anti", also="since <= effective_to"),
+            owner=_CUSTOMER,
+            among=f"effective_to >= {moment_sql(earliest)}",
         )
+        history.merge(contact_versions(union_all(affected)), [*_CUSTOMER, "effective_from"], revision=drop_recomputed)
 
     staged = stage_contact_feed(feed).where("customer_id IS NOT NULL")
     drain(staged.withColumnRenamed("changed_at", "effective_from").selectExpr(*columns), write, progress)

@@ -42,7 +42,8 @@ def run_by_run(spark, archive, tmp_path_factory):
 
 def assert_same_tables(actual, expected, names=CORE_TABLES):
     for name in names:
-        assert bag(actual.read(name)) == bag(expected.read(name)), name
+        rows = bag(expected.read(name))
+        assert (bag(actual.read(name)), actual.table(name).row_count) == (rows, rows.total()), name
 
 
 def broken(*_):
@@ -80,10 +81,13 @@ def test_batches_and_interruptions_end_like_one_run_at_a_time(spark, archive, ru
     assert_same_tables(warehouse, run_by_run)
 
 
-def test_prefiltering_large_tables_changes_nothing(spark, archive, run_by_run):
-    runs, warehouse = archive.runs(), Warehouse.temporary(spark)
-    for batch in (runs[:3], runs[3], runs[4:]):
-        load_warehouse(archive, warehouse, batch, settings=Settings(prefilter_from_rows=0))
+def test_the_shortcuts_for_large_tables_change_nothing(spark, archive, run_by_run, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "20"})
+    runs, warehouse = archive.runs(), Warehouse(spark, str(tmp_path), large_from_rows=1)
+    for batch in (runs[:3], runs[3], runs[4:-1]):
+        load_warehouse(archive, warehouse, batch)
+    settings({"spark.sql.files.maxRecordsPerFile": "0"})
+    load_warehouse(archive, warehouse, runs[-1])
     assert_same_tables(warehouse, run_by_run)
 
 

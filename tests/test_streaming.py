@@ -37,7 +37,8 @@ def archive(tmp_path_factory):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return lambda name: CrashingTable(spark, str(tmp_path / name))
+    """Tables that count as large, since the replays in the statement tests cover small ones."""
+    return lambda name: CrashingTable(spark, str(tmp_path / name), large_from_rows=1)
 
 
 @pytest.fixture

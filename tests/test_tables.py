@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from histore.functions.times import OPEN_END_DATE
 from histore.operators.scd import close_succeeded
-from histore.sources.tables import RepeatedKeyError, Table
+from histore.sources.tables import LARGE_FROM_ROWS, RepeatedKeyError, Revision, Table
 from tests.archives import T1, T4
 from tests.compare import listed
 
@@ -20,6 +20,11 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture(params=[LARGE_FROM_ROWS, 1], ids=["small", "large"])
+def merged_table(request, spark, tmp_path):
+    return Table(spark, str(tmp_path / "table"), large_from_rows=request.param)
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "id bigint, value string")
@@ -64,11 +69,11 @@ def test_only_a_replace_may_change_the_columns(table, rows):
     assert listed(table.read()) == [(2,)]
 
 
-def test_merge_replaces_by_key_and_does_not_disturb_a_reader(table, rows):
-    table.merge(rows((None, "a"), (1, "a"), (2, "a")), ["id"])
-    reader = table.read()
-    table.merge(rows((None, "b"), (2, "b"), (3, "b")), ["id"])
-    assert listed(table.read()) == [(None, "b"), (1, "a"), (2, "b"), (3, "b")]
+def test_merge_replaces_by_key_and_does_not_disturb_a_reader(merged_table, rows):
+    merged_table.merge(rows((None, "a"), (1, "a"), (2, "a")), ["id"])
+    reader = merged_table.read()
+    merged_table.merge(rows((None, "b"), (2, "b"), (3, "b")), ["id"])
+    assert listed(merged_table.read()) == [(None, "b"), (1, "a"), (2, "b"), (3, "b")]
     assert listed(reader) == [(None, "a"), (1, "a"), (2, "a")]
 
 
@@ -80,13 +85,19 @@ def test_merge_refuses_a_repeated_key(table, rows, stored):
     assert (table.position, listed(table.read())) == (1, stored)
 
 
-def test_merge_never_rewrites_settled_rows(table, rows):
-    merge = partial(table.merge, key=["id"], settled="value = 'final'")
-    merge(rows((1, "final"), (2, "draft"), (3, None)))
-    before = set(table.read().inputFiles())
-    merge(rows((2, "final")))
-    assert listed(table.read()) == [(1, "final"), (2, "final"), (3, None)]
-    assert before & set(table.read().inputFiles()) == {file for file in before if "settled=true" in file} != set()
+def test_merge_into_a_large_table_rewrites_only_the_files_concerned(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), large_from_rows=1)
+    table.replace(spark.range(0, 40, 1, 4).selectExpr("id", "'old' AS value"))
+    values = dict.fromkeys(range(40), "old")
+    for key, moved in [(15, range(10, 20)), (99, []), (31, range(30, 40))]:
+        files = dict(listed(table.read(), "id", "_metadata.file_name"))
+        table.merge(rows((key, "new")), ["id"])
+        values[key] = "new"
+        reopened = Table(spark, table.path)
+        assert (listed(reopened.read()), reopened.row_count) == (sorted(values.items()), len(values))
+        now = dict(listed(table.read(), "id", "_metadata.file_name"))
+        assert [row for row, file in files.items() if now[row] != file] == list(moved)
+    assert len(table.unused_paths()) >= 2
 
 
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, table, rows):
@@ -105,32 +116,28 @@ def test_the_slower_of_two_writers_fails(spark, table, rows):
 
     table.append(rows((1, "a")))
     with pytest.raises(FileExistsError):
-        table.merge(rows((2, "b")), ["id"], carry_over=overtaken)
+        table.merge(rows((2, "b")), ["id"], revision=Revision(overtaken, ["id"]))
     assert listed(table.read()) == [(1, "a"), (3, "other")]
 
 
-def test_compacting_keeps_rows_position_and_what_is_settled(table, rows):
-    merge = partial(table.merge, key=["id"], settled="value = 'final'")
+def test_compacting_keeps_rows_and_position(table, rows):
     for number in range(3):
-        merge(rows((number, "final"), (number + 10, "draft")), position=number)
+        table.append(rows((number, "a"), (number, "b")), number)
     before = listed(table.read())
     table.compact()
-    files = set(table.read().inputFiles())
-    assert (listed(table.read()), table.position, len(files)) == (before, 2, 2)
-    merge(rows((10, "final")))
-    assert len(files & set(table.read().inputFiles())) == 1
+    assert (listed(table.read()), table.position, len(table.read().inputFiles())) == (before, 2, 1)
 
 
 def test_replaced_folders_are_reported_as_unused(table, rows):
     table.replace(rows((1, "a")))
     old_file = table.read().inputFiles()[0]
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
     table.replace(rows((1, "b")))
-    (unused,) = table.unused_folders()
+    (unused,) = table.unused_paths()
     assert unused in old_file
 
 
-def test_new_versions_close_current_ones_and_a_rebuilt_row_wins(spark, table):
+def test_new_versions_close_current_ones_and_a_rebuilt_row_wins(spark, merged_table):
     schema = "id string, value string, valid_from date, valid_to date, is_current boolean, load_ts timestamp_ntz"
     one, two, three = (date(2024, 1, day) for day in (1, 2, 3))
     stored = [
@@ -144,7 +151,8 @@ def test_new_versions_close_current_ones_and_a_rebuilt_row_wins(spark, table):
         ("rebuilt", "corrected", one, two, False, T4),
         ("rebuilt", "new", two, OPEN_END_DATE, True, T4),
     ]
-    table.replace(spark.createDataFrame(stored, schema))
-    closing = partial(close_succeeded, key="id", first_run=T4)
-    table.merge(spark.createDataFrame(incoming, schema), ["id", "valid_from"], carry_over=closing)
-    assert listed(table.read()) == sorted([*incoming, stored[0], stored[3], ("closed", "old", two, three, False, T4)])
+    merged_table.replace(spark.createDataFrame(stored, schema))
+    closing = Revision(partial(close_succeeded, key="id", first_run=T4), ["id"], among="is_current")
+    merged_table.merge(spark.createDataFrame(incoming, schema), ["id", "valid_from"], revision=closing)
+    closed = ("closed", "old", two, three, False, T4)
+    assert listed(merged_table.read()) == sorted([*incoming, stored[0], stored[3], closed])
