@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from histore.functions.times import OPEN_END, as_text, moment_sql
 from histore.models.staging import CUSTOMER_CONTACT, stage_contact_feed
-from histore.operators.joins import key_join, union_all
+from histore.operators.joins import union_all
+from histore.operators.key_filter import KeyFilter
 from histore.operators.slices import cut_into_slices, fold_earlier, fold_later, max_of, min_of
 from histore.operators.temporal import greatest_per_key
 from histore.session import work_folder
@@ -43,27 +44,29 @@ def contact_versions(messages: DataFrame) -> DataFrame:
 
 
 def drain_contact_history(feed: DataFrame, messages: Table, history: Table, progress: str) -> None:
-    """Correct the stored ``history`` after every batch, from each customer's earliest new message onwards.
+    """After every batch, recompute the ``history`` of its customers from its earliest message onwards.
 
-    ``messages`` keeps even those that changed nothing, because a late one can turn them into changes.
+    ``messages`` keeps even those that changed nothing, because a late one can turn them into changes. The
+    customers are picked by a key filter rather than a join, which would gather a busy one in a single task.
+    The few others that it lets through just get their old versions back.
     """
     columns = (*_CUSTOMER, "effective_from", *_VERSION)
 
     def write(batch: DataFrame, _: int) -> None:
         messages.append(batch)
-        touched = batch.groupBy(*_CUSTOMER).agg(F.expr("min(effective_from) AS since"))
-        earliest = batch.selectExpr("min(effective_from)").first()[0]
-        recent = messages.read().where(f"effective_from >= {moment_sql(earliest)}")
-        affected = [key_join(recent, touched, _CUSTOMER, "semi", also="effective_from >= since")]
+        touched = KeyFilter(batch, *_CUSTOMER)
+        since = moment_sql(batch.selectExpr("min(effective_from)").first()[0])
+        reaches_since = f"effective_to >= {since}"
+        affected = [messages.read().where(f"effective_from >= {since}")]
         if (stored := history.rows_if_any()) is not None:
-            just_before = "effective_from < since AND since <= effective_to"
-            affected.append(key_join(stored, touched, _CUSTOMER, "semi", also=just_before).selectExpr(*columns))
-        drop_recomputed = Revision(
-            lambda old, _: key_join(old, touched, _CUSTOMER, "anti", also="since <= effective_to"),
-            owner=_CUSTOMER,
-            among=f"effective_to >= {moment_sql(earliest)}",
-        )
-        history.merge(contact_versions(union_all(affected)), [*_CUSTOMER, "effective_from"], revision=drop_recomputed)
+            affected.append(stored.where(f"effective_from < {since} AND {reaches_since}").selectExpr(*columns))
+
+        def drop_recomputed(old: DataFrame, _: DataFrame) -> DataFrame:
+            return old.where(f"NOT {reaches_since}").union(touched.others(old.where(reaches_since)))
+
+        versions = contact_versions(touched.candidates(union_all(affected)))
+        revision = Revision(drop_recomputed, _CUSTOMER, among=reaches_since)
+        history.merge(versions, [*_CUSTOMER, "effective_from"], revision=revision)
 
     staged = stage_contact_feed(feed).where("customer_id IS NOT NULL")
     drain(staged.withColumnRenamed("changed_at", "effective_from").selectExpr(*columns), write, progress)
