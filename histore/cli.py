@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("histore").setLevel(logging.INFO)
-    return arguments.command(arguments, Warehouse(spark or build_session(), arguments.warehouse))
+    spark = spark or build_session(settings=dict(arguments.conf))
+    return arguments.command(arguments, Warehouse(spark, arguments.warehouse))
 
 
 def _load(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
@@ -36,14 +38,14 @@ def _load(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     source = CurrentTables.in_folder(warehouse.spark, arguments.source, master) if arguments.source else None
     stored_run = None if source else run_of_inputs(warehouse, arguments.only)
     load_ts = arguments.load_ts or stored_run or datetime.now(UTC).replace(tzinfo=None)
-    load_warehouse(source, warehouse, load_ts, arguments.mode, arguments.only, _settings(arguments), test_keys=True)
+    load_warehouse(source, warehouse, load_ts, arguments.mode, **_load_options(arguments))
     return 0
 
 
 def _catch_up(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     archive = Archive(warehouse.spark, arguments.source)
     if runs := pending_runs(archive, warehouse, arguments.only):
-        load_warehouse(archive, warehouse, runs, only=arguments.only, settings=_settings(arguments), test_keys=True)
+        load_warehouse(archive, warehouse, runs, **_load_options(arguments))
     return 0
 
 
@@ -70,8 +72,14 @@ def _compact(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0
 
 
-def _settings(arguments: argparse.Namespace) -> Settings:
-    return Settings(None if arguments.no_date_marks else arguments.lookback_days, arguments.iso_weeks)
+def _load_options(arguments: argparse.Namespace) -> dict[str, Any]:
+    settings = Settings(None if arguments.no_date_marks else arguments.lookback_days, arguments.iso_weeks)
+    return {"only": arguments.only, "settings": settings, "test_keys": not arguments.skip_tests}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _utc(text: str) -> datetime:
@@ -82,6 +90,7 @@ def _utc(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     location = argparse.ArgumentParser(add_help=False)
     location.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    location.add_argument("--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE", help="for Spark")
     selection = argparse.ArgumentParser(add_help=False, parents=[location])
     selection.add_argument(
         "--only", nargs="+", choices=[*LAYERS, *MODELS], default=LAYERS, metavar="NAME", help="layers or tables"
@@ -90,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--lookback-days", type=int, default=0, help="widen the satellites' date marks")
     loading.add_argument("--no-date-marks", action="store_true", help="compare every order and line, however old")
     loading.add_argument("--iso-weeks", action="store_true", help="number the calendar's days from Monday")
+    loading.add_argument("--skip-tests", action="store_true", help="leave out the key tests, which read every table")
 
     parser = argparse.ArgumentParser(prog="histore", description="Load and test a history-keeping order warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

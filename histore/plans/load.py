@@ -216,7 +216,7 @@ class _Load:
         inputs = [self._input(name, previous) for name in model.inputs]
         rows = model.build(increment, *inputs).selectExpr(*model.columns)
 
-        position = runs[-1].isoformat(timespec="microseconds")
+        position = runs[-1].isoformat()
         if replacing:
             table.replace(rows, position)
         elif model.write is Write.APPEND:

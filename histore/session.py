@@ -33,7 +33,10 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session suited to the loads. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Return a session tuned for the loads; results are the same in any other.
+
+    Without ``master``, ``spark-submit`` decides where it runs. Only ``settings`` override `SESSION_DEFAULTS`.
+    """
     builder = SparkSession.builder.appName("histore").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

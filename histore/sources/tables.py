@@ -112,6 +112,11 @@ class Table:
         state = self._latest()
         return self._scan(state.parts, state.columns) if state.parts else None
 
+    def rows_near(self, rows: DataFrame, *key: str) -> DataFrame | None:
+        """Like `rows_if_any`, but a large table leaves out most rows whose ``key`` is not among ``rows``."""
+        stored = self.rows_if_any()
+        return KeyFilter(rows, *key).candidates(stored) if stored is not None and self.is_large else stored
+
     def append(self, rows: DataFrame, position: Position = None) -> None:
         """Add rows, leaving the stored files alone."""
         state = self._state_for(rows)

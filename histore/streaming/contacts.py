@@ -86,7 +86,7 @@ def drain_current_contacts(feed: DataFrame, current: Table, progress: str) -> No
     values = ("change_id", *CUSTOMER_CONTACT, "changed_at")
 
     def write(batch: DataFrame, _: int) -> None:
-        if (stored := current.rows_if_any()) is not None:
+        if (stored := current.rows_near(batch, "customer_id")) is not None:
             touched = batch.select("customer_id").distinct()
             batch = batch.unionByName(stored.join(touched, "customer_id", "semi"))
         winners = batch.groupBy("customer_id").agg(F.expr(newest), F.expr("min(first_changed_at) AS first"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histore.functions.times import moment_sql
 from histore.models.raw_vault import LNK_ORDER_LINEITEM, SAT_ORDER_CORE
 from histore.models.staging import stage_lines, stage_orders
-from histore.operators.joins import key_join, union_all
+from histore.operators.joins import union_all
 from histore.operators.registers import Hub, Link
 from histore.operators.runs import distinct_times, later_than
 from histore.operators.satellites import Satellite
@@ -29,7 +30,8 @@ def drain_into_register(staged: DataFrame, register: Hub | Link, table: Table, p
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        table.append(register.new_rows(batch, table.rows_if_any()).selectExpr(*register.columns))
+        stored = table.rows_near(batch.selectExpr(register.key.sql), register.key.name)
+        table.append(register.new_rows(batch, stored).selectExpr(*register.columns))
 
     drain(staged.select(*register.key.parts, "record_source", "load_ts"), write, progress)
 
@@ -56,8 +58,8 @@ def drain_into_satellite(staged: DataFrame, satellite: Satellite, table: Table,
         unseen = later_than(batch, "load_ts", datetime.fromisoformat(table.position) if table.position else None)
         runs = distinct_times({"batch": unseen}, "load_ts")["batch"]
         if runs or not table.exists:
-            versions = satellite.new_rows(unseen, table.rows_if_any(), runs).selectExpr(*satellite.columns)
-            table.append(versions, runs[-1].isoformat(timespec="microseconds") if runs else None)
+            versions = satellite.new_rows(unseen, table.rows_if_any(), runs, prefilter=table.is_large)
+            table.append(versions.selectExpr(*satellite.columns), runs[-1].isoformat() if runs else None)
 
     drain(staged, write, progress)
 
@@ -88,10 +90,11 @@ def drain_matches(orders: DataFrame, lines: DataFrame, arrivals: Table, matches:
         first, last = batch.selectExpr("min(run_ts)", "max(run_ts)").first()
         same_runs = f"run_ts BETWEEN {moment_sql(first)} AND {moment_sql(last)}"
         if not is_written(arrivals, batch_id):
-            new, known = batch.distinct(), arrivals.rows_if_any()
-            if known is not None:
-                new = key_join(new, known.where(same_runs), batch.columns, "anti")
-            arrivals.append(new.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+            seen = batch.selectExpr("*", f"{batch_id}L AS batch_id")
+            if arrivals.exists:
+                seen = seen.unionByName(arrivals.read().where(same_runs))
+            first_seen = seen.groupBy(*batch.columns).agg(F.expr("min(batch_id) AS batch_id"))
+            arrivals.append(first_seen.where(f"batch_id = {batch_id}"), batch_id)
         if not is_written(matches, batch_id):
             matches.append(_completed_by(arrivals.read().where(same_runs), batch_id), batch_id)
 

@@ -32,7 +32,7 @@ def test_load_from_tables_without_history(spark, tmp_path, capsys):
 
     assert run("load --mode full --only dim_date --iso-weeks") == 0
     assert warehouse.loaded_through("dim_date") == T1
-    assert run(f"load --source {tmp_path}/source --only hub_order --load-ts {T2.isoformat()}") == 0
+    assert run(f"load --source {tmp_path}/source --only hub_order --skip-tests --load-ts {T2.isoformat()}") == 0
     assert warehouse.loaded_through("hub_order") == T2
 
     assert run("compact") == 0
