@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join partitions that are measured to be this small are hashed instead of sorted by their long keys.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keys are shuffled narrow and hashed afterwards, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Hex hashes do not shrink under the default codec. This halves the shuffled bytes for the same CPU time.
     "spark.io.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
