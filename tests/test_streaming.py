@@ -7,15 +7,16 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from histore.functions.times import as_text
+from histore.functions.times import OPEN_END, as_text
 from histore.models.raw_vault import LNK_ORDER_LINEITEM, SAT_ORDER_CORE
 from histore.models.staging import stage_lines, stage_orders
+from histore.operators.key_filter import KeyFilter
 from histore.sources.snapshots import LINES, ORDERS
 from histore.sources.tables import Table
 from histore.streaming import contacts, snapshots
 from histore.streaming.contacts import FEED
 from histore.streaming.landing import is_written, read_landing
-from tests.archives import messy_tables, write_archive, write_table
+from tests.archives import T1, T2, T3, T4, messy_tables, write_archive, write_table
 from tests.compare import assert_as_stated
 
 TABLES = messy_tables(seed=3)
@@ -127,6 +128,29 @@ def test_contact_history_from_messages_in_any_order(play, table, archive, many_p
     assert_as_stated(intervals, "stream_contact_history", archive)
 
 
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_a_late_message_splits_an_interval_and_spares_others(play, table, monkeypatch, filter_is_full):
+    messages, history = table("messages"), table("history")
+    if filter_is_full:
+        monkeypatch.setattr(contacts, "KeyFilter", lambda batch, *key: KeyFilter(messages.read(), *key))
+    saves = [(1, T1, 10), (1, T3, 10), (2, T1, 50), (2, T2, 50), (2, T3, 60), (1, T2, 20)]
+    feed = [
+        {"change_id": number, "c_custkey": key, "c_acctbal": balance, "changed_at": time, "sent_at": T4}
+        for number, (key, time, balance) in enumerate(saves)
+    ]
+    play(
+        lambda stream, progress: contacts.drain_contact_history(stream, messages, history, progress),
+        contact_feed=[feed[:-1], feed[-1:]],
+    )
+    assert listed(history.read(), "change_id", "effective_from", "effective_to") == [
+        (0, T1, T2),
+        (1, T3, OPEN_END),
+        (2, T1, T3),
+        (4, T3, OPEN_END),
+        (5, T2, T3),
+    ]
+
+
 def test_an_older_message_never_overwrites_a_newer_one(play, table, archive):
     current = table("current")
     play(lambda feed, progress: contacts.drain_current_contacts(feed, current, progress), contact_feed=shuffled_feed())
