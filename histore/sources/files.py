@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +58,13 @@ class Files:
         self.make_folder(own)
         self._fs.deleteOnExit(self._path(own))
         return own
+
+    @contextmanager
+    def scratch_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Like `new_temporary_folder`, but the folder is removed as soon as the block ends."""
+        own = self.new_temporary_folder(parent, prefix)
+        try:
+            yield own
+        finally:
+            self._fs.delete(self._path(own), True)
+            self._fs.cancelDeleteOnExit(self._path(own))
