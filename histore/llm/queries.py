@@ -1,17 +1,30 @@
 """Each corpus operator with its production settings, over the whole tables of a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding) as Parquet. The results are reports: they carry counts and checksums instead of texts.
+(vec_id, embedding) as Parquet. Most results are reports, with counts and checksums in place of texts.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histore.llm import mixing, packing, quality, sharding, tokens
+from histore.llm import (
+    line_templates,
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    scoring,
+    sharding,
+    substrings,
+    tokens,
+    toxicity,
+)
+from histore.llm.words import WORD_PATTERN
 from histore.sources.schemas import source_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -44,6 +57,27 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return mix.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
+def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur twice in the corpus."""
+    cut = substrings.remove_repeated_spans(read_table(spark, corpus_dir, "documents"), 35)
+    kept_words = F.concat_ws(" ", F.regexp_extract_all("kept_text", F.lit(WORD_PATTERN), 0))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of copies, linked by 85% of their five-word shingles."""
+    found = minhash.find_near_duplicates(read_table(spark, corpus_dir, "documents"), minhash.Similarity(percent=85))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probability under models learnt from six sevenths of the corpus."""
+    held_out = _in_fold(2, of=7)
+    scored = scoring.score_documents(read_table(spark, corpus_dir, "documents"), ~held_out)
+    scores = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"]
+    return scored.select("doc_id", held_out.alias("held_out"), *scores)
+
+
 def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's counts and its verdict under cutoffs that are certified per language."""
     judged = quality.judge_quality(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "labels"))
@@ -51,6 +85,14 @@ def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.expr("array_join(failed_rules, ',') AS reasons"))
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out, to measure the model by."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.train_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes, equal texts sharing a shard."""
     return sharding.assign_shards(read_table(spark, corpus_dir, "documents"), SHARDS).selectExpr(
@@ -64,7 +106,25 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document without the lines whose template occurs in five or more different texts."""
+    cleaned = line_templates.drop_template_lines(read_table(spark, corpus_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", "dropped_lines", "templates", "kept_text")
+
+
 def sequence_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each piece's place in sequences of 2,048 tokens."""
     unpacked = pieces(read_table(spark, corpus_dir, "documents")).drop("token_ids")
     return packing.pack_pieces(unpacked, packing.Capacity(SEQUENCE_TOKENS))
+
+
+def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the highest quantised inner product."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    vectors = embeddings.select("vec_id", neighbours.quantize(F.col("embedding"), 64).alias("vector"))
+    return neighbours.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of the id's text leaves that remainder. A null id is in no fold."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")

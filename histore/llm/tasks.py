@@ -9,10 +9,14 @@ from typing import Any, Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from histore.llm.frames import fresh_name
+from histore.session import spread
+
 Built = TypeVar("Built")
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Any]
@@ -65,6 +69,23 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, text_chunks(batches, limit)), schema)
 
 
+def with_text_columns(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column
+) -> DataFrame:
+    """Like `map_texts` over ``inputs``, for one result per row, which is added to the row's own columns."""
+    fields, names = StructType.fromDDL(schema), list(inputs)
+    layout = to_arrow_schema(fields)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch(list(columns), names=names)])
+        results = [pa.record_batch(list(work(chunk)), schema=layout).to_struct_array() for chunk in chunks]
+        return pa.chunked_array(results, pa.struct(layout)).combine_chunks()
+
+    result = fresh_name(docs, "result")
+    computed = docs.withColumn(result, F.arrow_udf(run, fields)(*inputs.values()))
+    return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
+
+
 def map_small_groups(
     rows: DataFrame, key: Sequence[str], work: Callable[[list[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -86,5 +107,23 @@ def map_small_groups(
         while some := list(islice(results, _ROWS_AT_ONCE)):
             yield [list(column) for column in zip(*some)]
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(arranged.repartition(partitions, *key).sortWithinPartitions(*key), run, schema)
+    return map_batches(spread(arranged, *key).sortWithinPartitions(*key), run, schema)
+
+
+def summed(parts: Iterable[Columns], limit: int = 1 << 20) -> Iterator[Columns]:
+    """Add up the other columns by the first, passing the sums on whenever they exceed ``limit`` keys."""
+    held: list[pa.Table] = []
+
+    def add_up() -> pa.Table:
+        key, *amounts = held[0].column_names
+        sums = pa.concat_tables(held).group_by(key, use_threads=False).aggregate([(name, "sum") for name in amounts])
+        return sums.select([key, *(f"{name}_sum" for name in amounts)]).rename_columns([key, *amounts])
+
+    for part in parts:
+        held.append(pa.table(list(part), names=[str(number) for number in range(len(part))]))
+        if sum(map(len, held)) > 2 * limit:
+            held = [add_up()]
+            if len(held[0]) > limit:
+                yield from (batch.columns for batch in held.pop().to_batches())
+    if held:
+        yield from (batch.columns for batch in add_up().to_batches())

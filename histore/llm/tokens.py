@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from histore.llm.tasks import Columns, PerWorker, map_texts
-from histore.llm.words import bounds_of, byte_strings, ranges, raw_bytes
+from histore.llm.words import bounds_of, byte_strings, is_letter, ranges, raw_bytes
 
 # Large chunks, because every chunk hashes the remembered fragments anew.
 _CHUNK_BYTES = 6 << 20
@@ -44,8 +44,8 @@ def cut_into_pieces(
         return chunk["doc_id"].take(owner), piece, start, end - start, byte_strings(ids, bounds_of(end - start))
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    id_type = dict(texts.dtypes)["doc_id"]
-    return map_texts(texts, cut, f"doc_id {id_type}, piece int, start long, length long, token_ids binary", _CHUNK_BYTES)
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, piece int, start long, length long, token_ids binary"
+    return map_texts(texts, cut, schema, _CHUNK_BYTES)
 
 
 class Encoder:
@@ -103,8 +103,7 @@ def _cuts_at_words(definition: dict) -> bool:
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Cut before a space that leads a letter, and where a letter or a stop is followed by a stop or a gap."""
-    letter = (data | np.uint8(32)) - np.uint8(97) < 26
-    space, stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
+    letter, space, stop = is_letter(data), data == ord(" "), (data == ord(".")) | (data == ord(","))
     gap = space | (data == ord("\n"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = letter[:-1] & (stop | gap)[1:] | stop[:-1] & gap[1:]

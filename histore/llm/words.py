@@ -5,6 +5,8 @@ A word is a run of anything but space, tab, line feed, vertical tab, form feed a
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,13 +26,17 @@ class Words:
 
     ``data`` holds the texts' UTF-8 bytes, each followed by a line feed. Word ``i`` is ``data[starts[i]:ends[i]]``,
     and text ``t`` has the words from ``bounds[t]`` to just before ``bounds[t + 1]``. ``lower`` turns A-Z into a-z.
+    With ``bare``, ASCII punctuation separates words too.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, bare: bool = False):
         ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
         data, self.text_starts = raw_bytes(ended)
         self.data = data + (data - np.uint8(65) < 26) * np.uint8(32) if lower else data
-        self.in_word = (data != 32) & (data - np.uint8(9) > 4)
+        if bare:
+            self.in_word = is_letter(data) | is_digit(data) | (data > 127)
+        else:
+            self.in_word = (data != 32) & (data - np.uint8(9) > 4)
         edges = np.flatnonzero(np.diff(self.in_word, prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.text_starts)
@@ -48,6 +54,15 @@ class Words:
         return self.data[self.starts[first] : self.ends[stop - 1]].tobytes()
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are A-Z or a-z."""
+    return (data | np.uint8(32)) - np.uint8(97) < 26
+
+
+def is_digit(data: np.ndarray) -> np.ndarray:
+    return data - np.uint8(48) < 10
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array without nulls, and where each value starts in them, plus their end."""
     _, offsets, data = values.buffers()
@@ -61,6 +76,26 @@ def byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """A list array whose entry ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def matrix_rows(matrix: np.ndarray) -> pa.Array:
+    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def distinct_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each run in ascending order, and the new bounds. Sorts ``values`` in place."""
+    for first, stop in pairwise(bounds.tolist()):
+        values[first:stop].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[bounds] = True
+    kept = np.flatnonzero(is_new[:-1])
+    return values[kept], np.searchsorted(kept, bounds)
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, plus the end of the last."""
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
