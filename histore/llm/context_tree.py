@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.llm.frames import Store
-from histore.llm.words import Words, matrix_rows
+from histore.llm.words import Words, eight_bytes_from, matrix_rows
 from histore.operators.joins import key_join
 from histore.session import spread
 
@@ -43,8 +43,7 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     stream = spelt[keep]
     bounds = np.append(0, np.flatnonzero(stream == ord(END)) + 1)
 
-    padded = np.concatenate([np.zeros(depth, np.uint8), stream, np.zeros(8, np.uint8)])
-    grams = np.ndarray(len(stream), "<i8", padded, strides=(1,)) & _low_bytes(depth + 1)
+    grams = eight_bytes_from(np.pad(stream, (depth, 0)))[: len(stream)].view(np.int64) & _low_bytes(depth + 1)
     for missing in range(1, depth + 1):
         at = bounds[:-1] + depth - missing
         at = at[at < bounds[1:]]

@@ -94,7 +94,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     spaced = np.zeros(len(words.starts) + len(texts) * width, np.uint64)
     spaced[ranges(firsts, words.counts)] = words.hashes()
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    return distinct_per_run(window_hashes(spaced, width)[ranges(firsts, counts)].view(np.int64), bounds_of(counts))
+    shingles = window_hashes(spaced, width)[ranges(firsts, counts)].view(np.int64)
+    return distinct_per_run(shingles, bounds_of(counts))[:2]
 
 
 def half_keys(shingles: np.ndarray, bounds: np.ndarray, halves: int, half_size: int) -> np.ndarray:

@@ -23,19 +23,19 @@ from pyspark.sql.types import StructType
 from histore.llm.frames import Store, scratch_tables
 from histore.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from histore.llm.tasks import Batches, Columns, map_batches, map_texts, summed, text_chunks, with_text_columns
-from histore.llm.voters import LEXICONS, PATTERNS, TERM_KINDS, Terms, Voters, word_terms
+from histore.llm.voters import LEXICONS, PATTERNS, TERM_KINDS, Terms, Voters, kind_of, word_terms
 from histore.llm.words import lists
 
 # Votes are counted by pattern, and 2 ** MAX_VOTERS bounds what is collected.
 MAX_VOTERS = 20
 
-_LISTS_PER_KIND = 3
+_LISTS_PER_KIND = 2
 _CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over hashed ``terms``, and what the label model made of each voter."""
+    """A linear classifier over ``terms``, and what the label model made of each voter."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -84,7 +84,8 @@ def train_toxicity(
         label_model = fit_label_model(votes, counts, their_labels)
 
         telling = _telling_terms(texts, lambda _, terms: label_model.posterior(voters.vote(terms)), store)
-        vocabulary = np.union1d(_strongest(telling.where("share >= 0.5 AND beats_chance"), max_terms), voters.vocabulary())
+        features = _strongest(telling.where("share >= 0.5 AND beats_chance"), max_terms)
+        vocabulary = np.union1d(features, voters.vocabulary())
         examples = store(_examples(texts, voters, label_model, vocabulary))
         weights, intercept = _fit_classifier(examples, len(vocabulary), counts.sum(), label_model.prior)
     names = voters.names
@@ -99,13 +100,12 @@ def _telling_terms(texts: DataFrame, belief: Callable[[pa.RecordBatch, Terms], n
     def tallies(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             terms = Terms(chunk["text"])
-            distinct, bounds = terms.distinct()
-            toxic = np.repeat(belief(chunk, terms).astype(np.float64), np.diff(bounds))
-            yield distinct, toxic, np.ones(len(distinct), np.int64)
+            owners, distinct = terms.distinct()
+            yield distinct, belief(chunk, terms).astype(np.float64)[owners], np.ones(len(distinct), np.int64)
 
     partial = map_batches(texts, lambda batches: summed(tallies(batches)), "term long, toxic double, documents long")
     counts = store(partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")))
-    number, usual = counts.selectExpr("count(*)", "(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(documents), 0) + 2)").first()
+    number, usual = counts.selectExpr("count(*)", "coalesce((sum(toxic) + 1) / (sum(documents) + 2), 0.5D)").first()
     share, clean = F.col("toxic") / F.col("documents"), F.col("documents") - F.col("toxic")
     evidence = F.col("toxic") * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0.0))
     return counts.where((share > usual) & (F.col("documents") > 1)).select(
@@ -128,13 +128,13 @@ def _mine_lexicons(labelled: DataFrame, limit: int, store: Store) -> dict[str, n
 
     def nominate(chunk: pa.RecordBatch) -> Columns:
         owners, places = Terms(chunk["text"]).found_in(candidates)
-        _, best = np.unique(owners * 4 + candidates[places] % 4, return_index=True)
+        _, best = np.unique(owners * TERM_KINDS + kind_of(candidates[places]), return_index=True)
         return [candidates[places[best]]]
 
     named = map_texts(labelled.where("label = 1"), nominate, "term long", _CHUNK_BYTES).groupBy("term").count()
-    terms = np.array([row.term for row in named.where("count > 1").collect()], np.int64)
+    terms = candidates[np.isin(candidates, [row.term for row in named.where("count > 1").collect()])]
     return {
-        f"mined_{kind}_{part}": terms[(terms % 4 == kind) & (terms // 4 % _LISTS_PER_KIND == part)]
+        f"mined_{kind}_{part}": terms[kind_of(terms) == kind][part::_LISTS_PER_KIND]
         for kind in range(TERM_KINDS)
         for part in range(_LISTS_PER_KIND)
     }

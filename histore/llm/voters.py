@@ -1,4 +1,4 @@
-"""The weak voters for toxicity: word lists and patterns, and the hashed terms that word lists are made of."""
+"""The weak voters for toxicity: word lists and patterns, and the terms that word lists are made of."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from histore.llm.words import Words, distinct_per_run, span_hashes
+from histore.llm.words import Words, bounds_of, distinct_per_run, eight_bytes_from
 
 # Common English abuse by kind, to start from. Lists for other languages are mined from labels.
 LEXICONS = {
@@ -26,35 +26,63 @@ PATTERNS = {
     "masked_profanity": r"(?i)f[*#@]{1,2}c?k|sh[*#@!1]t|b[*#@!1]tch|a[$*]{2}hole",
 }
 
-# A word gives three terms: itself, and its first bytes, which stand for its other endings.
-STEM_BYTES = (4, 5)
+# A term is a word or a stem: the word's first bytes, which stand for its other endings.
+STEM_BYTES = (4, 5, 6, 7)
 TERM_KINDS = 1 + len(STEM_BYTES)
+# Harping on a term says more than using it once, so that is a term of its own.
+OFTEN = 3
+
+_OFTEN_BIT = 8
 
 
 class Terms:
-    """The hashed terms of some texts. A term's remainder by 4 tells its kind, 0 being a whole word."""
+    """The terms of some texts as integers, whose lowest four bits hold the kind and the mark of frequent use."""
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, lower=True, bare=True)
-        ends = [words.ends, *(np.minimum(words.ends, words.starts + length) for length in STEM_BYTES)]
-        kinds = [span_hashes(words.data, words.starts, end).view(np.int64) << 2 | kind for kind, end in enumerate(ends)]
-        self.texts, self.hashes, self.bounds = texts, np.stack(kinds, axis=1).ravel(), words.bounds * TERM_KINDS
+        heads = eight_bytes_from(words.data)[words.starts].view(np.int64)
+        kinds = [words.hashes().view(np.int64), *(heads & (1 << 8 * length) - 1 for length in STEM_BYTES)]
+        counts = 1 + np.searchsorted(STEM_BYTES, words.ends - words.starts, "right")
+        every = np.stack([terms << 4 | kind for kind, terms in enumerate(kinds)], axis=1)
+        self.texts, self._bounds = texts, bounds_of(counts)[words.bounds]
+        self._terms = every[np.arange(TERM_KINDS) < counts[:, None]]
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct terms, and the texts' bounds in them."""
-        return distinct_per_run(self.hashes, self.bounds)
+        """The distinct pairs of a text's number and a term."""
+        terms, bounds, counts = distinct_per_run(self._terms, self._bounds)
+        return _with_frequent(np.repeat(np.arange(len(self.texts)), np.diff(bounds)), terms, counts)
 
     def found_in(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and a place in ``vocabulary``, in ascending order."""
-        places = pc.index_in(self.hashes, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(places >= 0)
-        pairs = np.unique((np.searchsorted(self.bounds, hits, "right") - 1) << 32 | places[hits])
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        plain = vocabulary & ~_OFTEN_BIT
+        hits, places = _look_up(self._terms, plain)
+        pairs, counts = np.unique((np.searchsorted(self._bounds, hits, "right") - 1) << 32 | places, return_counts=True)
+        owners, terms = _with_frequent(pairs >> 32, plain[pairs & 0xFFFFFFFF], counts)
+        hits, places = _look_up(terms, vocabulary)
+        order = np.lexsort((places, owners[hits]))
+        return owners[hits][order], places[order]
+
+
+def kind_of(terms: np.ndarray) -> np.ndarray:
+    """0 for a word, and from 1 the place of a stem's length in `STEM_BYTES`."""
+    return terms % _OFTEN_BIT
 
 
 def word_terms(words: str) -> np.ndarray:
     """The terms of the whole words of a word list."""
-    return np.unique(Terms(pa.array([words])).hashes[::TERM_KINDS])
+    _, terms = Terms(pa.array([words])).distinct()
+    return terms[kind_of(terms) == 0]
+
+
+def _with_frequent(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    often = counts >= OFTEN
+    return np.append(owners, owners[often]), np.append(terms, terms[often] | _OFTEN_BIT)
+
+
+def _look_up(terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which terms are in the vocabulary, and where."""
+    places = pc.index_in(terms, pa.array(vocabulary, pa.int64()))
+    return np.flatnonzero(places.is_valid()), places.drop_null().to_numpy()
 
 
 @dataclass(frozen=True)

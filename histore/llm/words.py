@@ -85,15 +85,15 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def distinct_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each run in ascending order, and the new bounds. Sorts ``values`` in place."""
+def distinct_per_run(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each run in ascending order, the new bounds, and counts. Sorts ``values`` in place."""
     for first, stop in pairwise(bounds.tolist()):
         values[first:stop].sort()
     is_new = np.ones(len(values) + 1, bool)
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[bounds] = True
-    kept = np.flatnonzero(is_new[:-1])
-    return values[kept], np.searchsorted(kept, bounds)
+    firsts = np.flatnonzero(is_new)
+    return values[firsts[:-1]], np.searchsorted(firsts, bounds), np.diff(firsts)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -123,11 +123,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each place, the next eight bytes as a little-endian number; zeros follow the last byte."""
+    return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    lengths = ends - starts
+    eights, lengths = eight_bytes_from(data), ends - starts
     hashes = mix((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GOLDEN)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_SPAN, 8):
