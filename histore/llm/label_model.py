@@ -1,8 +1,8 @@
 """A generative model of noisy voters (Ratner et al., "Data programming", 2016).
 
-Each voter fires or abstains. Given the hidden label, its chance of firing depends on one other voter. Those
-dependencies form the tree with the most conditional mutual information (Chow and Liu, 1968), so voters that echo
-each other do not count twice. Expectation maximisation learns the tree, the chances and the class balance from
+Each voter fires or abstains. Given the hidden label, its chance of firing may depend on one other voter. The
+dependencies form the forest with the most conditional mutual information (Chow and Liu, 1968), so voters that echo
+each other do not count twice. Expectation maximisation learns the forest, the chances and the class balance from
 how often each pattern of votes occurs. Known labels are optional; they anchor the hidden one.
 """
 
@@ -14,11 +14,14 @@ import numpy as np
 
 UNKNOWN = -1
 
-_ROUNDS = 30
+_MAX_ROUNDS = 1000
+_SETTLED = 1e-5
+# The chance of firing under each label before any evidence: voters are presumed to be better than chance.
+_PRESUMED_RATES = np.array([0.02, 0.5])[:, None, None]
 
 
 class LabelModel(NamedTuple):
-    """``fires[label, parent's vote, voter]`` is a chance of firing. The tree's root has the parent -1."""
+    """``fires[label, parent's vote, voter]`` is a chance of firing. An independent voter has the parent -1."""
 
     prior: float
     parents: np.ndarray
@@ -42,10 +45,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit distinct rows of votes, given how often each occurs and its label: 0, 1 or `UNKNOWN`."""
     belief = 1 - 0.5 ** votes.sum(axis=1)
-    for _ in range(_ROUNDS):
-        belief = np.where(labels == UNKNOWN, belief, labels)
-        model = _maximise(votes, np.stack([1 - belief, belief]) * counts)
-        belief = model.posterior(votes)
+    for _ in range(_MAX_ROUNDS):
+        anchored = np.where(labels == UNKNOWN, belief, labels)
+        model = _maximise(votes, np.stack([1 - anchored, anchored]) * counts)
+        before, belief = belief, model.posterior(votes)
+        if np.abs(belief - before).max(initial=0) < _SETTLED:
+            break
     return model
 
 
@@ -54,18 +59,17 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 
 def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    parents = _dependency_tree(votes, weights)
+    parents = _dependencies(votes, weights)
     above = _parent_votes(votes, parents)
     cases = np.stack([weights @ (above == vote) for vote in (0, 1)], axis=1)
     fired = np.stack([weights @ ((above == vote) * votes) for vote in (0, 1)], axis=1)
-    # Smoothing pulls towards the rate under both labels, so a voter without evidence stays neutral.
-    overall = (fired.sum(axis=0) + 0.5) / (cases.sum(axis=0) + 1)
+    # Where a parent's vote is rarely seen under a label, smoothing falls back on the voter's own rate there.
+    own_rate = (fired.sum(axis=1, keepdims=True) + _PRESUMED_RATES) / (cases.sum(axis=1, keepdims=True) + 1)
     prior = (weights[1].sum() + 0.5) / (weights.sum() + 2)
-    pull = np.array([1 - prior, prior])[:, None, None]
-    return LabelModel(prior, parents, (fired + pull * overall) / (cases + pull))
+    return LabelModel(prior, parents, (fired + own_rate) / (cases + 1))
 
 
-def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _dependencies(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     voters = votes.shape[1]
     events = np.hstack([1 - votes, votes]).astype(np.float64)
     information = np.zeros((voters, voters))
@@ -76,5 +80,8 @@ def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     parents, inside = np.full(voters, -1), np.arange(voters) == 0
     while not inside.all():
         parent, child = divmod(int(np.where(np.outer(inside, ~inside), information, -np.inf).argmax()), voters)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        # The Bayesian information criterion for the two chances that a dependency adds.
+        if information[parent, child] > np.log1p(weights.sum()):
+            parents[child] = parent
     return parents
