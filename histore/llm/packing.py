@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from histore.llm.frames import fresh_name, stored
+from histore.llm.frames import stored
 from histore.session import spread
 
 
@@ -47,22 +47,22 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), *, block_pie
     wins. A null or negative length counts as 0. A piece that exceeds a capacity on its own gets a sequence to
     itself. The pieces are stored first, so they are computed once and a retried task packs the same ones.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    number, block = fresh_name(pieces, "number"), fresh_name(pieces, "block")
-    numbered = stored(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
+    whole_rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    numbered = stored(whole_rows.withColumn("number", F.monotonically_increasing_id()), "pieces")
     blocks = max(1, math.ceil(numbered.count() / block_pieces))
 
-    def pack(rows: pa.Table) -> pa.Table:
-        order = np.argsort(rows[number].to_numpy())
+    def pack(block: pa.Table) -> pa.Table:
+        order = np.argsort(block["number"].to_numpy())
         places = np.empty((2, len(order)), np.int64)
-        places[:, order] = best_fit(np.maximum(rows["length"].fill_null(0).to_numpy()[order], 0), capacity)
-        sequence_ids = places[0] * blocks + rows[block][0].as_py()
-        placed = rows.drop_columns([number, block]).append_column("sequence_id", pa.array(sequence_ids))
-        return placed.append_column("offset", pa.array(places[1]))
-
-    schema = StructType(list(numbered.drop(number).schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = numbered.withColumn(block, F.pmod(F.xxhash64(number), F.lit(blocks)))
-    return spread(dealt, block).groupBy(block).applyInArrow(pack, schema)
+        places[:, order] = best_fit(block["tokens"].to_numpy()[order], capacity)
+        sequence_ids = places[0] * blocks + block["block"][0].as_py()
+        return pa.table({"piece": block["piece"], "sequence_id": sequence_ids, "offset": places[1]})
+
+    schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    dealt = numbered.withColumns(
+        {"tokens": F.expr("greatest(piece.length, 0L)"), "block": F.pmod(F.xxhash64("number"), F.lit(blocks))}
+    )
+    return spread(dealt, "block").groupBy("block").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
