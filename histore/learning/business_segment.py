@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from histore.functions.text import ascii_upper, typed_key
 from histore.operators.joins import key_join
+from histore.operators.temporal import over
 from histore.session import checkpoint
 from histore.sources.snapshots import CUSTOMERS, MASTER, Archive
 
 # Every segment starts out with this many customers who are spread like the whole customer base.
 PRIOR_WEIGHT = 30
 
+_TRAIT = ["feature", "value"]
+# Orders classes by weight and then by name. Rounding keeps the order of summing from breaking a tie.
+_STANDING = "struct(round(ln(weight), 9) AS level, class, weight)"
+
 
 def labelled_customers(customers: DataFrame, master: DataFrame) -> DataFrame:
     """One row per customer of a snapshot, with its features and the master list's ``known_segment``."""
@@ -41,35 +46,59 @@ def labelled_customers(customers: DataFrame, master: DataFrame) -> DataFrame:
 def leave_one_out_bayes(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Add the ``prediction`` for each row, and its ``confidence``, learned from the other rows' labels.
 
-    Features are categories, null included. Rows with a null label are scored but teach nothing. As in any
-    classifier, every row is scored against every class, so the classes must be few.
+    Features are categories, null included. Rows with a null label are scored but teach nothing.
+
+    A class's weight is a base that depends on its size alone, times a lift for each feature value that it has been
+    seen with. So each distinct *case* of feature values is scored once, and only against the classes that it shares
+    a value with. A row's own label changes just that class's weight, which is then set against the case's best two.
     """
-    rows = checkpoint(rows)
-    by_class = f"map_from_entries(collect_list(struct({label}, count)) FILTER (WHERE {label} IS NOT NULL))"
-    tally = f"struct({by_class} AS by_class, sum(count) AS everyone)"
-    counted = rows.withColumn("_all", rows.groupBy(label).count().selectExpr(tally).scalar())
-    for feature in features:
-        tallies = rows.groupBy(feature, label).count().groupBy(feature).agg(F.expr(f"{tally} AS _{feature}"))
-        counted = key_join(counted, tallies, [feature])
-
-    def others(tallies: str) -> str:
-        return f"(coalesce({tallies}.by_class[class], 0) - IF(class <=> {label}, 1, 0))"
-
-    likelihoods = (
-        f"({others(f'_{feature}')} + {PRIOR_WEIGHT} * _{feature}.everyone / _all.everyone)"
-        f" / ({others('_all')} + {PRIOR_WEIGHT})"
-        for feature in features
+    rows = checkpoint(rows.withColumn("_case", F.array(*(F.col(name).cast("string") for name in features))))
+    cases = checkpoint(rows.groupBy("_case", F.col(label).alias("class")).count())
+    classes = cases.dropna(subset="class").groupBy("class").agg(F.expr("sum(count) AS members"))
+    traits = cases.selectExpr("*", "posexplode(_case) AS (feature, value)")
+    evidence = _evidence(traits, cases.selectExpr("coalesce(sum(count), 1)").first()[0])
+
+    def base(own: int) -> str:
+        return f"(members - {own}) / pow(members - {own} + {PRIOR_WEIGHT}, {len(features)})"
+
+    def weighed(matches: DataFrame, own: int) -> DataFrame:
+        lifts = matches.groupBy("_case", "class").agg(F.expr(f"exp(sum(log1p((seen - {own}) / usual))) AS lift"))
+        sized = lifts.join(classes, "class")
+        return sized.selectExpr("_case", "class", f"{base(own)} AS base", "base * lift AS weight")
+
+    # Of the classes that share no value with a case, only the two with the greatest base can matter.
+    favourites = classes.orderBy(F.expr(base(0)).desc(), F.desc("class")).limit(2).agg(F.collect_list("class")).scalar()
+    distinct = cases.select("_case").distinct()
+    matches = key_join(distinct.selectExpr("_case", "posexplode(_case) AS (feature, value)"), evidence, _TRAIT)
+    unmatched = distinct.withColumn("some", favourites).selectExpr("_case", "explode(some)", "0L", "1D")
+    weights = weighed(matches.select("_case", "class", "seen", "usual").union(unmatched), own=0)
+    ranked = weights.selectExpr("*", f"row_number() {over(['_case'], f'{_STANDING} DESC')} AS place")
+    leaders = ranked.groupBy("_case").agg(
+        F.expr(f"collect_list({_STANDING}) FILTER (WHERE place <= 2) AS best"), F.expr("sum(weight - base) AS lifted")
     )
-    weight = " * ".join([others("_all"), *likelihoods])
-    scored = counted.selectExpr(
-        *rows.columns,
-        f"transform(array_sort(map_keys(_all.by_class)), class -> struct({weight} AS weight, class)) AS _scores",
+
+    own_matches, pair = key_join(traits, evidence, [*_TRAIT, "class"]), ["_case", "class"]
+    with_own = weighed(own_matches, own=0).selectExpr(*pair, "weight AS with_own")
+    own = weighed(own_matches, own=1).join(with_own, pair)
+    scored = key_join(cases, own, pair, "left").join(leaders, "_case")
+    answers = scored.withColumn("all_bases", classes.selectExpr(f"sum({base(0)})").scalar()).selectExpr(
+        "_case",
+        f"class AS {label}",
+        f"greatest(array_max(filter(best, other -> NOT other.class <=> class)), IF(weight > 0, {_STANDING}, NULL))"
+        " AS _winner",
+        "all_bases + lifted + coalesce(weight - with_own, 0) AS _total",
     )
-    return scored.selectExpr(
-        *rows.columns,
-        "IF(array_max(_scores).weight > 0, array_max(_scores).class, NULL) AS prediction",
-        "try_divide(array_max(_scores).weight, reduce(_scores.weight, 0D, (a, b) -> a + b)) AS confidence",
+    answered = key_join(rows, answers, ["_case", label], "left").withColumns(
+        {"prediction": F.col("_winner.class"), "confidence": F.expr("round(try_divide(_winner.weight, _total), 9)")}
     )
+    return answered.drop("_case", "_winner", "_total")
+
+
+def _evidence(traits: DataFrame, everyone: int) -> DataFrame:
+    """How often each class was ``seen`` with each feature value, and how often that is ``usual`` under the prior."""
+    seen = traits.dropna(subset="class").groupBy(*_TRAIT, "class").agg(F.expr("sum(count) AS seen"))
+    usual = traits.groupBy(*_TRAIT).agg(F.expr(f"{PRIOR_WEIGHT} * sum(count) / {everyone} AS usual"))
+    return key_join(seen, usual, _TRAIT)
 
 
 def predict_business_segment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from statistics import fmean
@@ -9,7 +10,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from histore.learning.business_segment import leave_one_out_bayes, predict_business_segment
+from histore.learning.business_segment import PRIOR_WEIGHT, leave_one_out_bayes, predict_business_segment
 from histore.learning.clusters import cluster_customers, with_clusters
 from histore.learning.late_delivery import predict_late_delivery
 from histore.statements import statement
@@ -69,6 +70,24 @@ def test_a_rows_own_label_has_no_say_in_its_prediction(spark):
     assert [prediction for prediction, _ in answers] == ["A"]
 
 
+def test_a_thousand_labels_against_scoring_every_class(spark):
+    rng = random.Random(0)
+    labels = [None, *(f"label {number}" for number in range(1000))] * 3 + rng.choices(["big", "large"], k=60)
+    rows = [(n, rng.choice([None, *"abcde"]), rng.randrange(400), label) for n, label in enumerate(labels)]
+    given = spark.createDataFrame(rows, "id int, market string, band int, label string")
+    found = listed(leave_one_out_bayes(given, "label", ["market", "band"]), "id", "prediction", "confidence")
+    assert len(found) == len(rows)
+    for number, prediction, confidence in found[::50]:
+        taught = [row for row in rows if row[0] != number and row[3]]
+        weights = sizes = Counter(row[3] for row in taught)
+        for column in (1, 2):
+            usual = PRIOR_WEIGHT * fmean(row[column] == rows[number][column] for row in rows)
+            seen = Counter(row[3] for row in taught if row[column] == rows[number][column])
+            weights = {name: weights[name] * (seen[name] + usual) / (sizes[name] + PRIOR_WEIGHT) for name in sizes}
+        assert weights[prediction] == pytest.approx(max(weights.values()))
+        assert confidence == pytest.approx(weights[prediction] / sum(weights.values()))
+
+
 def test_known_segments_are_cleaned_and_a_lone_label_teaches_only_others(spark, tmp_path):
     archive = write_archive(
         tmp_path,
