@@ -34,6 +34,7 @@ def listed(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_as_stated(result: DataFrame, name: str, archive: str) -> None:
     columns, rows = run_sql(archive, statement(name))
+    assert rows, f"The statement {name} gives no rows here, so the comparison would prove nothing"
     assert result.columns == columns
     assert bag(result) == bag(rows)
 
