@@ -16,7 +16,7 @@ from histore.models.virtual import VirtualVault
 from histore.operators.joins import union_all
 from histore.operators.runs import run_table
 from histore.operators.snapshots import change_log, undisputed_states, version_history, with_neighbours
-from histore.operators.temporal import attach_versions, changes_only, greatest_per_key, over, to_intervals
+from histore.operators.temporal import attach_versions, changes_only, greatest_per_key, over, timeline, to_intervals
 from histore.sources.schemas import BUSINESS_KEYS, value_columns
 from histore.sources.snapshots import CUSTOMERS, LINES, MASTER, ORDERS, Archive
 
@@ -45,20 +45,25 @@ def pit_customer_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_points_in_time(vault.pit_customer, vault.archive.last_day(CUSTOMERS, MASTER))
 
 
-def customer_changes(pit_customer: DataFrame, core: DataFrame, contact: DataFrame, master: DataFrame) -> DataFrame:
-    """Each point-in-time row with the satellites that changed then, and all attributes from then on."""
-    histories = customer_histories(core, contact, master)
-    points = pit_customer.withColumnRenamed("hk_customer", "h_customer_pk")
-    changed = ", ".join(f"IF({name}_load_ts = as_of_ts, '{name}', NULL)" for name in histories)
-    return attach_versions(points, histories, ["h_customer_pk"]).selectExpr(
-        "h_customer_pk", "as_of_ts", f"concat_ws(',', {changed}) AS changed", *CUSTOMER_ATTRIBUTES
-    )
+def customer_changes(
+    core: DataFrame, contact: DataFrame, master: DataFrame, points: DataFrame | None = None
+) -> DataFrame:
+    """Each moment at which a customer changed, with the satellites that did, and all attributes from then on.
+
+    For all moments, each satellite is read once. For a few, pass their rows of ``pit_customer`` as ``points``.
+    """
+    histories, customer = customer_histories(core, contact, master), ["h_customer_pk"]
+    if points is None:
+        states = timeline(histories, customer)
+    else:
+        states = attach_versions(points.withColumnRenamed("hk_customer", *customer), histories, customer)
+    changed = ", ".join(f"IF({name}.load_ts = as_of_ts, '{name}', NULL)" for name in histories)
+    return states.selectExpr(*customer, "as_of_ts", f"concat_ws(',', {changed}) AS changed", *CUSTOMER_ATTRIBUTES)
 
 
 def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every state of every customer, including those within a day that the dimension collapses."""
-    vault = VirtualVault(spark, source_dir)
-    return customer_changes(vault.pit_customer, *vault.customer_satellites)
+    return customer_changes(*VirtualVault(spark, source_dir).customer_satellites)
 
 
 def absent_keys(staged: DataFrame, key: HashKey) -> DataFrame:

@@ -17,13 +17,15 @@ from histore.sources.snapshots import LINES, ORDERS
 
 def rollup(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Sales by year, month and business segment, with a subtotal at every ``depth`` down to 0."""
-    segmented = with_customer_version(sales, dim_customer, "valid_from", ["business_segment"])
     levels = ("year", "year_month", "business_segment")
-    per_customer = (
-        segmented.withColumns({"year": F.year("order_date_key"), "year_month": year_month("order_date_key")})
-        .groupBy(*levels, "h_customer_pk")
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS units"), F.expr("sum(net_amount) AS net"))
-    )
+    # However much a customer bought, only a row per month and day of loading reaches the lookup.
+    per_day = sales.groupBy(
+        "h_customer_pk",
+        F.expr("CAST(valid_from AS DATE) AS day"),
+        F.year("order_date_key").alias("year"),
+        year_month("order_date_key").alias("year_month"),
+    ).agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS units"), F.expr("sum(net_amount) AS net"))
+    per_customer = with_customer_version(per_day, dim_customer, "day", ["business_segment"])
     totals = per_customer.rollup(*levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
         F.expr("sum(lines) AS line_count"),
