@@ -16,6 +16,8 @@ from histore.plans.load import Mode, load_warehouse, pending_runs, run_of_inputs
 from histore.plans.model import Settings
 from histore.plans.seed import load_seed
 from histore.plans.warehouse import Warehouse
+from histore.plans.withdrawal import withdraw_run
+from histore.reports.quality import INTERVAL_FAULTS, INTERVALS, interval_integrity
 from histore.session import build_session
 from histore.sources.master_csv import read_master_csv
 from histore.sources.snapshots import Archive, CurrentTables
@@ -31,11 +33,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
-    master = None
     if arguments.master_csv:
-        accepted, _ = load_seed(read_master_csv(warehouse.spark, arguments.master_csv), warehouse)
-        master = accepted.read()
-    source = CurrentTables.in_folder(warehouse.spark, arguments.source, master) if arguments.source else None
+        _seed(arguments, warehouse)
+    source = CurrentTables.in_folder(warehouse.spark, arguments.source) if arguments.source else None
     stored_run = None if source else run_of_inputs(warehouse, arguments.only)
     load_ts = arguments.load_ts or stored_run or datetime.now(UTC).replace(tzinfo=None)
     load_warehouse(source, warehouse, load_ts, arguments.mode, **_load_options(arguments))
@@ -49,6 +49,11 @@ def _catch_up(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0
 
 
+def _withdraw(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
+    withdraw_run(Archive(warehouse.spark, arguments.source), warehouse, arguments.run, _settings(arguments))
+    return 0
+
+
 def _seed(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     accepted, rejected = load_seed(read_master_csv(warehouse.spark, arguments.master_csv), warehouse)
     print(f"{accepted.row_count} lines accepted, {rejected.row_count} set aside in {rejected.path}")
@@ -56,11 +61,18 @@ def _seed(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
 
 
 def _test(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
-    tests = run_key_tests(warehouse, select(arguments.only)).collect()
+    models = select(arguments.only)
+    tests = run_key_tests(warehouse, models).collect()
     for test in tests:
         verdict = "passed" if test.passed else f"FAILED for {test.failing_keys} keys"
         print(f"{test.table_name}: {test.test} on {test.columns} {verdict}")
-    return 0 if all(test.passed for test in tests) else 1
+    sound = all(test.passed for test in tests)
+    versioned = [model.name for model in models if model.name in INTERVALS]
+    for counts in interval_integrity(warehouse, versioned).collect() if versioned else []:
+        faults = ", ".join(f"{fault} {counts[fault]}" for fault in INTERVAL_FAULTS if counts[fault])
+        print(f"{counts.table_name}: intervals {f'FAILED with {faults}' if faults else 'passed'}")
+        sound = sound and not faults
+    return 0 if sound else 1
 
 
 def _compact(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
@@ -72,9 +84,12 @@ def _compact(arguments: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0
 
 
+def _settings(arguments: argparse.Namespace) -> Settings:
+    return Settings(None if arguments.no_date_marks else arguments.lookback_days, arguments.iso_weeks)
+
+
 def _load_options(arguments: argparse.Namespace) -> dict[str, Any]:
-    settings = Settings(None if arguments.no_date_marks else arguments.lookback_days, arguments.iso_weeks)
-    return {"only": arguments.only, "settings": settings, "test_keys": not arguments.skip_tests}
+    return {"only": arguments.only, "settings": _settings(arguments), "test_keys": not arguments.skip_tests}
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -95,18 +110,19 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument(
         "--only", nargs="+", choices=[*LAYERS, *MODELS], default=LAYERS, metavar="NAME", help="layers or tables"
     )
-    loading = argparse.ArgumentParser(add_help=False, parents=[selection])
-    loading.add_argument("--lookback-days", type=int, default=0, help="widen the satellites' date marks")
-    loading.add_argument("--no-date-marks", action="store_true", help="compare every order and line, however old")
-    loading.add_argument("--iso-weeks", action="store_true", help="number the calendar's days from Monday")
-    loading.add_argument("--skip-tests", action="store_true", help="leave out the key tests, which read every table")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--lookback-days", type=int, default=0, help="let in late rows and older customers' edits")
+    rules.add_argument("--no-date-marks", action="store_true", help="compare every order and line, however old")
+    rules.add_argument("--iso-weeks", action="store_true", help="number the calendar's days from Monday")
+    loading = argparse.ArgumentParser(add_help=False, parents=[selection, rules])
+    loading.add_argument("--skip-tests", action="store_true", help="leave out the tests on the written keys")
 
     parser = argparse.ArgumentParser(prog="histore", description="Load and test a history-keeping order warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     load = commands.add_parser("load", parents=[loading], help="load the sources as they stand now, as one run")
     load.add_argument("--source", help="the folder of source tables; not needed above the raw vault and seed")
-    load.add_argument("--master-csv", help="take the master list from this CSV file or folder instead")
+    load.add_argument("--master-csv", help="seed the master list from this CSV file or folder first")
     load.add_argument("--load-ts", type=_utc, help="ISO time (default: now; without a source, the last stored run)")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INCREMENTAL)
     load.set_defaults(command=_load)
@@ -115,11 +131,16 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--source", required=True, help="the folder of snapshot tables with run_ts")
     catch_up.set_defaults(command=_catch_up)
 
-    seed = commands.add_parser("seed", parents=[location], help="check and store master CSV files")
+    withdraw = commands.add_parser("withdraw", parents=[location, rules], help="take a bad run back out")
+    withdraw.add_argument("--source", required=True, help="the folder of snapshot tables with the later runs")
+    withdraw.add_argument("--run", type=_utc, required=True, help="the bad run's ISO time")
+    withdraw.set_defaults(command=_withdraw)
+
+    seed = commands.add_parser("seed", parents=[location], help="store master CSV files for all later loads")
     seed.add_argument("--master-csv", required=True, help="a CSV file or a folder of them")
     seed.set_defaults(command=_seed)
 
-    test = commands.add_parser("test", parents=[selection], help="test the stored keys; exit with 1 on a failure")
+    test = commands.add_parser("test", parents=[selection], help="test keys and intervals; exit with 1 on a failure")
     test.set_defaults(command=_test)
 
     compact = commands.add_parser("compact", parents=[selection], help="merge small files and list unused ones")

@@ -35,3 +35,9 @@ class HashKey:
 def with_hash_keys(rows: DataFrame, *keys: HashKey) -> DataFrame:
     """Add hash keys to rows that hold their business keys."""
     return rows.selectExpr("*", *(key.sql for key in keys))
+
+
+def fingerprint_sql(*columns: str) -> list[str]:
+    """Two 64-bit hashes that together stand for the columns' values. Unlike in a hash key, null differs from ''."""
+    values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return [f"xxhash64({seed}, {values})" for seed in (1, 2)]

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import NULL_KEY_HASH, hash_sql
 from histore.functions.text import typed_key
-from histore.functions.times import OPEN_END
+from histore.functions.times import OPEN_END, moment_sql
 from histore.models.keys import record_source
 from histore.operators.joins import key_join
-from histore.operators.runs import distinct_times, in_force, later_than, not_before, run_table
+from histore.operators.runs import distinct_times, in_force, later_than, moved_back, not_before, run_table
 from histore.operators.satellites import never_seen_states
 from histore.operators.temporal import greatest_per_key, timeline, to_intervals
 
@@ -27,23 +27,25 @@ def customer_master_versions(
     runs: Sequence[datetime] = (),
     previous_run: datetime | None = None,
     stored: DataFrame | None = None,
+    lookback: timedelta = timedelta(),
 ) -> DataFrame:
     """The rows that ``runs`` add to the master satellite, which was last loaded at ``previous_run``.
 
-    A run examines the customers it brought and the newest customers before them, under the edition of
-    ``master`` then in force. Later edits for older customers are not picked up, and neither is a return
-    to values that a customer had before. Without ``runs``, all that brought customers or an edition count.
+    A run examines the customers it brought, the newest customers before them, and those who came within
+    ``lookback`` of these, under the edition of ``master`` then in force. Later edits for older customers are not
+    picked up, and neither is a return to values that a customer had before. Without ``runs``, all that brought
+    customers or an edition count.
     """
     times = distinct_times({"arrivals": hub_customer, "editions": master}, "load_ts")
     arrivals, editions = times["arrivals"], times["editions"]
     runs = runs or sorted({*arrivals, *editions})
     due = []
     for before, run in zip([previous_run, *runs], runs):
-        mark = in_force(arrivals, before) or datetime.min
+        mark = moved_back(in_force(arrivals, before), lookback) or datetime.min
         due += [(arrival, run, in_force(editions, run)) for arrival in arrivals if mark <= arrival <= run]
     few_per_run = run_table(hub_customer.sparkSession, ("hub_load_ts", "load_ts", "edition"), due)
     examined = (
-        not_before(hub_customer, "load_ts", in_force(arrivals, previous_run))
+        not_before(hub_customer, "load_ts", moved_back(in_force(arrivals, previous_run), lookback))
         .selectExpr("h_customer_pk", "bk_customer_id AS customer_id", "load_ts AS hub_load_ts")
         .join(F.broadcast(few_per_run), "hub_load_ts")
     )
@@ -76,7 +78,7 @@ def status_intervals(
     """
     owner = ["h_order_pk", "record_source"]
     versions = sat_order_core.selectExpr(*owner, "order_status", "load_ts AS effective_from", "load_ts")
-    linked = versions.join(lnk_order_customer, owner, "semi")
+    linked = versions.join(lnk_order_customer.select(*owner).distinct(), owner, "semi")
     intervals = to_intervals(linked, owner, "effective_from", "effective_to", OPEN_END)
     return later_than(intervals, "IF(is_current, effective_from, effective_to)", after)
 
@@ -125,6 +127,9 @@ def customer_product_paths(
     owners = lnk_order_customer.where(f"h_order_pk <> '{NULL_KEY_HASH}'").selectExpr(
         "l_order_customer_pk", "h_order_pk", "h_customer_pk", "load_ts AS owner_ts"
     )
-    paths = lnk_order_lineitem.selectExpr("l_order_lineitem_pk", "h_order_pk", "h_product_pk", "load_ts")
-    paths = key_join(paths, owners, ["h_order_pk"]).withColumn("load_ts", F.greatest("load_ts", "owner_ts"))
-    return later_than(paths, "load_ts", after)
+    lines = lnk_order_lineitem.selectExpr("l_order_lineitem_pk", "h_order_pk", "h_product_pk", "load_ts")
+    paths = key_join(later_than(lines, "load_ts", after), owners, ["h_order_pk"])
+    if after:
+        old_lines = lines.where(f"load_ts <= {moment_sql(after)}")
+        paths = paths.union(key_join(old_lines, later_than(owners, "owner_ts", after), ["h_order_pk"]))
+    return paths.withColumn("load_ts", F.greatest("load_ts", "owner_ts"))

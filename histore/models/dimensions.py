@@ -84,22 +84,18 @@ CUSTOMER_ATTRIBUTES = (
 )
 
 
-def changed_customers(pit_customer: DataFrame, after: datetime) -> DataFrame:
+def changed_customers(pit_customer: DataFrame, after: datetime | None) -> DataFrame:
     """The hash keys of the customers who changed later than ``after``."""
     return later_than(pit_customer, "as_of_ts", after).selectExpr("hk_customer AS h_customer_pk")
 
 
-def customer_versions(
-    core: DataFrame, contact: DataFrame, master: DataFrame, only: DataFrame | None = None
-) -> DataFrame:
+def customer_versions(core: DataFrame, contact: DataFrame, master: DataFrame) -> DataFrame:
     """One version per customer and day of change, holding the state at the end of that day.
 
-    ``only`` limits the work to some customers. ``load_ts`` is the time of the customer's last change.
+    ``load_ts`` is the time of the customer's last change.
     """
     customer = ["h_customer_pk"]
     states = timeline(customer_histories(core, contact, master), customer)
-    if only is not None:
-        states = states.join(only, customer, "semi")
     daily = states.where("CAST(as_of_ts AS DATE) IS DISTINCT FROM CAST(until_ts AS DATE)").selectExpr(
         *customer,
         "CAST(as_of_ts AS DATE) AS valid_from",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +86,16 @@ def with_customer_version(
     return interval_join(rows, versions, ["h_customer_pk"], f"CAST({at} AS DATE)", "valid_from", "valid_to")
 
 
-def with_refresh_runs(versions: DataFrame, last_run: datetime) -> DataFrame:
+def with_refresh_runs(versions: DataFrame, last_run: datetime, lookback: timedelta = timedelta()) -> DataFrame:
     """Add ``refresh_run``, the last run that rebuilds a version when the fact is merged run by run.
 
-    Every merge rebuilds the newest stored versions, so that is the next run to bring any version at all.
+    Every merge rebuilds the versions within ``lookback`` of the newest stored one, so that is the first run to
+    bring any version beyond that distance.
     """
     versions = checkpoint(versions)
     starts = distinct_times({"fact": versions}, "valid_from")["fact"]
-    refreshes = list(zip(starts, [*starts[1:], last_run]))
+    ends = [*starts, last_run]
+    refreshes = [(start, ends[bisect_right(starts, start + lookback)]) for start in starts]
     one_per_run = run_table(versions.sparkSession, ("valid_from", "refresh_run"), refreshes)
     return versions.join(F.broadcast(one_per_run), "valid_from")
 
@@ -113,17 +116,28 @@ def with_customer_key_after(versions: DataFrame, pit_customer: DataFrame, run: s
 
 
 def as_merged(
-    versions: DataFrame, dim_customer: DataFrame, pit_customer: DataFrame, runs: Sequence[datetime]
+    versions: DataFrame,
+    dim_customer: DataFrame,
+    pit_customer: DataFrame,
+    runs: Sequence[datetime],
+    lookback: timedelta = timedelta(),
 ) -> DataFrame:
     """Give `sales_versions` the ``customer_key`` and ``load_ts`` that merging ``runs`` in turn leaves."""
     if len(runs) == 1:
         keyed = with_customer_version(versions, dim_customer, "valid_from")
         return keyed.selectExpr("*", f"{moment_sql(runs[0])} AS load_ts")
-    timed = with_refresh_runs(versions, runs[-1])
+    timed = with_refresh_runs(versions, runs[-1], lookback)
     first_run = moment_sql(runs[0])
     timed = timed.withColumn("refresh_run", F.expr(f"greatest(refresh_run, {first_run})"))
     keyed = with_customer_key_after(timed, pit_customer, "refresh_run")
-    return keyed.selectExpr("*", f"IF(is_current, refresh_run, greatest(valid_to, {first_run})) AS load_ts")
+    return keyed.selectExpr("*", "IF(is_current, refresh_run, greatest(valid_to, refresh_run)) AS load_ts")
+
+
+def with_order_and_part(fct_sales: DataFrame, lnk_order_lineitem: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add ``h_order_pk`` and ``part_id``, which some reports need and the stored fact does not hold."""
+    orders = lnk_order_lineitem.selectExpr("l_order_lineitem_pk AS sales_key", "h_order_pk")
+    parts = dim_product.select("product_key", "part_id")
+    return key_join(fct_sales.join(orders, "sales_key"), parts, ["product_key"], "left")
 
 
 def with_dimensions(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,11 @@ def high_water_mark(stored: DataFrame | None, column: str) -> date | datetime |
     return None if stored is None else stored.selectExpr(f"max({column})").collect()[0][0]
 
 
+def moved_back(mark: datetime | None, lookback: timedelta) -> datetime | None:
+    """An earlier mark, if there is a mark at all."""
+    return None if mark is None else mark - lookback
+
+
 def later_than(rows: DataFrame, column: str, mark: date | datetime | None) -> DataFrame:
     """The rows strictly after a mark; all of them when there is no mark yet."""
     return rows if mark is None else rows.where(f"{column} > {moment_sql(mark)}")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from histore.functions.hashing import HashKey, with_hash_keys
 from histore.functions.times import moment_sql
-from histore.operators.joins import union_all
-from histore.operators.key_filter import KeyFilter
+from histore.operators.joins import key_join
 from histore.operators.runs import high_water_mark
-from histore.operators.temporal import changes_only, greatest_per_key
+from histore.operators.slices import cut_into_slices, fold_earlier, max_of
+from histore.operators.temporal import changes_only, greatest_per_key, latest_per_key, over
 
 
 @dataclass(frozen=True)
@@ -56,19 +56,27 @@ class Satellite:
         marked = self.mark is not None and days is not None
         return replace(self, mark=replace(self.mark, lookback_days=days) if marked else None)
 
-    def new_rows(
-        self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = (), prefilter: bool = False
-    ) -> DataFrame:
+    def new_rows(self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
         """The versions to append for staged runs that are all later than the stored ones.
 
         Several runs take effect as if loaded one after another. ``stored`` is ``None`` for an empty
-        satellite. Naming the ``runs`` is optional, and saves work when there is only one. ``prefilter``
-        keeps the stored keys that the date mark shut out away from the shuffle.
+        satellite. Naming the ``runs`` is optional, and saves work when there is only one.
         """
-        admitted = self.admitted(staged, stored, runs)
-        if prefilter and self.mark and stored is not None:
-            stored = KeyFilter(admitted.selectExpr(self.key.sql), self.key.name).candidates(stored)
-        return self.changes(admitted, stored, runs)
+        return self.changes(self.admitted(staged, stored, runs), stored, runs)
+
+    def new_messages(self, staged: DataFrame, precedence: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+        """Like `new_rows` for a feed, where every message has its own load time and one key can have most of them.
+
+        Of a key's messages with one load time, the greatest in the columns ``precedence`` counts. Those that are
+        no later than the key's latest version from the same source have been loaded before.
+        """
+        owner = [self.key.name, "record_source"]
+        kept = greatest_per_key(staged, [*owner, "load_ts"], precedence).select(*self.columns)
+        latest = self._latest(kept.limit(0) if stored is None else stored)
+        unseen = key_join(kept, latest, owner, "left").where("(load_ts <= _latest_ts) IS NOT TRUE")
+        sliced = cut_into_slices(unseen, owner, ["load_ts"])
+        compared = fold_earlier(sliced, owner, ["load_ts"], {"_before": max_of(F.struct("load_ts", "hashdiff"))})
+        return compared.where("hashdiff IS DISTINCT FROM coalesce(_before.hashdiff, _latest)").select(*self.columns)
 
     def admitted(self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
         """The staged rows that pass their run's date mark. Each of their keys ends up with a version."""
@@ -82,10 +90,10 @@ class Satellite:
                 candidates = changes_only(candidates, [*self.key.parts, "record_source"], ["load_ts"], "hashdiff")
             return with_hash_keys(candidates, self.key)
         owner = [self.key.name, "record_source"]
-        known = stored.selectExpr(*owner, "load_ts", "hashdiff", "true AS _stored")
-        history = union_all([with_hash_keys(candidates, self.key), known])
-        changed = changes_only(history, owner, ["load_ts", "_stored NULLS LAST"], "hashdiff")
-        return changed.where("_stored IS NULL").drop("_stored")
+        compared = with_hash_keys(candidates, self.key).join(self._latest(stored), owner, "left")
+        before = "_latest" if len(runs) == 1 else f"coalesce(lag(hashdiff) {over(owner, 'load_ts')}, _latest)"
+        changed = compared.withColumn("_latest", F.expr(before)).where("hashdiff IS DISTINCT FROM _latest")
+        return changed.drop("_latest", "_latest_ts")
 
     def marks(
         self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()
@@ -111,6 +119,12 @@ class Satellite:
                 newest = max(filter(None, (newest, high_water_mark(kept, self.mark.column))), default=None)
         return marks
 
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        """All that matters of the stored history: each key's last hashdiff. Tasks drop the rest before the shuffle."""
+        owner = [self.key.name, "record_source"]
+        versions = stored.selectExpr(*owner, "load_ts AS _latest_ts", "hashdiff AS _latest")
+        return latest_per_key(versions, owner, "_latest_ts")
+
     def _newest_offers(self, staged: DataFrame) -> list[tuple[datetime, date | None, bool]]:
         """Per run, oldest first: its newest date, and whether a witness key has that date and no other."""
         dated = staged.selectExpr(

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.times import moment_sql
 
 
+def revisable(rebuilt: DataFrame) -> Column:
+    """The stored versions that `close_succeeded` can change: current ones, and those as new as a rebuilt one."""
+    return F.col("is_current") | (F.col("valid_from") >= rebuilt.agg(F.min("valid_from")).scalar())
+
+
 def close_succeeded(stored: DataFrame, rebuilt: DataFrame, key: str, first_run: datetime) -> DataFrame:
     """The stored versions that stay when ``rebuilt`` is merged in, found in one join.
 

@@ -13,12 +13,12 @@ from histore.plans.warehouse import Warehouse
 from histore.sources.snapshots import Archive
 
 # The load time given to an archive without any run, which yields empty tables.
-_NO_RUN = datetime(1900, 1, 1)
+NO_RUN = datetime(1900, 1, 1)
 
 
 def runs_to_load(archive: Archive, only: Iterable[str] = LAYERS) -> list[datetime]:
     """The runs behind the named layers or tables: at least one."""
-    return source_runs(archive, only) or [_NO_RUN]
+    return source_runs(archive, only) or [NO_RUN]
 
 
 def before_last_run(archive: Archive) -> tuple[Warehouse, datetime]:

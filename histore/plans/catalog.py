@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from histore.functions.times import OPEN_END, moment_sql
 from histore.models import business_vault, dimensions, raw_vault, sales
 from histore.operators.joins import union_all
 from histore.operators.registers import Hub, Link
-from histore.operators.runs import high_water_mark, not_before
+from histore.operators.runs import high_water_mark, moved_back, not_before
 from histore.operators.satellites import Satellite
 from histore.plans.model import Increment, Model, Write
 
@@ -45,6 +46,12 @@ def _registers(*hash_keys: str) -> dict[str, str]:
     return {hash_key: _REGISTER_OF_KEY[hash_key] for hash_key in hash_keys}
 
 
+def _by_state_and_month(is_open: str, open_by: str, end: str) -> str:
+    """Partitions that keep closed versions, by the month of their end, apart from open ones."""
+    month = f"coalesce(left(string(IF({is_open}, date({open_by}), date({end}))), 7), 'undated')"
+    return f"IF({is_open}, 'open-', 'closed-') || {month}"
+
+
 def _register_model(view: str, register: Hub | Link) -> None:
     def build(increment: Increment, staged: DataFrame) -> DataFrame:
         return register.new_rows(staged, increment.stored)
@@ -57,7 +64,7 @@ def _register_model(view: str, register: Hub | Link) -> None:
 def _satellite_model(name: str, view: str, satellite: Satellite) -> None:
     def build(increment: Increment, staged: DataFrame) -> DataFrame:
         configured = satellite.with_lookback(increment.settings.lookback_days)
-        return configured.new_rows(staged, increment.stored, increment.runs, increment.prefilter)
+        return configured.new_rows(staged, increment.stored, increment.runs)
 
     key = (satellite.key.name, "load_ts")
     MODELS[name] = Model(name, RAW_VAULT, (view,), build, satellite.columns, key, parents=_registers(key[0]))
@@ -89,16 +96,21 @@ def customer_master(increment: Increment, new_editions: DataFrame) -> DataFrame:
 )
 def bv_customer_master_sat(increment: Increment, hub: DataFrame, master: DataFrame) -> DataFrame:
     return business_vault.customer_master_versions(
-        hub, master, increment.runs, increment.previous_run, increment.stored
+        hub, master, increment.runs, increment.previous_run, increment.stored, increment.settings.lookback
     )
 
 
+_OPEN_INTERVAL = f"effective_to = {moment_sql(OPEN_END)}"
+
+
 @_model(
     BUSINESS_VAULT,
     inputs="sat_order_core lnk_order_customer",
     columns="h_order_pk record_source order_status effective_from load_ts effective_to",
     key="h_order_pk effective_from record_source",
     write=Write.MERGE,
+    open_rows=_OPEN_INTERVAL,
+    partition_by=_by_state_and_month(_OPEN_INTERVAL, "effective_from", "effective_to"),
     parents=_registers("h_order_pk"),
 )
 def eff_sat_order_status(increment: Increment, versions: DataFrame, link: DataFrame) -> DataFrame:
@@ -167,11 +179,10 @@ def bridge_customer_product(increment: Increment, owners: DataFrame, lines: Data
     parents=_registers("h_customer_pk"),
 )
 def dim_customer(increment: Increment, pit: DataFrame, *satellites: DataFrame) -> DataFrame:
-    changed = None
-    if increment.previous_run:
-        changed = dimensions.changed_customers(pit, increment.previous_run)
-        satellites = increment.narrowed(changed, "h_customer_pk", *satellites)
-    return increment.stamp(dimensions.customer_versions(*satellites, only=changed), "load_ts")
+    """Changes fall evenly on all customers, so partitions would spare nothing and a merge rewrites the table."""
+    changed = dimensions.changed_customers(pit, increment.previous_run)
+    satellites = increment.narrowed(changed, "h_customer_pk", *satellites)
+    return increment.stamp(dimensions.customer_versions(*satellites), "load_ts")
 
 
 @_model(
@@ -205,7 +216,7 @@ def dim_date(increment: Increment, orders: DataFrame) -> DataFrame:
     " quantity discount net_amount valid_from valid_to is_current load_ts",
     key="sales_key valid_from",
     write=Write.MERGE_VERSIONS,
-    open_rows="is_current",
+    partition_by=_by_state_and_month("is_current", "order_date_key", "valid_to"),
     parents={"customer_key": "dim_customer", "product_key": "dim_product", "order_date_key": "dim_date"},
 )
 def fct_sales(
@@ -223,11 +234,13 @@ def fct_sales(
 
     ``products`` is not read, but the fact waits for it so that no product key ever dangles.
     """
-    measures = not_before(measures, "load_ts", high_water_mark(increment.stored, "valid_from"))
+    lookback = increment.settings.lookback
+    measures = not_before(measures, "load_ts", moved_back(high_water_mark(increment.stored, "valid_from"), lookback))
     (line_link,) = increment.narrowed(measures, "l_order_lineitem_pk", line_link)
     orders, owner_link = increment.narrowed(line_link, "h_order_pk", orders, owner_link)
     versions = sales.sales_versions(sales.line_versions(measures, line_link), orders, owner_link, days)
-    return sales.with_product_key(sales.as_merged(versions.drop("h_order_pk"), customers, pit, increment.runs))
+    merged = sales.as_merged(versions.drop("h_order_pk"), customers, pit, increment.runs, lookback)
+    return sales.with_product_key(merged)
 
 
 # The eighteen tables of the vault and the star schema that every full or daily load maintains.

@@ -31,7 +31,8 @@ class _DyingTable(Table):
 class _DyingWarehouse(Warehouse):
     def __init__(self, healthy: Warehouse, dying: Collection[str]):
         super().__init__(healthy.spark, healthy.location)
-        self._tables.update({name: _DyingTable(healthy.spark, healthy.table(name).path) for name in dying})
+        for name in dying:
+            self._tables[name] = _DyingTable(healthy.spark, healthy.table(name).path, MODELS[name].partition_by)
 
 
 def interrupt_load(source: Source, warehouse: Warehouse, load_ts: datetime, during: Collection[str]) -> None:

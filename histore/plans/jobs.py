@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from histore.functions.literals import literal_table
 from histore.functions.times import OPEN_END, moment_sql
-from histore.models import staging
+from histore.models import raw_vault, staging
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE
-from histore.operators.joins import union_all
+from histore.operators.joins import key_join, union_all
+from histore.operators.satellites import Satellite
 from histore.plans.backfill import before_last_run, build_up, rebuild, runs_to_load
 from histore.plans.catalog import BUSINESS_VAULT, CORE_TABLES, MART, MODELS, RAW_VAULT, select
 from histore.plans.key_tests import run_key_tests
 from histore.plans.load import Mode, load_warehouse, pending_runs
+from histore.plans.model import Settings
 from histore.plans.warehouse import Warehouse
-from histore.sources.snapshots import Archive
+from histore.sources.snapshots import Archive, CurrentTables
 
 
 def full_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,6 +54,65 @@ def scheduled_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return literal_table(spark, {**named, "rows_total": "bigint", "rows_added": "bigint"}, growth)
 
 
+def late_data_load(spark: SparkSession, source_dir: str, lookback_days: int = 2) -> DataFrame:
+    """Run the daily loads with a lookback, which lets late rows and older customers' master edits in.
+
+    Returns every fact version, with the master values that its customer has today.
+    """
+    archive, warehouse = Archive(spark, source_dir), Warehouse.temporary(spark)
+    for run in runs_to_load(archive):
+        load_warehouse(archive, warehouse, run, settings=Settings(lookback_days))
+    customers = warehouse.read("dim_customer").where("is_current")
+    today = customers.selectExpr(
+        "h_customer_pk",
+        "business_segment AS current_segment",
+        "vip_flag AS current_vip_flag",
+        "manager_id AS current_manager_id",
+    )
+    facts = ("sales_key", "valid_from", "is_current", "order_date_key", "customer_key", "net_amount", "load_ts")
+    return warehouse.read("fct_sales").join(today, "h_customer_pk", "left").select(*facts, *today.columns[1:])
+
+
+RAW_SATELLITES = {
+    "sat_customer_core": raw_vault.SAT_CUSTOMER_CORE,
+    "sat_customer_contact": raw_vault.SAT_CUSTOMER_CONTACT,
+    "sat_order_core": raw_vault.SAT_ORDER_CORE,
+    "sat_order_lineitem_measures": raw_vault.SAT_LINE_MEASURES,
+}
+
+
+def live_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sources as they stand now, then ask the published staging views what became of every key."""
+    archive = Archive(spark, source_dir)
+    warehouse, last_run = before_last_run(archive)
+    load_warehouse(CurrentTables(lambda name: archive.newest(name).drop("run_ts")), warehouse, last_run)
+    outcomes = {
+        name: staged_outcomes(spark.table(*MODELS[name].inputs), warehouse.read(name), satellite)
+        for name, satellite in RAW_SATELLITES.items()
+    }
+    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in outcomes.items())
+
+
+def staged_outcomes(staged: DataFrame, versions: DataFrame, satellite: Satellite) -> DataFrame:
+    """For each key of one loaded run: whether it was new, changed, unchanged, or shut out by the date mark."""
+    key = F.col(satellite.key.name).alias("hash_key")
+    offered = staged.groupBy(key, "load_ts", F.col(satellite.hashdiff).alias("offered")).count()
+    kept = versions.groupBy(key).agg(F.expr("max(struct(load_ts, hashdiff)) AS latest"), F.expr("count(*) AS versions"))
+    per_key = (
+        key_join(offered, kept, ["hash_key"], "left")
+        .groupBy("hash_key", "load_ts", F.expr("latest.load_ts AS version_ts"), "versions")
+        .agg(F.expr("sum(count) AS staged_rows"), F.expr("bool_or(offered = latest.hashdiff) AS is_stored"))
+    )
+    return per_key.selectExpr(
+        "hash_key",
+        "load_ts",
+        "staged_rows",
+        "version_ts",
+        "CASE WHEN version_ts = load_ts THEN IF(versions = 1, 'new', 'changed')"
+        " WHEN is_stored THEN 'unchanged' ELSE 'shut_out' END AS outcome",
+    )
+
+
 def marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild only the star schema from the stored vault, and return every version of every sale."""
     return rebuild(spark, source_dir, MART).sales()

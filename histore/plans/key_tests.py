@@ -1,27 +1,32 @@
 """Unique, not-null and relationship tests on the keys of stored tables.
 
 The catalog implies more than fifty tests. Run one by one they would scan most tables several times, so
-they share one scan per table and one shuffle, in which every key travels as a 128-bit fingerprint. All
-three kinds come down to one rule: a key fails if it is seen more often than any of its sightings allows.
+they share one scan per table and one shuffle. In it each key travels as a 128-bit fingerprint, and meets every
+test that asks about it: a hub's keys are sent once, however many tables refer to them.
 To list the keys that fail a test, use `histore.operators.checks`.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.literals import literal_table
+from histore.functions.times import moment_sql
 from histore.operators.joins import union_all
+from histore.operators.runs import not_before
 from histore.plans.catalog import MODELS
 from histore.plans.model import Model
 from histore.plans.warehouse import Warehouse
 
-_NEVER, _ONCE, _ANY_NUMBER = 0, 1, 2**63 - 1
+# When a key that a test asks about fails, given the number of rows that hold it in its home table.
+_FAILS = {"unique": "holders > 1", "not_null": "true", "relationship": "holders = 0"}
+_FINGERPRINT = ["home", "high", "low"]
 
 _RESULT_COLUMNS = {
     "table_name": "string",
@@ -41,16 +46,16 @@ class KeyTest:
     columns: tuple[str, ...]
     parent: str | None = None
 
-    def sightings(self) -> Iterator[tuple[str, tuple[str, ...], str, int]]:
-        """Where the test looks: a table, its key columns, which rows count, and how often they allow a key."""
+    @property
+    def home(self) -> tuple[str, tuple[str, ...]]:
+        """The table and the columns in which the tested keys are looked up."""
+        return (self.parent, MODELS[self.parent].unique_keys[-1]) if self.parent else (self.table, self.columns)
+
+    @property
+    def applies(self) -> str:
+        """The SQL condition for the rows that the test asks about."""
         filled = " AND ".join(f"{column} IS NOT NULL" for column in self.columns)
-        if self.kind == "unique":
-            yield self.table, self.columns, filled, _ONCE
-        elif self.kind == "not_null":
-            yield self.table, self.columns, f"NOT ({filled})", _NEVER
-        else:
-            yield self.table, self.columns, filled, _NEVER
-            yield self.parent, MODELS[self.parent].unique_keys[-1], "true", _ANY_NUMBER
+        return f"NOT ({filled})" if self.kind == "not_null" else filled
 
 
 def tests_of(model: Model) -> Iterator[KeyTest]:
@@ -62,34 +67,75 @@ def tests_of(model: Model) -> Iterator[KeyTest]:
         yield KeyTest("relationship", model.name, (column,), parent)
 
 
-def run_key_tests(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
+def run_key_tests(warehouse: Warehouse, models: Sequence[Model], since: datetime | None = None) -> DataFrame:
     """One row per test on the given tables, with the number of distinct ``failing_keys``.
 
-    A relationship to a table that this warehouse does not keep is not tested.
+    With ``since``, only the keys written by that run and later ones are tested. Older rows are then read only from
+    the tables that others refer to: hubs, links and dimensions. A relationship to a table that this warehouse does
+    not keep is not tested.
     """
     tests = [test for model in models for test in tests_of(model)]
     tests = [test for test in tests if test.parent is None or warehouse.table(test.parent).exists]
     if not tests:
         raise ValueError("None of these tables has a key to test")
-    per_key = _sightings(warehouse, tests).groupBy("number", "high", "low")
-    verdicts = per_key.agg(F.expr("count(*) > max(allowed) AS fails"))
-    failing_keys = dict(verdicts.where("fails").groupBy("number").count().collect())
+    failures = dict(failing_keys(warehouse, tests, since).collect())
     results = [
-        (test.table, test.kind, ",".join(test.columns), test.parent, failing_keys.get(number, 0))
+        (test.table, test.kind, ",".join(test.columns), test.parent, failures.get(number, 0))
         for number, test in enumerate(tests)
     ]
     return literal_table(warehouse.spark, _RESULT_COLUMNS, results).selectExpr("*", "failing_keys = 0 AS passed")
 
 
-def _sightings(warehouse: Warehouse, tests: Sequence[KeyTest]) -> DataFrame:
-    per_table = defaultdict(list)
+def failing_keys(warehouse: Warehouse, tests: Sequence[KeyTest], since: datetime | None) -> DataFrame:
+    """The ``number`` of each test that fails, which is its place in ``tests``, with the ``count`` of keys."""
+    askers = defaultdict(list)
     for number, test in enumerate(tests):
-        for table, columns, counts, allowed in test.sightings():
-            key = ", ".join(columns)
-            per_table[table].append(f"{counts}, {number}, xxhash64(1, {key}), xxhash64(2, {key}), {allowed}L")
-    return union_all(
-        warehouse.read(table)
-        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (counts, number, high, low, allowed)")
-        .where("counts")
+        askers[test.home].append(number)
+    sightings = _sightings(warehouse, tests, askers, since)
+    per_key = sightings.groupBy(*_FINGERPRINT).agg(F.expr("sum(holds) AS holders"), F.expr("bit_or(asks) AS asks"))
+    verdicts = [
+        f"IF(home = {home} AND getbit(asks, {bit}) = 1 AND {_FAILS[tests[number].kind]}, {number}, NULL)"
+        for home, numbers in enumerate(askers.values())
+        for bit, number in enumerate(numbers)
+    ]
+    failed = per_key.where("holders <> 1").selectExpr(f"explode(array({', '.join(verdicts)})) AS number")
+    return failed.dropna().groupBy("number").count()
+
+
+def _sightings(
+    warehouse: Warehouse, tests: Sequence[KeyTest], askers: Mapping[tuple, Sequence[int]], since: datetime | None
+) -> DataFrame:
+    """A row per key in a table: whether it ``holds`` the key at home, and a bit for each test that ``asks``."""
+    per_table, older = defaultdict(list), []
+    for home, (place, numbers) in enumerate(askers.items()):
+        questions = defaultdict(list, {place: []})
+        for bit, number in enumerate(numbers):
+            test = tests[number]
+            questions[test.table, test.columns].append(f"IF({test.applies}, {1 << bit}L, 0L)")
+        for (table, columns), asks in questions.items():
+            per_table[table].append(_sighting(home, columns, (table, columns) == place, asks))
+        table, columns = place
+        if since and _is_stamped(table) and any(table in model.parents.values() for model in MODELS.values()):
+            earlier = warehouse.read(table).where(f"load_ts < {moment_sql(since)}")
+            older.append(_stacked(earlier, [_sighting(home, columns, True, [])]))
+    fresh = union_all(
+        _stacked(not_before(warehouse.read(table), "load_ts", since if _is_stamped(table) else None), rows)
         for table, rows in per_table.items()
     )
+    asked = fresh.select(*_FINGERPRINT).distinct()
+    return fresh.union(union_all(older).join(asked, _FINGERPRINT, "semi")) if older else fresh
+
+
+def _is_stamped(table: str) -> bool:
+    """Tables without a load time are written whole by every run."""
+    return "load_ts" in MODELS[table].columns
+
+
+def _sighting(home: int, columns: Sequence[str], at_home: bool, asks: Sequence[str]) -> str:
+    """A key with a null part is held by nobody, so that every failing key has other than one holder."""
+    key, filled = ", ".join(columns), " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    return f"{home}, xxhash64(1, {key}), xxhash64(2, {key}), int({at_home} AND {filled}), {' | '.join(['0L', *asks])}"
+
+
+def _stacked(rows: DataFrame, sightings: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"stack({len(sightings)}, {', '.join(sightings)}) AS (home, high, low, holds, asks)")

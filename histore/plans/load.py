@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame, Row
 from histore.functions.times import moment_sql
 from histore.models import staging
 from histore.operators.runs import later_than
-from histore.operators.scd import close_succeeded
+from histore.operators.scd import close_succeeded, revisable
 from histore.plans.catalog import LAYERS, MART, MODELS, RAW_VAULT, select, upstream
 from histore.plans.key_tests import run_key_tests
 from histore.plans.model import Increment, Model, Settings, Write
 from histore.plans.warehouse import Warehouse
-from histore.sources.snapshots import MASTER, Archive, Source
-from histore.sources.tables import Revision
+from histore.sources.snapshots import MASTER, Archive, CurrentTables, Source
+from histore.sources.tables import Revision, upsert
 
 log = logging.getLogger(__name__)
 
 # Independent tables of a layer are submitted together, so small ones fill the gaps that large ones leave.
 TABLES_AT_ONCE = 9
 
-_STAGED_INPUTS = {**staging.VIEWS, "stg_master": (MASTER, staging.stage_master)}
+_MASTER_VIEW = "stg_master"
+_STAGED_INPUTS = {**staging.VIEWS, _MASTER_VIEW: (MASTER, staging.stage_master)}
 
 
 class Mode(StrEnum):
@@ -99,14 +100,20 @@ def load_warehouse(
     A full load first marks its tables as obsolete, so whichever load follows a stopped one still
     replaces the rest. Include the tables built on them, which would otherwise keep the discarded history.
 
-    With ``test_keys`` the key tests are logged and recorded in ``audit/key_tests``. They fail no load.
+    The staging views that the load reads are published to the session's SQL. A warehouse that has been seeded
+    takes its stored master list as the edition in force, and ignores the source's.
+
+    With ``test_keys`` the keys that these runs wrote are tested. The results are logged and recorded in
+    ``audit/key_tests``, and fail no load.
     """
     runs = (load_ts,) if isinstance(load_ts, datetime) else tuple(sorted(set(load_ts)))
     if not runs or any(run.tzinfo for run in runs):
         raise ValueError("A load needs at least one load time, in UTC without a zone")
-    models = select(only)
-    load = _Load(warehouse, _stage(source, models, runs), runs, settings)
-    if Mode(mode) is Mode.FULL:
+    models, full = select(only), Mode(mode) is Mode.FULL
+    if withdrawn := warehouse.withdrawn_runs().intersection(runs):
+        raise ValueError(f"The run {min(withdrawn)} has been withdrawn from this warehouse")
+    load = _Load(warehouse, _stage(source, warehouse, models, runs, full), runs, settings)
+    if full:
         for model in reversed(models):
             warehouse.table(model.name).mark_obsolete()
     _refuse_to_skip_a_run(warehouse, models, runs)
@@ -116,20 +123,22 @@ def load_warehouse(
         if errors := [outcome.error for outcome in report.tables.values() if outcome.error]:
             raise LoadError(report) from errors[0]
     if test_keys and any(model.key for model in models):
-        report.key_tests = _record_key_tests(warehouse, models, runs[-1])
+        report.key_tests = _record_key_tests(warehouse, models, runs[-1], since=None if full else runs[0])
     return report
 
 
-def source_runs(archive: Archive, only: Iterable[str] = LAYERS) -> list[datetime]:
-    """The runs of the source tables behind the named layers or tables."""
-    views = upstream(model.name for model in select(only))
-    return archive.runs(*(name for view, (name, _) in _STAGED_INPUTS.items() if view in views))
+def source_runs(archive: Archive, only: Iterable[str] = LAYERS, seeded: bool = False) -> list[datetime]:
+    """The runs of the source tables behind the named layers or tables; if ``seeded``, not those of the master."""
+    views = upstream(model.name for model in select(only)) - ({_MASTER_VIEW} if seeded else set())
+    names = [name for view, (name, _) in _STAGED_INPUTS.items() if view in views]
+    return archive.runs(*names) if names else []
 
 
 def pending_runs(archive: Archive, warehouse: Warehouse, only: Iterable[str] = LAYERS) -> list[datetime]:
-    """The archive's runs that at least one of the named tables has yet to take in."""
+    """The archive's runs that at least one of the named tables has yet to take in, withdrawn ones excepted."""
     reached = min(warehouse.loaded_through(model.name) or datetime.min for model in select(only))
-    return [run for run in source_runs(archive, only) if run > reached]
+    offered, withdrawn = source_runs(archive, only, warehouse.master_list.exists), warehouse.withdrawn_runs()
+    return [run for run in offered if run > reached and run not in withdrawn]
 
 
 def run_of_inputs(warehouse: Warehouse, only: Iterable[str]) -> datetime | None:
@@ -139,15 +148,28 @@ def run_of_inputs(warehouse: Warehouse, only: Iterable[str]) -> datetime | None:
     return min(filter(None, map(warehouse.loaded_through, inputs)), default=None)
 
 
-def _stage(source: Source | None, models: Sequence[Model], runs: Sequence[datetime]) -> dict[str, DataFrame]:
-    needed = {name for model in models for name in model.inputs} & _STAGED_INPUTS.keys()
-    if needed and source is None:
-        raise ValueError(f"This load reads {', '.join(sorted(needed))} and so needs a source")
-    return {
-        view: stage(source.delivery(name, runs))
-        for view, (name, stage) in _STAGED_INPUTS.items()
-        if view in needed
-    }
+def _stage(
+    source: Source | None, warehouse: Warehouse, models: Sequence[Model], runs: Sequence[datetime], full: bool
+) -> dict[str, DataFrame]:
+    staged = {}
+    for view in sorted({name for model in models for name in model.inputs} & _STAGED_INPUTS.keys()):
+        name, stage = _STAGED_INPUTS[view]
+        if name == MASTER and warehouse.master_list.exists:
+            staged[view] = stage(_seeded_edition(warehouse, runs[:1] if full else runs))
+        elif source is None:
+            raise ValueError(f"This load reads {view} and so needs a source")
+        else:
+            staged[view] = stage(source.delivery(name, runs))
+    for view in staged.keys() & staging.VIEWS.keys():
+        staged[view].createOrReplaceTempView(view)
+    return staged
+
+
+def _seeded_edition(warehouse: Warehouse, runs: Sequence[datetime]) -> DataFrame:
+    """The stored master list, as the edition of the first of the runs that has none yet."""
+    reached = warehouse.loaded_through(MASTER) or datetime.min
+    first_new = next((run for run in runs if run > reached), runs[0])
+    return CurrentTables(lambda _: warehouse.master_list.read()).delivery(MASTER, [first_new])
 
 
 def _refuse_to_skip_a_run(warehouse: Warehouse, models: Sequence[Model], runs: Sequence[datetime]) -> None:
@@ -158,8 +180,10 @@ def _refuse_to_skip_a_run(warehouse: Warehouse, models: Sequence[Model], runs: S
             raise ValueError(f"Only some raw tables have taken in the run {unfinished}; load that run again first")
 
 
-def _record_key_tests(warehouse: Warehouse, models: Sequence[Model], load_ts: datetime) -> list[Row]:
-    results = run_key_tests(warehouse, models).selectExpr(f"{moment_sql(load_ts)} AS load_ts", "*")
+def _record_key_tests(
+    warehouse: Warehouse, models: Sequence[Model], load_ts: datetime, since: datetime | None
+) -> list[Row]:
+    results = run_key_tests(warehouse, models, since).selectExpr(f"{moment_sql(load_ts)} AS load_ts", "*")
     warehouse.table("key_tests", "audit").append(results.coalesce(1))
     tests = results.collect()
     for test in tests:
@@ -212,7 +236,7 @@ class _Load:
             return Status.UP_TO_DATE
         replacing = table.is_obsolete or not table.exists or model.write is Write.REPLACE
         stored = None if replacing else table.rows_if_any()
-        increment = Increment(runs, previous, stored, self.settings, prefilter=not replacing and table.is_large)
+        increment = Increment(runs, previous, stored, self.settings)
         inputs = [self._input(name, previous) for name in model.inputs]
         rows = model.build(increment, *inputs).selectExpr(*model.columns)
 
@@ -222,10 +246,10 @@ class _Load:
         elif model.write is Write.APPEND:
             table.append(rows, position)
         elif model.write is Write.MERGE:
-            table.merge(rows, model.key, position)
+            table.merge(rows, model.key, position, upsert(model.key, model.open_rows))
         else:
             closing = partial(close_succeeded, key=model.key[0], first_run=runs[0])
-            table.merge(rows, model.key, position, Revision(closing, model.key[:1], model.open_rows))
+            table.merge(rows, model.key, position, Revision(closing, model.key[:1], revisable))
         return Status.LOADED
 
     def _input(self, name: str, previous: datetime | None) -> DataFrame:

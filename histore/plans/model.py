@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.times import moment_sql
-from histore.operators.key_filter import KeyFilter
 from histore.operators.runs import later_than
+from histore.session import work_folder, written
 
 
 class Write(Enum):
@@ -28,13 +28,18 @@ class Write(Enum):
 class Settings:
     """The choices that a load leaves open.
 
-    ``lookback_days`` widens the date marks of the order and line satellites; ``None`` removes them.
-    ``iso_weeks`` numbers the calendar's days from Monday.
+    ``lookback_days`` moves all four marks back: the date marks of the order and line satellites, the newest
+    customers whose master entry is read again, and the newest fact versions that are rebuilt. ``None`` removes
+    the two date marks and leaves the others where they are. ``iso_weeks`` numbers the calendar's days from Monday.
     """
 
     lookback_days: int | None = 0
     iso_weeks: bool = False
 
+    @property
+    def lookback(self) -> timedelta:
+        return timedelta(days=self.lookback_days or 0)
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -42,18 +47,23 @@ class Increment:
 
     ``previous_run`` is the last run that it took in. The table holds every moment up to that run and none
     after it, so this is the mark for "later than the newest stored", known without scanning the table.
-    ``prefilter`` is set for a large table, which should shuffle only the history of keys that changed.
     """
 
     runs: tuple[datetime, ...]
     previous_run: datetime | None = None
     stored: DataFrame | None = None
     settings: Settings = Settings()
-    prefilter: bool = False
 
     def narrowed(self, changed: DataFrame, key: str, *histories: DataFrame) -> tuple[DataFrame, ...]:
-        """The histories without most keys that ``changed`` lacks, if this load prefilters."""
-        return tuple(map(KeyFilter(changed, key).candidates, histories)) if self.prefilter else histories
+        """The histories of the keys in ``changed``. In a first load every key is new, so that is all of them.
+
+        The keys are written out first. Spark then knows their size when it plans the joins, and can broadcast
+        them without ever shuffling a history.
+        """
+        if self.stored is None:
+            return histories
+        keys = written(changed.select(key).distinct(), f"{work_folder(changed.sparkSession, 'changed')}/keys")
+        return tuple(history.join(keys, key, "semi") for history in histories)
 
     def news(self, rows: DataFrame) -> DataFrame:
         """The rows of another table that were loaded since ``previous_run``."""
@@ -69,7 +79,8 @@ class Model:
     """One stored table. ``build(increment, *inputs)`` gives the rows to write.
 
     ``parents`` names, per column, the table whose key it refers to. ``surrogate`` is a second unique key.
-    ``open_rows`` is the SQL condition for the versions that a later merge may still change.
+    ``open_rows`` is the SQL condition for the rows that a later `Write.MERGE` may still replace, and
+    ``partition_by`` names the partition of a row, so that a merge can leave the others alone.
     """
 
     name: str
@@ -82,6 +93,7 @@ class Model:
     parents: Mapping[str, str] = field(default_factory=dict)
     surrogate: str | None = None
     open_rows: str = "true"
+    partition_by: str | None = None
     optional: bool = False
 
     @property

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from histore.functions.amounts import or_zero
 from histore.operators.joins import union_all
+from histore.plans.backfill import NO_RUN
 from histore.plans.catalog import SEED
+from histore.plans.load import load_warehouse, pending_runs
 from histore.plans.warehouse import Warehouse
 from histore.session import checkpoint, work_folder
 from histore.sources.master_csv import CELLS, parse_master_lines
 from histore.sources.schemas import read_source
+from histore.sources.snapshots import Archive
 from histore.sources.tables import Table
 from histore.sources.text_lines import read_submitted_files, write_submitted_files
 
@@ -17,7 +22,7 @@ from histore.sources.text_lines import read_submitted_files, write_submitted_fil
 def load_seed(parsed_lines: DataFrame, warehouse: Warehouse) -> tuple[Table, Table]:
     """Replace ``seed/master_list`` with the good lines and ``seed/master_rejects`` with the others."""
     parsed = checkpoint(parsed_lines)
-    accepted, rejected = warehouse.table("master_list", SEED), warehouse.table("master_rejects", SEED)
+    accepted, rejected = warehouse.master_list, warehouse.table("master_rejects", SEED)
     rejected.replace(parsed.where("problem IS NOT NULL").drop(*CELLS))
     accepted.replace(parsed.where("problem IS NULL").drop("line_text", "problem"))
     return accepted, rejected
@@ -25,7 +30,38 @@ def load_seed(parsed_lines: DataFrame, warehouse: Warehouse) -> tuple[Table, Tab
 
 def seed_master_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restore the submitted files from their archived lines, load them, and list every line's fate."""
+    tables = _seed_from_archive(Warehouse.temporary(spark), source_dir)
+    return union_all(table.read() for table in tables).select("file_id", "line_no", *CELLS, "problem")
+
+
+def seeded_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed the master list once, load every run against it, and list each customer version with its current sales."""
+    archive, warehouse = Archive(spark, source_dir), Warehouse.temporary(spark)
+    _seed_from_archive(warehouse, source_dir)
+    runs = pending_runs(archive, warehouse) or [NO_RUN]
+    for batch in filter(None, (runs[:-1], runs[-1:])):
+        load_warehouse(archive, warehouse, batch)
+    current = warehouse.read("fct_sales").where("is_current")
+    sold = current.groupBy("customer_key").agg(F.expr("count(*) AS lines"), F.expr("sum(net_amount) AS net"))
+    return (
+        warehouse.read("dim_customer")
+        .join(sold, "customer_key", "left")
+        .select(
+            "h_customer_pk",
+            "valid_from",
+            "is_current",
+            "customer_name",
+            "business_segment",
+            "vip_flag",
+            "manager_id",
+            or_zero(F.col("lines"), "bigint").alias("line_count"),
+            or_zero(F.col("net")).alias("net_amount"),
+        )
+    )
+
+
+def _seed_from_archive(warehouse: Warehouse, source_dir: str) -> tuple[Table, Table]:
+    spark = warehouse.spark
     folder = f"{work_folder(spark, 'submissions')}/csv"
     write_submitted_files(read_source(spark, source_dir, "master_csv_lines"), folder)
-    tables = load_seed(parse_master_lines(read_submitted_files(spark, folder)), Warehouse.temporary(spark))
-    return union_all(table.read() for table in tables).select("file_id", "line_no", *CELLS, "problem")
+    return load_seed(parse_master_lines(read_submitted_files(spark, folder)), warehouse)

@@ -6,19 +6,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from histore.models.sales import with_dimensions
-from histore.plans.catalog import MODELS
+from histore.models.sales import with_dimensions, with_order_and_part
+from histore.plans.catalog import MODELS, SEED
 from histore.session import work_folder
-from histore.sources.tables import LARGE_FROM_ROWS, Table
+from histore.sources.tables import Table
 
 
 class Warehouse:
     """The warehouse at ``location``, which may still be empty. All its state is in storage."""
 
-    def __init__(self, spark: SparkSession, location: str, large_from_rows: int = LARGE_FROM_ROWS):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._large_from_rows = large_from_rows
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -30,9 +29,22 @@ class Warehouse:
         """A table by name. Only tables outside the catalog need their ``layer``."""
         if name not in self._tables:
             path = f"{self.location}/{layer or MODELS[name].layer}/{name}"
-            self._tables[name] = Table(self.spark, path, self._large_from_rows)
+            self._tables[name] = Table(self.spark, path, MODELS[name].partition_by if name in MODELS else None)
         return self._tables[name]
 
+    @property
+    def master_list(self) -> Table:
+        """The seeded master list. Once it exists, loads read it instead of the source's ``customer_master``."""
+        return self.table("master_list", SEED)
+
+    @property
+    def withdrawals(self) -> Table:
+        """The ``run_ts`` of each run that was taken back out."""
+        return self.table("withdrawn_runs", "audit")
+
+    def withdrawn_runs(self) -> set[datetime]:
+        return {row.run_ts for row in self.withdrawals.read().collect()} if self.withdrawals.exists else set()
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -62,3 +74,8 @@ class Warehouse:
     def current_sales(self) -> DataFrame:
         """`sales` with one row per line: its current version."""
         return self.sales().where("is_current").drop("is_current")
+
+    def sales_for_reports(self) -> DataFrame:
+        """The current fact rows with their order and part: what every function of ``reports`` takes as sales."""
+        current = self.read("fct_sales").where("is_current")
+        return with_order_and_part(current, self.read("lnk_order_lineitem"), self.read("dim_product"))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histore.functions.hashing import HashKey, hash_sql
+from histore.functions.hashing import HashKey, fingerprint_sql, hash_sql
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE, PRODUCT
 from histore.models.raw_vault import SAT_CUSTOMER_CONTACT, SAT_CUSTOMER_CORE, SAT_ORDER_CORE
 from histore.models.sales import with_customer_version
 from histore.models.virtual import VirtualVault
-from histore.operators.checks import interval_faults, repeated_keys
+from histore.operators.checks import interval_faults
 from histore.operators.joins import key_join, union_all
-from histore.operators.key_filter import KeyFilter
 from histore.operators.satellites import Satellite
-from histore.sources.schemas import BUSINESS_KEYS
+from histore.plans.backfill import before_last_run
+from histore.plans.load import load_warehouse
+from histore.plans.warehouse import Warehouse
+from histore.sources.schemas import BUSINESS_KEYS, value_columns
 from histore.sources.snapshots import CUSTOMERS, LINES, ORDERS, Archive
 
 # The source columns that the loads depend on.
@@ -24,6 +28,14 @@ REQUIRED_COLUMNS = {
     LINES: ("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "l_discount", "l_shipdate"),
 }
 
+# The versioned tables, each with its key and the two ends of its intervals.
+INTERVALS = {
+    "eff_sat_order_status": (["h_order_pk"], "effective_from", "effective_to"),
+    "dim_customer": (["h_customer_pk"], "valid_from", "valid_to"),
+    "fct_sales": (["sales_key"], "valid_from", "valid_to"),
+}
+INTERVAL_FAULTS = ("gap_count", "overlap_count", "empty_intervals", "bad_open_keys")
+
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """The business keys that occur more than once in a snapshot. ``distinct_rows`` is 1 for mere copies."""
@@ -32,11 +44,10 @@ def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _repeats(snapshots: DataFrame, name: str) -> DataFrame:
-    """Find the repeated keys on the narrow key columns first, and compare whole rows for those alone."""
+    """Rows travel as their key and a fingerprint, so the source is read once and nothing wide is shuffled."""
     key = ["run_ts", *BUSINESS_KEYS[name]]
-    suspects = KeyFilter(repeated_keys(snapshots, key), *key).candidates(snapshots)
     return (
-        suspects.groupBy(*snapshots.columns)
+        snapshots.groupBy(*key, *map(F.expr, fingerprint_sql(*value_columns(name))))
         .count()
         .groupBy(*key)
         .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
@@ -160,20 +171,17 @@ def dq_vault_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def interval_integrity(eff_sat_order_status: DataFrame, dim_customer: DataFrame, fct_sales: DataFrame) -> DataFrame:
-    """One row of `interval_faults` for each of the three versioned tables."""
-    faults = {
-        "eff_sat_order_status": interval_faults(
-            eff_sat_order_status, ["h_order_pk"], "effective_from", "effective_to"
-        ),
-        "dim_customer": interval_faults(dim_customer, ["h_customer_pk"], "valid_from", "valid_to"),
-        "fct_sales": interval_faults(fct_sales, ["sales_key"], "valid_from", "valid_to"),
-    }
-    return union_all(counts.selectExpr(f"'{name}' AS table_name", "*") for name, counts in faults.items())
+def interval_integrity(warehouse: Warehouse, tables: Iterable[str] = tuple(INTERVALS)) -> DataFrame:
+    """One row of `interval_faults` for each of the stored versioned tables."""
+    return union_all(
+        interval_faults(warehouse.read(name), *INTERVALS[name]).selectExpr(f"'{name}' AS table_name", "*")
+        for name in tables
+    )
 
 
 def dq_interval_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check that the versioned tables have no gaps or overlaps, and one open version per key."""
-    vault = VirtualVault(spark, source_dir)
-    customers, sales = vault.tables("dim_customer", "sales")
-    return interval_integrity(vault.eff_sat_order_status, customers, sales)
+    """Merge the last run into a stored warehouse, then check for gaps, overlaps and one open version per key."""
+    archive = Archive(spark, source_dir)
+    warehouse, last_run = before_last_run(archive)
+    load_warehouse(archive, warehouse, last_run)
+    return interval_integrity(warehouse)

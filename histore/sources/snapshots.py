@@ -80,12 +80,10 @@ class CurrentTables:
         self._read = read
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, master: DataFrame | None = None) -> CurrentTables:
-        """The tables in a folder, optionally with another ``master``. One that keeps snapshots gives its newest."""
+    def in_folder(cls, spark: SparkSession, folder: str) -> CurrentTables:
+        """The tables in a folder. One that keeps snapshots gives its newest."""
 
         def read(name: str) -> DataFrame:
-            if name == MASTER and master is not None:
-                return master
             rows = spark.read.parquet(source_path(folder, name))
             return Archive(spark, folder).newest(name) if "run_ts" in map(str.lower, rows.columns) else rows
 

@@ -4,30 +4,30 @@ Plain Parquet has no MERGE, and overwriting a folder destroys it for whoever is
 goes to a new folder under ``data/``, and counts only once a small record under ``commits/`` lists it.
 A write that dies leaves an unlisted folder behind and the table as it was. A table has one writer at
 a time and any number of readers.
+
+A table may be partitioned by what changes together. A merge rewrites the partitions that it touches.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from histore.operators.checks import repeated_keys
 from histore.operators.joins import key_join
-from histore.operators.key_filter import KeyFilter
 from histore.session import side_by_side
 from histore.sources.files import Files
 
 # How far a table has got: a load time in ISO form, or the id of a stream's batch.
 Position = str | int | None
 
-# From this many rows on, it pays to find out which part of a table a change concerns.
-LARGE_FROM_ROWS = 5_000_000
-
 # Most stored bytes are hex hashes. Snappy cannot shrink them; the fastest zstd level halves them.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -40,42 +40,53 @@ class RepeatedKeyError(ValueError):
 class Revision:
     """What a merge does to stored rows. ``apply(stored, incoming)`` returns those that stay, changed or not.
 
-    It must leave a row alone unless an incoming row has the same ``owner`` columns, and the row meets the SQL
-    condition ``among``.
+    It must leave a row alone unless an incoming row has the same ``owner`` columns, and the row meets the
+    condition ``among(incoming)``.
     """
 
     apply: Callable[[DataFrame, DataFrame], DataFrame]
     owner: Sequence[str]
-    among: str = "true"
+    among: Callable[[DataFrame], Column] = lambda incoming: F.lit(True)
+
+
+def upsert(key: Sequence[str], among: str = "true") -> Revision:
+    """Incoming rows replace the stored rows with their key, which all meet the SQL condition ``among``."""
+    return Revision(lambda stored, incoming: key_join(stored, incoming, key, "anti"), key, lambda _: F.expr(among))
 
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of Parquet files, less the ``retired`` ones that merges have rewritten since."""
+    """One folder of Parquet files, all of one partition."""
 
     folder: str
     rows: int
-    retired: list[str] = field(default_factory=list)
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The whole state of a table after one write."""
+    """The whole state of a table after one write. ``note`` is whatever else a writer must remember with it."""
 
     number: int
     columns: dict[str, str]
     parts: list[Part]
+    partition_by: str | None = None
     position: Position = None
     obsolete: bool = False
+    note: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """The table stored at ``path``, which need not exist yet."""
+    """The table stored at ``path``, which need not exist yet.
+
+    ``partition_by`` is SQL that names a row's partition in letters, digits and hyphens. Partitions are listed in
+    the commit record, so they must be few: months or days, not keys.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, large_from_rows: int = LARGE_FROM_ROWS):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self._large_from_rows = large_from_rows
+        self.partition_by = partition_by
         self._files = Files(spark, path)
         self._seen = Commit(number=0, columns={}, parts=[])
 
@@ -88,8 +99,9 @@ class Table:
         return self._latest().obsolete
 
     @property
-    def is_large(self) -> bool:
-        return self.row_count >= self._large_from_rows
+    def note(self) -> dict[str, Any]:
+        """The latest note that a write was given."""
+        return self._latest().note
 
     @property
     def position(self) -> Position:
@@ -112,26 +124,21 @@ class Table:
         state = self._latest()
         return self._scan(state.parts, state.columns) if state.parts else None
 
-    def rows_near(self, rows: DataFrame, *key: str) -> DataFrame | None:
-        """Like `rows_if_any`, but a large table leaves out most rows whose ``key`` is not among ``rows``."""
-        stored = self.rows_if_any()
-        return KeyFilter(rows, *key).candidates(stored) if stored is not None and self.is_large else stored
-
-    def append(self, rows: DataFrame, position: Position = None) -> None:
+    def append(self, rows: DataFrame, position: Position = None, note: dict[str, Any] | None = None) -> None:
         """Add rows, leaving the stored files alone."""
         state = self._state_for(rows)
-        self._commit(state, state.parts + self._write(rows), position)
+        self._commit(replace(state, note=note or state.note), state.parts + self._write(rows), position)
 
     def replace(self, rows: DataFrame, position: Position = None) -> None:
         """Make ``rows`` the table's only content."""
-        state = replace(self._latest(), columns=dict(rows.dtypes), obsolete=False)
+        state = replace(self._latest(), columns=dict(rows.dtypes), partition_by=self.partition_by, obsolete=False)
         self._commit(state, self._write(rows), position)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], position: Position = None, revision: Revision | None = None
     ) -> None:
         """Insert ``rows``, which must be unique in ``key``. By default they replace stored rows with their key."""
-        revision = revision or Revision(lambda stored, incoming: key_join(stored, incoming, key, "anti"), key)
+        revision = revision or upsert(key)
         state = self._state_for(rows)
         old_parts, new_parts = state.parts, self._write(rows)
         if new_parts:
@@ -151,64 +158,74 @@ class Table:
         if state.number and not state.obsolete:
             self._commit(replace(state, position=None, obsolete=True), state.parts)
 
-    def compact(self) -> None:
-        """Rewrite the small parts that many writes have left into one. Rows and position stay the same."""
+    def rewind(self, before: Position) -> None:
+        """Return to the last state short of that position, or to an empty table if there was none."""
+        latest = state = self._latest()
+        while state.position is not None and state.position >= before:
+            empty = Commit(0, state.columns, [], state.partition_by)
+            state = self._record(state.number - 1) if state.number > 1 else empty
+        if expired := [part.folder for part in state.parts if not self._files.exists(self._path_of(part))]:
+            raise FileNotFoundError(f"{self.path} cannot return to before {before}: {expired[0]} has been expired")
+        if state is not latest:
+            self._commit(replace(state, number=latest.number), state.parts)
+
+    def compact(self, below_rows: int = 5_000_000) -> None:
+        """Rewrite each partition's small parts into one. Rows and position stay the same."""
         state = self._latest()
-        small = [part for part in state.parts if part.rows < self._large_from_rows]
-        if len(small) > 1:
-            merged = self._write(self._scan(small, state.columns).hint("rebalance"))
-            self._commit(state, [part for part in state.parts if part not in small] + merged)
+        small = [part for part in state.parts if part.rows < below_rows]
+        per_partition = Counter(part.partition for part in small)
+        if scattered := [part for part in small if per_partition[part.partition] > 1]:
+            merged = self._write(self._scan(scattered, state.columns).hint("rebalance"))
+            self._commit(state, [part for part in state.parts if part not in scattered] + merged)
 
     def unused_paths(self) -> list[str]:
-        """Folders and files that no longer belong to the table, for a retention job to expire."""
-        parts = self._latest().parts
-        folders = set(self._files.names_in(f"{self.path}/data")) - {part.folder for part in parts}
-        files = {f"{part.folder}/{name}" for part in parts for name in part.retired}
-        return [f"{self.path}/data/{name}" for name in sorted(folders | files)]
+        """Folders that no longer belong to the table, for a retention job to expire."""
+        data, used = f"{self.path}/data", {part.folder for part in self._latest().parts}
+        divided = {folder.split("/")[0] for folder in used if "/" in folder}
+        inner = {f"{write}/{name}" for write in divided for name in self._files.names_in(f"{data}/{write}")}
+        folders = (set(self._files.names_in(data)) - divided) | {name for name in inner if "=" in name}
+        return [f"{data}/{name}" for name in sorted(folders - used)]
 
     def _revised_parts(self, state: Commit, incoming: DataFrame, revision: Revision) -> list[Part]:
-        """Rewrite a small table whole. Of a large one, rewrite only the files that hold a row concerned.
-
-        Even then most rows of those files are merely copied, and the key filter keeps them out of the shuffle.
-        """
-        if not state.parts:
-            return []
-        stored = self._scan(state.parts, state.columns)
-        if not self.is_large:
-            return self._write(revision.apply(stored, incoming))
-
-        owners = KeyFilter(incoming, *revision.owner)
-        located = stored.where(revision.among).selectExpr(*revision.owner, "_metadata.file_name AS _file")
-        concerned = key_join(owners.candidates(located), incoming, revision.owner, "semi")
-        touched = stored.where(_in_files(name for (name,) in concerned.select("_file").distinct().collect()))
-        parts = {part.folder: part for part in state.parts}
-        for path, rows in touched.groupBy("_metadata.file_path").count().collect():
-            folder, name = path.split("/")[-2:]
-            parts[folder] = Part(folder, parts[folder].rows - rows, [*parts[folder].retired, name])
-        revised = revision.apply(owners.candidates(touched), incoming).unionByName(owners.others(touched))
-        return [part for part in parts.values() if part.rows] + self._write(revised)
+        """Rewrite the partitions that hold a row concerned. Finding them reads little more than keys."""
+        touched = {None}
+        if self.partition_by and state.parts:
+            candidates = self._scan(state.parts, state.columns).where(revision.among(incoming))
+            concerned = key_join(candidates, incoming.select(*revision.owner).distinct(), revision.owner, "semi")
+            touched = {name for (name,) in concerned.selectExpr(self.partition_by).distinct().collect()}
+        due = [part for part in state.parts if part.partition in touched]
+        revised = self._write(revision.apply(self._scan(due, state.columns), incoming)) if due else []
+        return [part for part in state.parts if part.partition not in touched] + revised
 
     def _state_for(self, rows: DataFrame) -> Commit:
         state, columns = self._latest(), dict(rows.dtypes)
         if state.number and columns != state.columns:
             raise ValueError(f"{self.path} holds {state.columns}, not {columns}; replace it first")
-        return replace(state, columns=state.columns or columns)
+        if state.number and self.partition_by != state.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {state.partition_by}; replace it first")
+        return replace(state, columns=state.columns or columns, partition_by=self.partition_by)
+
+    def _path_of(self, part: Part) -> str:
+        return f"{self.path}/data/{part.folder}"
 
     def _scan(self, parts: Sequence[Part], columns: dict[str, str]) -> DataFrame:
         if not parts:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
             return self.spark.range(0).selectExpr(*nulls)
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{part.folder}" for part in parts))
-        retired = [name for part in parts for name in part.retired]
-        return rows.where(f"NOT {_in_files(retired)}") if retired else rows
+        return self.spark.read.schema(schema).parquet(*map(self._path_of, parts))
 
     def _write(self, rows: DataFrame) -> list[Part]:
-        folder, counter = uuid.uuid4().hex, Observation()
-        counted = rows.observe(counter, F.expr("count(*) AS rows"))
-        counted.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/data/{folder}")
-        written = counter.get["rows"]
-        return [Part(folder, written)] if written else []
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/data/{folder}"
+        if not self.partition_by:
+            counter = Observation()
+            rows.observe(counter, F.expr("count(*) AS rows")).write.options(**_PARQUET_OPTIONS).parquet(path)
+            return [Part(folder, written)] if (written := counter.get["rows"]) else []
+        named = rows.withColumn("partition", F.expr(self.partition_by)).hint("rebalance", "partition")
+        named.write.options(**_PARQUET_OPTIONS).partitionBy("partition").parquet(path)
+        sizes = self.spark.read.schema(named.schema).parquet(path).groupBy("partition").count().collect()
+        return [Part(f"{folder}/partition={name}", written, name) for name, written in sorted(sizes)]
 
     def _commit(self, previous: Commit, parts: list[Part], position: Position = None) -> None:
         """Publish the next state. This fails if another writer has committed since ``previous``."""
@@ -220,15 +237,12 @@ class Table:
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
 
+    def _record(self, number: int) -> Commit:
+        record = json.loads(self._files.read_text(self._commit_path(number)))
+        return Commit(**{**record, "parts": [Part(**part) for part in record["parts"]]})
+
     def _latest(self) -> Commit:
         if self._files.exists(self._commit_path(self._seen.number + 1)):
             names = [name for name in self._files.names_in(f"{self.path}/commits") if name.endswith(".json")]
-            record = json.loads(self._files.read_text(f"{self.path}/commits/{names[-1]}"))
-            self._seen = Commit(**{**record, "parts": [Part(**part) for part in record["parts"]]})
+            self._seen = self._record(int(names[-1].removesuffix(".json")))
         return self._seen
-
-
-def _in_files(names: Iterable[str]) -> str:
-    """A SQL condition that Spark settles without opening a file. Every write names its files differently."""
-    listed = ", ".join(f"'{name}'" for name in names)
-    return f"_metadata.file_name IN ({listed})" if listed else "false"

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from histore.functions.times import OPEN_END, as_text, moment_sql
 from histore.models.staging import CUSTOMER_CONTACT, stage_contact_feed
-from histore.operators.joins import union_all
-from histore.operators.key_filter import KeyFilter
+from histore.operators.joins import key_join, union_all
 from histore.operators.slices import cut_into_slices, fold_earlier, fold_later, max_of, min_of
 from histore.operators.temporal import greatest_per_key
 from histore.session import work_folder
@@ -23,6 +22,8 @@ from histore.sources.tables import Revision, Table
 from histore.streaming.landing import DELIVERIES, drain, read_landing, replay_feed
 
 FEED = "contact_feed"
+# Partitions for the history: a batch leaves alone the versions that ended on days before its earliest message.
+BY_END_DAY = "'until-' || date(effective_to)"
 
 _CUSTOMER = ["h_customer_pk"]
 _VERSION = ("change_id", *CUSTOMER_CONTACT, "hashdiff")
@@ -43,18 +44,20 @@ def contact_versions(messages: DataFrame) -> DataFrame:
     )
 
 
+def of_senders(rows: DataFrame, batch: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows of the batch's customers, or with ``anti`` of all others. Spark can split a busy customer's."""
+    return key_join(rows, batch.select(*_CUSTOMER).distinct(), _CUSTOMER, how)
+
+
 def drain_contact_history(feed: DataFrame, messages: Table, history: Table, progress: str) -> None:
     """After every batch, recompute the ``history`` of its customers from its earliest message onwards.
 
-    ``messages`` keeps even those that changed nothing, because a late one can turn them into changes. The
-    customers are picked by a key filter rather than a join, which would gather a busy one in a single task.
-    The few others that it lets through just get their old versions back.
+    ``messages`` keeps even those that changed nothing, because a late one can turn them into changes.
     """
     columns = (*_CUSTOMER, "effective_from", *_VERSION)
 
     def write(batch: DataFrame, _: int) -> None:
         messages.append(batch)
-        touched = KeyFilter(batch, *_CUSTOMER)
         since = moment_sql(batch.selectExpr("min(effective_from)").first()[0])
         reaches_since = f"effective_to >= {since}"
         affected = [messages.read().where(f"effective_from >= {since}")]
@@ -62,10 +65,10 @@ def drain_contact_history(feed: DataFrame, messages: Table, history: Table, prog
             affected.append(stored.where(f"effective_from < {since} AND {reaches_since}").selectExpr(*columns))
 
         def drop_recomputed(old: DataFrame, _: DataFrame) -> DataFrame:
-            return old.where(f"NOT {reaches_since}").union(touched.others(old.where(reaches_since)))
+            return old.where(f"NOT {reaches_since}").union(of_senders(old.where(reaches_since), batch, "anti"))
 
-        versions = contact_versions(touched.candidates(union_all(affected)))
-        revision = Revision(drop_recomputed, _CUSTOMER, among=reaches_since)
+        versions = contact_versions(of_senders(union_all(affected), batch))
+        revision = Revision(drop_recomputed, _CUSTOMER, among=lambda _: F.expr(reaches_since))
         history.merge(versions, [*_CUSTOMER, "effective_from"], revision=revision)
 
     staged = stage_contact_feed(feed).where("customer_id IS NOT NULL")
@@ -75,7 +78,7 @@ def drain_contact_history(feed: DataFrame, messages: Table, history: Table, prog
 def stream_contact_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the feed as a stream and return the contact history; an interval's end comes as text."""
     folder = work_folder(spark, "contact-history")
-    messages, history = Table(spark, f"{folder}/messages"), Table(spark, f"{folder}/history")
+    messages, history = Table(spark, f"{folder}/messages"), Table(spark, f"{folder}/history", BY_END_DAY)
     _replay(spark, source_dir, lambda feed: drain_contact_history(feed, messages, history, f"{folder}/progress"))
     return history.read().withColumn("effective_to", as_text("effective_to"))
 
@@ -86,7 +89,7 @@ def drain_current_contacts(feed: DataFrame, current: Table, progress: str) -> No
     values = ("change_id", *CUSTOMER_CONTACT, "changed_at")
 
     def write(batch: DataFrame, _: int) -> None:
-        if (stored := current.rows_near(batch, "customer_id")) is not None:
+        if (stored := current.rows_if_any()) is not None:
             touched = batch.select("customer_id").distinct()
             batch = batch.unionByName(stored.join(touched, "customer_id", "semi"))
         winners = batch.groupBy("customer_id").agg(F.expr(newest), F.expr("min(first_changed_at) AS first"))

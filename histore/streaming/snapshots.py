@@ -23,6 +23,10 @@ from histore.streaming.landing import DELIVERIES, Replay, cuts_between_runs, dra
 MATCH_COLUMNS = ("run_ts", "order_id", "line_number", "part_id", "customer_id")
 
 
+class SplitRunError(RuntimeError):
+    """The files of one snapshot landed in more than one batch."""
+
+
 def drain_into_register(staged: DataFrame, register: Hub | Link, table: Table, progress: str) -> None:
     """Append the keys of a staged stream, oldest run first, to a hub or link.
 
@@ -30,7 +34,9 @@ def drain_into_register(staged: DataFrame, register: Hub | Link, table: Table, p
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        stored = table.rows_near(batch.selectExpr(register.key.sql), register.key.name)
+        if (stored := table.rows_if_any()) is not None:
+            keys = batch.select(*register.key.parts).distinct().selectExpr(register.key.sql)
+            stored = stored.join(keys, register.key.name, "semi")
         table.append(register.new_rows(batch, stored).selectExpr(*register.columns))
 
     drain(staged.select(*register.key.parts, "record_source", "load_ts"), write, progress)
@@ -51,15 +57,25 @@ def stream_link_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def drain_into_satellite(staged: DataFrame, satellite: Satellite, table: Table, progress: str) -> None:
     """Append the changes in a staged stream to a satellite. Runs must land whole and oldest first.
 
-    The table records the last run it took in, as under the batch load, so the two can take turns.
+    The table records the last run it took in, as under the batch load, so the two can take turns. It also notes
+    the runs that this stream has closed. More rows of such a run stop the stream with a `SplitRunError`: what a
+    run stores depends on all its rows, so they can be neither added nor ignored.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        unseen = later_than(batch, "load_ts", datetime.fromisoformat(table.position) if table.position else None)
-        runs = distinct_times({"batch": unseen}, "load_ts")["batch"]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reached = datetime.fromisoformat(table.position) if table.position else None
+        offered, closed = distinct_times({"batch": batch}, "load_ts")["batch"], table.note.get("closed_runs", [])
+        if batch_id != table.note.get("batch_id") and (split := [run for run in offered if run.isoformat() in closed]):
+            raise SplitRunError(
+                f"More rows of the run {split[0]} have landed since {table.path} took it in. "
+                "Rewind the table to before that run, and restart from a new landing folder that holds whole runs."
+            )
+        runs = [run for run in offered if reached is None or run > reached]
         if runs or not table.exists:
-            versions = satellite.new_rows(unseen, table.rows_if_any(), runs, prefilter=table.is_large)
-            table.append(versions.selectExpr(*satellite.columns), runs[-1].isoformat() if runs else None)
+            versions = satellite.new_rows(later_than(batch, "load_ts", reached), table.rows_if_any(), runs)
+            closed = [*closed, *(run.isoformat() for run in runs)]
+            note = {"batch_id": batch_id, "closed_runs": closed}
+            table.append(versions.selectExpr(*satellite.columns), closed[-1] if runs else None, note)
 
     drain(staged, write, progress)
 

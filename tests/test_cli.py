@@ -5,7 +5,7 @@ from __future__ import annotations
 from histore.cli import main
 from histore.plans.warehouse import Warehouse
 from histore.sources.snapshots import CUSTOMERS, LINES, ORDERS, Archive
-from tests.archives import T1, T2, customer, line, order, write_archive
+from tests.archives import T1, T2, T3, customer, line, order, write_archive
 from tests.compare import assert_as_stated, listed
 
 
@@ -20,11 +20,10 @@ def test_load_from_tables_without_history(spark, tmp_path, capsys):
     def run(command):
         return main([*command.split(), "--warehouse", warehouse.location], spark)
 
-    master = f"--master-csv {tmp_path}/master.csv"
-    assert run(f"seed {master}") == 0
+    assert run(f"seed --master-csv {tmp_path}/master.csv") == 0
     assert "1 lines accepted, 1 set aside" in capsys.readouterr().out
 
-    assert run(f"load --source {tmp_path}/source {master} --load-ts 2024-03-08T03:30+01:00") == 0
+    assert run(f"load --source {tmp_path}/source --load-ts 2024-03-08T03:30+01:00") == 0
     sales = warehouse.current_sales()
     assert listed(sales, "valid_from", "customer_name", "business_segment") == [(T1, "Ada", "KIOSK")]
     failed = warehouse.table("key_tests", "audit").read().where("NOT passed")
@@ -42,6 +41,15 @@ def test_load_from_tables_without_history(spark, tmp_path, capsys):
     assert run("test --only lnk_order_lineitem") == 1
     assert "relationship on h_order_pk FAILED for 1 keys" in capsys.readouterr().out
 
+    fact = warehouse.read("fct_sales")
+    warehouse.table("fct_sales").replace(fact.withColumn("valid_to", fact.valid_from))
+    assert run("test --only mart") == 1
+    assert "fct_sales: intervals FAILED with empty_intervals 1, bad_open_keys 1" in capsys.readouterr().out
+
+    (tmp_path / "edited.csv").write_text("customer_id,segment,vip_flag,manager_id\n1,CHAIN,true,5\n")
+    assert run(f"load --master-csv {tmp_path}/edited.csv --only seed --load-ts {T2.isoformat()}") == 0
+    assert listed(warehouse.read("customer_master"), "load_ts", "segment") == [(T1, "KIOSK"), (T2, "CHAIN")]
+
 
 def test_catch_up_loads_what_is_missing(spark, messy_archive, tmp_path):
     name = "sat_order_lineitem_measures"
@@ -49,3 +57,14 @@ def test_catch_up_loads_what_is_missing(spark, messy_archive, tmp_path):
     for _ in range(2):
         assert main(command.split(), spark) == 0
     assert_as_stated(Warehouse(spark, str(tmp_path)).read(name), "sat_lineitem_full_history", messy_archive)
+
+
+def test_a_withdrawn_run_stays_out_of_later_catch_ups(spark, tmp_path):
+    orders, warehouse = [order(T1, 1), order(T1, 2), order(T2, 2)], Warehouse(spark, f"{tmp_path}/warehouse")
+    places = f"--source {write_archive(tmp_path / 'archive', src_orders=orders)} --warehouse {warehouse.location}"
+    assert main(f"catch-up {places} --only hub_order".split(), spark) == 0
+    assert main(f"withdraw {places} --run {T1.isoformat()}".split(), spark) == 0
+    write_archive(tmp_path / "archive", src_orders=[*orders, order(T3, 3)])
+    assert main(f"catch-up {places} --only hub_order sat_order_core".split(), spark) == 0
+    assert listed(warehouse.read("hub_order"), "bk_order_id", "load_ts") == [(2, T2), (3, T3)]
+    assert listed(warehouse.read("sat_order_core"), "load_ts") == [(T2,), (T3,)]

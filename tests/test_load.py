@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import replace
-from datetime import UTC, timedelta
+from datetime import UTC, date, timedelta
 from pathlib import Path
 
 import pytest
 
 from histore.operators.checks import null_rows, orphan_keys, repeated_keys
-from histore.plans import drills, jobs, key_tests
+from histore.plans import drills, jobs, key_tests, seed
 from histore.plans.catalog import CORE_TABLES, MART, MODELS, RAW_VAULT, SEED, select
+from histore.plans.contact_sources import load_contacts
 from histore.plans.load import LoadError, Mode, Status, load_warehouse, pending_runs
 from histore.plans.model import Settings
 from histore.plans.warehouse import Warehouse
-from histore.reports import audit, customers, fulfilment, quality, revenue
-from histore.sources.snapshots import SNAPSHOT_TABLES, Archive
+from histore.plans.withdrawal import table_differences, withdraw_run
+from histore.reports import audit, changes, customers, fulfilment, products, quality, revenue
+from histore.sources.snapshots import CUSTOMERS, LINES, ORDERS, SNAPSHOT_TABLES, Archive
 from histore.statements import statement
-from tests.archives import T1, messy_tables, write_archive
+from tests.archives import T1, T2, T3, T4, customer, entry, line, messy_tables, order, write_archive
 from tests.compare import assert_as_stated, bag, listed, run_sql
 
 
@@ -81,14 +84,123 @@ def test_batches_and_interruptions_end_like_one_run_at_a_time(spark, archive, ru
     assert_same_tables(warehouse, run_by_run)
 
 
-def test_the_shortcuts_for_large_tables_change_nothing(spark, archive, run_by_run, tmp_path, settings):
-    settings({"spark.sql.files.maxRecordsPerFile": "20"})
-    runs, warehouse = archive.runs(), Warehouse(spark, str(tmp_path), large_from_rows=1)
-    for batch in (runs[:3], runs[3], runs[4:-1]):
+def test_a_load_leaves_closed_versions_and_untouched_months_in_their_files(spark, tmp_path):
+    runs, warehouse = [T1, T2, T3, T4], Warehouse.temporary(spark)
+    orders = [order(run, month, orderdate=date(2024, month, 1)) for run in runs for month in (1, 2)]
+    lines = [line(run, 1) for run in runs] + [line(run, 2, quantity=run.day) for run in runs]
+    archive = Archive(spark, write_archive(tmp_path, src_orders=orders, src_lineitem=lines))
+
+    def files():
+        return set(listed(warehouse.read("fct_sales"), "month(order_date_key)", "valid_from", "_metadata.file_path"))
+
+    load_warehouse(archive, warehouse, runs[:-1])
+    before = files()
+    load_warehouse(archive, warehouse, T4)
+    assert sorted(row[:2] for row in files() & before) == [(1, T1), (2, T1), (2, T2)]
+    assert sorted(row[:2] for row in files() - before) == [(2, T3), (2, T4)]
+
+
+@pytest.mark.parametrize(
+    "batches", [[[T1], [T2], [T3], [T4]], [[T1, T2, T3, T4]]], ids=["run by run", "in one write"]
+)
+def test_a_lookback_moves_all_four_marks(spark, tmp_path, batches):
+    runs, warehouse = [T1, T2, T3, T4], Warehouse.temporary(spark)
+    tables = {
+        "src_customer": [customer(run, key) for key, first in enumerate(runs[:3]) for run in runs if run >= first],
+        "customer_master": [entry(T4, str(key), "EDITED") for key in range(3)],
+        "src_orders": [order(T1, 1), *(order(T4, 1 + n, orderdate=date(2024, 3, 1) - timedelta(n)) for n in (1, 2))],
+        "src_lineitem": [line(run, 1, quantity=number) for number, run in enumerate(runs[:3])]
+        + [line(T4, 2, n, quantity=10 + n, shipdate=date(2024, 3, 2) - timedelta(n)) for n in (1, 2)]
+        + [line(T4, 3, quantity=13)],
+    }
+    archive = Archive(spark, write_archive(tmp_path, **tables))
+    for batch in batches:
+        load_warehouse(archive, warehouse, batch, settings=Settings(lookback_days=1))
+    assert listed(warehouse.read("bv_customer_master_sat").where("segment = 'EDITED'"), "hub_load_ts") == [(T2,), (T3,)]
+    assert listed(warehouse.read("fct_sales"), "quantity", "valid_from", "is_current", "load_ts") == [
+        (0, T1, False, T3),
+        (1, T2, False, T4),
+        (2, T3, True, T4),
+        (11, T4, True, T4),
+    ]
+
+
+def test_withdrawing_a_run_equals_never_having_loaded_it(spark, tables, archive, tmp_path):
+    runs, warehouse, expected = archive.runs(), Warehouse.temporary(spark), Warehouse.temporary(spark)
+    without = {name: [row for row in tables[name] if row["run_ts"] != runs[3]] for name in SNAPSHOT_TABLES}
+    clean = Archive(spark, write_archive(tmp_path / "clean", **without))
+    load_warehouse(clean, expected, clean.runs())
+    for batch in (runs[:3], runs[3:]):
         load_warehouse(archive, warehouse, batch)
-    settings({"spark.sql.files.maxRecordsPerFile": "0"})
-    load_warehouse(archive, warehouse, runs[-1])
-    assert_same_tables(warehouse, run_by_run)
+    before = {name: warehouse.read(name) for name in CORE_TABLES}
+
+    from_bad_run = {name: [row for row in tables[name] if row["run_ts"] >= runs[3]] for name in SNAPSHOT_TABLES}
+    recent = Archive(spark, write_archive(tmp_path / "recent", **from_bad_run))
+    withdraw_run(recent, warehouse, runs[3])
+    after = {name: warehouse.read(name) for name in CORE_TABLES}
+    withdraw_run(recent, warehouse, runs[3])
+    assert warehouse.read("fct_sales").inputFiles() == after["fct_sales"].inputFiles()
+    assert_same_tables(warehouse, expected)
+    with pytest.raises(ValueError, match="has been withdrawn"):
+        load_warehouse(archive, warehouse, runs)
+
+    def by_key(name, rows):
+        return {tuple(row[part] for part in MODELS[name].key): row for row in rows.drop("avg_price").collect()}
+
+    for name, *counts in table_differences(before, after).collect():
+        old, new = by_key(name, before[name]), by_key(name, after[name])
+        changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        assert counts == [len(old), len(new), len(old.keys() - new.keys()), len(new.keys() - old.keys()), changed]
+
+
+def test_a_seeded_warehouse_ignores_the_sources_master(spark, tables, archive, tmp_path):
+    first = archive.runs(CUSTOMERS, ORDERS, LINES)[0]
+    accepted = [row[2:6] for row in run_sql(archive.folder, statement("seed_master_load"))[1] if row[-1] is None]
+    one_edition = [entry(first, str(key), *values) for key, *values in accepted]
+    expected = f"""
+        SELECT
+            d.h_customer_pk, d.valid_from, d.is_current, customer_name, business_segment, vip_flag, manager_id,
+            count(sales_key), coalesce(sum(net_amount), 0)
+        FROM ({statement("dim_customer")}) d
+        LEFT JOIN ({statement("fct_sales_merge")}) f ON f.customer_key = d.customer_key AND f.is_current
+        GROUP BY ALL
+    """
+    _, rows = run_sql(write_archive(tmp_path, **{**tables, "customer_master": one_edition}), expected)
+    assert bag(seed.seeded_warehouse_load(spark, archive.folder)) == bag(rows)
+    assert {row[4] for row in rows} > {"UNKNOWN"}
+
+
+def test_a_load_of_live_tables_publishes_views_that_explain_every_key(spark, tables, archive, tmp_path):
+    last, session = archive.runs()[-1], spark.newSession()
+    live = newest_again(tables, last)
+    earlier = {name: [row for row in tables[name] if row["run_ts"] < last] for name in live}
+    restamped = write_archive(tmp_path, **{name: earlier[name] + live[name] for name in live})
+    found, expected = jobs.live_load_audit(session, archive.folder), []
+    for name, satellite in jobs.RAW_SATELLITES.items():
+        (view,), key = MODELS[name].inputs, satellite.key.name
+        live_rows = f"({statement(view)}) WHERE load_ts = '{last}'"
+        staged = f"SELECT {key}, list({satellite.hashdiff}) FROM {live_rows} GROUP BY 1"
+        stored = f"SELECT {key}, list((load_ts, hashdiff) ORDER BY load_ts) FROM ({statement(name)}) GROUP BY 1"
+        versions = defaultdict(lambda: [(None, None)], run_sql(restamped, stored)[1])
+        for hash_key, offered in run_sql(restamped, staged)[1]:
+            *older, (version_ts, hashdiff) = versions[hash_key]
+            if version_ts == last:
+                outcome = "changed" if older else "new"
+            else:
+                outcome = "unchanged" if hashdiff in offered else "shut_out"
+            expected.append((name, hash_key, last, len(offered), version_ts, outcome))
+    assert bag(found) == bag(expected)
+    assert {row[-1] for row in expected} == {"new", "changed", "unchanged", "shut_out"}
+    assert session.table("stg_orders").columns == run_sql(restamped, statement("stg_orders"))[0]
+
+
+def test_two_sources_fill_one_satellite_in_steps_and_only_once(spark, archive):
+    table = Warehouse.temporary(spark).table("contacts", RAW_VAULT)
+    snapshots, feed = archive.table(CUSTOMERS), archive.table("contact_feed")
+    load_contacts(snapshots.where("day(run_ts) < 10"), feed.where("day(sent_at) < 11"), table)
+    for _ in range(2):
+        load_contacts(snapshots, feed, table)
+    assert_as_stated(table.read(), "sat_customer_contact_multi_source", archive.folder)
 
 
 def test_a_layer_that_lags_sees_no_later_run(spark, archive, run_by_run):
@@ -213,9 +325,23 @@ def test_key_tests_agree_with_the_single_checks_on_damaged_tables(spark, run_by_
     assert {kind for kind, _, failures in expected if failures} == {"unique", "not_null", "relationship"}
 
 
+def test_a_runs_key_tests_judge_its_own_keys_against_all_stored_ones(spark, run_by_run):
+    damaged, hub, versions = Warehouse.temporary(spark), run_by_run.read("hub_order"), run_by_run.read("sat_order_core")
+
+    def rows(like, *keys):
+        stamps = spark.createDataFrame(keys, "h_order_pk string, load_ts timestamp_ntz")
+        return like.limit(0).unionByName(stamps, allowMissingColumns=True)
+
+    damaged.table("hub_order").replace(rows(hub, ("old twice", T1), ("old twice", T1), ("again", T1), ("again", T2)))
+    damaged.table("sat_order_core").replace(rows(versions, ("old orphan", T1), ("orphan", T2), ("old twice", T2)))
+    for since, failures in ((None, 2), (T2, 1)):
+        failed = key_tests.run_key_tests(damaged, select(["hub_order", "sat_order_core"]), since).where("NOT passed")
+        assert listed(failed, "test", "failing_keys") == [("relationship", failures), ("unique", failures)]
+
+
 def test_reports_run_on_the_stored_tables_too(archive, run_by_run):
     read, requests = run_by_run.read, archive.table("asof_requests")
-    sales, dim_customer = read("fct_sales").where("is_current"), read("dim_customer")
+    sales, dim_customer = run_by_run.sales_for_reports(), read("dim_customer")
     satellites = [read(name) for name in ("sat_customer_core", "sat_customer_contact", "bv_customer_master_sat")]
     results = {
         "revenue_rollup": revenue.rollup(sales, dim_customer),
@@ -225,9 +351,14 @@ def test_reports_run_on_the_stored_tables_too(archive, run_by_run):
         "order_status_as_of": audit.order_statuses(requests, read("eff_sat_order_status")),
         "order_status_transitions": fulfilment.status_moves(read("sat_order_core")),
         "delivery_performance": fulfilment.deliveries(read("sat_order_lineitem_measures")),
-        "dq_interval_integrity": quality.interval_integrity(
-            read("eff_sat_order_status"), dim_customer, read("fct_sales")
-        ),
+        "dq_interval_integrity": quality.interval_integrity(run_by_run),
+        "revenue_as_was_as_is": revenue.market_shifts(sales, dim_customer),
+        "revenue_restatement": revenue.restatements(read("fct_sales"), archive.runs(ORDERS, LINES)),
+        "top_products_by_month": products.best_sellers(sales),
+        "product_abc": products.abc_classes(sales, read("dim_product")),
+        "customer_rfm": customers.rfm_scores(customers.buying_habits(sales, archive.last_day(ORDERS, LINES))),
+        "cohort_retention": customers.cohorts(sales),
+        "customer_change_log": changes.customer_changes(*satellites, points=read("pit_customer")),
     }
     for name, result in results.items():
         assert_as_stated(result, name, archive.folder)

@@ -7,12 +7,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from histore.models.raw_vault import HUB_PRODUCT
+from histore.models.business_vault import customer_product_paths
+from histore.models.raw_vault import HUB_PRODUCT, SAT_CUSTOMER_CORE
 from histore.models.virtual import VirtualVault
 from histore.operators.joins import key_join
-from histore.operators.key_filter import WORDS, KeyFilter
 from histore.operators.temporal import greatest_per_key, versions_as_of
-from histore.reports import products, revenue
+from histore.plans import key_tests
+from histore.plans.catalog import MODELS, RAW_VAULT
+from histore.plans.load import load_warehouse
+from histore.plans.model import Increment
+from histore.plans.warehouse import Warehouse
+from histore.reports import changes, products, quality, revenue
+from histore.session import checkpoint
+from histore.sources.snapshots import Archive
+from histore.streaming import contacts
 from tests.compare import final_plan
 
 
@@ -46,14 +54,77 @@ def test_the_probes_of_a_hot_key_are_split_in_an_as_of_lookup(spark, skewed):
     assert "skew=true" in final_plan(versions_as_of(skewed, {"found": history}, ["k"], "t"))
 
 
-@pytest.mark.parametrize(("words", "most"), [(1, 50_000), (256, 2_000), (WORDS, 1_010)])
-def test_a_key_filter_loses_nothing_however_full_it_is(spark, words, most):
-    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS k")
-    wanted = rows.where("k IS NULL OR k < 1000")
-    keys = KeyFilter(wanted, "k", words=words)
-    assert wanted.exceptAll(keys.candidates(rows)).isEmpty()
-    assert 50_000 - keys.others(rows).count() == keys.candidates(rows).count() <= most
-    assert final_plan(keys.candidates(rows)).count("Exchange hashpartitioning") == 1
+def test_a_busy_customers_messages_are_spread_over_tasks(skewed, many_partitions):
+    unused = (f"'' AS {name}" for name in ("phone", "account_balance", "customer_address"))
+    messages = skewed.selectExpr(
+        "k AS h_customer_pk",
+        "timestampadd(MICROSECOND, t div 100000, TIMESTAMP_NTZ '2024-01-01') AS effective_from",
+        "t AS change_id",
+        "string(t) AS hashdiff",
+        *unused,
+    )
+    assert "skew=true" in final_plan(contacts.of_senders(messages, messages))
+    per_task = contacts.contact_versions(messages).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 60_000 / 6
+
+
+@pytest.fixture
+def scans(settings):
+    """A function that lists a plan's scans of one table."""
+    settings({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.exchange.reuse": "false"})
+    return lambda plan, name: [line for line in plan.splitlines() if "FileScan" in line and f"/{name}" in line]
+
+
+@pytest.fixture(scope="module")
+def raw_vault(spark, sample_archive):
+    """A stored raw vault, and its last two runs."""
+    archive, warehouse = Archive(spark, sample_archive), Warehouse.temporary(spark)
+    load_warehouse(archive, warehouse, archive.runs(), only=[RAW_VAULT])
+    return warehouse, *archive.runs()[-2:]
+
+
+def test_key_tests_read_only_the_runs_rows_of_a_satellite(raw_vault, scans, capsys):
+    warehouse, _, last = raw_vault
+    tests = [test for name in ("sat_order_core", "lnk_order_lineitem") for test in key_tests.tests_of(MODELS[name])]
+    key_tests.failing_keys(warehouse, tests, last).explain()
+    found = scans(capsys.readouterr().out, "sat_order_core")
+    assert found and all("GreaterThanOrEqual(load_ts," in scan for scan in found)
+
+
+def test_each_join_of_an_incremental_bridge_has_one_side_cut_to_the_run(raw_vault, scans):
+    warehouse, before, _ = raw_vault
+    links = ("lnk_order_customer", "lnk_order_lineitem")
+    plan = final_plan(customer_product_paths(*map(warehouse.read, links), after=before))
+    assert [sum("GreaterThan(load_ts," in scan for scan in scans(plan, link)) for link in links] == [1, 1]
+
+
+def test_histories_are_narrowed_to_the_changed_keys_without_a_shuffle(raw_vault):
+    warehouse, before, last = raw_vault
+    versions = warehouse.read("sat_order_core")
+    increment = Increment((last,), before, versions)
+    (narrowed,) = increment.narrowed(increment.news(versions), "h_order_pk", versions)
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+
+
+def test_a_satellite_shuffles_only_each_tasks_latest_stored_versions(spark, raw_vault, sample_archive):
+    staged = VirtualVault(spark, sample_archive).stg_customer
+    plan = final_plan(SAT_CUSTOMER_CORE.new_rows(staged, raw_vault[0].read("sat_customer_core")))
+    assert re.search(r"WindowGroupLimit .*_latest_ts.* 1, Partial", plan)
+
+
+def test_the_uniqueness_test_reads_each_source_once(spark, sample_archive, scans):
+    plan = final_plan(quality.dq_unique(spark, sample_archive))
+    assert [len(scans(plan, name)) for name in ("src_customer", "src_orders", "src_lineitem")] == [1, 1, 1]
+
+
+def test_the_change_log_builds_each_satellite_once(spark, sample_archive, scans):
+    assert len(scans(final_plan(changes.customer_change_log(spark, sample_archive)), "src_customer")) == 3
+
+
+def test_revenue_is_aggregated_below_its_customer_join(spark, sample_archive):
+    sales, customers = map(checkpoint, VirtualVault(spark, sample_archive).tables("current_sales", "dim_customer"))
+    _, below_join = final_plan(revenue.rollup(sales, customers)).split("Join")
+    assert "partial_sum(net_amount" in below_join
 
 
 def test_a_hub_reads_only_its_key_and_shuffles_once(spark, sample_archive):

@@ -10,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 from histore.functions.times import OPEN_END, as_text
 from histore.models.raw_vault import LNK_ORDER_LINEITEM, SAT_ORDER_CORE
 from histore.models.staging import stage_lines, stage_orders
-from histore.operators.key_filter import KeyFilter
 from histore.sources.snapshots import LINES, ORDERS
 from histore.sources.tables import Table
 from histore.streaming import contacts, snapshots
 from histore.streaming.contacts import FEED
 from histore.streaming.landing import is_written, read_landing
-from tests.archives import T1, T2, T3, T4, messy_tables, write_archive, write_table
+from tests.archives import T1, T2, T3, T4, messy_tables, order, write_archive, write_table
 from tests.compare import assert_as_stated, listed
 
 TABLES = messy_tables(seed=3)
@@ -38,8 +37,7 @@ def archive(tmp_path_factory):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """Tables that count as large, since the replays in the statement tests cover small ones."""
-    return lambda name: CrashingTable(spark, str(tmp_path / name), large_from_rows=1)
+    return lambda name, *partition_by: CrashingTable(spark, str(tmp_path / name), *partition_by)
 
 
 @pytest.fixture
@@ -99,6 +97,24 @@ def test_satellite_admits_everything_only_in_its_very_first_run(play, table, arc
     assert_as_stated(satellite.read(), "sat_order_core", archive)
 
 
+def test_a_run_that_lands_in_two_batches_stops_the_satellite_stream(spark, tmp_path):
+    satellite, landing = Table(spark, str(tmp_path / "satellite")), tmp_path / "landing"
+    landing.mkdir()
+    staged = stage_orders(read_landing(spark, str(landing), ORDERS))
+
+    def land(name, *rows):
+        write_table(landing / f"{name}.parquet", ORDERS, list(rows))
+        snapshots.drain_into_satellite(staged, SAT_ORDER_CORE, satellite, str(tmp_path / "progress"))
+
+    land("first", order(T1, 1))
+    # A batch load takes its turn. It has read the whole second run, so the stream may pass over that one.
+    satellite.append(satellite.read().limit(0), T2.isoformat())
+    land("second", order(T2, 1), order(T3, 2))
+    with pytest.raises(StreamingQueryException, match=f"More rows of the run {T3}"):
+        land("third", order(T3, 3), order(T4, 4))
+    assert listed(satellite.read(), "load_ts") == [(T1,), (T3,)]
+
+
 def test_matches_whichever_side_comes_first(play, table, archive):
     arrivals, matches = table("arrivals"), table("matches")
     early, middle, late = thirds(by_run(ORDERS))
@@ -119,7 +135,7 @@ def test_a_table_ahead_of_its_stream_is_an_error_not_a_reason_to_skip(spark, tab
 
 
 def test_contact_history_from_messages_in_any_order(play, table, archive, many_partitions):
-    messages, history = table("messages"), table("history")
+    messages, history = table("messages"), table("history", contacts.BY_END_DAY)
     play(
         lambda feed, progress: contacts.drain_contact_history(feed, messages, history, progress),
         contact_feed=shuffled_feed(),
@@ -128,11 +144,9 @@ def test_contact_history_from_messages_in_any_order(play, table, archive, many_p
     assert_as_stated(intervals, "stream_contact_history", archive)
 
 
-@pytest.mark.parametrize("filter_is_full", [False, True])
-def test_a_late_message_splits_an_interval_and_spares_others(play, table, monkeypatch, filter_is_full):
-    messages, history = table("messages"), table("history")
-    if filter_is_full:
-        monkeypatch.setattr(contacts, "KeyFilter", lambda batch, *key: KeyFilter(messages.read(), *key))
+@pytest.mark.parametrize("partition_by", [None, contacts.BY_END_DAY], ids=["plain", "partitioned"])
+def test_a_late_message_splits_an_interval_and_spares_others(play, table, partition_by):
+    messages, history = table("messages"), table("history", partition_by)
     saves = [(1, T1, 10), (1, T3, 10), (2, T1, 50), (2, T2, 50), (2, T3, 60), (1, T2, 20)]
     feed = [
         {"change_id": number, "c_custkey": key, "c_acctbal": balance, "changed_at": time, "sent_at": T4}

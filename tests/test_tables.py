@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from histore.functions.times import OPEN_END_DATE
-from histore.operators.scd import close_succeeded
-from histore.sources.tables import LARGE_FROM_ROWS, RepeatedKeyError, Revision, Table
+from histore.operators.scd import close_succeeded, revisable
+from histore.sources.tables import RepeatedKeyError, Revision, Table
 from tests.archives import T1, T4
 from tests.compare import listed
 
@@ -20,9 +20,9 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"))
 
 
-@pytest.fixture(params=[LARGE_FROM_ROWS, 1], ids=["small", "large"])
+@pytest.fixture(params=[None, "'part-' || pmod(hash(id), 3)"], ids=["plain", "partitioned"])
 def merged_table(request, spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), large_from_rows=request.param)
+    return Table(spark, str(tmp_path / "table"), request.param)
 
 
 @pytest.fixture
@@ -85,8 +85,8 @@ def test_merge_refuses_a_repeated_key(table, rows, stored):
     assert (table.position, listed(table.read())) == (1, stored)
 
 
-def test_merge_into_a_large_table_rewrites_only_the_files_concerned(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), large_from_rows=1)
+def test_a_merge_rewrites_only_the_partitions_concerned(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), "'tens-' || (id div 10)")
     table.replace(spark.range(0, 40, 1, 4).selectExpr("id", "'old' AS value"))
     values = dict.fromkeys(range(40), "old")
     for key, moved in [(15, range(10, 20)), (99, []), (31, range(30, 40))]:
@@ -97,7 +97,23 @@ def test_merge_into_a_large_table_rewrites_only_the_files_concerned(spark, tmp_p
         assert (listed(reopened.read()), reopened.row_count) == (sorted(values.items()), len(values))
         now = dict(listed(table.read(), "id", "_metadata.file_name"))
         assert [row for row, file in files.items() if now[row] != file] == list(moved)
-    assert len(table.unused_paths()) >= 2
+    assert sorted(path.split("=")[-1] for path in table.unused_paths()) == ["tens-1", "tens-3"]
+
+    table.compact()
+    assert (listed(table.read()), len(table.read().inputFiles())) == (sorted(values.items()), 5)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, table.path).merge(rows((1, "new")), ["id"])
+
+
+def test_rewinding_returns_to_the_last_state_short_of_a_position(table, rows):
+    for position in (1, 2, 4):
+        table.merge(rows((0, str(position)), (position, "a")), ["id"], position)
+    table.rewind(3)
+    table.rewind(3)
+    assert (table.position, listed(table.read())) == (2, [(0, "2"), (1, "a"), (2, "a")])
+    table.append(rows((5, "a")), 5)
+    table.rewind(1)
+    assert (table.position, table.read().dtypes, table.row_count) == (None, rows().dtypes, 0)
 
 
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, table, rows):
@@ -152,7 +168,7 @@ def test_new_versions_close_current_ones_and_a_rebuilt_row_wins(spark, merged_ta
         ("rebuilt", "new", two, OPEN_END_DATE, True, T4),
     ]
     merged_table.replace(spark.createDataFrame(stored, schema))
-    closing = Revision(partial(close_succeeded, key="id", first_run=T4), ["id"], among="is_current")
+    closing = Revision(partial(close_succeeded, key="id", first_run=T4), ["id"], revisable)
     merged_table.merge(spark.createDataFrame(incoming, schema), ["id", "valid_from"], revision=closing)
     closed = ("closed", "old", two, three, False, T4)
     assert listed(merged_table.read()) == sorted([*incoming, stored[0], stored[3], closed])
