@@ -16,7 +16,7 @@ from histore.llm.tasks import Columns, PerWorker, map_texts
 from histore.llm.words import bounds_of, byte_strings, is_letter, ranges, raw_bytes
 
 # Large chunks, because every chunk hashes the remembered fragments anew.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 _FRAGMENTS_AT_ONCE = 4096
 
 
@@ -55,7 +55,7 @@ class Encoder:
     tokenizer, a fragment is a whole text.
     """
 
-    def __init__(self, definition: str, remembered: int = 1 << 20, remembered_bytes: int = 32 << 20):
+    def __init__(self, definition: str, remembered: int = 750_000, remembered_bytes: int = 16 << 20):
         # Spark has already given every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -72,6 +72,7 @@ class Encoder:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(byte_strings(data, cuts))
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)].astype(np.int64)
 
     def _look_up(self, fragments: pa.Array) -> pa.ListArray:
