@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 
 from histore.llm import queries
-from histore.statements import statement
-from tests.compare import bag
+from tests.compare import assert_as_stated
 
 
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.near_duplicates, queries.nearest_vectors])
 def test_result_is_as_stated(spark, sample_archive, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_archive}/{name}.parquet'")
-        expected = connection.sql(statement(query.__name__))
-        found = query(spark, sample_archive)
-        assert found.columns == expected.columns
-        assert bag(found) == bag(expected.fetchall()) != {}
+    assert_as_stated(query(spark, sample_archive), query.__name__, sample_archive)
