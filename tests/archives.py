@@ -57,6 +57,40 @@ def entry(run, key, segment, vip_flag=False, manager_id=7):
     return {"run_ts": run, "customer_id": key, "segment": segment, "vip_flag": vip_flag, "manager_id": manager_id}
 
 
+NOON, EVENING = T2 + timedelta(hours=10), T2 + timedelta(hours=17)
+STORY_RUNS = [T1, T2, NOON, EVENING, T3]
+
+
+def story_tables() -> dict[str, list[dict]]:
+    """A story small enough to follow by hand: five runs, three of them on one day.
+
+    Customer 1 keeps changing market, customer 2 leaves twice, and customer 3 orders two runs before arriving.
+    The four lines are worth 80, 10 (later 15), 3 and 2.
+    """
+    markets, january = {1: "ACDDF", 2: "B B  ", 3: "   EE"}, date(2024, 1, 8)
+    prices = {(10, 1): [80] * 5, (11, 2): [10, 10, 15, 15, 15], (12, 3): [3, 3, 3, 3, 0], (13, 4): [0, 2, 2, 2, 2]}
+    return {
+        "src_customer": [
+            customer(run, key, mktsegment=market, name="" if run >= EVENING else None)
+            for key, letters in markets.items()
+            for run, market in zip(STORY_RUNS, letters)
+            if market != " "
+        ],
+        "src_orders": [
+            *(order(run, 10, 1, orderdate=january) for run in STORY_RUNS),
+            *(order(run, 11, 2, orderdate=january) for run in STORY_RUNS[:-1]),
+            *(order(run, 12, 1, orderstatus="O" if run == T1 else "F") for run in STORY_RUNS),
+            *(order(run, 13, 3) for run in STORY_RUNS[1:]),
+        ],
+        "src_lineitem": [
+            line(run, *key, extendedprice=Decimal(price), discount=Decimal(0))
+            for key, some in prices.items()
+            for run, price in zip(STORY_RUNS, some)
+            if price
+        ],
+    }
+
+
 _RUNS = [T1, T2, T2 + timedelta(hours=5), T2 + timedelta(hours=9, microseconds=1), T3, T4, T4 + timedelta(days=3)]
 _TEXTS = [None, "", "a", "A", "a ", "a|", "|a", "é", "é", "\U0001f600", "ｚ", "x\ty\n"]
 _AMOUNTS = [None, *map(Decimal, ("0.00", "-0.50", "0.05", "17.00", "123.45", "99999999.99"))]

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from histore.sources.schemas import SCHEMAS
 from histore.statements import statement
 
 
 def run_sql(archive: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over an archive's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{archive}/{name}.parquet'")
+        for path in Path(archive).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.execute(query)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from histore.session import build_session
-from tests.archives import messy_tables, write_archive
+from tests.archives import messy_tables, story_tables, write_archive
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -72,3 +72,8 @@ def sample_archive(data_dir):
 @pytest.fixture(scope="session")
 def messy_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def story(tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("story"), **story_tables())

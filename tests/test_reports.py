@@ -1,57 +1,18 @@
-"""Reports on one small, made-up story, against figures worked out by hand.
-
-There are five runs, three of them on one day. Customer 1 keeps changing market, customer 2 leaves twice, and
-customer 3 orders two runs before arriving. The four lines are worth 80, 10 (later 15), 3 and 2.
-"""
+"""Reports on the small story of `story_tables`, against figures worked out by hand."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-from decimal import Decimal
 from hashlib import sha256
 
-import pytest
-
 from histore.reports import changes, customers, merges, products, quality, revenue
-from tests.archives import T1, T2, T3, customer, line, order, write_archive
+from tests.archives import EVENING, NOON, STORY_RUNS, T1, T2, T3
 from tests.compare import listed
 
-NOON, EVENING = T2 + timedelta(hours=10), T2 + timedelta(hours=17)
-RUNS = [T1, T2, NOON, EVENING, T3]
-JANUARY = T1.date().replace(month=1)
-
 
 def hashed(text):
     return sha256(text.encode()).hexdigest()
 
 
-@pytest.fixture(scope="module")
-def story(tmp_path_factory):
-    markets = {1: "ACDDF", 2: "B B  ", 3: "   EE"}
-    prices = {(10, 1): [80] * 5, (11, 2): [10, 10, 15, 15, 15], (12, 3): [3, 3, 3, 3, 0], (13, 4): [0, 2, 2, 2, 2]}
-    return write_archive(
-        tmp_path_factory.mktemp("story"),
-        src_customer=[
-            customer(run, key, mktsegment=market, name="" if run >= EVENING else None)
-            for key, letters in markets.items()
-            for run, market in zip(RUNS, letters)
-            if market != " "
-        ],
-        src_orders=[
-            *(order(run, 10, 1, orderdate=JANUARY) for run in RUNS),
-            *(order(run, 11, 2, orderdate=JANUARY) for run in RUNS[:-1]),
-            *(order(run, 12, 1, orderstatus="O" if run == T1 else "F") for run in RUNS),
-            *(order(run, 13, 3) for run in RUNS[1:]),
-        ],
-        src_lineitem=[
-            line(run, *key, extendedprice=Decimal(price), discount=Decimal(0))
-            for key, some in prices.items()
-            for run, price in zip(RUNS, some)
-            if price
-        ],
-    )
-
-
 def test_cohort_retention(spark, story):
     assert listed(customers.cohort_retention(spark, story)) == [
         ("2024-01", 0, 2, 2, 1.0, 95),
@@ -64,7 +25,7 @@ def test_revenue_restatement(spark, story):
     january = [(2, 90, 90), (2, 90, 0), (2, 95, 5), (2, 95, 0), (2, 95, 0)]
     march = [(1, 3, 3), (2, 5, 2), (2, 5, 0), (2, 5, 0), (2, 5, 0)]
     months = {"2024-01": january, "2024-03": march}
-    expected = [(run, month, *figures[at]) for at, run in enumerate(RUNS) for month, figures in months.items()]
+    expected = [(run, month, *figures[at]) for at, run in enumerate(STORY_RUNS) for month, figures in months.items()]
     assert listed(revenue.revenue_restatement(spark, story)) == expected
 
 
@@ -110,7 +71,7 @@ def test_a_sale_last_refreshed_before_its_customer_arrived_is_stale(spark, story
 def test_customer_snapshot_history(spark, story):
     found = changes.customer_snapshot_history(spark, story)
     assert listed(found, "c_custkey", "valid_from", "valid_to", "end_reason") == [
-        *((1, start, end, "changed") for start, end in zip(RUNS, RUNS[1:])),
+        *((1, start, end, "changed") for start, end in zip(STORY_RUNS, STORY_RUNS[1:])),
         (1, T3, None, None),
         (2, T1, T2, "deleted"),
         (2, NOON, EVENING, "deleted"),

@@ -22,6 +22,8 @@ def _stated_queries():
 
 
 QUERIES = dict(_stated_queries())
+# These find nothing in the messy archive.
+ON_THE_STORY = ("stale_customer_keys", "dq_ambiguous_hashes")
 # Between them, these read every source table and build every stored table.
 ON_SAMPLE_DATA = ("incremental_load", "seed_master_load", "contact_as_of_bitemporal")
 
@@ -44,7 +46,10 @@ def comparisons(request, spark):
 
 @pytest.mark.parametrize(
     ("name", "archive"),
-    [*((name, "messy_archive") for name in QUERIES), *((name, "sample_archive") for name in ON_SAMPLE_DATA)],
+    [
+        *((name, "story" if name in ON_THE_STORY else "messy_archive") for name in QUERIES),
+        *((name, "sample_archive") for name in ON_SAMPLE_DATA),
+    ],
 )
 def test_result_is_as_stated(comparisons, name, archive):
     comparisons[name, archive].result()
