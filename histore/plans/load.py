@@ -110,9 +110,11 @@ def load_warehouse(
     if not runs or any(run.tzinfo for run in runs):
         raise ValueError("A load needs at least one load time, in UTC without a zone")
     models, full = select(only), Mode(mode) is Mode.FULL
-    if withdrawn := warehouse.withdrawn_runs().intersection(runs):
-        raise ValueError(f"The run {min(withdrawn)} has been withdrawn from this warehouse")
-    load = _Load(warehouse, _stage(source, warehouse, models, runs, full), runs, settings)
+    withdrawn = warehouse.withdrawn_runs()
+    if refused := withdrawn.intersection(runs):
+        raise ValueError(f"The run {min(refused)} has been withdrawn from this warehouse")
+    staged = _stage(source and source.without(withdrawn), warehouse, models, runs, full)
+    load = _Load(warehouse, staged, runs, settings)
     if full:
         for model in reversed(models):
             warehouse.table(model.name).mark_obsolete()

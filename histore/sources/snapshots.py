@@ -6,7 +6,7 @@ they grow with the number of loads, not with the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from typing import Protocol
 
@@ -26,22 +26,31 @@ class Source(Protocol):
     def delivery(self, name: str, runs: Sequence[datetime]) -> DataFrame:
         """The rows of a snapshot table that ``runs`` (oldest first) read, stamped with ``run_ts``."""
 
+    def without(self, runs: Collection[datetime]) -> Source:
+        """The same source, as if those runs had never happened."""
+
 
 class Archive:
     """A folder of source tables in which full snapshots follow each other, marked by ``run_ts``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, ignored_runs: Collection[datetime] = ()):
         self.spark = spark
         self.folder = folder
+        self._ignored_runs = ignored_runs
         self._tables: dict[str, DataFrame] = {}
         self._runs: dict[str, list[datetime]] = {}
 
     def table(self, name: str) -> DataFrame:
         """Every row of a source table."""
         if name not in self._tables:
-            self._tables[name] = read_source(self.spark, self.folder, name)
+            rows = read_source(self.spark, self.folder, name)
+            ignoring = self._ignored_runs and name in SNAPSHOT_TABLES
+            self._tables[name] = rows.where(f"NOT {_of_runs(self._ignored_runs)}") if ignoring else rows
         return self._tables[name]
 
+    def without(self, runs: Collection[datetime]) -> Archive:
+        return Archive(self.spark, self.folder, {*self._ignored_runs, *runs}) if runs else self
+
     def runs(self, *names: str) -> list[datetime]:
         """The runs of the named snapshot tables, or of all four, oldest first."""
         names = names or SNAPSHOT_TABLES
@@ -58,8 +67,7 @@ class Archive:
         if name == MASTER:
             editions = self.runs(MASTER)
             runs = sorted({in_force(editions, run) for run in runs} - {None})
-        wanted = f"run_ts IN ({', '.join(map(moment_sql, runs))})" if runs else "false"
-        return self.table(name).where(wanted)
+        return self.table(name).where(_of_runs(runs))
 
     def newest(self, name: str) -> DataFrame:
         """The rows of a table's own latest run."""
@@ -93,3 +101,10 @@ class CurrentTables:
         if len(runs) != 1:
             raise ValueError("Tables without history can serve only one run at a time")
         return conform(self._read(name).withColumn("run_ts", moment(runs[0])), name, SCHEMAS[name])
+
+    def without(self, runs: Collection[datetime]) -> CurrentTables:
+        return self
+
+
+def _of_runs(runs: Collection[datetime]) -> str:
+    return f"run_ts IN ({', '.join(map(moment_sql, sorted(runs)))})" if runs else "false"

@@ -153,6 +153,16 @@ def test_withdrawing_a_run_equals_never_having_loaded_it(spark, tables, archive,
         assert counts == [len(old), len(new), len(old.keys() - new.keys()), len(new.keys() - old.keys()), changed]
 
 
+def test_a_withdrawn_master_edition_does_not_hold_for_the_next_run(spark, tmp_path):
+    people = [customer(T1, 1), customer(T3, 2)]
+    editions = [entry(T1, "2", "GOOD"), entry(T2, "2", "BAD")]
+    archive = Archive(spark, write_archive(tmp_path, src_customer=people, customer_master=editions))
+    warehouse = Warehouse.temporary(spark)
+    load_warehouse(archive, warehouse, [T1, T2, T3], only=["hub_customer", SEED, "bv_customer_master_sat"])
+    withdraw_run(archive, warehouse, T2)
+    assert listed(warehouse.read("bv_customer_master_sat"), "load_ts", "segment") == [(T1, "UNKNOWN"), (T3, "GOOD")]
+
+
 def test_a_seeded_warehouse_ignores_the_sources_master(spark, tables, archive, tmp_path):
     first = archive.runs(CUSTOMERS, ORDERS, LINES)[0]
     accepted = [row[2:6] for row in run_sql(archive.folder, statement("seed_master_load"))[1] if row[-1] is None]
