@@ -23,6 +23,7 @@ from histore.operators.runs import not_before
 from histore.plans.catalog import MODELS
 from histore.plans.model import Model
 from histore.plans.warehouse import Warehouse
+from histore.session import work_folder, written
 
 # When a key that a test asks about fails, given the number of rows that hold it in its home table.
 _FAILS = {"unique": "holders > 1", "not_null": "true", "relationship": "holders = 0"}
@@ -91,8 +92,12 @@ def failing_keys(warehouse: Warehouse, tests: Sequence[KeyTest], since: datetime
     askers = defaultdict(list)
     for number, test in enumerate(tests):
         askers[test.home].append(number)
-    sightings = _sightings(warehouse, tests, askers, since)
-    per_key = sightings.groupBy(*_FINGERPRINT).agg(F.expr("sum(holds) AS holders"), F.expr("bit_or(asks) AS asks"))
+    fresh, older = _sightings(warehouse, tests, askers, since)
+    per_key = _per_key(fresh)
+    if older:
+        # Once the run's keys are written out, Spark knows whether it can broadcast them to the older rows.
+        asked = written(per_key, f"{work_folder(warehouse.spark, 'key-tests')}/keys")
+        per_key = _per_key([asked, union_all(older).join(asked, _FINGERPRINT, "semi")])
     verdicts = [
         f"IF(home = {home} AND getbit(asks, {bit}) = 1 AND {_FAILS[tests[number].kind]}, {number}, NULL)"
         for home, numbers in enumerate(askers.values())
@@ -102,10 +107,15 @@ def failing_keys(warehouse: Warehouse, tests: Sequence[KeyTest], since: datetime
     return failed.dropna().groupBy("number").count()
 
 
+def _per_key(sightings: Sequence[DataFrame]) -> DataFrame:
+    grouped = union_all(sightings).groupBy(*_FINGERPRINT)
+    return grouped.agg(F.expr("sum(holders) AS holders"), F.expr("bit_or(asks) AS asks"))
+
+
 def _sightings(
     warehouse: Warehouse, tests: Sequence[KeyTest], askers: Mapping[tuple, Sequence[int]], since: datetime | None
-) -> DataFrame:
-    """A row per key in a table: whether it ``holds`` the key at home, and a bit for each test that ``asks``."""
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The keys of new and of older rows: one of the ``holders`` if at home, and a bit for each test that ``asks``."""
     per_table, older = defaultdict(list), []
     for home, (place, numbers) in enumerate(askers.items()):
         questions = defaultdict(list, {place: []})
@@ -118,12 +128,11 @@ def _sightings(
         if since and _is_stamped(table) and any(table in model.parents.values() for model in MODELS.values()):
             earlier = warehouse.read(table).where(f"load_ts < {moment_sql(since)}")
             older.append(_stacked(earlier, [_sighting(home, columns, True, [])]))
-    fresh = union_all(
+    fresh = [
         _stacked(not_before(warehouse.read(table), "load_ts", since if _is_stamped(table) else None), rows)
         for table, rows in per_table.items()
-    )
-    asked = fresh.select(*_FINGERPRINT).distinct()
-    return fresh.union(union_all(older).join(asked, _FINGERPRINT, "semi")) if older else fresh
+    ]
+    return fresh, older
 
 
 def _is_stamped(table: str) -> bool:
@@ -138,4 +147,4 @@ def _sighting(home: int, columns: Sequence[str], at_home: bool, asks: Sequence[s
 
 
 def _stacked(rows: DataFrame, sightings: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(f"stack({len(sightings)}, {', '.join(sightings)}) AS (home, high, low, holds, asks)")
+    return rows.selectExpr(f"stack({len(sightings)}, {', '.join(sightings)}) AS (home, high, low, holders, asks)")

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -82,6 +83,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, parent).new_temporary_folder(parent, purpose)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like `work_folder`, for the length of a ``with`` block."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).scratch_folder(parent, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, so that losing an executor cannot change them."""
     shared_folder(rows.sparkSession)

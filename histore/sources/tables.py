@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from histore.operators.checks import repeated_keys
 from histore.operators.joins import key_join
-from histore.session import side_by_side
+from histore.session import scratch_folder, side_by_side, written
 from histore.sources.files import Files
 
 # How far a table has got: a load time in ISO form, or the id of a stream's batch.
@@ -140,17 +140,20 @@ class Table:
         """Insert ``rows``, which must be unique in ``key``. By default they replace stored rows with their key."""
         revision = revision or upsert(key)
         state = self._state_for(rows)
-        old_parts, new_parts = state.parts, self._write(rows)
-        if new_parts:
-            incoming = self._scan(new_parts, state.columns)
-            repeats, old_parts = side_by_side(
-                self.spark,
-                lambda: repeated_keys(incoming, key).take(1),
-                lambda: self._revised_parts(state, incoming, revision),
-            )
-            if repeats:
-                raise RepeatedKeyError(f"The merge into {self.path} repeats a key: {repeats[0].asDict()}")
-        self._commit(state, old_parts + new_parts, position)
+        if state.parts:
+            with scratch_folder(self.spark, "merge") as folder:
+                incoming = written(rows, f"{folder}/incoming")
+                repeats, parts = side_by_side(
+                    self.spark,
+                    lambda: repeated_keys(incoming, key).take(1),
+                    lambda: self._merged_parts(state, incoming, revision),
+                )
+        else:
+            parts = self._write(rows)
+            repeats = repeated_keys(self._scan(parts, state.columns), key).take(1)
+        if repeats:
+            raise RepeatedKeyError(f"The merge into {self.path} repeats a key: {repeats[0].asDict()}")
+        self._commit(state, parts, position)
 
     def mark_obsolete(self) -> None:
         """Record that the table is due to be replaced. It loses its position, but stays readable until then."""
@@ -186,16 +189,17 @@ class Table:
         folders = (set(self._files.names_in(data)) - divided) | {name for name in inner if "=" in name}
         return [f"{data}/{name}" for name in sorted(folders - used)]
 
-    def _revised_parts(self, state: Commit, incoming: DataFrame, revision: Revision) -> list[Part]:
-        """Rewrite the partitions that hold a row concerned. Finding them reads little more than keys."""
-        touched = {None}
-        if self.partition_by and state.parts:
+    def _merged_parts(self, state: Commit, incoming: DataFrame, revision: Revision) -> list[Part]:
+        """Write the incoming rows with the partitions that hold a row concerned. Finding those reads only keys."""
+        if not self.partition_by:
+            touched = set() if incoming.isEmpty() else {None}
+        else:
             candidates = self._scan(state.parts, state.columns).where(revision.among(incoming))
             concerned = key_join(candidates, incoming.select(*revision.owner).distinct(), revision.owner, "semi")
             touched = {name for (name,) in concerned.selectExpr(self.partition_by).distinct().collect()}
         due = [part for part in state.parts if part.partition in touched]
-        revised = self._write(revision.apply(self._scan(due, state.columns), incoming)) if due else []
-        return [part for part in state.parts if part.partition not in touched] + revised
+        rows = incoming.unionByName(revision.apply(self._scan(due, state.columns), incoming)) if due else incoming
+        return [part for part in state.parts if part.partition not in touched] + self._write(rows)
 
     def _state_for(self, rows: DataFrame) -> Commit:
         state, columns = self._latest(), dict(rows.dtypes)
@@ -221,11 +225,11 @@ class Table:
         if not self.partition_by:
             counter = Observation()
             rows.observe(counter, F.expr("count(*) AS rows")).write.options(**_PARQUET_OPTIONS).parquet(path)
-            return [Part(folder, written)] if (written := counter.get["rows"]) else []
+            return [Part(folder, size)] if (size := counter.get["rows"]) else []
         named = rows.withColumn("partition", F.expr(self.partition_by)).hint("rebalance", "partition")
         named.write.options(**_PARQUET_OPTIONS).partitionBy("partition").parquet(path)
         sizes = self.spark.read.schema(named.schema).parquet(path).groupBy("partition").count().collect()
-        return [Part(f"{folder}/partition={name}", written, name) for name, written in sorted(sizes)]
+        return [Part(f"{folder}/partition={name}", size, name) for name, size in sorted(sizes)]
 
     def _commit(self, previous: Commit, parts: list[Part], position: Position = None) -> None:
         """Publish the next state. This fails if another writer has committed since ``previous``."""
