@@ -9,8 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from histore.session import shared_folder, work_folder, written
-from histore.sources.files import Files
+from histore.session import scratch_folder, work_folder, written
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -53,8 +52,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function like `stored`, whose tables are removed when the block ends."""
-    parent, numbers = shared_folder(spark), count()
-    with Files(spark, parent).scratch_folder(parent, purpose) as folder:
+    numbers = count()
+    with scratch_folder(spark, purpose) as folder:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
 
 

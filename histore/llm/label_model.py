@@ -14,7 +14,7 @@ import numpy as np
 
 UNKNOWN = -1
 
-_MAX_ROUNDS = 1000
+_MAX_PASSES = 1000
 _SETTLED = 1e-5
 # The chance of firing under each label before any evidence: voters are presumed to be better than chance.
 _PRESUMED_RATES = np.array([0.02, 0.5])[:, None, None]
@@ -45,7 +45,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit distinct rows of votes, given how often each occurs and its label: 0, 1 or `UNKNOWN`."""
     belief = 1 - 0.5 ** votes.sum(axis=1)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PASSES):
         anchored = np.where(labels == UNKNOWN, belief, labels)
         model = _maximise(votes, np.stack([1 - anchored, anchored]) * counts)
         before, belief = belief, model.posterior(votes)

@@ -59,7 +59,7 @@ def top_inner_products(
     Both sides have integer ids and integer vectors. Ties go to the smaller id, and a query never finds its own id.
     Rows with a null id, vector or component take no part. Shorter vectors, even empty ones, count as padded with
     zeros. A repeated data row is found again; a repeated query is answered once. Scores are exact, and stop at the
-    ends of the 64-bit range. Only ``max_pivots`` times (k + 17) vectors reach the driver.
+    ends of the 64-bit range. Only ``max_pivots`` times (k + 17) vectors are collected.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -129,7 +129,7 @@ def _in_pieces(batches: Batches) -> Batches:
 
 
 def _choose_pivots(data: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
-    """A few rounds of k-means on a bounded sample."""
+    """A few passes of k-means on a bounded sample."""
     sample = data.orderBy(F.xxhash64("id")).limit(count * _SAMPLE_PER_PIVOT).toArrow()
     points = sphere.of_data(sample["vector"].combine_chunks())
     pivots = points[:count]

@@ -20,9 +20,14 @@ shingles AS (
 sizes AS (
     SELECT doc_id, count(run) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (run)
+    GROUP BY ALL
+),
 links AS (
     SELECT one, other
-    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (run) GROUP BY ALL)
+    FROM pairs
     JOIN sizes a ON a.doc_id = one
     JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)

@@ -9,7 +9,7 @@ places AS (
 windows AS (
     SELECT
         *,
-        md5(string_agg(word, ' ') OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)) AS run
+        string_agg(word, ' ') OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run
     FROM places
 ),
 counted AS (

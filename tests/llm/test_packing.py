@@ -42,8 +42,8 @@ def test_sequences_hold_every_piece_of_every_document(spark):
     expected = Counter()
     for doc in docs:
         ids = [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0]
-        cuts = sorted({0, *range(len(ids), 0, -64)})
-        expected.update((doc.doc_id, n, first, tuple(ids[first:stop])) for n, (first, stop) in enumerate(pairwise(cuts)))
+        cuts = pairwise(sorted({0, *range(len(ids), 0, -64)}))
+        expected.update((doc.doc_id, n, first, tuple(ids[first:stop])) for n, (first, stop) in enumerate(cuts))
 
     pieces = cut_into_pieces(documents(spark, docs, "length"), tokenizer_file(), 64, 0)
     packed = pack_pieces(pieces, Capacity(64), block_pieces=1000)

@@ -6,10 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from histore.llm.context_tree import byte_grams
+from histore.llm.minhash import half_keys, shingle_sets
 from histore.llm.tasks import summed, text_chunks
+from histore.llm.voters import Terms
 from histore.llm.words import Words
 from tests.llm.corpora import words_of
 
@@ -40,3 +44,11 @@ def test_sums_stay_whole_when_they_are_passed_on_early():
         totals.update(dict(zip(some.to_pylist(), counts.to_pylist())))
     assert len(batches) > 1
     assert totals == Counter(keys.ravel().tolist())
+
+
+@pytest.mark.parametrize("texts", [[None], ["", " \n"]])
+def test_kernels_take_a_chunk_without_any_word(texts):
+    chunk = pa.array(texts, pa.string())
+    assert half_keys(*shingle_sets(chunk, 5), 2, 3).tolist() == [[0, 0]] * len(texts)
+    assert [part.size for part in Terms(chunk).distinct()] == [0, 0]
+    assert byte_grams(chunk, 1)[0].tolist() == [0x0A0A] * len(texts)
