@@ -83,7 +83,8 @@ def raw_vault(spark, sample_archive):
     return warehouse, *archive.runs()[-2:]
 
 
-def test_key_tests_read_only_the_runs_rows_of_a_satellite(raw_vault, scans, capsys):
+def test_key_tests_read_only_the_runs_rows_of_a_satellite(raw_vault, scans, capsys, monkeypatch):
+    monkeypatch.setattr(key_tests, "written", lambda rows, _: rows)
     warehouse, _, last = raw_vault
     tests = [test for name in ("sat_order_core", "lnk_order_lineitem") for test in key_tests.tests_of(MODELS[name])]
     key_tests.failing_keys(warehouse, tests, last).explain()
