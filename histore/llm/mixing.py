@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histore.llm.frames import attach, digest, fresh_name, scratch_tables, stored
+from histore.llm.frames import Store, attach, digest, fresh_name, scratch_tables, stored
 from histore.llm.words import WORD_PATTERN
 from histore.operators.joins import key_join
 from histore.operators.ranks import with_running_total
@@ -60,7 +60,7 @@ def mix_sources(
             sized.groupBy("key", "source", "size", F.expr(f"{merit} AS priority")).agg(F.sum("size").alias("words"))
         )
         sources = store(_source_targets(store(_source_sizes(units, weights)), volume, max_copies))
-        copies = stored(_draw(store(_with_inclusion(units, sources)), seed), "mix")
+        copies = stored(_draw(store(_with_inclusion(units, sources, store)), seed), "mix")
     return attach(docs, key, copies)
 
 
@@ -102,13 +102,14 @@ def _source_targets(sources: DataFrame, volume: float, max_copies: int) -> DataF
     )
 
 
-def _with_inclusion(units: DataFrame, sources: DataFrame) -> DataFrame:
+def _with_inclusion(units: DataFrame, sources: DataFrame, store: Store) -> DataFrame:
     """Scale each source's priorities to probabilities under which the sample is expected to fill what is missing."""
     classes = units.groupBy("source", "priority").agg(F.sum("words").alias("capacity"))
     classes = classes.withColumn("weight", F.col("capacity") * F.col("priority"))
     totals = key_join(classes.groupBy("source").agg(F.sum("weight").alias("all_weight")), sources, ["source"])
     vessels = key_join(classes, totals.selectExpr("source", "all_weight", "missing AS budget"), ["source"])
-    scaled = key_join(sources, _fill_level(vessels, ["source"], "priority"), ["source"], "left")
+    # Stored, because Spark splits a hot source only if both sides of the next join come straight from a shuffle.
+    scaled = store(key_join(sources, _fill_level(vessels, ["source"], "priority"), ["source"], "left"))
     return key_join(units, scaled, ["source"]).withColumn(
         "inclusion", F.expr("least(1D, priority * coalesce(level, 0D))")
     )
