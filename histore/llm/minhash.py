@@ -162,7 +162,7 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_link
     # Exact counts show a group's most typical member. Trying it first leaves few pairs for the last step.
     typical = _with_pivots(prefixes.selectExpr("node", "shingle AS bucket", "rest / size AS merit"))
     roots = extend(roots, _in_different_parts(_best_pivots(typical), roots))
-    return extend(roots, pairs_across_parts(_with_parts(prefixes, roots), similarity.percent))
+    return extend(roots, pairs_across_parts(_with_parts(prefixes, roots), similarity.percent, store))
 
 
 def _shared_halves(nodes: DataFrame) -> DataFrame:

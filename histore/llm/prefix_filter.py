@@ -36,7 +36,7 @@ def rare_prefixes(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     return entries.withColumn("rest", F.expr("size - own - place")).drop("place")
 
 
-def pairs_across_parts(prefixes: DataFrame, percent: int) -> DataFrame:
+def pairs_across_parts(prefixes: DataFrame, percent: int, store: Store) -> DataFrame:
     """Pairs (``node``, ``other``) that include every similar one whose nodes differ in ``part``.
 
     Each shingle's largest part is only probed, so a large group of copies is never joined with itself.
@@ -52,5 +52,6 @@ def pairs_across_parts(prefixes: DataFrame, percent: int) -> DataFrame:
     may_link = f"""a.shingle <=> b.shingle AND (b.part = a.main OR b.part < a.part)
         AND {100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)
         AND {100 + percent} * ({apart}) <= {100 - percent} * (a.size + b.size)"""
-    pairs = outsiders.alias("a").join(prefixes.alias("b"), F.expr(may_link))
+    # Stored, because Spark splits a hot shingle only if both sides of the join come straight from a shuffle.
+    pairs = store(outsiders).alias("a").join(prefixes.alias("b"), F.expr(may_link))
     return pairs.selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other").distinct()

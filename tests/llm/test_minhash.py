@@ -11,6 +11,7 @@ import pytest
 
 from histore.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates, half_keys
 from histore.llm.prefix_filter import pairs_across_parts, rare_prefixes
+from histore.session import checkpoint
 from tests.llm.corpora import Doc, documents, edited, odd_docs, prose, results, words_of
 
 
@@ -79,8 +80,8 @@ def test_prefix_filtering_keeps_every_similar_pair_and_few_others(spark):
     common, rare = ([rng.getrandbits(63) for _ in range(count)] for count in (44, 356))
     sets = [set(rng.sample(common, rng.randint(36, 44)) + rng.sample(rare, rng.randint(0, 6))) for _ in range(90)]
     rows = spark.createDataFrame(list(enumerate(map(list, sets))), "node long, shingles array<long>")
-    prefixes = rare_prefixes(rows, 80, lambda table: table).selectExpr("*", "least(node, 50) AS part")
-    found = set(map(tuple, pairs_across_parts(prefixes, 80).collect()))
+    prefixes = rare_prefixes(rows, 80, checkpoint).selectExpr("*", "least(node, 50) AS part")
+    found = set(map(tuple, pairs_across_parts(prefixes, 80, checkpoint).collect()))
     pairs = [(one, other) for one, other in combinations(range(90), 2) if one < 50]
     similar = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
     assert set() < similar <= found <= set(pairs)
