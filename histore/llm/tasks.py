@@ -82,7 +82,8 @@ def with_text_columns(
         return pa.chunked_array(results, pa.struct(layout)).combine_chunks()
 
     result = fresh_name(docs, "result")
-    computed = docs.withColumn(result, F.arrow_udf(run, fields)(*inputs.values()))
+    # The mark keeps Spark from copying the call into a later filter, which would do all the work twice.
+    computed = docs.withColumn(result, F.arrow_udf(run, fields).asNondeterministic()(*inputs.values()))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
@@ -110,7 +111,7 @@ def map_small_groups(
     return map_batches(spread(arranged, *key).sortWithinPartitions(*key), run, schema)
 
 
-def summed(parts: Iterable[Columns], limit: int = 1 << 20) -> Iterator[Columns]:
+def summed(parts: Iterable[Columns], limit: int = 1 << 19) -> Iterator[Columns]:
     """Add up the other columns by the first, passing the sums on whenever they exceed ``limit`` keys."""
     held: list[pa.Table] = []
 
@@ -123,6 +124,7 @@ def summed(parts: Iterable[Columns], limit: int = 1 << 20) -> Iterator[Columns]:
         held.append(pa.table(list(part), names=[str(number) for number in range(len(part))]))
         if sum(map(len, held)) > 2 * limit:
             held = [add_up()]
+            pa.default_memory_pool().release_unused()
             if len(held[0]) > limit:
                 yield from (batch.columns for batch in held.pop().to_batches())
     if held:
