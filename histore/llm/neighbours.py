@@ -8,6 +8,7 @@ all vectors on the unit sphere, where a higher inner product is a shorter distan
    distance, and so how far from its pivot a cell's answers can lie.
 3. Neighbouring query cells form groups. A data vector is copied only to the groups that have it within reach.
 4. Groups are solved in tiles of bounded size, so a hot cell spreads over many tasks, and the tiles' best are merged.
+   Within a tile, each query skips the cells that its own bound rules out (see `histore.llm.tile_search`).
 
 Pivots and bounds decide the cost, never the result. Vectors without cluster structure leave nothing to prune, and
 the work is then that of a blocked scan.
@@ -16,7 +17,7 @@ the work is then that of a blocked scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,15 +27,17 @@ from pyspark.sql import functions as F
 
 from histore.llm.frames import stored
 from histore.llm.tasks import Batches, Columns, map_batches
-from histore.llm.words import lists, ranges
+from histore.llm.tile_search import LOWEST_SCORE, SLACK, as_matrix, search_tile
+from histore.llm.words import lists
 from histore.session import spread
 
 _TILE = ["group", "lane", "slice"]
+_PLACED = "id long, vector array<long>, number long, cell int"
 _SAMPLE_PER_PIVOT = 16
 _ROWS_AT_ONCE = 256
-# Covers the rounding of distances on the unit sphere.
-_SLACK = 1e-5
-_NO_SCORE = np.iinfo(np.int64).min
+# Neither side of a tile holds many more components than this, however wide the vectors are.
+_TILE_COMPONENTS = 1 << 22
+_DIAMETER = 2.0
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -49,8 +52,8 @@ def top_inner_products(
     k: int,
     *,
     max_pivots: int = 1024,
-    tile_queries: int = 1024,
-    tile_rows: int = 8192,
+    tile_queries: int = 8192,
+    tile_rows: int = 65_536,
     vec_id: str = "vec_id",
     vector: str = "vector",
 ) -> DataFrame:
@@ -63,7 +66,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    data, queries = _numbered(_usable(data, vec_id, vector)), _numbered(_usable(queries, vec_id, vector).distinct())
+    data, queries = _usable(data, vec_id, vector), _usable(queries, vec_id, vector)
+    data = stored(_numbered(data), "vectors")
     squares = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     rows, width, longest = data.selectExpr("count(*)", "max(size(vector))", f"sqrt(max({squares}))").first()
     if not rows or queries.isEmpty():
@@ -71,16 +75,22 @@ def top_inner_products(
 
     sphere = _Sphere(width, longest or 1.0)
     pivots = _choose_pivots(data, sphere, min(max_pivots, math.isqrt(rows)))
-    sizes, reach = _query_cells(queries, sphere, pivots, _summaries(data, sphere, pivots, k), k)
+    bounded = stored(_with_bounds(queries, sphere, pivots, _summaries(data, sphere, pivots, k), k), "queries")
+    sizes, reach = _query_cells(bounded, len(pivots))
+    fitting = max(1, _TILE_COMPONENTS // max(width, 1))
+    tile_queries, tile_rows = min(tile_queries, fitting), min(tile_rows, fitting)
     groups = _group_cells(pivots, sizes, tile_queries)
     copies = _copy_to_groups(data, sphere, pivots, reach, groups)
 
     lanes = {group: math.ceil(size / tile_queries) for group, size in enumerate(np.bincount(groups, sizes))}
-    slices = {group: math.ceil(size / tile_rows) for group, size in copies.groupBy("group").count().collect()}
-    asking = _with_cells(queries, sphere.of_queries, pivots).withColumn("group", F.get(F.lit(groups.tolist()), "cell"))
+    # Further slices give every core a tile. They copy only queries, the smaller side.
+    fewest = math.ceil(data.sparkSession.sparkContext.defaultParallelism / sum(lanes.values()))
+    copied = copies.groupBy("group").count().collect()
+    slices = {group: max(fewest, math.ceil(size / tile_rows)) for group, size in copied}
+    asking = bounded.drop("reach").withColumn("group", F.get(F.lit(groups.tolist()), "cell"))
     asking, offered = _tiled(asking, "lane", lanes, "slice", slices), _tiled(copies, "slice", slices, "lane", lanes)
     best = asking.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE)).applyInArrow(
-        lambda left, right: _solve(left, right, width, k), "number long, query_id long, vec_id long, score long"
+        lambda left, right: search_tile(left, right, width, k), "number long, query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -94,11 +104,11 @@ class _Sphere:
     longest: float
 
     def of_data(self, vectors: pa.Array) -> np.ndarray:
-        points = _matrix(vectors, self.width) / self.longest
+        points = as_matrix(vectors, self.width) / self.longest
         return np.column_stack([points, np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))])
 
     def of_queries(self, vectors: pa.Array) -> np.ndarray:
-        points = _matrix(vectors, self.width).astype(np.float64)
+        points = as_matrix(vectors, self.width).astype(np.float64)
         return np.pad(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1), ((0, 0), (0, 1)))
 
 
@@ -108,15 +118,8 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    return stored(rows.withColumn("number", F.monotonically_increasing_id()), "vectors")
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of ``width`` columns. What a query has beyond the data's width only ever meets zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
-    matrix[vectors.value_parent_indices().to_numpy(), ranges(0 * lengths, lengths)] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    """Tell equal rows apart. The numbers hold only once the rows are stored."""
+    return rows.withColumn("number", F.monotonically_increasing_id())
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -139,41 +142,47 @@ def _choose_pivots(data: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
     return pivots
 
 
-def _with_cells(rows: DataFrame, lift: Callable[[pa.Array], np.ndarray], pivots: np.ndarray) -> DataFrame:
+def _with_cells(data: DataFrame, sphere: _Sphere, pivots: np.ndarray) -> DataFrame:
     def place(batches: Batches) -> Iterator[Columns]:
         for batch in _in_pieces(batches):
-            gaps = _distances(lift(batch["vector"]), pivots)
+            gaps = _distances(sphere.of_data(batch["vector"]), pivots)
             yield *batch.columns, gaps.argmin(axis=1), gaps.min(axis=1)
 
-    return map_batches(rows, place, "id long, vector array<long>, number long, cell int, gap double")
+    return map_batches(data, place, f"{_PLACED}, gap double")
 
 
 def _summaries(data: DataFrame, sphere: _Sphere, pivots: np.ndarray, k: int) -> np.ndarray:
     """The points nearest to each pivot. Their ids differ, so at most one of them is a query's own."""
     place = F.row_number().over(Window.partitionBy("cell").orderBy("gap", "id"))
-    nearest = _with_cells(data, sphere.of_data, pivots).withColumn("place", place).where(F.col("place") <= k + 1)
+    nearest = _with_cells(data, sphere, pivots).withColumn("place", place).where(F.col("place") <= k + 1)
     table = nearest.select("id", "vector").toArrow()
     _, distinct = np.unique(table["id"].to_numpy(), return_index=True)
     return sphere.of_data(table["vector"].combine_chunks())[distinct]
 
 
-def _query_cells(
-    queries: DataFrame, sphere: _Sphere, pivots: np.ndarray, summaries: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell, its number of queries and the distance from its pivot within which all their answers lie."""
+def _with_bounds(queries: DataFrame, sphere: _Sphere, pivots: np.ndarray, summaries: np.ndarray, k: int) -> DataFrame:
+    """Each distinct query's ``cell``, the ``reach`` of its answers from that pivot, and a ``floor`` to their scores."""
 
     def bound(batches: Batches) -> Iterator[Columns]:
         for batch in _in_pieces(batches):
-            gaps = _distances(sphere.of_queries(batch["vector"]), summaries)
-            kth = np.partition(gaps, k, axis=1)[:, k] if len(summaries) > k else np.inf
+            points = sphere.of_queries(batch["vector"])
+            to_pivots, gaps = _distances(points, pivots), _distances(points, summaries)
+            kth = np.partition(gaps, k, axis=1)[:, k] if len(summaries) > k else _DIAMETER
+            highest = np.linalg.norm(as_matrix(batch["vector"], sphere.width), axis=1) * sphere.longest
             # Scores that stop at the end of the range tie regardless of distance.
-            lengths = np.linalg.norm(_matrix(batch["vector"], sphere.width), axis=1)
-            yield batch["cell"], np.where(lengths * sphere.longest < 2.0**62, batch["gap"].to_numpy() + kth, np.inf)
+            in_range = highest < 2.0**62
+            reach = np.where(in_range, to_pivots.min(axis=1) + kth + SLACK, np.inf)
+            floor = np.floor(in_range * highest * (1 - kth**2 / 2 - SLACK)).astype(np.int64)
+            yield *batch.columns, to_pivots.argmin(axis=1), reach, np.where(in_range, floor, LOWEST_SCORE)
 
-    bounds = map_batches(_with_cells(queries, sphere.of_queries, pivots), bound, "cell int, reach double")
-    sizes, reach = np.zeros(len(pivots), np.int64), np.full(len(pivots), -np.inf)
-    for cell, size, farthest in bounds.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
-        sizes[cell], reach[cell] = size, farthest + _SLACK
+    return map_batches(_numbered(queries.distinct()), bound, f"{_PLACED}, reach double, floor long")
+
+
+def _query_cells(bounded: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, its number of queries and the distance from its pivot within which all their answers lie."""
+    sizes, reach = np.zeros(cells, np.int64), np.full(cells, -np.inf)
+    for cell, size, farthest in bounded.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
+        sizes[cell], reach[cell] = size, farthest
     return sizes, reach
 
 
@@ -193,12 +202,13 @@ def _copy_to_groups(
 
     def needed_by(batches: Batches) -> Iterator[Columns]:
         for batch in _in_pieces(batches):
-            in_reach = _distances(sphere.of_data(batch["vector"]), pivots) <= reach
-            rows, wanted = np.nonzero(in_reach @ membership)
-            yield *batch.columns, lists(wanted.astype(np.int32), np.searchsorted(rows, np.arange(len(batch) + 1)))
+            gaps = _distances(sphere.of_data(batch["vector"]), pivots)
+            rows, wanted = np.nonzero((gaps <= reach) @ membership)
+            bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+            yield *batch.columns, gaps.argmin(axis=1), lists(wanted.astype(np.int32), bounds)
 
-    needs = map_batches(data, needed_by, "id long, vector array<long>, number long, groups array<int>")
-    return needs.withColumn("group", F.explode("groups"))
+    needs = map_batches(data, needed_by, f"{_PLACED}, groups array<int>")
+    return needs.withColumn("group", F.explode("groups")).drop("groups")
 
 
 def _tiled(
@@ -211,29 +221,4 @@ def _tiled(
 
     dealt = rows.withColumn(own, F.pmod(F.xxhash64("number"), of_group(own_counts)).cast("int"))
     copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), of_group(other_counts) - 1)))
-    return spread(copied.select(*_TILE, "id", "vector", "number"), *_TILE)
-
-
-def _solve(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
-    """The best ``k`` of one tile for each of its queries."""
-    data = data.sort_by("id")
-    ids, vectors = data["id"].to_numpy(), _matrix(data["vector"].combine_chunks(), width)
-    found = [np.zeros((4, 0), np.int64)]
-    for batch in _in_pieces(queries.to_batches() if len(data) else []):
-        asking = batch["id"].to_numpy()
-        scores = _inner_products(_matrix(batch["vector"], width), vectors)
-        scores[asking[:, None] == ids] = _NO_SCORE
-        place = max(len(ids) - k, 0)
-        kth = np.partition(scores, place, axis=1)[:, [place]]
-        better, tied = scores > kth, (scores == kth) & (kth > _NO_SCORE)
-        rows, columns = np.nonzero(better | tied & (tied.cumsum(axis=1) <= k - better.sum(axis=1, keepdims=True)))
-        found.append(np.stack([batch["number"].to_numpy()[rows], asking[rows], ids[columns], scores[rows, columns]]))
-    return pa.table(list(np.hstack(found)), ["number", "query_id", "vec_id", "score"])
-
-
-def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Doubles are fast, and exact while no sum can pass 2 ** 53. Beyond that, Python's integers do the work."""
-    left, right = queries.astype(np.float64), vectors.astype(np.float64)
-    if np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0) < 2.0**53:
-        return (left @ right.T).astype(np.int64)
-    return np.clip(queries.astype(object) @ vectors.astype(object).T, _NO_SCORE + 1, -1 - _NO_SCORE).astype(np.int64)
+    return spread(copied, *_TILE)

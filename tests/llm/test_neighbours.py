@@ -6,10 +6,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from histore.llm import neighbours
+from histore.llm import neighbours, tile_search
 from histore.llm.neighbours import quantize, top_inner_products
 
 
@@ -51,6 +52,40 @@ def test_clustered_data_is_copied_only_where_it_is_needed(spark, monkeypatch):
     assert copies[0].count() < copies[0].select("group").distinct().count() * len(data) / 3
 
 
+def searched(queries, data, cells, k):
+    """One tile's answers in the form of `brute_force`, starting without any floor."""
+
+    def side(rows, **more):
+        columns = {"id": [key for key, _ in rows], "number": range(len(rows)), **more}
+        table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+        return table.append_column("vector", pa.array([vector for _, vector in rows], pa.list_(pa.int64())))
+
+    asking = side(queries, floor=[tile_search.LOWEST_SCORE] * len(queries))
+    ranks = Counter()
+    for row in tile_search.search_tile(asking, side(data, cell=cells), 8, k).to_pylist():
+        ranks[row["number"]] += 1
+        yield row["query_id"], ranks[row["number"]], row["vec_id"], row["score"]
+
+
+@pytest.mark.parametrize("largest", [1, 60, 2**40, 2**62])
+@pytest.mark.parametrize("rows", [0, 3, 700])
+def test_a_tile_is_exact_whatever_its_cells(largest, rows):
+    rng = np.random.default_rng(rows)
+    points = rng.integers(-largest, largest + 1, (rows + 20, 3)).tolist()
+    data, queries = list(zip(rng.integers(0, 400, rows).tolist(), points)), list(enumerate(points[-20:]))
+    assert Counter(searched(queries, data, rng.integers(0, 9, rows), 7)) == Counter(brute_force(queries, data, 7))
+    assert not list(searched([], data, [0] * rows, 7))
+
+
+def test_a_query_skips_the_cells_that_cannot_reach_its_answers(monkeypatch):
+    rng, scored, original = np.random.default_rng(2), [], tile_search._inner_products
+    cells = np.repeat(np.arange(8), 100)
+    data = list(enumerate((np.eye(8)[cells] * 1000 + rng.normal(0, 9, (800, 8))).astype(int).tolist()))
+    monkeypatch.setattr(tile_search, "_inner_products", lambda *given: scored.append(original(*given)) or scored[-1])
+    assert Counter(searched(data[:10], data, cells, 5)) == Counter(brute_force(data[:10], data, 5))
+    assert sum(scores.size for scores in scored) == 10 * 100
+
+
 @pytest.mark.parametrize("size", [1, 2**30 + 1, 2**62])
 def test_fewer_rows_than_asked_for_and_scores_beyond_doubles(spark, size):
     data = [(1, [size, 1]), (2, [size, 2]), (3, [size, 3]), (4, [-size, 0])]
