@@ -61,14 +61,24 @@ class VirtualVault:
     def lnk_order_lineitem(self) -> DataFrame:
         return raw_vault.LNK_ORDER_LINEITEM.new_rows(self.stg_lineitem)
 
+    @cached_property
+    def order_admission(self) -> str:
+        """The SQL condition under which a staged order passes its run's date mark."""
+        return raw_vault.SAT_ORDER_CORE.admission(self.stg_orders)
+
+    @cached_property
+    def line_admission(self) -> str:
+        """The same for a staged line."""
+        return raw_vault.SAT_LINE_MEASURES.admission(self.stg_lineitem)
+
     @cached_property
     def sat_order_core(self) -> DataFrame:
-        return raw_vault.SAT_ORDER_CORE.new_rows(self.stg_orders)
+        return raw_vault.SAT_ORDER_CORE.changes(self.stg_orders.where(self.order_admission))
 
     @cached_property
     def admitted_lines(self) -> DataFrame:
         """The staged lines that passed the date mark: the cheap way to the line satellite's keys."""
-        return raw_vault.SAT_LINE_MEASURES.admitted(self.stg_lineitem)
+        return self.stg_lineitem.where(self.line_admission)
 
     @cached_property
     def sat_order_lineitem_measures(self) -> DataFrame:

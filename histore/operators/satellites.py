@@ -80,7 +80,11 @@ class Satellite:
 
     def admitted(self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
         """The staged rows that pass their run's date mark. Each of their keys ends up with a version."""
-        return staged.where(self.mark.admits(self.marks(staged, stored, runs))) if self.mark else staged
+        return staged.where(self.admission(staged, stored, runs))
+
+    def admission(self, staged: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> str:
+        """The SQL condition that `admitted` rows meet."""
+        return self.mark.admits(self.marks(staged, stored, runs)) if self.mark else "true"
 
     def changes(self, admitted: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
         """The admitted rows, one per key and run, whose hashdiff differs from the key's version before."""

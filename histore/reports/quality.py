@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from histore.functions.hashing import HashKey, fingerprint_sql, hash_sql
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE, PRODUCT
 from histore.models.raw_vault import SAT_CUSTOMER_CONTACT, SAT_CUSTOMER_CORE, SAT_ORDER_CORE
-from histore.models.sales import with_customer_version
 from histore.models.virtual import VirtualVault
 from histore.operators.checks import interval_faults
 from histore.operators.joins import key_join, union_all
@@ -137,27 +136,32 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_vault_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders and lines that were registered but got lost, or lost a dimension, on the way to the fact."""
     vault = VirtualVault(spark, source_dir)
-    sold = with_customer_version(*vault.tables("current_sales", "dim_customer"), "valid_from")
-    orders = key_join(vault.hub_order.select(*ORDER.parts, "load_ts"), vault.sat_order_core, ORDER.parts, "anti")
-
-    # Each table says how far a line got, and one aggregation puts their answers side by side.
+    # A customer's versions cover every day from the first sighting on, so the hub tells which sales find none.
+    known = vault.hub_customer.selectExpr(CUSTOMER.name, "CAST(load_ts AS DATE) AS known_from")
     line = ORDER_LINE.parts
-    progress = union_all(
-        [
-            vault.stg_lineitem.selectExpr(*line, "load_ts AS linked_at"),
-            vault.admitted_lines.selectExpr(*line, "load_ts AS measured_at"),
-            sold.selectExpr(
-                *line, "valid_from AS sold_at", "customer_key IS NULL AS nameless", "order_date_key IS NULL AS undated"
-            ),
-        ]
+    sold = key_join(vault.current_sales, known, [CUSTOMER.name], "left").selectExpr(
+        *line,
+        "valid_from AS sold_at",
+        "(known_from <= CAST(valid_from AS DATE)) IS NOT TRUE AS nameless",
+        "order_date_key IS NULL AS undated",
+    )
+    orders = (
+        vault.stg_orders.groupBy(*ORDER.parts)
+        .agg(F.expr("min(load_ts) AS load_ts"), F.expr(f"min(({vault.order_admission}) IS NOT TRUE) AS shut_out"))
+        .where("shut_out")
+    )
+
+    # The source and the fact each say how far a line got, and one aggregation puts their answers side by side.
+    offered = vault.stg_lineitem.selectExpr(
+        *line, "load_ts AS linked_at", f"({vault.line_admission}) IS NOT TRUE AS shut_out"
     )
-    facts = ("linked_at", "measured_at", "sold_at", "nameless", "undated")
-    lines = progress.groupBy(*line).agg(*(F.expr(f"min({fact}) AS {fact}") for fact in facts))
+    facts = ("linked_at", "shut_out", "sold_at", "nameless", "undated")
+    lines = union_all([offered, sold]).groupBy(*line).agg(*(F.expr(f"min({fact}) AS {fact}") for fact in facts))
     problems = lines.selectExpr(
         *line,
         "stack(4,"
-        " 'line_without_measures', IF(measured_at IS NULL, linked_at, NULL),"
-        " 'line_without_fact', IF(measured_at IS NOT NULL AND sold_at IS NULL, linked_at, NULL),"
+        " 'line_without_measures', IF(shut_out, linked_at, NULL),"
+        " 'line_without_fact', IF(NOT shut_out AND sold_at IS NULL, linked_at, NULL),"
         " 'fact_without_customer', IF(nameless, sold_at, NULL),"
         " 'fact_without_date', IF(undated, sold_at, NULL)) AS (problem, since_ts)",
     ).where("since_ts IS NOT NULL")

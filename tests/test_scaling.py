@@ -118,6 +118,12 @@ def test_the_uniqueness_test_reads_each_source_once(spark, sample_archive, scans
     assert [len(scans(plan, name)) for name in ("src_customer", "src_orders", "src_lineitem")] == [1, 1, 1]
 
 
+def test_the_coverage_report_builds_no_customer_satellite_and_reads_the_lines_twice(spark, sample_archive, scans):
+    plan = final_plan(quality.dq_vault_coverage(spark, sample_archive))
+    assert [len(scans(plan, name)) for name in ("customer_master", "src_customer", "src_lineitem")] == [0, 1, 2]
+    assert "ReadSchema: struct<c_custkey:bigint,run_ts:timestamp_ntz>" in plan
+
+
 def test_the_change_log_builds_each_satellite_once(spark, sample_archive, scans):
     assert len(scans(final_plan(changes.customer_change_log(spark, sample_archive)), "src_customer")) == 3
 
