@@ -54,9 +54,13 @@ def assign_shards(
         placed = store(units.join(_place_groups(groups, shards, block_groups, store).drop("bytes"), "group"))
         sliced = cut_into_slices(placed.drop("group"), ["shard"], ["key"])
         numbered = fold_earlier(sliced, ["shard"], ["key"], {"before": sum_of(F.col("count"))})
-        slots = stored(numbered.selectExpr("key", "size", "shard", "coalesce(before, 0) AS slot"), "shards")
-    repeat = fresh_name(docs, "repeat")
-    return attach(docs, key, slots, repeat).withColumn("slot", F.col("slot") + F.col(repeat)).drop(repeat)
+        slots = stored(numbered.selectExpr("key", "size", "shard", "coalesce(before, 0) AS slot", "count"), "shards")
+    repeats = fresh_name(docs, "repeats")
+    assigned = attach(docs, key, slots.withColumnRenamed("count", repeats))
+    if slots.where("count > 1").isEmpty():
+        return assigned.drop(repeats)
+    single, repeated = (assigned.where(f"{repeats} {test}").drop(repeats) for test in ("= 1", "> 1"))
+    return single.union(_in_consecutive_slots(repeated))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -85,6 +89,16 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[float], turn: int
     return [chosen[item] for item in range(len(sizes))]
 
 
+def _in_consecutive_slots(repeated: DataFrame) -> DataFrame:
+    """Count up from the slot that equal rows share. Range slices spread even one row's repeats over many tasks."""
+    shared = ["shard", "slot"]
+    rows = repeated.select(*shared, F.struct("*").alias("given"), F.monotonically_increasing_id().alias("number"))
+    sliced = cut_into_slices(stored(rows, "repeated-rows"), shared, ["number"])
+    counted = fold_earlier(sliced, shared, ["number"], {"before": sum_of(F.lit(1))})
+    moved = F.col("given").withField("slot", F.expr("slot + coalesce(before, 0)"))
+    return counted.select(moved.alias("given")).select("given.*")
+
+
 def _place_groups(groups: DataFrame, shards: int, block_groups: int, store: Store) -> DataFrame:
     number, total = groups.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
     largest = groups.orderBy(F.desc("bytes"), "group").limit(block_groups)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from histore.llm.sharding import assign_shards, largest_differencing, write_shards
 from tests.llm.corpora import Doc, documents, odd_docs, prose, results
@@ -50,6 +51,15 @@ def test_a_huge_group_stands_alone_and_the_rest_is_level(spark, tmp_path, block_
     assert spark.read.parquet(str(tmp_path / "shards/shard=3")).count() == len(shards[3])
 
 
+def test_the_repeats_of_one_row_are_numbered_by_several_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "12"})
+    docs = [Doc(None, None)] * 600 + [Doc(1, None), Doc(2, "other")]
+    assigned = assign_shards(documents(spark, docs, "given", "number", "before"), 1)
+    rows = results(assigned.withColumn("task", F.spark_partition_id()))
+    assert sorted(row.slot for row in rows) == list(range(len(docs)))
+    assert max(Counter(row.task for row in rows).values()) < 600 / 2
+
+
 def test_groups_by_other_columns_and_fewer_groups_than_shards(spark):
     docs = [Doc(1, "a", source="x"), Doc(2, "b", source="x"), Doc(3, "a", source=None), Doc(4, "c", source=None)]
     first, second, third, fourth = sorted(results(assign_shards(documents(spark, docs), 5, together=["source"])))
