@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histore.session import scratch_folder, work_folder, written
@@ -31,17 +31,12 @@ def fresh_name(rows: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
 
 
-def attach(docs: DataFrame, key: Column, facts: DataFrame, repeat: str | None = None) -> DataFrame:
-    """Add the columns of ``facts``, which has at most one row per ``key``; they are null where it has none.
-
-    ``repeat`` names a further column that numbers the rows of each key from 0.
-    """
+def attach(docs: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+    """Add the columns of ``facts``, which has at most one row per ``key``; they are null where it has none."""
     name = fresh_name(docs, "key")
     added = [column for column in facts.columns if column != "key"]
-    joined = docs.withColumn(name, key).drop(*added).join(facts.withColumnRenamed("key", name), name, "left")
-    if repeat:
-        joined = joined.withColumn(repeat, F.row_number().over(Window.partitionBy(name).orderBy(name)) - 1)
-    return joined.drop(name)
+    keyed = docs.withColumn(name, key).drop(*added)
+    return keyed.join(facts.withColumnRenamed("key", name), name, "left").drop(name)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

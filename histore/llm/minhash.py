@@ -81,9 +81,14 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """Exactly one row of each component of `find_near_duplicates`, even if its least id is repeated or null."""
-    chosen, repeat = fresh_name(docs, "chosen"), fresh_name(docs, "repeat")
-    found = _components(docs, similarity, block_links, doc_id, text).select("key", F.col("chosen").alias(chosen))
-    return attach(docs, digest(doc_id, text), found, repeat).where(f"{chosen} AND {repeat} = 0").drop(chosen, repeat)
+    key = fresh_name(docs, "key")
+    keyed = docs.withColumn(key, digest(doc_id, text))
+    chosen = _components(docs, similarity, block_links, doc_id, text).where("chosen").withColumnRenamed("key", key)
+    kept, repeated = keyed.join(chosen.where("repeats = 1"), key, "semi"), chosen.where("repeats > 1")
+    if not repeated.isEmpty():
+        # Only rows that are known to repeat are grouped, and each task drops its own repeats before the shuffle.
+        kept = kept.union(keyed.join(repeated, key, "semi").dropDuplicates([doc_id, text]))
+    return kept.drop(key)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +121,8 @@ def _components(docs: DataFrame, similarity: Similarity, block_links: int, doc_i
         nodes = store(distinct.select("content", "one.*", F.monotonically_increasing_id().alias("node")))
         roots = _link(texts, nodes.where("n_shingles > 0"), similarity, block_links, store)
         parts = _with_parts(nodes, roots).select("content", "part")
-        members = store(key_join(rows.drop("halves").distinct(), parts, ["content"]))
+        counted = rows.groupBy("key", "doc_id", "content", "n_shingles").agg(F.expr("count(*) AS repeats"))
+        members = store(key_join(counted, parts, ["content"]))
         leaders = members.groupBy("part").agg(F.expr("min(struct(isnull(doc_id), doc_id, key)) AS leader"))
         named = key_join(members, leaders, ["part"]).selectExpr(
             "key",
@@ -124,6 +130,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_links: int, doc_i
             "leader.doc_id AS component_id",
             "doc_id <=> leader.doc_id AS kept",
             "key = leader.key AS chosen",
+            "repeats",
         )
         return stored(named, "components")
 
