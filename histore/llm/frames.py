@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from histore.session import scratch_folder, work_folder, written
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session: how many writes are under way, and the setting that the first of them found.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = Lock()
 
 
 def digest(*columns: str) -> Column:
@@ -53,11 +57,26 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing reads a step's shuffle files once its table is written, so Spark is told to release them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return written(rows, path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle files as soon as its table is written, since nothing reads them again.
+
+    The setting belongs to the whole session. If blocks overlap in several threads, the last to end restores it.
+    """
+    with _writes_lock:
+        running, before = _writes.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writes[spark] = running + 1, before
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        with _writes_lock:
+            running, before = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
