@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, drop boilerplate, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
-that the stage before it kept. All but the last return the columns that they were given. Null and empty texts leave
-in the first stage, and an empty table passes through all of them.
+that the stage before it kept. A stage can also be run on its own. All but the last return the columns that they were
+given, whatever their names. Ids may be null or repeat, texts of any length are read whole, and an empty table passes
+through every stage.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from histore.llm.frames import stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that fail the base test or a rule whose cutoff the labels certify."""
+    """Remove the documents that fail the base test or a rule whose cutoff the labels certify.
+
+    Null and empty texts fail the base test, and a document just at a cutoff stays. A null language is a stratum like
+    any other. Repeated rows share their verdict.
+    """
     judged = quality.judge_quality(_wrapped(docs, "lang"), queries.read_table(spark, sf_dir, "labels"))
     return judged.where("kept").select("given.*")
 
@@ -23,7 +28,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and documents that had no others. ``n_chars`` follows the new text.
 
-    The first text keeps such a line, so that an article with many near copies survives once.
+    The text with the least id keeps such a line, so that an article with many near copies survives once. Null and
+    empty texts stay as they are. Exact copies and repeated rows count as one text and share their result.
     """
     cleaned = line_templates.drop_template_lines(_wrapped(docs), keep_first=True)
     given = F.col("given").withField("text", F.col("kept_text"))
@@ -33,17 +39,28 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of their five-word shingles."""
+    """Keep one document of each group that is linked by 80% of their five-word shingles.
+
+    The least id stays, null counting as the greatest, and a repeated row stays once. Null and empty texts are
+    linked with nothing, so they stay.
+    """
     return minhash.drop_near_duplicates(docs, minhash.Similarity(percent=80, shingle_words=5))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document the zero, one or two rows that bring its source to its target weight."""
+    """Give each document the zero, one or two rows that bring its source to its target weight.
+
+    A null source is a source like any other. Null and empty texts get only the copies that their whole source gets.
+    Repeated rows are drawn together.
+    """
     return mixing.repeat_rows(queries.mixed(_wrapped(docs, "source"))).select("given.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence. Each copy of a document is packed."""
+    """One row per piece, with its token ids and its place in a sequence. Each copy of a document is packed.
+
+    A null or empty text is the end token alone. Of the given columns, only ``doc_id`` is returned.
+    """
     return packing.pack_pieces(queries.pieces(docs), packing.Capacity(queries.SEQUENCE_TOKENS))
 
 
