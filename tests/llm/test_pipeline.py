@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from histore.llm.frames import stored
-from tests.llm.corpora import Doc, documents, edited, odd_docs, prose, results
+from tests.llm.corpora import Doc, documents, edited, odd_docs, prose, results, words_of
+
+ODD_DOCS = odd_docs(long_words=20_000)
 
 
 @pytest.fixture
@@ -51,5 +53,47 @@ def test_decisions_take_effect_stage_by_stage(spark, corpus_dir, monkeypatch):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.fixture
+def on_odd_rows(spark, corpus_dir):
+    """A function that gives a stage the odd documents directly, including those that an earlier stage would drop."""
+    folder = corpus_dir(ODD_DOCS, [(None, 1), (-5, None)])
+    return lambda stage: stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+
+
+def counted_docs(found):
+    rows = results(found)
+    assert all(row.kept == row.copies == row.given == "extra" for row in rows)
+    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
+    return Counter(Doc(row.doc_id, row.text, row.lang, row.source) for row in rows)
+
+
+def test_quality_alone_drops_only_the_short_odd_rows(on_odd_rows):
+    expected = Counter(doc for doc in ODD_DOCS if len(words_of(doc.text)) >= 50)
+    assert counted_docs(on_odd_rows(corpus_pipeline.keep_quality)) == expected
+
+
+def test_line_deduplication_alone_leaves_odd_rows_as_they_are(on_odd_rows):
+    assert counted_docs(on_odd_rows(corpus_pipeline.drop_boilerplate)) == Counter(ODD_DOCS)
+
+
+def test_near_deduplication_alone_keeps_each_odd_row_once(on_odd_rows):
+    assert counted_docs(on_odd_rows(corpus_pipeline.drop_near_copies)) == Counter(set(ODD_DOCS))
+
+
+def test_mixing_alone_gives_wordless_rows_the_copies_of_their_whole_source(on_odd_rows):
+    given, mixed = Counter(ODD_DOCS), counted_docs(on_odd_rows(corpus_pipeline.mix_sources))
+    assert mixed.keys() == given.keys()
+    for doc, rows in given.items():
+        # The null source is so small that all of it is taken twice.
+        allowed = {2} if doc.source is None else {1, 2} if words_of(doc.text) else {1}
+        assert mixed[doc] / rows in allowed
+
+
+def test_packing_alone_places_every_odd_row(on_odd_rows):
+    pieces = on_odd_rows(corpus_pipeline.pack_sequences).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(doc.doc_id for doc in ODD_DOCS)
+    assert [bytes(piece.token_ids) for piece in pieces if piece.doc_id in (-1, -2)] == [bytes(4)] * 2
+
+
 def test_an_empty_corpus(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([], [])).collect() == []
