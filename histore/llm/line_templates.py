@@ -5,7 +5,8 @@ A line descends by its token count and its leading tokens to a leaf. There it jo
 differing tokens become variable fields, or starts a new one. Templates that recur across documents are dropped.
 
 Lines travel as 32-bit token codes, and equal lines are parsed once. A leaf's lines are parsed in sorted order, in
-runs of bounded length, so a hot leaf spreads over many tasks. Equal templates from different runs are one template.
+runs of bounded length, so a hot leaf spreads over many tasks. The templates and single lines that its runs leave are
+then merged by the same rule: a join finds those that are similar, and each linked group is parsed once more.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histore.llm.frames import attach, digest, fresh_name, scratch_tables, stored
+from histore.llm.frames import Store, attach, digest, fresh_name, scratch_tables, stored
 from histore.llm.tasks import Columns, map_small_groups, map_texts, with_text_columns
 from histore.llm.words import Words, byte_strings, is_digit, mix
+from histore.operators.components import connected_components
 from histore.operators.joins import key_join
 from histore.operators.slices import cut_into_slices, fold_earlier, sum_of
 
@@ -59,7 +61,7 @@ def drop_template_lines(
         busy = store(lines.groupBy("leaf").count().where(F.col("count") >= min_texts).select("leaf"))
         candidates = lines.join(busy, "leaf").groupBy("key", "line", "leaf", "codes")
         candidates = store(candidates.agg(F.min("doc_id").alias("doc_id")).withColumn("shape", F.xxhash64("codes")))
-        templates = store(_parse(candidates.select("leaf", "shape", "codes").distinct(), similarity, run_lines))
+        templates = _parse(candidates.select("leaf", "shape", "codes").distinct(), similarity, run_lines, store)
 
         uses = candidates.drop("codes").join(templates, ["leaf", "shape"])
         reach = uses.groupBy("template").agg(
@@ -80,11 +82,14 @@ def drop_template_lines(
 
 
 def parse_leaf(lines: np.ndarray, similarity: float) -> np.ndarray:
-    """Each line's final template, given the token codes of one leaf's lines as rows."""
+    """Each line's final template, given the token codes of one leaf's lines as rows.
+
+    A row may itself be a template. Its variable fields agree with nothing.
+    """
     templates, joined, count = np.empty_like(lines), [], 0
-    needed = math.ceil(similarity * lines.shape[1] - 1e-9)
+    needed = _needed(lines.shape[1], similarity)
     for line in lines:
-        agreement = np.count_nonzero(templates[:count] == line, axis=1)
+        agreement = np.count_nonzero((templates[:count] == line) & (line != _VARIABLE), axis=1)
         if count and agreement.max() >= needed:
             best = agreement.argmax()
             templates[best, templates[best] != line] = _VARIABLE
@@ -94,6 +99,10 @@ def parse_leaf(lines: np.ndarray, similarity: float) -> np.ndarray:
     return templates[joined]
 
 
+def _needed(tokens: int, similarity: float) -> int:
+    return math.ceil(similarity * tokens - 1e-9)
+
+
 def _descend(chunk: pa.RecordBatch, depth: int) -> Columns:
     """The number, leaf and token codes of every line with a word."""
     words = Words(chunk["text"])
@@ -117,20 +126,98 @@ def _descend(chunk: pa.RecordBatch, depth: int) -> Columns:
     return *identity, worded - first_lines[owners], leaves.view(np.int64), codes
 
 
-def _parse(shapes: DataFrame, similarity: float, run_lines: int) -> DataFrame:
+def _parse(shapes: DataFrame, similarity: float, run_lines: int, store: Store) -> DataFrame:
     """The ``template`` of each distinct line, and the places of its variable ``fields``."""
 
     def parse(run: list[tuple]) -> Iterator[tuple]:
-        run.sort()
-        lines = np.frombuffer(b"".join(codes for codes, _, _ in run), "<u4").reshape(len(run), -1)
-        for (_, leaf, shape), template in zip(run, parse_leaf(lines, similarity)):
-            name = xxhash.xxh3_128_digest(template, seed=leaf % (1 << 64))
-            yield leaf, shape, name, np.flatnonzero(template <= _NUMBER).tolist()
+        codes, leaves, names, numbers = zip(*sorted(run))
+        lines = np.frombuffer(b"".join(codes), "<u4").reshape(len(run), -1)
+        divided, needed, seen = numbers[0] > 0 or len(run) == run_lines, _needed(lines.shape[1], similarity), set()
+        for leaf, shape, template in zip(leaves, names, parse_leaf(lines, similarity)):
+            name, fields = _describe(leaf, template)
+            # Only a leaf with several runs has anything left to merge, and one line speaks for its template.
+            yield leaf, shape, name, fields, needed, template.tolist() if divided and name not in seen else None
+            seen.add(name)
 
     sliced = cut_into_slices(shapes, ["leaf"], ["codes"])
     ranked = fold_earlier(sliced, ["leaf"], ["codes"], {"before": sum_of(F.lit(1))})
-    runs = ranked.selectExpr("leaf AS tree", f"coalesce(before, 0) div {run_lines} AS run", "codes", "leaf", "shape")
-    return map_small_groups(runs, ["tree", "run"], parse, "leaf long, shape long, template binary, fields array<int>")
+    number = f"coalesce(before, 0) div {run_lines}"
+    runs = ranked.selectExpr("leaf AS tree", f"{number} AS run", "codes", "leaf", "shape", f"{number} AS number")
+    schema = "leaf long, shape long, template binary, fields array<int>, needed int, tokens array<long>"
+    parsed = store(map_small_groups(runs, ["tree", "run"], parse, schema))
+    drafts = parsed.where("tokens IS NOT NULL").select("template", "leaf", "needed", "tokens")
+    if drafts.isEmpty():
+        return parsed.drop("needed", "tokens")
+    merged = store(_merge(store(drafts.distinct()), similarity, store))
+    return key_join(parsed, merged, ["template"], "left").selectExpr(
+        "leaf", "shape", "coalesce(merged, template) AS template", "coalesce(merged_fields, fields) AS fields"
+    )
+
+
+def _describe(leaf: int, template: np.ndarray) -> tuple[bytes, list[int]]:
+    return xxhash.xxh3_128_digest(template, seed=leaf % (1 << 64)), np.flatnonzero(template <= _NUMBER).tolist()
+
+
+def _merge(drafts: DataFrame, similarity: float, store: Store) -> DataFrame:
+    """The ``merged`` template and its ``merged_fields`` for each run's ``template`` that is similar to another.
+
+    A draft can only join a template if it is similar to all drafts in it. So parsing each linked group on its own
+    gives the same result as parsing all drafts of the leaf together.
+    """
+
+    def parse(group: list[tuple]) -> Iterator[tuple]:
+        codes, leaves, names = zip(*sorted((np.array(tokens, "<u4").tobytes(), *rest) for tokens, *rest in group))
+        lines = np.frombuffer(b"".join(codes), "<u4").reshape(len(group), -1)
+        for leaf, name, template in zip(leaves, names, parse_leaf(lines, similarity)):
+            yield name, *_describe(leaf, template)
+
+    linked = connected_components(_links(drafts, store), "template", "other")
+    members = linked.union(linked.selectExpr("root AS node", "root").distinct()).withColumnRenamed("node", "template")
+    groups = drafts.join(members, "template").select("root", "tokens", "leaf", "template")
+    return map_small_groups(groups, ["root"], parse, "template binary, merged binary, merged_fields array<int>")
+
+
+def _links(drafts: DataFrame, store: Store) -> DataFrame:
+    """Enough pairs of a ``template`` and a similar ``other`` to connect every two drafts that are similar.
+
+    Drafts with a common clue are compared with the least of them. Only those unlike it are compared with the rest.
+    """
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        # Each four bits in which the sketches differ prove another place of disagreement.
+        differing = " | ".join(f"shiftright(sketch ^ other_sketch, {bit})" for bit in range(4))
+        close = pairs.where(f"bit_count(({differing}) & {0x1111111111111111}) <= slack").select("template", "other")
+        others = drafts.selectExpr("template AS other", "tokens AS other_tokens")
+        both = key_join(key_join(close.distinct(), drafts, ["template"]), others, ["other"])
+        agreeing = f"zip_with(tokens, other_tokens, (one, two) -> one = two AND one <> {_VARIABLE})"
+        return both.where(f"size(array_remove({agreeing}, false)) >= needed").select("template", "other")
+
+    clues = store(_clues(drafts))
+    least = F.expr("min(struct(template AS other, sketch AS other_sketch)) AS least")
+    pivots = clues.groupBy("clue").agg(least).select("clue", "least.*")
+    followers = key_join(clues, pivots, ["clue"]).where("template <> other")
+    near = store(similar(followers))
+    outsiders = followers.join(near, ["template", "other"], "anti").drop("other", "other_sketch")
+    rest = key_join(outsiders, clues.selectExpr("clue", "template AS other", "sketch AS other_sketch"), ["clue"])
+    return near.union(similar(rest.where("template <> other")))
+
+
+def _clues(drafts: DataFrame) -> DataFrame:
+    """Each draft's rarest pairs of a place and a token, so many that two similar drafts must share such a ``clue``.
+
+    ``slack`` is the number of places in which they may disagree. ``sketch`` folds the places into 16 times four bits.
+    """
+    places = drafts.selectExpr("*", "size(tokens) - needed AS slack", "posexplode(tokens) AS (place, token)")
+    fixed = places.where(f"token <> {_VARIABLE}").selectExpr(
+        "template", "needed", "slack", "place", "xxhash64(leaf, place, token) AS clue"
+    )
+    counted = key_join(fixed, fixed.groupBy("clue").agg(F.expr("count(*) AS holders")), ["clue"])
+    ranked = counted.groupBy("template", "needed", "slack").agg(
+        F.expr("sort_array(collect_list(struct(holders, clue))) AS clues"),
+        F.expr("bit_xor(shiftleft(clue & 15, place % 16 * 4)) AS sketch"),
+    )
+    rarest = ranked.selectExpr("template", "slack", "sketch", "inline(slice(clues, 1, size(clues) - needed + 1))")
+    return rarest.where("holders > 1").drop("holders")
 
 
 def _drop(chunk: pa.RecordBatch) -> Columns:

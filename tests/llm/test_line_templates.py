@@ -49,6 +49,38 @@ def test_planted_boilerplate_goes_and_nothing_else(spark, run_lines):
         assert row.n_dropped == len(row.dropped_lines)
 
 
+@pytest.mark.parametrize("run_lines", [1024, 8])
+def test_a_rare_template_in_a_crowded_leaf(spark, run_lines):
+    rng = random.Random(3)
+
+    def words(count):
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(count))
+
+    rare = [f"Posted by {words(1)} on the old forum" for _ in range(5)]
+    too_rare = [f"Posted by {words(1)} in a new thread" for _ in range(4)]
+    crowd = [f"Posted by {words(5)}" for _ in range(3000)]
+    docs = [Doc(number, text) for number, text in enumerate(rare + too_rare + crowd)]
+    rows = results(drop_template_lines(documents(spark, docs), run_lines=run_lines))
+    dropped = {row.text: row.templates for row in rows if row.n_dropped}
+    assert dropped == {text: ["Posted by <*> on the old forum"] for text in rare}
+
+
+def test_merging_single_lines_equals_parsing_the_leaf_whole(spark):
+    rng = random.Random(4)
+    docs = [Doc(number, "Posted by " + " ".join(rng.choices("abcdefghijkl", k=5))) for number in range(300)]
+    merged, whole = (
+        sorted(results(drop_template_lines(documents(spark, docs), min_texts=2, run_lines=run_lines)))
+        for run_lines in (1, 1024)
+    )
+    assert merged == whole
+    assert 0 < sum(row.n_dropped for row in whole) < len(docs)
+
+
+def test_variable_fields_do_not_count_as_agreement():
+    drafts = np.array([[2, 3, 0, 0, 4, 5, 6], [2, 3, 0, 0, 4, 7, 8]], np.uint32)
+    assert parse_leaf(drafts, 0.7).tolist() == drafts.tolist()
+
+
 def test_the_first_text_can_keep_the_line(spark):
     docs = [Doc(doc_id, f"{own}\nSign up now") for doc_id, own in [(7, "b"), (None, "d"), (3, "a"), (9, "c")]]
     rows = results(drop_template_lines(documents(spark, docs), min_texts=4, keep_first=True))
