@@ -4,6 +4,8 @@
 2. They vote on every document. A label model learns their accuracies and correlations from the patterns of votes.
 3. Its posteriors, not the labels, train a logistic regression on every document. The features are the terms that go
    with high posteriors anywhere in the corpus, so the classifier also learns words that no voter knows.
+
+Copies of a text count once throughout. Only the strongest features are broadcast for looking up; the rest is joined.
 """
 
 from __future__ import annotations
@@ -20,37 +22,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from histore.llm.frames import Store, scratch_tables
-from histore.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
+from histore.llm.frames import Store, attach, digest, fresh_name, scratch_tables, stored
+from histore.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from histore.llm.tasks import Batches, Columns, map_batches, map_texts, summed, text_chunks, with_text_columns
 from histore.llm.voters import LEXICONS, PATTERNS, TERM_KINDS, Terms, Voters, kind_of, word_terms
-from histore.llm.words import lists
+from histore.llm.words import lists, mix
+from histore.operators.joins import key_join
+from histore.operators.slices import cut_into_slices, fold_earlier, sum_of
 
 # Votes are counted by pattern, and 2 ** MAX_VOTERS bounds what is collected.
 MAX_VOTERS = 20
 
 _LISTS_PER_KIND = 2
 _CHUNK_BYTES = 1 << 20
+# The size of the bitmaps that spare most rows a shuffle. A crowded one lets more through, and changes no result.
+_SIEVE_BITS = 1 << 25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over ``terms``, and what the label model made of each voter."""
+    """A linear classifier over ``terms``, and what the label model made of each voter.
+
+    ``further`` holds the ``term`` and ``weight`` of the features beyond the broadcast ones, if there are any. It lasts
+    as long as the application.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     intercept: float
     voter_accuracies: Mapping[str, float]
     voter_dependencies: Mapping[str, str]
+    further: DataFrame | None = None
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the probability that the whole text is toxic. Null and empty texts get the intercept's."""
+        terms, weights, intercept = self.terms, self.weights, self.intercept
 
-        def classify(chunk: pa.RecordBatch) -> Columns:
-            owners, places = Terms(chunk["text"]).found_in(self.terms)
-            return [sigmoid(self.intercept + np.bincount(owners, self.weights[places], len(chunk)))]
+        def add_up(chunk: pa.RecordBatch) -> Columns:
+            owners, places = Terms(chunk["text"]).found_in(terms)
+            return [intercept + np.bincount(owners, weights[places], len(chunk))]
 
-        return with_text_columns(docs, classify, "score double", text=F.col(text))
+        head, rest = fresh_name(docs, "head"), fresh_name(docs, "rest")
+        scored, log_odds = with_text_columns(docs, add_up, f"{head} double", text=F.col(text)), F.col(head)
+        if self.further is not None:
+            texts = docs.select(digest(text).alias("key"), F.col(text).alias("text"))
+            scored = attach(scored, digest(text), _joined_weights(texts, self.further).toDF("key", rest))
+            log_odds += F.coalesce(rest, F.lit(0.0))
+        return scored.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(head, rest)
 
 
 def train_toxicity(
@@ -66,9 +84,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn a model from all documents and from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), which may be empty.
 
-    A pseudo-random sample of at most ``max_labels`` labels is broadcast, and the classifier adds at most ``max_terms``
-    terms to those of the voters. Null ids and labels are ignored, and of conflicting labels the toxic one counts.
-    Repeated rows count each time. A null text is empty. Without documents, every score is the prior.
+    A pseudo-random sample of at most ``max_labels`` labels is broadcast, and so are at most ``max_terms`` features
+    besides the voters' terms. All other features are joined, so ``max_terms`` does not change the scores. Null ids and
+    labels are ignored. Exact copies and repeated rows count as one text, and of its conflicting labels the toxic one
+    counts. A null text is empty. Without documents, every score is the prior.
     """
     if len(lexicons) + len(patterns) + TERM_KINDS * _LISTS_PER_KIND > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS - TERM_KINDS * _LISTS_PER_KIND} lexicons and patterns can vote")
@@ -76,22 +95,39 @@ def train_toxicity(
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
         sample = store(known.agg(F.expr("int(max(toxic)) AS label")).orderBy(F.xxhash64("doc_id")).limit(max_labels))
         texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-        texts = texts.join(F.broadcast(sample), "doc_id", "left").drop("doc_id").fillna({"label": UNKNOWN})
+        texts = texts.join(F.broadcast(sample), "doc_id", "left").drop("doc_id")
+        texts = _once_each(texts.fillna({"label": UNKNOWN, "text": ""}), store)
 
         given = {name: word_terms(words) for name, words in lexicons.items()}
-        voters = Voters(given | _mine_lexicons(texts.where(f"label <> {UNKNOWN}"), max_terms, store), patterns)
+        voters = Voters(given | _mine_lexicons(texts.where(f"label <> {UNKNOWN}"), store), patterns)
         votes, counts, their_labels = _vote_patterns(texts, voters)
         label_model = fit_label_model(votes, counts, their_labels)
 
         telling = _telling_terms(texts, lambda _, terms: label_model.posterior(voters.vote(terms)), store)
-        features = _strongest(telling.where("share >= 0.5 AND beats_chance"), max_terms)
-        vocabulary = np.union1d(features, voters.vocabulary())
-        examples = store(_examples(texts, voters, label_model, vocabulary))
-        weights, intercept = _fit_classifier(examples, len(vocabulary), counts.sum(), label_model.prior)
+        features = telling.where("share >= 0.5 AND beats_chance")
+        vocabulary = np.union1d(_strongest(features, max_terms), voters.vocabulary())
+        further, size = _further_features(features, vocabulary, store)
+        examples = store(_examples(texts, voters, label_model, vocabulary, further, store))
+        weights, intercept = _fit_classifier(examples, size, counts.sum(), label_model.prior)
+        if further is not None:
+            by_place = docs.sparkSession.createDataFrame(pa.table({"place": np.arange(size), "weight": weights}))
+            further = stored(further.join(by_place, "place").select("term", "weight"), "toxicity-weights")
     names = voters.names
     accuracies = dict(zip(names, label_model.accuracies(votes, counts).tolist()))
     dependencies = {name: names[parent] for name, parent in zip(names, label_model.parents) if parent >= 0}
-    return ToxicityModel(vocabulary, weights, intercept, accuracies, dependencies)
+    return ToxicityModel(vocabulary, weights[: len(vocabulary)], intercept, accuracies, dependencies, further)
+
+
+def _once_each(texts: DataFrame, store: Store) -> DataFrame:
+    """Each distinct ``text`` with its greatest ``label``. Only texts whose hash may repeat are shuffled."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    word, bit = F.expr(f"pmod(hash, {_SIEVE_BITS}) div 64"), F.expr("shiftleft(1L, int(hash & 63))")
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    bitmap = store(repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    marked = hashed.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    alone = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+    others = store(marked.where(~alone).groupBy("text").agg(F.max("label").alias("label")))
+    return marked.where(alone).select("text", "label").union(others)
 
 
 def _telling_terms(texts: DataFrame, belief: Callable[[pa.RecordBatch, Terms], np.ndarray], store: Store) -> DataFrame:
@@ -118,21 +154,23 @@ def _strongest(terms: DataFrame, limit: int) -> np.ndarray:
     return np.array([row.term for row in ranked.select("term").collect()], np.int64)
 
 
-def _mine_lexicons(labelled: DataFrame, limit: int, store: Store) -> dict[str, np.ndarray]:
+def _mine_lexicons(labelled: DataFrame, store: Store) -> dict[str, np.ndarray]:
     """Let each toxic document name its most telling term of each kind, and keep the terms named twice.
 
-    Harmless words that merely stand in many copies of one toxic document lose to the word that makes it toxic.
+    Harmless words that merely stand in near copies of one toxic document lose to the word that makes it toxic.
     """
     telling = _telling_terms(labelled, lambda chunk, _: chunk["label"].to_numpy(), store)
-    candidates = _strongest(telling.where("share >= 0.8"), limit)
 
-    def nominate(chunk: pa.RecordBatch) -> Columns:
-        owners, places = Terms(chunk["text"]).found_in(candidates)
-        _, best = np.unique(owners * TERM_KINDS + kind_of(candidates[places]), return_index=True)
-        return [candidates[places[best]]]
+    def spell_out(chunk: pa.RecordBatch) -> Columns:
+        owners, terms = Terms(chunk["text"]).distinct()
+        return chunk["key"].take(owners), terms, kind_of(terms)
 
-    named = map_texts(labelled.where("label = 1"), nominate, "term long", _CHUNK_BYTES).groupBy("term").count()
-    terms = candidates[np.isin(candidates, [row.term for row in named.where("count > 1").collect()])]
+    toxic = labelled.where("label = 1").select(digest("text").alias("key"), "text")
+    uses = map_texts(toxic, spell_out, "key binary, term long, kind long")
+    candidates = telling.where("share >= 0.8").selectExpr("term", "-round(evidence, 6) AS rank")
+    best = key_join(uses, candidates, ["term"]).groupBy("key", "kind").agg(F.expr("min(struct(rank, term)) AS best"))
+    named = best.groupBy("best").count().where("count > 1").select("best.*").toArrow()
+    terms = named.sort_by([("rank", "ascending"), ("term", "ascending")])["term"].to_numpy()
     return {
         f"mined_{kind}_{part}": terms[kind_of(terms) == kind][part::_LISTS_PER_KIND]
         for kind in range(TERM_KINDS)
@@ -153,17 +191,77 @@ def _vote_patterns(texts: DataFrame, voters: Voters) -> tuple[np.ndarray, np.nda
     return pattern[:, None] >> bits & 1, counts, labels
 
 
-def _examples(texts: DataFrame, voters: Voters, label_model: LabelModel, vocabulary: np.ndarray) -> DataFrame:
+def _further_features(features: DataFrame, vocabulary: np.ndarray, store: Store) -> tuple[DataFrame | None, int]:
+    """Each ``term`` outside the vocabulary with a ``place`` after it, if there is one, and the number of all places."""
+    held = features.sparkSession.createDataFrame(pa.table({"term": vocabulary}))
+    rest = features.select("term").join(F.broadcast(held), "term", "anti")
+    if not (number := rest.count()):
+        return None, len(vocabulary)
+    sliced = cut_into_slices(rest.withColumn("start", F.lit(len(vocabulary))), ["start"], ["term"])
+    ranked = fold_earlier(sliced, ["start"], ["term"], {"before": sum_of(F.lit(1))})
+    return store(ranked.selectExpr("term", "int(start + coalesce(before, 0)) AS place")), len(vocabulary) + number
+
+
+def _sieve(features: DataFrame) -> Callable[[Terms], tuple[np.ndarray, np.ndarray]]:
+    """A function like `Terms.distinct` that keeps every ``term`` of ``features``, and few others."""
+
+    def slots(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bits = (mix(terms.view(np.uint64)) % np.uint64(_SIEVE_BITS)).astype(np.int64)
+        return bits >> 6, 1 << (bits & 63)
+
+    marks = map_batches(
+        features.select("term"), lambda batches: (slots(b["term"].to_numpy()) for b in batches), "word long, bit long"
+    )
+    marked = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(_SIEVE_BITS // 64, np.int64)
+    bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    shared = features.sparkSession.sparkContext.broadcast(bitmap)
+
+    def sift(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        owners, distinct = terms.distinct()
+        words, bits = slots(distinct)
+        passed = shared.value[words] & bits != 0
+        return owners[passed], distinct[passed]
+
+    return sift
+
+
+def _joined_weights(texts: DataFrame, features: DataFrame) -> DataFrame:
+    """Per ``key``, the summed ``weight`` of the features in its text."""
+    sift = _sieve(features)
+
+    def spell_out(chunk: pa.RecordBatch) -> Columns:
+        owners, terms = sift(Terms(chunk["text"]))
+        return chunk["key"].take(owners), terms
+
+    uses = map_texts(texts, spell_out, "key binary, term long").distinct()
+    return key_join(uses, features, ["term"]).groupBy("key").agg(F.sum("weight").alias("weight"))
+
+
+def _examples(
+    texts: DataFrame,
+    voters: Voters,
+    label_model: LabelModel,
+    vocabulary: np.ndarray,
+    further: DataFrame | None,
+    store: Store,
+) -> DataFrame:
     """Each distinct set of features under both labels, weighted by its documents' posteriors."""
+    sift = (lambda _: np.zeros((2, 0), np.int64)) if further is None else _sieve(further)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
-        terms = Terms(chunk["text"])
-        owners, places = terms.found_in(vocabulary)
-        features = lists(places.astype(np.int32), np.searchsorted(owners, np.arange(len(chunk) + 1)))
-        return features, label_model.posterior(voters.vote(terms))
-
-    described = map_texts(texts, describe, "places array<int>, belief double", _CHUNK_BYTES)
-    sums = described.groupBy("places").agg(F.expr("sum(belief) AS toxic"), F.expr("sum(1 - belief) AS clean"))
+        terms, numbers = Terms(chunk["text"]), np.arange(len(chunk) + 1)
+        (owners, places), (holders, sifted) = terms.found_in(vocabulary), sift(terms)
+        features = lists(places.astype(np.int32), np.searchsorted(owners, numbers))
+        return features, lists(sifted, np.searchsorted(holders, numbers)), label_model.posterior(voters.vote(terms))
+
+    described = map_texts(texts, describe, "places array<int>, sifted array<long>, belief double", _CHUNK_BYTES)
+    sums = described.groupBy("places", "sifted").agg(F.expr("sum(belief) AS toxic"), F.expr("sum(1 - belief) AS clean"))
+    if further is not None:
+        sums = store(sums.withColumn("key", digest("places", "sifted")))
+        found = key_join(sums.selectExpr("key", "explode(sifted) AS term"), further, ["term"])
+        joined = found.groupBy("key").agg(F.expr("sort_array(collect_list(place)) AS joined"))
+        sums = sums.join(joined, "key", "left").withColumn("places", F.expr("places || coalesce(joined, array())"))
     return sums.selectExpr("places", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)")
 
 

@@ -74,6 +74,34 @@ def test_without_labels_it_learns_words_that_no_voter_knows(spark):
     assert 10 * plain < min(new, 0.5) <= 0.5 < known
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_a_long_toxic_document_in_hundreds_of_copies_hides_no_other_abuse(spark, exact):
+    rng = random.Random(11)
+    long = " ".join("".join(rng.choices("cfhjpqwxy", k=9)) for _ in range(3000)) + " idiot"
+    docs = [Doc(n, prose(rng, 60) + (f" zgrak{prose(rng, 1)}" if n % 8 == 0 else "")) for n in range(1600)]
+    copies = [Doc(2000 + n, long if exact else f"{long} {n % 3}") for n in range(300)]
+    labels = [(n, int(n % 8 == 0)) for n in range(800)] + [(doc.doc_id, 1) for doc in copies]
+    model = train_toxicity(documents(spark, docs + copies), labels_of(spark, labels))
+    rows = results(model.score(documents(spark, docs[800:])))
+    assert {row.doc_id for row in rows if row.score >= 0.5} == set(range(800, 1600, 8))
+
+
+def test_scores_do_not_depend_on_how_many_terms_are_broadcast(spark):
+    rng = random.Random(12)
+    abuse = ["zgrak", "wompf", "idiot stupid", "zgrak vorlak", "wompf quixx", "idiot stupid jyxxo"]
+    texts = [f"{prose(rng, 30)} {'' if n % 5 else rng.choice(abuse[: 3 if n < 300 else 6])}" for n in range(900)]
+    docs = [Doc(n, text) for n, text in enumerate(texts + texts[-50:])] + odd_docs(100)
+    given, labels = documents(spark, docs, "score"), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    joined, broadcast = train_toxicity(given, labels, max_terms=1), train_toxicity(given, labels)
+    scores = [
+        [row.score for row in sorted(results(model.score(given)), key=lambda row: row.text or "")]
+        for model in (joined, broadcast)
+    ]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-4)
+    assert broadcast.further is None
+    assert len(joined.terms) + joined.further.count() == len(broadcast.terms)
+
+
 def test_an_empty_table(spark):
     model = train_toxicity(documents(spark, []), labels_of(spark, []))
     assert results(model.score(documents(spark, []))) == []
