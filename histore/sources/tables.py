@@ -161,17 +161,6 @@ class Table:
         if state.number and not state.obsolete:
             self._commit(replace(state, position=None, obsolete=True), state.parts)
 
-    def rewind(self, before: Position) -> None:
-        """Return to the last state short of that position, or to an empty table if there was none."""
-        latest = state = self._latest()
-        while state.position is not None and state.position >= before:
-            empty = Commit(0, state.columns, [], state.partition_by)
-            state = self._record(state.number - 1) if state.number > 1 else empty
-        if expired := [part.folder for part in state.parts if not self._files.exists(self._path_of(part))]:
-            raise FileNotFoundError(f"{self.path} cannot return to before {before}: {expired[0]} has been expired")
-        if state is not latest:
-            self._commit(replace(state, number=latest.number), state.parts)
-
     def compact(self, below_rows: int = 5_000_000) -> None:
         """Rewrite each partition's small parts into one. Rows and position stay the same."""
         state = self._latest()

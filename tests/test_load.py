@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import shutil
 from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, date, timedelta
@@ -153,6 +154,21 @@ def test_withdrawing_a_run_equals_never_having_loaded_it(spark, tables, archive,
         assert counts == [len(old), len(new), len(old.keys() - new.keys()), len(new.keys() - old.keys()), changed]
 
 
+@pytest.mark.parametrize("bad", [3, 0])
+def test_a_withdrawal_needs_neither_expired_folders_nor_earlier_snapshots(spark, tables, archive, tmp_path, bad):
+    runs, warehouse, expected = archive.runs(), Warehouse(spark, str(tmp_path / "stored")), Warehouse.temporary(spark)
+    load_warehouse(archive.without({runs[bad]}), expected, runs[:bad] + runs[bad + 1 :])
+    for batch in (runs[:1], runs[1:]):
+        load_warehouse(archive, warehouse, batch)
+    for name in CORE_TABLES:
+        for path in warehouse.table(name).unused_paths():
+            shutil.rmtree(path)
+
+    later = {name: [row for row in tables[name] if row["run_ts"] > runs[bad]] for name in SNAPSHOT_TABLES}
+    withdraw_run(Archive(spark, write_archive(tmp_path / "later", **later)), warehouse, runs[bad])
+    assert_same_tables(warehouse, expected)
+
+
 def test_a_withdrawn_master_edition_does_not_hold_for_the_next_run(spark, tmp_path):
     people = [customer(T1, 1), customer(T3, 2)]
     editions = [entry(T1, "2", "GOOD"), entry(T2, "2", "BAD")]

@@ -105,17 +105,6 @@ def test_a_merge_rewrites_only_the_partitions_concerned(spark, tmp_path, rows):
         Table(spark, table.path).merge(rows((1, "new")), ["id"])
 
 
-def test_rewinding_returns_to_the_last_state_short_of_a_position(table, rows):
-    for position in (1, 2, 4):
-        table.merge(rows((0, str(position)), (position, "a")), ["id"], position)
-    table.rewind(3)
-    table.rewind(3)
-    assert (table.position, listed(table.read())) == (2, [(0, "2"), (1, "a"), (2, "a")])
-    table.append(rows((5, "a")), 5)
-    table.rewind(1)
-    assert (table.position, table.read().dtypes, table.row_count) == (None, rows().dtypes, 0)
-
-
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, table, rows):
     table.append(rows((1, "a")), 1)
     dying = spark.range(0, 8, 1, 8).selectExpr("id", "IF(id = 7, raise_error('lost'), 'b') AS value")
