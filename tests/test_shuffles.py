@@ -17,6 +17,7 @@ from histore.plans.load import load_warehouse
 from histore.plans.model import Increment
 from histore.plans.warehouse import Warehouse
 from histore.sources.snapshots import Archive
+from histore.sources.tables import Table
 from tests.compare import bag, listed
 
 
@@ -99,3 +100,13 @@ def test_histories_are_not_shuffled_for_more_keys_than_spark_would_broadcast(loa
 
 def test_the_fact_is_built_and_merged_on_bytes(load):
     assert text_hashes(*load.writes_of("fct_sales")) == set()
+
+
+def test_a_merge_copies_the_other_rows_of_a_partition_without_a_shuffle(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "'all'")
+    table.replace(spark.range(100).selectExpr("id", "'old' AS value"))
+    writes = record_writes(monkeypatch)
+    table.merge(spark.range(1).selectExpr("id", "'new' AS value"), ["id"])
+    assert sum("partition" in rows.columns and not shuffles(rows) for rows in writes) == 1
+    assert listed(table.read().groupBy("_metadata.file_path").count(), "count") == [(1,), (99,)]
+    assert listed(table.read()) == [(0, "new"), *((key, "old") for key in range(1, 100))]
