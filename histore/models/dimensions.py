@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import HashKey, with_hash_keys
+from histore.functions.packing import packed, short_sql, shortened, unpacked
 from histore.functions.times import OPEN_END_DATE
 from histore.models.staging import CUSTOMER_CONTACT, CUSTOMER_CORE
 from histore.operators.runs import later_than
@@ -50,18 +51,20 @@ def products(measures: DataFrame, lnk_order_lineitem: DataFrame, hub_product: Da
     Lines are aggregated before the hub is joined, so a best seller is one row by then.
     """
     line = "l_order_lineitem_pk"
-    latest = latest_per_key(measures.selectExpr(line, "load_ts", "extended_price"), [line])
+    latest = latest_per_key(shortened(measures, line).selectExpr(line, "load_ts", "extended_price"), [line])
+    product = f"{short_sql('h_product_pk')} AS _product"
     prices = (
-        latest.join(lnk_order_lineitem.selectExpr(line, "h_product_pk"), line)
-        .groupBy("h_product_pk")
+        latest.join(shortened(lnk_order_lineitem, line).selectExpr(line, product), line)
+        .groupBy("_product")
         .agg(
             F.expr("min(extended_price) AS min_price"),
             F.expr("max(extended_price) AS max_price"),
             F.expr("CAST(sum(extended_price) AS DOUBLE) / nullif(count(extended_price), 0) AS avg_price"),
         )
     )
-    named = prices.join(hub_product.selectExpr("h_product_pk", "bk_part_id AS part_id"), "h_product_pk")
-    return with_hash_keys(named, PRODUCT_KEY)
+    hub = packed(hub_product.selectExpr(product, "h_product_pk", "bk_part_id AS part_id"), "h_product_pk")
+    named = unpacked(prices.join(hub, "_product"), "h_product_pk")
+    return with_hash_keys(named.select("h_product_pk", *prices.columns[1:], "part_id"), PRODUCT_KEY)
 
 
 def customer_histories(core: DataFrame, contact: DataFrame, master: DataFrame) -> dict[str, DataFrame]:

@@ -110,3 +110,7 @@ def test_a_merge_copies_the_other_rows_of_a_partition_without_a_shuffle(spark, t
     assert sum("partition" in rows.columns and not shuffles(rows) for rows in writes) == 1
     assert listed(table.read().groupBy("_metadata.file_path").count(), "count") == [(1,), (99,)]
     assert listed(table.read()) == [(0, "new"), *((key, "old") for key in range(1, 100))]
+
+
+def test_product_prices_are_gathered_on_bytes(load):
+    assert text_hashes(*load.writes_of("dim_product")) == set()
