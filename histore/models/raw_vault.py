@@ -20,7 +20,7 @@ HUB_PRODUCT = Hub(PRODUCT)
 LNK_ORDER_CUSTOMER = Link(ORDER_CUSTOMER, ends=(ORDER, CUSTOMER))
 LNK_ORDER_LINEITEM = Link(ORDER_LINE, ends=(ORDER, PRODUCT))
 
-SAT_CUSTOMER_CORE = Satellite(CUSTOMER, CUSTOMER_CORE, hashdiff="hd_customer_core")
-SAT_CUSTOMER_CONTACT = Satellite(CUSTOMER, CUSTOMER_CONTACT, hashdiff="hd_customer_contact")
-SAT_ORDER_CORE = Satellite(ORDER, ORDER_CORE, mark=DateMark("order_date", EARLIEST_ORDER_DATE))
-SAT_LINE_MEASURES = Satellite(ORDER_LINE, LINE_MEASURES, mark=DateMark("ship_date", EARLIEST_SHIP_DATE))
+SAT_CUSTOMER_CORE = Satellite(CUSTOMER, CUSTOMER_CORE, hashdiff="hd_customer_core", rehash=True)
+SAT_CUSTOMER_CONTACT = Satellite(CUSTOMER, CUSTOMER_CONTACT, hashdiff="hd_customer_contact", rehash=True)
+SAT_ORDER_CORE = Satellite(ORDER, ORDER_CORE, mark=DateMark("order_date", EARLIEST_ORDER_DATE), rehash=True)
+SAT_LINE_MEASURES = Satellite(ORDER_LINE, LINE_MEASURES, mark=DateMark("ship_date", EARLIEST_SHIP_DATE), rehash=True)

@@ -32,7 +32,8 @@ class _DyingWarehouse(Warehouse):
     def __init__(self, healthy: Warehouse, dying: Collection[str]):
         super().__init__(healthy.spark, healthy.location)
         for name in dying:
-            self._tables[name] = _DyingTable(healthy.spark, healthy.table(name).path, MODELS[name].partition_by)
+            table = healthy.table(name)
+            self._tables[name] = _DyingTable(healthy.spark, table.path, table.partition_by, table.hashes)
 
 
 def interrupt_load(source: Source, warehouse: Warehouse, load_ts: datetime, during: Collection[str]) -> None:

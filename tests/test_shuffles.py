@@ -114,3 +114,8 @@ def test_a_merge_copies_the_other_rows_of_a_partition_without_a_shuffle(spark, t
 
 def test_product_prices_are_gathered_on_bytes(load):
     assert text_hashes(*load.writes_of("dim_product")) == set()
+
+
+@pytest.mark.parametrize("name", ["sat_customer_contact", "sat_order_core", "sat_order_lineitem_measures"])
+def test_satellites_find_changes_on_bytes(load, name):
+    assert text_hashes(*load.writes_of(name)) == set()
