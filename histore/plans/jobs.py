@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from histore.functions.hashing import hash_sql
 from histore.functions.literals import literal_table
+from histore.functions.packing import short_sql, shortened
 from histore.functions.times import OPEN_END, moment_sql
 from histore.models import raw_vault, staging
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE
@@ -95,16 +97,20 @@ def live_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_outcomes(staged: DataFrame, versions: DataFrame, satellite: Satellite) -> DataFrame:
     """For each key of one loaded run: whether it was new, changed, unchanged, or shut out by the date mark."""
-    key = F.col(satellite.key.name).alias("hash_key")
-    offered = staged.groupBy(key, "load_ts", F.col(satellite.hashdiff).alias("offered")).count()
-    kept = versions.groupBy(key).agg(F.expr("max(struct(load_ts, hashdiff)) AS latest"), F.expr("count(*) AS versions"))
+    key = satellite.key
+    offered = staged.groupBy(*key.parts, "load_ts", F.expr(f"{short_sql(satellite.hashdiff)} AS offered")).count()
+    kept = (
+        shortened(versions, key.name, "hashdiff")
+        .groupBy(key.name)
+        .agg(F.expr("max(struct(load_ts, hashdiff)) AS latest"), F.expr("count(*) AS versions"))
+    )
     per_key = (
-        key_join(offered, kept, ["hash_key"], "left")
-        .groupBy("hash_key", "load_ts", F.expr("latest.load_ts AS version_ts"), "versions")
+        key_join(shortened(offered.selectExpr("*", key.sql), key.name), kept, [key.name], "left")
+        .groupBy(*key.parts, "load_ts", F.expr("latest.load_ts AS version_ts"), "versions")
         .agg(F.expr("sum(count) AS staged_rows"), F.expr("bool_or(offered = latest.hashdiff) AS is_stored"))
     )
     return per_key.selectExpr(
-        "hash_key",
+        f"{hash_sql(*key.parts)} AS hash_key",
         "load_ts",
         "staged_rows",
         "version_ts",

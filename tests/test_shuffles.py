@@ -13,6 +13,7 @@ from histore.functions.hashing import NULL_KEY_HASH
 from histore.functions.packing import packed, unpacked
 from histore.operators import key_filter
 from histore.plans.catalog import MODELS
+from histore.plans.jobs import RAW_SATELLITES, staged_outcomes
 from histore.plans.load import load_warehouse
 from histore.plans.model import Increment
 from histore.plans.warehouse import Warehouse
@@ -123,3 +124,9 @@ def test_satellites_find_changes_on_bytes(load, name):
 
 def test_the_star_is_joined_on_bytes(load):
     assert text_hashes(load.warehouse.sales()) == set()
+
+
+def test_staged_keys_meet_their_versions_on_bytes(load):
+    for name, satellite in RAW_SATELLITES.items():
+        staged = load.warehouse.spark.table(*MODELS[name].inputs)
+        assert text_hashes(staged_outcomes(staged, load.warehouse.read(name), satellite)) == set()
