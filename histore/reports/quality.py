@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import HashKey, fingerprint_sql, hash_sql
+from histore.functions.packing import packed
 from histore.models.keys import CUSTOMER, ORDER, ORDER_LINE, PRODUCT
 from histore.models.raw_vault import SAT_CUSTOMER_CONTACT, SAT_CUSTOMER_CORE, SAT_ORDER_CORE
 from histore.models.virtual import VirtualVault
@@ -177,10 +178,12 @@ def dq_vault_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def interval_integrity(warehouse: Warehouse, tables: Iterable[str] = tuple(INTERVALS)) -> DataFrame:
     """One row of `interval_faults` for each of the stored versioned tables."""
-    return union_all(
-        interval_faults(warehouse.read(name), *INTERVALS[name]).selectExpr(f"'{name}' AS table_name", "*")
-        for name in tables
-    )
+
+    def faults(name: str) -> DataFrame:
+        key, start, end = INTERVALS[name]
+        return interval_faults(packed(warehouse.read(name), *key), key, start, end)
+
+    return union_all(faults(name).selectExpr(f"'{name}' AS table_name", "*") for name in tables)
 
 
 def dq_interval_integrity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from histore.plans.jobs import RAW_SATELLITES, staged_outcomes
 from histore.plans.load import load_warehouse
 from histore.plans.model import Increment
 from histore.plans.warehouse import Warehouse
+from histore.reports.quality import interval_integrity
 from histore.sources.snapshots import Archive
 from histore.sources.tables import Table
 from tests.compare import bag, listed
@@ -130,3 +131,7 @@ def test_staged_keys_meet_their_versions_on_bytes(load):
     for name, satellite in RAW_SATELLITES.items():
         staged = load.warehouse.spark.table(*MODELS[name].inputs)
         assert text_hashes(staged_outcomes(staged, load.warehouse.read(name), satellite)) == set()
+
+
+def test_intervals_are_checked_on_bytes(load):
+    assert text_hashes(interval_integrity(load.warehouse)) == set()
