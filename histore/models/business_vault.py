@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import NULL_KEY_HASH, hash_sql
+from histore.functions.packing import packed, short_sql, shortened, unpacked
 from histore.functions.text import typed_key
 from histore.functions.times import OPEN_END, moment_sql
 from histore.models.keys import record_source
@@ -19,6 +20,7 @@ from histore.operators.temporal import greatest_per_key, timeline, to_intervals
 
 # What a customer gets where the master list is silent, as SQL.
 MASTER_DEFAULTS = {"segment": "'UNKNOWN'", "vip_flag": "false", "manager_id": "-1"}
+_MASTER_HASHDIFF = hash_sql(*MASTER_DEFAULTS, "record_source")
 
 
 def customer_master_versions(
@@ -50,8 +52,10 @@ def customer_master_versions(
         .join(F.broadcast(few_per_run), "hub_load_ts")
     )
     entries = _one_entry_per_customer(not_before(master, "load_ts", in_force(editions, previous_run)))
-    states = _with_master_state(examined.join(entries, ["customer_id", "edition"], "left"))
-    return never_seen_states(states, ["h_customer_pk"], stored).selectExpr("*", "load_ts AS effective_from")
+    states = _with_master_state(packed(examined, "h_customer_pk").join(entries, ["customer_id", "edition"], "left"))
+    seen = None if stored is None else shortened(packed(stored, "h_customer_pk"), "hashdiff")
+    unseen = never_seen_states(states, ["h_customer_pk"], seen).withColumn("hashdiff", F.expr(_MASTER_HASHDIFF))
+    return unpacked(unseen, "h_customer_pk").selectExpr("*", "load_ts AS effective_from")
 
 
 def _with_master_state(rows: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def _with_master_state(rows: DataFrame) -> DataFrame:
         *others,
         *(f"coalesce({column}, {default}) AS {column}" for column, default in MASTER_DEFAULTS.items()),
         f"'{record_source('seed', 'CUSTOMER_MASTER')}' AS record_source",
-    ).selectExpr("*", f"{hash_sql(*MASTER_DEFAULTS, 'record_source')} AS hashdiff")
+    ).selectExpr("*", f"{short_sql(_MASTER_HASHDIFF)} AS hashdiff")
 
 
 def _one_entry_per_customer(master: DataFrame) -> DataFrame:

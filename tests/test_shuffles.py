@@ -135,3 +135,7 @@ def test_staged_keys_meet_their_versions_on_bytes(load):
 
 def test_intervals_are_checked_on_bytes(load):
     assert text_hashes(interval_integrity(load.warehouse)) == set()
+
+
+def test_master_states_are_compared_on_bytes(load):
+    assert text_hashes(*load.writes_of("bv_customer_master_sat")) == set()
