@@ -91,9 +91,9 @@ def pit_customer(
     core: DataFrame, contact: DataFrame, master: DataFrame, after: datetime | None = None
 ) -> DataFrame:
     """For each moment later than ``after`` at which a customer changed, the three versions in force."""
-    satellites = {"core": core, "contact": contact, "master": master}
-    load_times = {name: rows.selectExpr("h_customer_pk", "load_ts") for name, rows in satellites.items()}
-    return later_than(timeline(load_times, ["h_customer_pk"]), "as_of_ts", after).selectExpr(
+    key, satellites = "h_customer_pk", {"core": core, "contact": contact, "master": master}
+    load_times = {name: packed(rows.selectExpr(key, "load_ts"), key) for name, rows in satellites.items()}
+    return later_than(unpacked(timeline(load_times, [key]), key), "as_of_ts", after).selectExpr(
         "h_customer_pk AS hk_customer",
         "as_of_ts",
         *(f"{name}.load_ts AS {name}_load_ts" for name in satellites),

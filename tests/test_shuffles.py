@@ -144,3 +144,7 @@ def test_master_states_are_compared_on_bytes(load):
 @pytest.mark.parametrize("name", ["hub_order", "lnk_order_customer", "lnk_order_lineitem"])
 def test_registers_find_new_keys_on_bytes(load, name):
     assert text_hashes(*load.writes_of(name)) == set()
+
+
+def test_customer_moments_are_indexed_on_bytes(load):
+    assert text_hashes(*load.writes_of("pit_customer")) == set()
