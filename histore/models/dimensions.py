@@ -98,11 +98,12 @@ def customer_versions(core: DataFrame, contact: DataFrame, master: DataFrame) ->
     ``load_ts`` is the time of the customer's last change.
     """
     customer = ["h_customer_pk"]
-    states = timeline(customer_histories(core, contact, master), customer)
+    states = timeline(customer_histories(*(packed(rows, *customer) for rows in (core, contact, master))), customer)
     daily = states.where("CAST(as_of_ts AS DATE) IS DISTINCT FROM CAST(until_ts AS DATE)").selectExpr(
         *customer,
         "CAST(as_of_ts AS DATE) AS valid_from",
         *CUSTOMER_ATTRIBUTES,
         f"max(as_of_ts) {over(customer)} AS load_ts",
     )
-    return with_hash_keys(to_intervals(daily, customer, "valid_from", "valid_to", OPEN_END_DATE), CUSTOMER_KEY)
+    versions = to_intervals(daily, customer, "valid_from", "valid_to", OPEN_END_DATE)
+    return with_hash_keys(unpacked(versions, *customer), CUSTOMER_KEY)

@@ -148,3 +148,7 @@ def test_registers_find_new_keys_on_bytes(load, name):
 
 def test_customer_moments_are_indexed_on_bytes(load):
     assert text_hashes(*load.writes_of("pit_customer")) == set()
+
+
+def test_customer_versions_are_built_on_bytes(load):
+    assert text_hashes(*load.writes_of("dim_customer")) == set()
