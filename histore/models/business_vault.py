@@ -82,8 +82,9 @@ def status_intervals(
     """
     owner = ["h_order_pk", "record_source"]
     versions = sat_order_core.selectExpr(*owner, "order_status", "load_ts AS effective_from", "load_ts")
-    linked = versions.join(lnk_order_customer.select(*owner).distinct(), owner, "semi")
-    intervals = to_intervals(linked, owner, "effective_from", "effective_to", OPEN_END)
+    links = packed(lnk_order_customer.select(*owner), "h_order_pk").distinct()
+    linked = packed(versions, "h_order_pk").join(links, owner, "semi")
+    intervals = unpacked(to_intervals(linked, owner, "effective_from", "effective_to", OPEN_END), "h_order_pk")
     return later_than(intervals, "IF(is_current, effective_from, effective_to)", after)
 
 

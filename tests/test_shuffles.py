@@ -152,3 +152,7 @@ def test_customer_moments_are_indexed_on_bytes(load):
 
 def test_customer_versions_are_built_on_bytes(load):
     assert text_hashes(*load.writes_of("dim_customer")) == set()
+
+
+def test_status_intervals_are_built_on_bytes(load):
+    assert text_hashes(*load.writes_of("eff_sat_order_status")) == set()
