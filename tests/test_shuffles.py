@@ -156,3 +156,7 @@ def test_customer_versions_are_built_on_bytes(load):
 
 def test_status_intervals_are_built_on_bytes(load):
     assert text_hashes(*load.writes_of("eff_sat_order_status")) == set()
+
+
+def test_no_write_of_a_whole_load_shuffles_a_hash_as_text(load):
+    assert text_hashes(*load.writes) == set()
