@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histore.functions.hashing import HashKey, hash_sql
+
 SHORT_BYTES = 16
 
 
@@ -29,3 +31,19 @@ def unpacked(rows: DataFrame, *hashes: str) -> DataFrame:
     unpack = "IF(length({0}) = 32, lower(hex({0})), string(substr({0}, 34)))"
     names = [name for name, data_type in rows.dtypes if name in hashes and data_type == "binary"]
     return rows.withColumns({name: F.expr(unpack.format(name)) for name in names}) if names else rows
+
+
+def elided(rows: DataFrame, *keys: HashKey) -> DataFrame:
+    """Empty the key columns wherever they are the hash of their parts. Any other value is marked and kept."""
+    for key in keys:
+        rest = f"IF({key.name} = {hash_sql(*key.parts)}, '', '!' || {key.name})"
+        rows = rows.withColumn(key.name, F.expr(f"binary({rest})"))
+    return rows
+
+
+def restored(rows: DataFrame, *keys: HashKey) -> DataFrame:
+    """Give `elided` key columns their values back."""
+    for key in keys:
+        value = f"IF(length({key.name}) = 0, {hash_sql(*key.parts)}, string(substr({key.name}, 2)))"
+        rows = rows.withColumn(key.name, F.expr(value))
+    return rows

@@ -221,6 +221,7 @@ def dim_date(increment: Increment, orders: DataFrame) -> DataFrame:
     write=Write.MERGE_VERSIONS,
     partition_by=_by_state_and_month("is_current", "order_date_key", "valid_to"),
     hashes=sales.HASHES,
+    derived=(dimensions.PRODUCT_KEY,),
     parents={"customer_key": "dim_customer", "product_key": "dim_product", "order_date_key": "dim_date"},
 )
 def fct_sales(

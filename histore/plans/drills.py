@@ -33,7 +33,7 @@ class _DyingWarehouse(Warehouse):
         super().__init__(healthy.spark, healthy.location)
         for name in dying:
             table = healthy.table(name)
-            self._tables[name] = _DyingTable(healthy.spark, table.path, table.partition_by, table.hashes)
+            self._tables[name] = _DyingTable(healthy.spark, table.path, table.partition_by, table.hashes, table.derived)
 
 
 def interrupt_load(source: Source, warehouse: Warehouse, load_ts: datetime, during: Collection[str]) -> None:

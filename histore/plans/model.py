@@ -10,6 +10,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histore.functions.hashing import HashKey
 from histore.functions.times import moment_sql
 from histore.operators.key_filter import key_filter, passing
 from histore.operators.runs import later_than
@@ -81,7 +82,7 @@ class Model:
     ``parents`` names, per column, the table whose key it refers to. ``surrogate`` is a second unique key.
     ``open_rows`` is the SQL condition for the rows that a later `Write.MERGE` may still replace, and
     ``partition_by`` names the partition of a row, so that a merge can leave the others alone. A merge shuffles
-    the columns in ``hashes`` as bytes.
+    the columns in ``hashes`` as bytes. ``derived`` are the keys that follow from the table's other columns.
     """
 
     name: str
@@ -97,6 +98,7 @@ class Model:
     partition_by: str | None = None
     optional: bool = False
     hashes: tuple[str, ...] = ()
+    derived: tuple[HashKey, ...] = ()
 
     @property
     def unique_keys(self) -> list[tuple[str, ...]]:

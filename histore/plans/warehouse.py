@@ -30,7 +30,7 @@ class Warehouse:
         """A table by name. Only tables outside the catalog need their ``layer``."""
         if name not in self._tables:
             path = f"{self.location}/{layer or MODELS[name].layer}/{name}"
-            layout = (MODELS[name].partition_by, MODELS[name].hashes) if name in MODELS else ()
+            layout = (MODELS[name].partition_by, MODELS[name].hashes, MODELS[name].derived) if name in MODELS else ()
             self._tables[name] = Table(self.spark, path, *layout)
         return self._tables[name]
 

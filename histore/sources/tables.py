@@ -20,7 +20,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from histore.functions.packing import packed, unpacked
+from histore.functions.hashing import HashKey
+from histore.functions.packing import elided, packed, restored, unpacked
 from histore.operators.checks import repeated_keys
 from histore.operators.joins import key_join
 from histore.operators.key_filter import held_back, key_filter, passing
@@ -85,14 +86,22 @@ class Table:
     the commit record, so they must be few: months or days, not keys.
 
     The text columns in ``hashes`` are shuffled `packed`, and that is how a `Revision` sees them. They have no part
-    in ``partition_by``.
+    in ``partition_by``. ``derived`` keys follow from other columns, and are `elided` while partitions are gathered.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, hashes: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        hashes: Sequence[str] = (),
+        derived: Sequence[HashKey] = (),
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.hashes = hashes
+        self.derived = derived
         self._files = Files(spark, path)
         self._seen = Commit(number=0, columns={}, parts=[])
 
@@ -243,7 +252,9 @@ class Table:
             return [Part(folder, size)] if (size := counter.get["rows"]) else []
         named = rows.withColumn("partition", F.expr(self.partition_by))
         if not gathered:
-            named = unpacked(packed(named, *self.hashes).hint("rebalance", "partition"), *self.hashes)
+            hashes = sorted(set(self.hashes) - {key.name for key in self.derived})
+            narrow = packed(elided(named, *self.derived), *hashes).hint("rebalance", "partition")
+            named = restored(unpacked(narrow, *hashes), *self.derived)
         named.write.options(**_PARQUET_OPTIONS).partitionBy("partition").parquet(path)
         sizes = self.spark.read.schema(named.schema).parquet(path).groupBy("partition").count().collect()
         return [Part(f"{folder}/partition={name}", size, name) for name, size in sorted(sizes)]

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from histore.functions.hashing import NULL_KEY_HASH
-from histore.functions.packing import packed, unpacked
+from histore.functions.hashing import NULL_KEY_HASH, HashKey
+from histore.functions.packing import elided, packed, unpacked
 from histore.operators import key_filter
 from histore.plans.catalog import MODELS
 from histore.plans.jobs import RAW_SATELLITES, staged_outcomes
@@ -160,3 +160,15 @@ def test_status_intervals_are_built_on_bytes(load):
 
 def test_no_write_of_a_whole_load_shuffles_a_hash_as_text(load):
     assert text_hashes(*load.writes) == set()
+
+
+def test_the_facts_product_key_takes_no_bytes_on_the_way_to_its_partition(load):
+    table = load.warehouse.table("fct_sales")
+    assert listed(elided(table.read(), *table.derived), "max(length(product_key))") == [(0,)]
+
+
+def test_a_key_that_does_not_follow_from_its_parts_is_stored_as_given(spark, tmp_path):
+    rows = spark.createDataFrame([("", key) for key in (NULL_KEY_HASH, "other", "!", "", None)], "id string, k string")
+    table = Table(spark, str(tmp_path), "'all'", ["id", "k"], [HashKey("k", ("id",))])
+    table.replace(rows)
+    assert bag(table.read()) == bag(rows)
