@@ -13,6 +13,7 @@ from histore.functions.hashing import HashKey, hash_sql, with_hash_keys
 from histore.functions.packing import shortened
 from histore.functions.times import moment_sql
 from histore.operators.joins import key_join
+from histore.operators.key_filter import key_filter, passing
 from histore.operators.runs import high_water_mark
 from histore.operators.slices import cut_into_slices, fold_earlier, max_of
 from histore.operators.temporal import changes_only, greatest_per_key, latest_per_key, over
@@ -100,6 +101,9 @@ class Satellite:
                 candidates = changes_only(candidates, [*self.key.parts, "record_source"], ["load_ts"], "hashdiff")
             return self._as_versions(candidates)
         owner = [self.key.name, "record_source"]
+        if self.mark:
+            offered = key_filter(admitted.selectExpr(self.key.sql), [self.key.name])
+            stored = passing(stored, offered, [self.key.name])
         latest = self._latest(self._narrow(shortened(stored, self.key.name)))
         compared = shortened(with_hash_keys(candidates, self.key), self.key.name).join(latest, owner, "left")
         before = "_latest" if len(runs) == 1 else f"coalesce(lag(hashdiff) {over(owner, 'load_ts')}, _latest)"

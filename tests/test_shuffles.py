@@ -20,7 +20,7 @@ from histore.plans.warehouse import Warehouse
 from histore.reports.quality import interval_integrity
 from histore.sources.snapshots import Archive
 from histore.sources.tables import Table
-from tests.compare import bag, listed
+from tests.compare import bag, final_plan, listed
 
 
 def shuffles(rows):
@@ -172,3 +172,9 @@ def test_a_key_that_does_not_follow_from_its_parts_is_stored_as_given(spark, tmp
     table = Table(spark, str(tmp_path), "'all'", ["id", "k"], [HashKey("k", ("id",))])
     table.replace(rows)
     assert bag(table.read()) == bag(rows)
+
+
+def test_a_marked_satellite_filters_its_stored_versions_before_their_shuffle(load):
+    staged, stored = load.warehouse.spark.table("stg_orders"), load.warehouse.read("sat_order_core")
+    plan = final_plan(RAW_SATELLITES["sat_order_core"].changes(staged, stored, load.runs[-1:]))
+    assert re.search(r"_latest_ts[^\n]* 1, Partial.*BroadcastHashJoin [^\n]*_word[^\n]*LeftSemi", plan, re.DOTALL)
