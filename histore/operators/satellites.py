@@ -18,6 +18,9 @@ from histore.operators.runs import high_water_mark
 from histore.operators.slices import cut_into_slices, fold_earlier, max_of
 from histore.operators.temporal import changes_only, greatest_per_key, latest_per_key, over
 
+# About how many rows one task sorts when whole snapshots are backfilled.
+ROWS_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class DateMark:
@@ -95,7 +98,8 @@ class Satellite:
 
     def changes(self, admitted: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
         """The admitted rows, one per key and run, whose hashdiff differs from the key's version before."""
-        candidates = self._one_per_run(admitted)
+        backfill = self.mark is None and len(runs) != 1
+        candidates = self._one_per_run(admitted, admitted.count() // ROWS_PER_TASK + 1 if backfill else 1)
         if stored is None:
             if len(runs) != 1:
                 candidates = changes_only(candidates, [*self.key.parts, "record_source"], ["load_ts"], "hashdiff")
@@ -167,11 +171,21 @@ class Satellite:
         uncontested = dict(their_rows.groupBy("load_ts").agg(unanimous).collect())
         return [(offer.load_ts, offer.day, uncontested.get(offer.load_ts, False)) for offer in offers]
 
-    def _one_per_run(self, staged: DataFrame) -> DataFrame:
-        """Settle conflicts within a run: the greatest hashdiff wins, then the greatest attributes."""
+    def _one_per_run(self, staged: DataFrame, tasks: int = 1) -> DataFrame:
+        """Settle conflicts within a run: the greatest hashdiff wins, then the greatest attributes.
+
+        Rows for several ``tasks`` are dealt out unsorted, since one split of a file can hold many millions. They are
+        first settled per split that they came from, so that a hot key does not gather in one task.
+        """
         owner = [*self.key.parts, "record_source", "load_ts"]
         rows = self._narrow(staged.selectExpr(*owner, *self.attributes, f"{self.hashdiff} AS hashdiff"))
-        return greatest_per_key(rows, owner, ["hashdiff", *self.attributes])
+        precedence = ["hashdiff", *self.attributes]
+        if tasks > 1:
+            tasks = max(tasks, staged.sparkSession.sparkContext.defaultParallelism)
+            dealt = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *self.key.parts, "_split")
+            settled = greatest_per_key(dealt, [*owner, "_split"], precedence).drop("_split")
+            rows = settled.repartition(tasks, *self.key.parts)
+        return greatest_per_key(rows, owner, precedence)
 
 
 def never_seen_states(candidates: DataFrame, key: Sequence[str], stored: DataFrame | None) -> DataFrame:

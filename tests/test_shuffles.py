@@ -8,10 +8,11 @@ from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from histore.functions.hashing import NULL_KEY_HASH, HashKey
 from histore.functions.packing import elided, packed, unpacked
-from histore.operators import key_filter
+from histore.operators import key_filter, satellites
 from histore.plans.catalog import MODELS
 from histore.plans.jobs import RAW_SATELLITES, staged_outcomes
 from histore.plans.load import load_warehouse
@@ -178,3 +179,19 @@ def test_a_marked_satellite_filters_its_stored_versions_before_their_shuffle(loa
     staged, stored = load.warehouse.spark.table("stg_orders"), load.warehouse.read("sat_order_core")
     plan = final_plan(RAW_SATELLITES["sat_order_core"].changes(staged, stored, load.runs[-1:]))
     assert re.search(r"_latest_ts[^\n]* 1, Partial.*BroadcastHashJoin [^\n]*_word[^\n]*LeftSemi", plan, re.DOTALL)
+
+
+def test_a_backfill_takes_more_tasks_for_more_rows_and_finds_the_same_versions(spark, monkeypatch):
+    staged = spark.range(0, 30_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, NULL, id div 10) AS k",
+        "id % 4 AS load_ts",
+        "id % 7 AS value",
+        "'S' AS record_source",
+        "sha2(value || '|S', 256) AS hashdiff",
+    )
+    key = HashKey("hash_key", ("k",))
+    expected = bag(satellites.Satellite(key, ("value",)).new_rows(staged))
+    monkeypatch.setattr(satellites, "ROWS_PER_TASK", 1000)
+    versions = satellites.Satellite(key, ("value",), rehash=True).new_rows(staged)
+    assert bag(versions) == expected
+    assert versions.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
