@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,16 @@ from histore.functions.packing import SHORT_BYTES, packed, short_sql, shortened,
 from histore.functions.times import OPEN_END, end_of_day, moment_sql
 from histore.models.dimensions import CUSTOMER_KEY, PRODUCT_KEY
 from histore.operators.joins import key_join
-from histore.operators.runs import distinct_times, run_table
+from histore.operators.runs import distinct_times, later_than, run_table
 from histore.operators.temporal import changes_only, interval_join, timeline, to_intervals
 from histore.session import checkpoint
 
 AMOUNTS = ("extended_price", "quantity", "discount")
 HASHES = ("sales_key", "h_customer_pk", "h_product_pk", "customer_key", "product_key")
 
+# How many line versions of each run are asked first whether the run reaches the fact.
+WITNESSES = 32
+
 
 def line_versions(measures: DataFrame, lnk_order_lineitem: DataFrame) -> DataFrame:
     """The line satellite's versions with their validity, `shortened` order key, and `packed` line and product keys."""
@@ -60,13 +63,16 @@ def sales_versions(
     lnk_order_customer: DataFrame,
     dim_date: DataFrame,
     order_key: str = "h_order_pk",
+    per_order: Callable[[DataFrame], DataFrame] = lambda orders: orders,
 ) -> DataFrame:
     """`line_versions` with the order's date and customer as of their start: the fact without surrogate keys.
 
     A version whose order was not known yet is left out. Once an order is known it stays known, so this
     only ever removes a line's oldest versions, and the remaining intervals need no repair.
+
+    ``per_order`` adds columns to the `order_states`, which are fewer and narrower than the lines that inherit them.
     """
-    orders = order_states(sat_order_core, lnk_order_customer, order_key, ["order_date"])
+    orders = per_order(order_states(sat_order_core, lnk_order_customer, order_key, ["order_date"]))
     # The calendar has at most CALENDAR_DAYS rows.
     days = F.broadcast(dim_date.selectExpr("date_key AS order_date_key"))
     dated = orders.join(days, F.expr("order_date = order_date_key"), "left").drop("order_date")
@@ -74,6 +80,31 @@ def sales_versions(
     return sold.withColumn("net_amount", net_amount())
 
 
+def version_starts(measures: DataFrame, lnk_order_lineitem: DataFrame, sat_order_core: DataFrame) -> list[datetime]:
+    """The runs at which `sales_versions` start, oldest first, for orders whose keys are `shortened`.
+
+    One version whose order was known proves that its run is among them, and a few witnesses per run nearly always
+    hold one. Only a run for which they do not is worked out in full.
+    """
+    line = "l_order_lineitem_pk"
+    versions = shortened(measures, line).selectExpr(line, "load_ts AS valid_from")
+    links = shortened(lnk_order_lineitem, line, "h_order_pk").select(line, "h_order_pk")
+    orders = sat_order_core.select("h_order_pk", "load_ts")
+
+    def with_known_order(some: DataFrame, hint: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        return key_join(orders, hint(links.join(hint(some), line)), ["h_order_pk"], also="load_ts <= valid_from")
+
+    per_run = versions.groupBy("valid_from", F.expr(f"pmod(hash({line}), {WITNESSES})"))
+    codes = per_run.agg(F.expr(f"min(xxhash64({line}, valid_from)) AS _code"))
+    witnesses = versions.join(F.broadcast(codes.select("_code")), F.expr(f"xxhash64({line}, valid_from) = _code"))
+    found = distinct_times({"offered": versions, "proven": with_known_order(witnesses, F.broadcast)}, "valid_from")
+    starts = found["proven"]
+    if doubtful := sorted(set(found["offered"]) - set(starts)):
+        rest = versions.where(f"valid_from IN ({', '.join(map(moment_sql, doubtful))})")
+        starts += distinct_times({"rest": with_known_order(rest)}, "valid_from")["rest"]
+    return sorted(starts)
+
+
 def with_product_key(versions: DataFrame) -> DataFrame:
     """Every line's product is in the product dimension, under a key that follows from its hub key.
 
@@ -90,47 +121,70 @@ def with_customer_version(
     return interval_join(rows, versions, ["h_customer_pk"], f"CAST({at} AS DATE)", "valid_from", "valid_to")
 
 
-def with_refresh_runs(versions: DataFrame, last_run: datetime, lookback: timedelta = timedelta()) -> DataFrame:
+def with_refresh_runs(
+    versions: DataFrame,
+    last_run: datetime,
+    lookback: timedelta = timedelta(),
+    starts: Sequence[datetime] | None = None,
+) -> DataFrame:
     """Add ``refresh_run``, the last run that rebuilds a version when the fact is merged run by run.
 
     Every merge rebuilds the versions within ``lookback`` of the newest stored one, so that is the first run to
-    bring any version beyond that distance.
+    bring any version beyond that distance. Giving their `version_starts` saves a checkpoint of the versions.
     """
-    versions = checkpoint(versions)
-    starts = distinct_times({"fact": versions}, "valid_from")["fact"]
+    if starts is None:
+        versions = checkpoint(versions)
+        starts = distinct_times({"fact": versions}, "valid_from")["fact"]
     ends = [*starts, last_run]
     refreshes = [(start, ends[bisect_right(starts, start + lookback)]) for start in starts]
     one_per_run = run_table(versions.sparkSession, ("valid_from", "refresh_run"), refreshes)
     return versions.join(F.broadcast(one_per_run), "valid_from")
 
 
+def with_customer_changes(rows: DataFrame, pit_customer: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Add ``_changes``: the time of the customer's first change on each day, from the one in force at ``since``."""
+    customer = ["h_customer_pk"]
+    changes = pit_customer.selectExpr("hk_customer AS h_customer_pk", "as_of_ts", "CAST(as_of_ts AS DATE) AS _day")
+    first_of_day = changes_only(changes, customer, ["as_of_ts"], "_day")
+    days = later_than(to_intervals(first_of_day, customer, "as_of_ts", "until_ts", OPEN_END), "until_ts", since)
+    return key_join(rows, days.groupBy(*customer).agg(F.expr("collect_list(as_of_ts) AS _changes")), customer, "left")
+
+
 def with_customer_key_after(versions: DataFrame, pit_customer: DataFrame, run: str) -> DataFrame:
     """Add the ``customer_key`` that the dimension gave for a version's day right after the column ``run``.
 
     The dimension no longer shows how it stood between two runs of one day, but the point-in-time table does.
+    Versions that come `with_customer_changes` are not shuffled.
     """
-    customer = ["h_customer_pk"]
-    changes = pit_customer.selectExpr("hk_customer AS h_customer_pk", "as_of_ts", "CAST(as_of_ts AS DATE) AS _day")
-    first_of_day = changes_only(changes, customer, ["as_of_ts"], "_day")
-    days = to_intervals(first_of_day, customer, "as_of_ts", "until_ts", OPEN_END).drop("is_current")
-    probes = versions.withColumn("_known_at", F.least(run, end_of_day("valid_from")))
-    found = unpacked(interval_join(probes, days, customer, "_known_at", "as_of_ts", "until_ts"), *customer)
-    key = F.expr(f"IF(_day IS NULL, NULL, {hash_sql(*customer, '_day')})")
-    return found.withColumn(CUSTOMER_KEY.name, key).drop("_known_at", "_day")
+    if "_changes" not in versions.columns:
+        versions = with_customer_changes(versions, pit_customer)
+    known_at = F.least(run, end_of_day("valid_from"))
+    day = F.array_max(F.filter("_changes", lambda change: change <= known_at)).cast("date")
+    found = unpacked(versions.withColumn("_day", day), "h_customer_pk")
+    key = F.expr(f"IF(_day IS NULL, NULL, {hash_sql('h_customer_pk', '_day')})")
+    return found.withColumn(CUSTOMER_KEY.name, key).drop("_changes", "_day")
 
 
 def as_merged(
-    versions: DataFrame,
+    measures: DataFrame,
+    lnk_order_lineitem: DataFrame,
+    sat_order_core: DataFrame,
+    lnk_order_customer: DataFrame,
+    dim_date: DataFrame,
     dim_customer: DataFrame,
     pit_customer: DataFrame,
     runs: Sequence[datetime],
     lookback: timedelta = timedelta(),
 ) -> DataFrame:
-    """Give `sales_versions` the ``customer_key`` and ``load_ts`` that merging ``runs`` in turn leaves."""
+    """The `sales_versions`, with the ``customer_key`` and ``load_ts`` that merging ``runs`` in turn leaves."""
+    inputs = (line_versions(measures, lnk_order_lineitem), sat_order_core, lnk_order_customer, dim_date)
     if len(runs) == 1:
-        keyed = with_customer_version(versions, dim_customer, "valid_from")
+        keyed = with_customer_version(sales_versions(*inputs), dim_customer, "valid_from")
         return keyed.selectExpr("*", f"{moment_sql(runs[0])} AS load_ts")
-    timed = with_refresh_runs(versions, runs[-1], lookback)
+    starts = version_starts(measures, lnk_order_lineitem, sat_order_core)
+    since = min(starts, default=None)
+    versions = sales_versions(*inputs, per_order=lambda orders: with_customer_changes(orders, pit_customer, since))
+    timed = with_refresh_runs(versions, runs[-1], lookback, starts)
     first_run = moment_sql(runs[0])
     timed = timed.withColumn("refresh_run", F.expr(f"greatest(refresh_run, {first_run})"))
     keyed = with_customer_key_after(timed, pit_customer, "refresh_run")

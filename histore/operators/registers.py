@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from histore.functions.hashing import HashKey, hash_sql, with_hash_keys
 from histore.functions.packing import shortened
+from histore.operators.dealing import deal_by
 from histore.operators.joins import key_join, union_all
 
+# About how many staged keys one task reduces when a link is first loaded.
+SIGHTINGS_PER_TASK = 2_000_000
+
 
 def unseen_keys(staged: DataFrame, key: HashKey, stored: DataFrame | None, dedup: bool = True) -> DataFrame:
     """The keys of one source that are not stored yet, each with the first run that held it.
@@ -79,3 +83,11 @@ class Link:
     def new_rows(self, staged: DataFrame, stored: DataFrame | None = None, dedup: bool = True) -> DataFrame:
         """The rows to append for the staged rows of one or more runs."""
         return with_hash_keys(unseen_keys(staged, self.key, stored, dedup), *self.ends)
+
+    def first_rows(self, staged: DataFrame) -> DataFrame:
+        """`new_rows` for an empty link. Rows with one first end lie side by side, so its hash is stored about once."""
+        end = self.ends[0].parts
+        deal = deal_by(staged.select(*self.key.parts, "record_source", "load_ts"), end, SIGHTINGS_PER_TASK)
+        keys = unseen_keys(deal.dealt(deal.calm), self.key, None).drop(self.key.name).sortWithinPartitions(*end)
+        rows = with_hash_keys(keys, self.key, *self.ends)
+        return rows if deal.hot is None else rows.unionByName(self.new_rows(deal.hot))

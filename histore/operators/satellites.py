@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from histore.functions.hashing import HashKey, hash_sql, with_hash_keys
 from histore.functions.packing import shortened
 from histore.functions.times import moment_sql
-from histore.operators.joins import key_join
+from histore.operators.dealing import deal_by
+from histore.operators.joins import key_join, union_all
 from histore.operators.key_filter import key_filter, passing
 from histore.operators.runs import high_water_mark
 from histore.operators.slices import cut_into_slices, fold_earlier, max_of
 from histore.operators.temporal import changes_only, greatest_per_key, latest_per_key, over
 
-# About how many rows one task sorts when whole snapshots are backfilled.
+# About how many rows one task sorts when several runs are loaded at once.
 ROWS_PER_TASK = 400_000
 
 
@@ -48,7 +49,7 @@ class Satellite:
     """How one satellite is loaded. ``hashdiff`` names the staged column that hashes its attributes.
 
     ``rehash`` promises that this column is the `hash_sql` of the attributes and the record source. It is then
-    shuffled `shortened`, and computed again for the rows that become versions.
+    shuffled `shortened` or not at all, and computed again for the rows that become versions.
     """
 
     key: HashKey
@@ -98,8 +99,7 @@ class Satellite:
 
     def changes(self, admitted: DataFrame, stored: DataFrame | None = None, runs: Sequence[datetime] = ()) -> DataFrame:
         """The admitted rows, one per key and run, whose hashdiff differs from the key's version before."""
-        backfill = self.mark is None and len(runs) != 1
-        candidates = self._one_per_run(admitted, admitted.count() // ROWS_PER_TASK + 1 if backfill else 1)
+        candidates = self._one_per_run(admitted) if len(runs) == 1 else self._histories(admitted)
         if stored is None:
             if len(runs) != 1:
                 candidates = changes_only(candidates, [*self.key.parts, "record_source"], ["load_ts"], "hashdiff")
@@ -143,9 +143,11 @@ class Satellite:
 
     def _as_versions(self, rows: DataFrame) -> DataFrame:
         """Give rows that are past their last shuffle their hashes in full."""
-        keyed = rows.withColumn(self.key.name, F.expr(hash_sql(*self.key.parts)))
+        return self._rehashed(rows.withColumn(self.key.name, F.expr(hash_sql(*self.key.parts))))
+
+    def _rehashed(self, rows: DataFrame) -> DataFrame:
         hashdiff = F.expr(hash_sql(*self.attributes, "record_source"))
-        return keyed.withColumn("hashdiff", hashdiff) if self.rehash else keyed
+        return rows.withColumn("hashdiff", hashdiff) if self.rehash else rows
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         """All that matters of the stored history: each key's last hashdiff. Tasks drop the rest before the shuffle."""
@@ -171,21 +173,28 @@ class Satellite:
         uncontested = dict(their_rows.groupBy("load_ts").agg(unanimous).collect())
         return [(offer.load_ts, offer.day, uncontested.get(offer.load_ts, False)) for offer in offers]
 
-    def _one_per_run(self, staged: DataFrame, tasks: int = 1) -> DataFrame:
-        """Settle conflicts within a run: the greatest hashdiff wins, then the greatest attributes.
+    def _one_per_run(self, staged: DataFrame) -> DataFrame:
+        return self._settled(self._states(staged))
+
+    def _histories(self, staged: DataFrame) -> DataFrame:
+        """`_one_per_run`, with all runs of a key in one task, so that comparing them takes no second shuffle.
 
-        Rows for several ``tasks`` are dealt out unsorted, since one split of a file can hold many millions. They are
-        first settled per split that they came from, so that a hot key does not gather in one task.
+        Rows are dealt out unsorted, since one split of a file can hold many millions. Those of hot keys are
+        settled beforehand, so that they do not gather in one task.
         """
+        deal = deal_by(self._states(staged), self.key.parts, ROWS_PER_TASK)
+        parts = [deal.calm] if deal.hot is None else [deal.calm, self._settled(deal.hot)]
+        rows = union_all(part.drop("hashdiff") if self.rehash else part for part in parts)
+        return self._settled(self._rehashed(deal.dealt(rows)))
+
+    def _states(self, staged: DataFrame) -> DataFrame:
+        hashdiff = f"{self.hashdiff} AS hashdiff"
+        return staged.selectExpr(*self.key.parts, "record_source", "load_ts", *self.attributes, hashdiff)
+
+    def _settled(self, states: DataFrame) -> DataFrame:
+        """Settle conflicts within a run: the greatest hashdiff wins, then the greatest attributes."""
         owner = [*self.key.parts, "record_source", "load_ts"]
-        rows = self._narrow(staged.selectExpr(*owner, *self.attributes, f"{self.hashdiff} AS hashdiff"))
-        precedence = ["hashdiff", *self.attributes]
-        if tasks > 1:
-            tasks = max(tasks, staged.sparkSession.sparkContext.defaultParallelism)
-            dealt = rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, *self.key.parts, "_split")
-            settled = greatest_per_key(dealt, [*owner, "_split"], precedence).drop("_split")
-            rows = settled.repartition(tasks, *self.key.parts)
-        return greatest_per_key(rows, owner, precedence)
+        return greatest_per_key(self._narrow(states), owner, ["hashdiff", *self.attributes])
 
 
 def never_seen_states(candidates: DataFrame, key: Sequence[str], stored: DataFrame | None) -> DataFrame:

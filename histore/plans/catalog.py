@@ -55,6 +55,8 @@ def _by_state_and_month(is_open: str, open_by: str, end: str) -> str:
 
 def _register_model(view: str, register: Hub | Link) -> None:
     def build(increment: Increment, staged: DataFrame) -> DataFrame:
+        if isinstance(register, Link) and increment.stored is None:
+            return register.first_rows(staged)
         return register.new_rows(staged, increment.stored)
 
     name = _REGISTER_OF_KEY[register.key.name]
@@ -245,9 +247,8 @@ def fct_sales(
     orders, owner_link = increment.narrowed(line_link, "h_order_pk", orders, owner_link)
     orders, owner_link = shortened(orders, "h_order_pk"), packed(shortened(owner_link, "h_order_pk"), "h_customer_pk")
     customers, pit = packed(customers, "h_customer_pk", "customer_key"), packed(pit, "hk_customer")
-    versions = sales.sales_versions(sales.line_versions(measures, line_link), orders, owner_link, days)
-    merged = sales.as_merged(versions.drop("h_order_pk"), customers, pit, increment.runs, lookback)
-    return sales.with_product_key(unpacked(merged, *sales.HASHES))
+    merged = sales.as_merged(measures, line_link, orders, owner_link, days, customers, pit, increment.runs, lookback)
+    return sales.with_product_key(unpacked(merged.drop("h_order_pk"), *sales.HASHES))
 
 
 # The eighteen tables of the vault and the star schema that every full or daily load maintains.

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # Independent tables of a layer are submitted together, so small ones fill the gaps that large ones leave.
 TABLES_AT_ONCE = 9
 
+# A table built anew from no more rows than this is shuffled by partition, or its files would be tiny.
+GATHERED_ROWS = 200_000
+
 _MASTER_VIEW = "stg_master"
 _STAGED_INPUTS = {**staging.VIEWS, _MASTER_VIEW: (MASTER, staging.stage_master)}
 
@@ -244,7 +247,8 @@ class _Load:
 
         position = runs[-1].isoformat()
         if replacing:
-            table.replace(rows, position)
+            sizes = [self.warehouse.table(name).row_count for name in model.inputs if name in MODELS]
+            table.replace(rows, position, gather=max(sizes, default=0) <= GATHERED_ROWS)
         elif model.write is Write.APPEND:
             table.append(rows, position)
         elif model.write is Write.MERGE:

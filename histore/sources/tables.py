@@ -144,10 +144,13 @@ class Table:
         state = self._state_for(rows)
         self._commit(replace(state, note=note or state.note), state.parts + self._write(rows), position)
 
-    def replace(self, rows: DataFrame, position: Position = None) -> None:
-        """Make ``rows`` the table's only content."""
+    def replace(self, rows: DataFrame, position: Position = None, gather: bool = True) -> None:
+        """Make ``rows`` the table's only content.
+
+        Without ``gather`` they are not shuffled by partition: each task writes a file to every partition it meets.
+        """
         state = replace(self._latest(), columns=dict(rows.dtypes), partition_by=self.partition_by, obsolete=False)
-        self._commit(state, self._write(rows), position)
+        self._commit(state, self._write(rows, gathered=not gather), position)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], position: Position = None, revision: Revision | None = None

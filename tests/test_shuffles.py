@@ -5,22 +5,27 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from histore.functions.hashing import NULL_KEY_HASH, HashKey
-from histore.functions.packing import elided, packed, unpacked
+from histore.functions.packing import elided, packed, shortened, unpacked
+from histore.models import raw_vault, sales
 from histore.operators import key_filter, satellites
+from histore.operators.dealing import deal_by
+from histore.plans import key_tests
 from histore.plans.catalog import MODELS
 from histore.plans.jobs import RAW_SATELLITES, staged_outcomes
-from histore.plans.load import load_warehouse
+from histore.plans.load import Mode, load_warehouse
 from histore.plans.model import Increment
 from histore.plans.warehouse import Warehouse
 from histore.reports.quality import interval_integrity
 from histore.sources.snapshots import Archive
 from histore.sources.tables import Table
+from tests.archives import T1, T2, T3, T4
 from tests.compare import bag, final_plan, listed
 
 
@@ -195,3 +200,74 @@ def test_a_backfill_takes_more_tasks_for_more_rows_and_finds_the_same_versions(s
     versions = satellites.Satellite(key, ("value",), rehash=True).new_rows(staged)
     assert bag(versions) == expected
     assert versions.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+
+
+@pytest.mark.parametrize("name", RAW_SATELLITES)
+def test_a_catch_up_shuffles_a_satellites_rows_once_and_without_their_hash(load, name):
+    (sent,) = shuffles(load.writes_of(name)[0])
+    assert "hashdiff" not in sent
+
+
+def test_a_key_that_holds_every_row_is_hot(spark):
+    deal = deal_by(spark.range(5000).selectExpr("id", "id div 5000 AS k"), ["k"], 1000)
+    assert (deal.calm.count(), deal.hot.count()) == (0, 5000)
+
+
+def test_a_large_catch_up_moves_fact_rows_only_to_meet_their_line_and_their_order(load, monkeypatch):
+    monkeypatch.setattr("histore.plans.load.GATHERED_ROWS", 0)
+    merged, writes = bag(load.warehouse.read("fct_sales")), record_writes(monkeypatch)
+    load_warehouse(None, load.warehouse, load.runs, Mode.FULL, only=["fct_sales"])
+    (fact,) = writes
+    assert bag(load.warehouse.read("fct_sales")) == merged
+    assert sum("h_product_pk" in sent for sent in shuffles(fact)) == 2
+    assert not any({"sales_key", "h_customer_pk"} <= sent.keys() for sent in shuffles(fact))
+    assert any("sat_order_lineitem_measures" in path for path in fact.inputFiles())
+
+
+def test_a_run_starts_fact_versions_if_any_of_its_lines_has_a_known_order(spark, monkeypatch):
+    monkeypatch.setattr(sales, "WITNESSES", 1)
+    keys = [f"{number:032x}" * 2 for number in range(200)]
+    link = spark.createDataFrame(zip(keys, keys), "l_order_lineitem_pk string, h_order_pk string")
+    versions = [*((key, run) for key in keys for run in (T1, T2)), (keys[0], T3), (keys[7], T4)]
+    measures = spark.createDataFrame(versions, "l_order_lineitem_pk string, load_ts timestamp_ntz")
+    orders = spark.createDataFrame([(keys[7], T2)], "h_order_pk string, load_ts timestamp_ntz")
+    assert sales.version_starts(measures, link, shortened(orders, "h_order_pk")) == [T2, T4]
+
+
+def test_a_new_link_keeps_an_orders_lines_together_unless_the_order_is_hot(spark, many_partitions):
+    staged = spark.range(0, 30_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 2999) AS order_id",
+        "id % 5 AS line_number",
+        "IF(id % 3 = 0, id, 0) AS part_id",
+        "'S' AS record_source",
+        "id % 4 AS load_ts",
+    )
+    link = raw_vault.LNK_ORDER_LINEITEM
+    rows = link.first_rows(staged)
+    assert bag(rows.select(*link.columns)) == bag(link.new_rows(staged).select(*link.columns))
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+    orders = [row.order_id for row in rows.collect()]
+    assert sum(one != other for one, other in pairwise(orders)) < 3100
+
+
+def test_key_tests_send_sound_keys_only_in_bundles_and_count_every_failing_one(spark, monkeypatch):
+    warehouse, grouped, per_key = Warehouse.temporary(spark), [], key_tests._per_key
+    monkeypatch.setattr(key_tests, "_per_key", lambda sightings: (grouped.extend(sightings), per_key(sightings))[1])
+    keys = {"hub_order": spark.range(20_000), "sat_order_core": spark.range(-1, 20_007)}
+    for name, rows in keys.items():
+        warehouse.table(name).replace(rows.selectExpr("string(nullif(id, -1)) AS h_order_pk", "0 AS load_ts"))
+
+    def failed():
+        results = key_tests.run_key_tests(warehouse, [MODELS[name] for name in keys])
+        return listed(results.where("NOT passed"), "test", "failing_keys")
+
+    assert failed() == [("not_null", 1), ("relationship", 7)]
+    assert sum(rows.count() for rows in grouped) == 8
+    warehouse.table("hub_order").append(warehouse.read("hub_order").where("h_order_pk IN ('1', '2', '3')"))
+    assert failed() == [("not_null", 1), ("relationship", 7), ("unique", 3)]
+
+
+def test_an_orphan_that_shares_half_its_fingerprint_with_a_parent_is_a_suspect(spark):
+    schema = "home int, high bigint, low bigint, holders int, asks bigint"
+    sightings = spark.createDataFrame([(0, 1, 1, 1, 1), (0, 1, 2, 0, 2)], schema)
+    assert listed(key_tests._suspects(sightings, 1, [0])) == [(0, 1)]
